@@ -51,5 +51,7 @@ def convert_to_utf8(lines: DataFrame, folder: str, charset: str = CHARSET) -> Da
     return (
         files.join(characters, DELIVERY, "left")
         .fillna(0)
-        .selectExpr(*DELIVERY, "record_count AS line_count", "non_ascii_chars", "replaced_chars", "size_bytes", "sha256")
+        .selectExpr(
+            *DELIVERY, "record_count AS line_count", "non_ascii_chars", "replaced_chars", "size_bytes", "sha256"
+        )
     )

@@ -61,7 +61,9 @@ def with_encrypted_key(keys: DataFrame, device: DataFrame) -> DataFrame:
     """Add ``date_of_key`` and ``encrypted_key`` for ``hsm_key`` and ``pos_dt``; null if the key is unusable."""
     resolved = lookup(keys, device.selectExpr("wrapped_key AS hsm_key", "clear_key"), ["hsm_key"])
     encrypted = encrypt_to_hex(F.col("clear_key"), key_of_date(F.col("pos_dt")))
-    return resolved.select(*keys.columns, F.col("pos_dt").cast("string").alias("date_of_key"), encrypted.alias("encrypted_key"))
+    return resolved.select(
+        *keys.columns, F.col("pos_dt").cast("string").alias("date_of_key"), encrypted.alias("encrypted_key")
+    )
 
 
 def _data_files(files: DataFrame) -> DataFrame:
@@ -82,7 +84,11 @@ def write_header_keys(workspace: Workspace, files: DataFrame, position: KeyPosit
     found = position.read(files).where(F.col("line_no") == position.header_lines + 1).groupBy("key_path").agg(first_key)
     deliveries = files.select(*_DELIVERY).distinct().join(found, "key_path", "left")
     status = F.expr("CASE WHEN hsm_key IS NULL THEN 'no_key' WHEN encrypted_key IS NULL THEN 'unusable' ELSE 'ok' END")
-    keys = pin(with_encrypted_key(deliveries, device).withColumns({"date_of_generated_key": _today(workspace), "status": status}))
+    keys = pin(
+        with_encrypted_key(deliveries, device).withColumns(
+            {"date_of_generated_key": _today(workspace), "status": status}
+        )
+    )
 
     text = control_text({name: F.col(name) for name in HEADER_FORM}, PLAIN_BARS)
     written = write_files(spread(keys.where("status = 'ok'"), "key_path"), F.col("key_path"), text)
@@ -133,5 +139,7 @@ def key_coverage(lines: DataFrame, device: DataFrame) -> DataFrame:
             F.max("pos_dt").alias("last_date"),
         )
     )
-    known = device.select("wrapped_key", F.when(fills_blocks(F.col("clear_key")), "ok").otherwise("unusable").alias("status"))
+    known = device.select(
+        "wrapped_key", F.when(fills_blocks(F.col("clear_key")), "ok").otherwise("unusable").alias("status")
+    )
     return usage.join(known, "wrapped_key", "left").fillna({"status": "unknown"})

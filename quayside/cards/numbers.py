@@ -17,7 +17,11 @@ def _decrypted(lines: DataFrame, device: DataFrame, keep: list[str]) -> DataFram
     """Give each detail line its ``status``, and its ``card_number`` if that is ``ok``."""
     raw, has_own_key = F.col("raw_bytes"), F.col("feed").startswith(layout.TRANSACTION_FEEDS)
     first_line = F.min_by(F.substring(raw, 1, layout.HEADER_KEY.offset + layout.HEADER_KEY.size), "line_no")
-    headers = lines.where(~has_own_key).groupBy(*FILE).agg(layout.HEADER_KEY.text(first_line, CHARSET).alias("file_key"))
+    headers = (
+        lines.where(~has_own_key)
+        .groupBy(*FILE)
+        .agg(layout.HEADER_KEY.text(first_line, CHARSET).alias("file_key"))
+    )
     details = lines.where(layout.starts_with(layout.DETAIL)).select(
         *LINE,
         *keep,
@@ -41,7 +45,9 @@ def _decrypted(lines: DataFrame, device: DataFrame, keep: list[str]) -> DataFram
 
 def masked_cards(lines: DataFrame, device: DataFrame, pattern: str = DEFAULT_MASK) -> DataFrame:
     """Decrypt the card number of every detail line, and release it only as ``masked_card``."""
-    return _decrypted(lines, device, []).select(*LINE, "status", mask(F.col("card_number"), pattern).alias("masked_card"))
+    return _decrypted(lines, device, []).select(
+        *LINE, "status", mask(F.col("card_number"), pattern).alias("masked_card")
+    )
 
 
 def rekeyed_lines(lines: DataFrame, device: DataFrame) -> DataFrame:
@@ -58,7 +64,9 @@ def rekeyed_lines(lines: DataFrame, device: DataFrame) -> DataFrame:
 
 def with_padded_cipher(rows: DataFrame, column: str, key: Column) -> DataFrame:
     """Replace an identifier by its zero-padded form and its cipher; one that fills no whole blocks is refused."""
-    status = F.expr("CASE WHEN padded_code IS NULL THEN 'missing' WHEN cipher_hex IS NULL THEN 'bad_length' ELSE 'ok' END")
+    status = F.expr(
+        "CASE WHEN padded_code IS NULL THEN 'missing' WHEN cipher_hex IS NULL THEN 'bad_length' ELSE 'ok' END"
+    )
     return (
         rows.withColumn("padded_code", pad_zeros(F.col(column), BLOCK_BYTES))
         .withColumn("cipher_hex", encrypt_to_hex(F.col("padded_code"), key))

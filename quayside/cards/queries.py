@@ -77,7 +77,9 @@ def key_file_from_body(spark: SparkSession, data_dir: str, position: KeyPosition
     """Make the key files of the transaction feeds, whose lines each carry a wrapped key."""
     workspace = Workspace(spark)
     files = _deliveries(workspace, data_dir, layout.TRANSACTION_FEEDS)
-    return keys.write_body_keys(workspace, files, position, _device(spark, data_dir)).keys.select("data_file_name", *_KEY_COLUMNS)
+    return keys.write_body_keys(workspace, files, position, _device(spark, data_dir)).keys.select(
+        "data_file_name", *_KEY_COLUMNS
+    )
 
 
 def key_file_from_archive(spark: SparkSession, data_dir: str, position: KeyPosition = KEY_IN_BODY) -> DataFrame:
@@ -90,7 +92,9 @@ def key_file_from_archive(spark: SparkSession, data_dir: str, position: KeyPosit
 
     name = paths.without_extension(paths.file_name("archive_path"))
     key_path = paths.inside(landing.folder, "out_dir", F.concat(name, F.lit(keys.EXTENSION)))
-    cards = members.where(F.col("member_name").startswith(layout.TRANSACTION_FEEDS) & F.col("member_name").endswith(".txt"))
+    cards = members.where(
+        F.col("member_name").startswith(layout.TRANSACTION_FEEDS) & F.col("member_name").endswith(".txt")
+    )
     cards = cards.withColumns({"data_file_name": name, "key_path": key_path, "file_order": F.col("member_name")})
     made = keys.write_body_keys(workspace, cards, position, _device(spark, data_dir))
 

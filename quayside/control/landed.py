@@ -56,7 +56,12 @@ def write_file_controls(
     control_file = F.concat(prefix, "date_of_data", F.lit(EXTENSION)).alias("control_file")
     controls = pin(
         totals.select(
-            "source_dir", "date_of_data", control_file, generated_today(workspace), "number_of_records", "source_file_name"
+            "source_dir",
+            "date_of_data",
+            control_file,
+            generated_today(workspace),
+            "number_of_records",
+            "source_file_name",
         )
     )
     if only_date and controls.isEmpty():
@@ -78,7 +83,9 @@ def count_by_date_columns(table: DataFrame, dates: Sequence[date]) -> DataFrame:
 
     def selects(day: date) -> Column:
         parts = ((field, day.isoformat()[DATE_COLUMNS[field.name.lower()]]) for field in columns)
-        return reduce(and_, (F.col(field.name) == F.lit(part).cast(field.dataType) for field, part in parts), F.lit(True))
+        return reduce(
+            and_, (F.col(field.name) == F.lit(part).cast(field.dataType) for field, part in parts), F.lit(True)
+        )
 
     conditions = {f"{day:%Y%m%d}": selects(day) for day in dates}
     counts = table.where(reduce(or_, conditions.values())).agg(

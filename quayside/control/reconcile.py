@@ -19,7 +19,9 @@ def reconcile(files: DataFrame) -> DataFrame:
     data = with_record_count(files.where(F.col("file_path").rlike(_DATA_ENDING)), quote='"').select(
         delivery, F.regexp_extract("file_path", _DATA_ENDING, 1).cast("bigint").alias("batch_no"), "record_count"
     )
-    controls = with_declared_count(files.where(F.col("file_path").endswith(EXTENSION))).select(delivery, "declared_count")
+    controls = with_declared_count(files.where(F.col("file_path").endswith(EXTENSION))).select(
+        delivery, "declared_count"
+    )
     deliveries = (
         data.unionByName(controls, allowMissingColumns=True)
         .groupBy("delivery")

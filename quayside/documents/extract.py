@@ -39,7 +39,9 @@ def document_records(selection: Selection, pos_dt: date, extension: str, dialect
     return Records(selection.rows, F.lit(pos_dt), ["doc_seq"], text, framing)
 
 
-def write_daily_controls(workspace: Workspace, rows: DataFrame, time_field: str, files: FileSet, folder: str) -> DataFrame:
+def write_daily_controls(
+    workspace: Workspace, rows: DataFrame, time_field: str, files: FileSet, folder: str
+) -> DataFrame:
     """Write a control file for every date on which documents changed; return ``pos_dt`` and ``record_count``."""
     counts = pin(profile.daily_counts(rows, time_field))
     dated = counts.where("pos_dt IS NOT NULL")

@@ -38,7 +38,11 @@ def field_order(rows: DataFrame) -> DataFrame:
         )
     )
     return number_rows(fields, [], ["first_seen"]).selectExpr(
-        "field_name", "CAST(_row_no AS int) AS column_no", "first_seen.doc_seq AS first_doc_seq", "doc_count", "null_count"
+        "field_name",
+        "CAST(_row_no AS int) AS column_no",
+        "first_seen.doc_seq AS first_doc_seq",
+        "doc_count",
+        "null_count",
     )
 
 

@@ -45,7 +45,9 @@ def _quarantine(workspace: Workspace, collection: DataFrame) -> None:
     Table.save(workspace, workspace.path("quarantine"), non_documents(collection))
 
 
-def _extract(spark: SparkSession, data_dir: str, files: FileSet, query: str, pos_dt: date) -> tuple[ExtractJob, Selection]:
+def _extract(
+    spark: SparkSession, data_dir: str, files: FileSet, query: str, pos_dt: date
+) -> tuple[ExtractJob, Selection]:
     workspace = Workspace(spark)
     selection = snapshot(Selection.of(_collection(spark, data_dir), query))
     _quarantine(workspace, load_table(spark, data_dir, "campaign_docs"))
@@ -105,7 +107,9 @@ def document_extract_time_window(
 def document_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the collection's control file for every business date, and return what each says."""
     workspace, files = Workspace(spark), FileSet("campaigns_YYYYMMDD")
-    counts = write_daily_controls(workspace, _collection(spark, data_dir), "updated_at", files, workspace.path("control"))
+    counts = write_daily_controls(
+        workspace, _collection(spark, data_dir), "updated_at", files, workspace.path("control")
+    )
     return counts.select(
         F.col("pos_dt").cast("string").alias("pos_date"),
         "record_count",

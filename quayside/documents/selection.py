@@ -41,9 +41,9 @@ def _compare(path: list[str], compare: Callable, literal) -> Column:
             outcome = value.isNull() | F.is_variant_null(value)
         case bool():
             outcome = compare(as_boolean(value), literal)
-        case values.Number():
-            exact = compare(as_integer(value), F.lit(str(literal)).try_cast("bigint"))
-            outcome = F.coalesce(exact, compare(as_number(value, "double"), float(literal)))
+        case values.Number(number):
+            exact = compare(as_integer(value), F.lit(number).try_cast("bigint"))
+            outcome = F.coalesce(exact, compare(as_number(value, "double"), float(number)))
         case str() if re.fullmatch(ISO_INSTANT, literal):
             outcome = compare(instant(*path), parse_iso_instant(F.lit(literal)))
         case str():
@@ -119,7 +119,9 @@ def _reshape(rows: DataFrame, expressions: dict, keeps: Callable[[str], bool]) -
 
 def _switch(setting) -> bool | None:
     """Read a projection's 1, 0, true or false; None for an expression."""
-    return bool(float(setting)) if isinstance(setting, bool | values.Number) else None
+    if isinstance(setting, values.Number):
+        return float(setting.text) != 0
+    return setting if isinstance(setting, bool) else None
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from json.encoder import encode_basestring
 
@@ -24,9 +25,12 @@ _INSTANT = re.compile(ISO_INSTANT)
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
 
-class Number(str):
+@dataclass(slots=True)
+class Number:
     """A JSON number, kept as it was written."""
 
+    text: str
+
 
 _DECODER = json.JSONDecoder(parse_int=Number, parse_float=Number)
 _TYPE_NAMES = {type(None): "null", bool: "boolean", Number: "number", str: "string", list: "array", dict: "object"}
@@ -38,7 +42,7 @@ def load(text: str):
 
 def _storable(text: str) -> str:
     """JSON may escape half a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else _SURROGATE.sub("�", text)
+    return text if text.isascii() else _SURROGATE.sub("\ufffd", text)
 
 
 def dump(value, plain: bool = False) -> str:
@@ -52,7 +56,7 @@ def dump(value, plain: bool = False) -> str:
         if kind is str:
             pieces.append(encode_basestring(value))
         elif kind is Number:
-            pieces.append(value)
+            pieces.append(value.text)
         elif kind is tuple:
             pieces += value
         elif kind is dict and value:
@@ -79,11 +83,11 @@ def _plain(value: dict):
     """Turn a typed value into text. Any other object, and a malformed typed value, stays."""
     match value:
         case {"$ref": _, "$id": Number(number)}:
-            return {**value, "$id": str(number)}
+            return {**value, "$id": number}
         case _ if len(value) != 1:
             return value
         case {"$oid": str(text)}:
-            return str(text)
+            return text
         case {"$date": str(text)}:
             return _instant(text, "T") or value
         case {"$timestamp": {"t": Number(seconds), "i": Number(increment)}}:

@@ -54,7 +54,9 @@ class ColumnMapping:
             raise ConfigError(f"unknown source columns: {', '.join(sorted(unknown))}")
 
         def value(column):
-            return F.expr(fill_placeholders(column.expression, pos_dt)) if column.expression else column_named(column.source)
+            return F.expr(fill_placeholders(column.expression, pos_dt)) if column.expression else column_named(
+                column.source
+            )
 
         try:
             kept = rows.where(fill_placeholders(self.filter, pos_dt))

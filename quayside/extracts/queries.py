@@ -89,7 +89,9 @@ def table_extract_snapshot(spark: SparkSession, data_dir: str, pos_dt: date = BU
     job = ExtractJob.within(Workspace(spark), "purchase_all", FileSet("purchase_all_YYYYMMDD", batch_size=10_000))
     job.run(records, [pos_dt])
     found = job.delivered()
-    files = with_fingerprint(found.where("NOT is_control")).join(_totals(found, records, ["part_number"]), "part_number")
+    files = with_fingerprint(found.where("NOT is_control")).join(
+        _totals(found, records, ["part_number"]), "part_number"
+    )
     return files.select("part_number", "file_name", "record_count", "first_ref", "last_ref", "size_bytes", "sha256")
 
 
@@ -189,7 +191,7 @@ def late_rows_reextract(spark: SparkSession, data_dir: str, cutoff: datetime = C
         "record_count - first_count AS late_count",
         "record_count AS final_count",
         "fee_total",
-        "CASE WHEN record_count = first_count THEN 'kept' WHEN first_count = 0 THEN 'new' ELSE 'replaced' END AS action",
+        "CASE first_count WHEN record_count THEN 'kept' WHEN 0 THEN 'new' ELSE 'replaced' END AS action",
     )
 
 
@@ -219,7 +221,9 @@ def row_limit_extract(spark: SparkSession, data_dir: str, limit: int = 300, pos_
     return newest.select(row_no.alias("row_no"), *columns, control_count.alias("control_count"))
 
 
-def delimited_minimal_quoting(spark: SparkSession, data_dir: str, dialect: Dialect = Dialect(header=False)) -> DataFrame:
+def delimited_minimal_quoting(
+    spark: SparkSession, data_dir: str, dialect: Dialect = Dialect(header=False)
+) -> DataFrame:
     """Write the table with commas and only the quotes that are needed, and return every written record."""
     rows = load_table(spark, data_dir, TABLE).select(
         *ORDER, "debtor_code", "trns_date", "fac_fee_amt", "updated_at", "reverse_ar", "remark"

@@ -6,8 +6,8 @@ Python's ``csv`` module.
 """
 
 import codecs
+import dataclasses
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def _in_regex(characters: str) -> str:
     return "".join(rf"\x{{{ord(character):x}}}" for character in characters)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Dialect:
     """How records are written. Quotes inside a field are doubled, and so is the escape character."""
 
@@ -124,10 +124,12 @@ class Dialect:
         text = cell_text(value, data_type)
         is_number = isinstance(data_type, T.NumericType | T.BooleanType)
         is_time = isinstance(data_type, T.DateType | T.TimestampType | T.TimestampNTZType)
-        if not (is_number or is_time) or set(self._special + (self.escape or "")) & set("+-.: "):
-            return self.text_field(text)
+        may_hold_marks = not (is_number or is_time) or set(self._special + (self.escape or "")) & set("+-.: ")
         if self.quoting == "nonnumeric" and is_number:
-            return F.when(value.isNull(), self.quote * 2).otherwise(text)
+            bare = dataclasses.replace(self, quoting="minimal")._field(value, data_type)
+            return F.when(value.isNull(), self.quote * 2).otherwise(bare)
+        if may_hold_marks:
+            return self.text_field(text)
         return text if self.quoting in ("minimal", "none") else self._enclosed(text)
 
     def _name(self, name: str) -> str:

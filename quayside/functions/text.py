@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError
 
-REPLACEMENT = "�"
+REPLACEMENT = "\ufffd"
 
 
 def whole_match(text: Column, pattern: str) -> Column:

@@ -26,7 +26,9 @@ EXTENSION = ".zip"
 # An archive that lies this deep in other archives is bad, which stops one that contains itself.
 MAX_DEPTH = 16
 
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
+_UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError
+)
 _MEMBER = f"member_name string, path string, {FINGERPRINT}, reason string"
 
 
@@ -74,7 +76,11 @@ def _unpack_all(workspace: Workspace, archives: DataFrame, folder: str, inner_fo
     places = {"_folder": paths.inside(folder, "out_dir"), "_inner_folder": paths.inside(inner_folder, "out_dir")}
     plan = spread(archives, "archive_location").withColumns(places)
     members = expand_rows(
-        plan, lambda *archive: _unpack_one(retirement, *archive), ["archive_location", *places], _MEMBER, archives.columns
+        plan,
+        lambda *archive: _unpack_one(retirement, *archive),
+        ["archive_location", *places],
+        _MEMBER,
+        archives.columns,
     )
     return store(members).withColumn("file_path", F.expr("if(reason IS NULL, concat(out_dir, '/', member_name), NULL)"))
 
@@ -83,7 +89,10 @@ def _landed(archives: DataFrame, keep: Sequence[str]) -> DataFrame:
     stem = F.regexp_replace(paths.file_name("file_path"), r"\.zip\z", "")
     out_dir = paths.sibling("file_path", F.concat(F.lit("_tmp_"), stem))
     return archives.select(
-        *keep, F.col("path").alias("archive_location"), F.col("file_path").alias("archive_path"), out_dir.alias("out_dir")
+        *keep,
+        F.col("path").alias("archive_location"),
+        F.col("file_path").alias("archive_path"),
+        out_dir.alias("out_dir"),
     )
 
 

@@ -54,7 +54,9 @@ def _decrypted(chunks):
 
 def _write_contents(batches, schema):
     outcomes = []
-    for names, chunks in itertools.groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*_NAMES)):
+    for names, chunks in itertools.groupby(
+        (row for batch in batches for row in batch.to_pylist()), itemgetter(*_NAMES)
+    ):
         file = dict(zip(_NAMES, names))
         try:
             outcomes.append(file | storage.write_file(file["path"], openpgp.content(_decrypted(chunks)))._asdict())
@@ -98,8 +100,12 @@ def decrypt_files(
     )
     messages = lookup(named, senders, ["area_nm"]).withColumn("passphrase", base64_text(F.col("pass_enc")))
     if method == PUBLIC_KEY:
-        locked = messages.withColumn("keys", apply_values(openpgp.locked_keys, _LOCKED_KEYS, "secret_key", "passphrase"))
-        messages = locked.withColumns({"keys": F.transform("keys", _with_keystream), "passphrase": F.lit(None).cast("string")})
+        locked = messages.withColumn(
+            "keys", apply_values(openpgp.locked_keys, _LOCKED_KEYS, "secret_key", "passphrase")
+        )
+        messages = locked.withColumns(
+            {"keys": F.transform("keys", _with_keystream), "passphrase": F.lit(None).cast("string")}
+        )
     else:
         messages = messages.withColumn("keys", F.lit(None).cast(_LOCKED_KEYS))
 

@@ -13,7 +13,7 @@ from quayside.functions.text import decode, empty_to_null, trim
 from quayside.functions.typed import parse_value
 from quayside.sources.records import read_records, with_record_at
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def check_files(files: DataFrame, header: Sequence[str], column: str, delimiter: str = "|") -> DataFrame:

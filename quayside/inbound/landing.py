@@ -60,7 +60,8 @@ def duplicates(files: DataFrame) -> DataFrame:
     placed = files.withColumn("source_dir", paths.source_dir_of("file_path"))
     candidates = pin(placed.where("source_dir IS NOT NULL AND size_bytes > 0"))
     groups = candidates.groupBy(*group).agg(
-        F.min(F.struct("modified_at", "file_path"))["file_path"].alias("original_path"), F.count("*").alias("group_size")
+        F.min(F.struct("modified_at", "file_path"))["file_path"].alias("original_path"),
+        F.count("*").alias("group_size"),
     )
     members = lookup(candidates, pin(groups.where("group_size > 1")), group, "inner")
     return members.where("file_path <> original_path").select(

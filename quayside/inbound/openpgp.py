@@ -91,7 +91,9 @@ def _packets(chunks: Iterable[bytes]) -> Iterator[tuple[int, _Stream]]:
 def dearmor(lines: Iterable[bytes]) -> Iterator[bytes]:
     """Yield the bytes of the first armored block."""
     lines = map(bytes.strip, lines)
-    begin = _require(next((line for line in lines if line.startswith(b"-----BEGIN PGP ")), None), "the file has no armor")
+    begin = _require(
+        next((line for line in lines if line.startswith(b"-----BEGIN PGP ")), None), "the file has no armor"
+    )
     text = b""
     for line in lines:
         if line == begin.replace(b"BEGIN", b"END"):
@@ -140,7 +142,9 @@ def locked_keys(secret_key: bytes | None, passphrase: str | None) -> list[tuple]
             public_size = 6 + sum(2 + (key.big_number().bit_length() + 7) // 8 for _ in ("modulus", "exponent"))
             key_id = hashlib.sha1(b"\x99" + public_size.to_bytes(2) + packet[:public_size]).digest()[-8:]
             if key.number() == 254:
-                found.append((key_id, _key_from_passphrase(key, passphrase or ""), key.take(BLOCK_BYTES), b"".join(key.pieces())))
+                found.append(
+                    (key_id, _key_from_passphrase(key, passphrase or ""), key.take(BLOCK_BYTES), b"".join(key.pieces()))
+                )
     except MessageError:
         return []
     return found
@@ -152,7 +156,9 @@ def _key_for_recipient(packet: _Stream, keys: list[dict]) -> bytes | None:
     if key is None or version != 3 or algorithm not in _RSA:
         return None
     unlocked = exclusive_or(key["cipher"], key["keystream"])
-    _require(unlocked.endswith(hashlib.sha1(unlocked[:-_SHA1_BYTES]).digest()), "the passphrase does not unlock the key")
+    _require(
+        unlocked.endswith(hashlib.sha1(unlocked[:-_SHA1_BYTES]).digest()), "the passphrase does not unlock the key"
+    )
     numbers, sealed = _Stream([unlocked]), packet.big_number()
     d, p, q, u = (numbers.big_number() for _ in range(4))
     mod_p, mod_q = pow(sealed, d % (p - 1), p), pow(sealed, d % (q - 1), q)
@@ -165,8 +171,8 @@ def _key_for_recipient(packet: _Stream, keys: list[dict]) -> bytes | None:
 
 def cipher_chunks(message: Iterable[bytes], passphrase: str | None, keys: list[dict]) -> Iterator[tuple]:
     """Find a message's session key, and yield it with each chunk of cipher text and the block before that."""
-    session_key = None
-    for tag, packet in _packets(message):
+    session_key, packets = None, _packets(message)
+    for tag, packet in packets:
         if tag == _KEY_FOR_RECIPIENT:
             session_key = session_key or _key_for_recipient(packet, keys)
         elif tag == _KEY_FROM_PASSPHRASE and passphrase is not None:
@@ -180,6 +186,7 @@ def cipher_chunks(message: Iterable[bytes], passphrase: str | None, keys: list[d
             while chunk := b"".join(packet.pieces(CHUNK_BYTES)):
                 yield session_key, previous, chunk
                 previous = chunk[-BLOCK_BYTES:]
+            _require(next(packets, None) is None, "other data follows the message")
             return
     raise MessageError("the file holds no protected message")
 

@@ -51,7 +51,10 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that were sent again under another name, before they inflate control totals."""
     files = load_table(spark, data_dir, "inbound_files").selectExpr(
-        "file_path", "modified_at", "CAST(length(file_bytes) AS bigint) AS size_bytes", "sha2(file_bytes, 256) AS sha256"
+        "file_path",
+        "modified_at",
+        "CAST(length(file_bytes) AS bigint) AS size_bytes",
+        "sha2(file_bytes, 256) AS sha256",
     )
     return duplicates(files)
 
@@ -111,11 +114,17 @@ def archive_unpack_decrypt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack landed archives, decrypt the messages inside them, and publish only the decrypted files."""
     workspace = Workspace(spark)
     landing, quarantine = restore_landing(workspace, data_dir, archives.EXTENSION), workspace.path("quarantine")
-    members = archives.sound_members(archives.unpack(workspace, landing.files(archives.EXTENSION), landing.folder), quarantine)
-    messages = members.where(F.col("member_name").endswith(ARMORED_ENDING)).withColumn("area_nm", area_of("archive_path"))
+    members = archives.sound_members(
+        archives.unpack(workspace, landing.files(archives.EXTENSION), landing.folder), quarantine
+    )
+    messages = members.where(F.col("member_name").endswith(ARMORED_ENDING)).withColumn(
+        "area_nm", area_of("archive_path")
+    )
     outcomes = decrypt_files(workspace, messages, load_table(spark, data_dir, "sender_keys"), PUBLIC_KEY, armored=True)
 
-    failed = outcomes.where("reason IS NOT NULL").selectExpr("source_path AS path", "source_file_path AS file_path", "reason")
+    failed = outcomes.where("reason IS NOT NULL").selectExpr(
+        "source_path AS path", "source_file_path AS file_path", "reason"
+    )
     quarantine_files(failed, quarantine)
     require_arrived(Copier().copy_all(outcomes.where("reason IS NULL"), inside(workspace.path("target"), "file_path")))
     origins = messages.selectExpr("path AS source_path", "archive_path", "member_name")

@@ -30,7 +30,8 @@ def _join_on_ends(names: DataFrame, rules: DataFrame, scope: str, head: Column,
         return left.join(F.broadcast(right), keys) if small else salted_join(left, right, keys, "inner")
 
     ends = {"_head": F.expr("left(file_name, _shape.head)"), "_tail": F.expr("right(file_name, _shape.tail)")}
-    cut = join(names, shapes, [scope]).withColumns(ends)
+    long_enough = join(names, shapes, [scope]).where("length(file_name) >= greatest(_shape.head, _shape.tail)")
+    cut = long_enough.withColumns(ends)
     return join(cut, rules, [scope, *ends]).drop("_shape", *ends)
 
 

@@ -39,7 +39,9 @@ class Tasks:
     def chosen(self, only: Collection[str] | None) -> dict[str, tasks.Task]:
         if unknown := set(only or ()) - vars(self).keys():
             raise ConfigError(f"unknown tasks: {', '.join(sorted(unknown))}")
-        return {name: task for name, task in vars(self).items() if task and not task.bypass and (not only or name in only)}
+        return {
+            name: task for name, task in vars(self).items() if task and not task.bypass and (not only or name in only)
+        }
 
 
 @dataclass(frozen=True)
@@ -108,6 +110,8 @@ def _log(job: JobSettings, run: tasks.Run, scheduler_id: str | None, failure: st
     if job.run_log:
         spark = run.workspace.spark
         row = spark.range(0, 1, 1, 1) if run.extracted is None else run.extracted.agg(*file_lists("part_number"))
-        facts = {"pos_dt": run.pos_dt, "scheduler_id": scheduler_id, "job_message": failure, "target_file_path": run.target}
+        facts = {
+            "pos_dt": run.pos_dt, "scheduler_id": scheduler_id, "job_message": failure, "target_file_path": run.target
+        }
         outcome = row.withColumns({name: F.lit(value).cast("string") for name, value in facts.items()})
         RunLog(run.workspace, job.run_log).record(outcome, run.identity)

@@ -105,7 +105,9 @@ class Intake(Task):
     def execute(self, run, files):
         spark, identity = run.workspace.spark, run.identity
         entry = (identity.job_nm, identity.area_nm, None, "landed", self.file_pattern, self.date_format, self.load_mode)
-        landed = list_files(spark, self.source_dir, recursive=False).withColumn("file_path", paths.inside("landed", "file_path"))
+        landed = list_files(spark, self.source_dir, recursive=False).withColumn(
+            "file_path", paths.inside("landed", "file_path")
+        )
         jobs = literal_rows(spark, [entry], SCHEMAS["job_configs"])
         outcome = intake.take_in(run.workspace, jobs, landed, self.staging, self.target, run.pos_dt).first()
         if outcome.error:
@@ -151,7 +153,9 @@ class Extract(Task):
             return Records.delimited(self.source.rows(spark, query), run.pos_dt, order, self.dialect)
         collection = self.source.collection(spark)
         run.workspace.report("not_documents", non_documents(collection))
-        return document_records(snapshot(Selection.of(collection, query)), run.pos_dt, self.files.extension, self.dialect)
+        return document_records(
+            snapshot(Selection.of(collection, query)), run.pos_dt, self.files.extension, self.dialect
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -179,7 +183,9 @@ class Control(Task):
             raise ConfigError(f"the control query has {len(rows.columns)} columns, its header {len(self.header)}")
         rows = pin(rows.toDF(*self.header))
         record, framing = self.dialect.record(rows.schema), Framing.delimited(self.dialect, self.header)
-        write_parts(number_rows(rows, [], []), [], F.lit(self.file), record, framing, expected=rows.sparkSession.range(1))
+        write_parts(
+            number_rows(rows, [], []), [], F.lit(self.file), record, framing, expected=rows.sparkSession.range(1)
+        )
         logger.info("control details:\n%s\n%s", "|".join(self.header), "|".join(map(str, rows.first() or ())))
         return files
 
@@ -271,7 +277,9 @@ class Decrypt(Task):
             files = run.files_for(self.source, files)
         senders = spark.read.schema(SCHEMAS["sender_keys"]).parquet(self.sender_keys)
         addressed = files.withColumn("area_nm", F.lit(self.sender))
-        outcomes = decrypt_files(run.workspace, addressed, senders, self.method, self.armored, self.suffix, self.remove_source)
+        outcomes = decrypt_files(
+            run.workspace, addressed, senders, self.method, self.armored, self.suffix, self.remove_source
+        )
         _refuse(outcomes.where("reason IS NOT NULL"), "source_path", "reason")
         return outcomes
 

@@ -83,7 +83,9 @@ def take_in(
     plans = _plans(jobs, pos_dt)
     own_folder, area_folder = paths.segment(F.col("job_nm")), paths.segment(F.col("target_dir"))
 
-    staged = copier.copy_all(_selected(files, plans.where("refusal IS NULL")), paths.inside(staging, own_folder, "file_name"))
+    staged = copier.copy_all(
+        _selected(files, plans.where("refusal IS NULL")), paths.inside(staging, own_folder, "file_name")
+    )
     ready = _of_sound_jobs(staged)
     if storage.exists(target):
         rules = ready.select(area_folder.alias("folder"), "prefix").distinct()

@@ -40,7 +40,9 @@ def dated_rules(jobs: DataFrame, dates: list[date]) -> DataFrame:
     """Give the catalog's file jobs one row per business date, with that date's ``pattern``."""
     file_jobs = jobs.where("source_dir IS NOT NULL AND file_pattern IS NOT NULL")
     dated = file_jobs.withColumn("pos_dt", F.explode(date_array(dates)))
-    return dated.select("job_nm", "area_nm", "job_seq", "pos_dt", "source_dir", dated_pattern(F.col("pos_dt")).alias("pattern"))
+    return dated.select(
+        "job_nm", "area_nm", "job_seq", "pos_dt", "source_dir", dated_pattern(F.col("pos_dt")).alias("pattern")
+    )
 
 
 def select_files(files: DataFrame, rules: DataFrame) -> DataFrame:
@@ -49,7 +51,12 @@ def select_files(files: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def publish_matches(
-    workspace: Workspace, jobs: DataFrame, files: DataFrame, target: str, log: RunLog, rules: PublishRules = PublishRules()
+    workspace: Workspace,
+    jobs: DataFrame,
+    files: DataFrame,
+    target: str,
+    log: RunLog,
+    rules: PublishRules = PublishRules(),
 ) -> DataFrame:
     """Copy what each row of :func:`dated_rules` selects into ``target/<job>``, and log a run for it.
 
@@ -76,7 +83,13 @@ def publish_matches(
     refused = judged.where("accepted IS NULL").selectExpr(*run, "file_name", "'zero_bytes' AS status")
     unmatched = jobs.join(sizes, run, "left_anti").selectExpr(*run, "'' AS file_name", "'no_files' AS status")
     outcomes = copies.selectExpr(
-        *run, "file_name", "if(error IS NULL, 'published', 'failed') AS status", "size_bytes", "sha256", "source_path", "error"
+        *run,
+        "file_name",
+        "if(error IS NULL, 'published', 'failed') AS status",
+        "size_bytes",
+        "sha256",
+        "source_path",
+        "error",
     ).unionByName(refused.union(unmatched), allowMissingColumns=True)
     _log_runs(log, jobs, outcomes, target, rules)
     return outcomes.drop("source_path", "error")
@@ -85,7 +98,9 @@ def publish_matches(
 def _log_runs(log: RunLog, jobs: DataFrame, outcomes: DataFrame, target: str, rules: PublishRules) -> None:
     status = F.col("status")
     failure = (
-        F.when((status == "no_files") & (not rules.allow_no_files), describe(NoFilesError("no file matches the pattern")))
+        F.when(
+            (status == "no_files") & (not rules.allow_no_files), describe(NoFilesError("no file matches the pattern"))
+        )
         .when(status == "zero_bytes", describe(NoFilesError("all matching files are empty")))
         .otherwise(F.concat(F.lit(describe(TransferError(""))), "error"))
     )
@@ -115,7 +130,9 @@ def tree_target(target: str) -> Column:
 def published_trees(workspace: Workspace, folders: DataFrame, target: str) -> DataFrame:
     """List the target folders of some ``source_dir`` values in the form of :func:`tree_files`."""
     own_folder = F.substring_index("file_path", "/", 1)
-    place = {"source_dir": paths.segment_value(own_folder), "relative_path": F.substr("file_path", F.length(own_folder) + 2)}
+    place = {
+        "source_dir": paths.segment_value(own_folder), "relative_path": F.substr("file_path", F.length(own_folder) + 2)
+    }
     return lookup(list_files(workspace.spark, target).withColumns(place), folders, ["source_dir"], "left_semi")
 
 

@@ -35,7 +35,9 @@ def one_sided_names(files: DataFrame, listed: DataFrame) -> DataFrame:
     local = _local_names(files).select(*_NAME, F.lit(True).alias("is_local"))
     names = local.union(listed.select(*_NAME, F.lit(False))).groupBy(*_NAME)
     sides = names.agg(F.bool_and("is_local").alias("only_local"), F.bool_or("is_local").alias("ever_local"))
-    return sides.where("only_local OR NOT ever_local").selectExpr(*_NAME, "if(only_local, 'local_only', 'remote_only') AS side")
+    return sides.where("only_local OR NOT ever_local").selectExpr(
+        *_NAME, "if(only_local, 'local_only', 'remote_only') AS side"
+    )
 
 
 def missing_by_folder(files: DataFrame, listed: DataFrame) -> DataFrame:

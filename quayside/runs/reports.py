@@ -181,7 +181,9 @@ def unpublished_files(runs: DataFrame, listed: DataFrame) -> DataFrame:
         .select("area", *JOB_DATE, file_name("path").alias("file_name"), F.get("files_size", "place").alias("size"))
         .where("file_name <> ''")
     )
-    missing = lookup(extracted, pin(listed.selectExpr("area_nm AS area", "file_name")), ["area", "file_name"], "left_anti")
+    missing = lookup(
+        extracted, pin(listed.selectExpr("area_nm AS area", "file_name")), ["area", "file_name"], "left_anti"
+    )
     return missing.groupBy("area", *JOB_DATE, "file_name").agg(F.max("size").alias("size_bytes"))
 
 
@@ -196,7 +198,9 @@ def volume_anomalies(runs: DataFrame) -> DataFrame:
     # A job has one row per date by now, so the calendar bounds each window.
     earlier = Window.partitionBy("job_nm").orderBy("pos_dt").rowsBetween(-BASELINE_DATES, -1)
     recent = F.sort_array(F.collect_list("total_bytes").over(earlier))
-    compared = volumes.withColumn("baseline_bytes", F.when(F.size(recent) == BASELINE_DATES, recent[BASELINE_DATES // 2]))
+    compared = volumes.withColumn(
+        "baseline_bytes", F.when(F.size(recent) == BASELINE_DATES, recent[BASELINE_DATES // 2])
+    )
     return compared.selectExpr(
         "*",
         f"""CASE WHEN baseline_bytes IS NULL THEN 'no_baseline'

@@ -1,8 +1,8 @@
 """Writing and copying files under exact names, one row per file."""
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +67,7 @@ class Copier:
         """Copy one file. Return the copy's digest, or else the reason why it did not arrive."""
         for attempt in range(self.attempts):
             if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+                sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             try:
                 return _copy_once(source, target, size, self.skip_identical).sha256, None
             except OSError as error:

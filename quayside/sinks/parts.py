@@ -127,7 +127,9 @@ def write_parts(
         numbered.sortWithinPartitions(*groups, "_row_no")
         .select(*groups, "_row_no", "_span", record.cast("binary").alias("_record"))
         .selectExpr("*", f"CAST((_row_no - 1) DIV {size} AS int) AS part_number")
-        .selectExpr("*", f"part_number * {size} + 1 AS _first", f"least((part_number + 1) * {size}, _span.total) AS _last")
+        .selectExpr(
+            "*", f"part_number * {size} + 1 AS _first", f"least((part_number + 1) * {size}, _span.total) AS _last"
+        )
     )
     segment = F.struct(
         *groups,

@@ -10,11 +10,11 @@ makes it count::
     _markers/<id>.replace               it is complete, and supersedes the folders that the marker lists
 """
 
+import contextlib
 import json
 import posixpath
-import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,12 +58,7 @@ class Table:
 
     def data_folders(self) -> dict[str, list[int]]:
         """Map the folders that hold the current rows to the sizes of their files."""
-        markers = self._markers()
-        complete = {posixpath.splitext(marker)[0] for marker in markers}
-        superseded = set()
-        for marker in markers:
-            if marker.endswith(".replace"):
-                superseded.update(json.loads(storage.read_bytes(f"{self.folder}/_markers/{marker}")))
+        complete, superseded = self._state()
         sizes = defaultdict(list)
         for entry in storage.entries(self.folder, recursive=True):
             if not entry.is_folder and entry.name.endswith(".parquet") and _commit_of(entry.name) in complete:
@@ -84,40 +79,55 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows. An append whose ``tag`` the table has seen before is skipped."""
-        if tag is None or not any(marker.rpartition("-")[0] == tag for marker in self._markers()):
-            storage.write_file(f"{self.folder}/_markers/{self._write(rows, tag or 'rows')}.append", [])
+        if tag is None or not any(commit.rpartition("-")[0] == tag for commit in self._state()[0]):
+            with self._written(rows, tag or "rows") as marker:
+                storage.write_file(f"{marker}.append", [])
 
     def replace(self, folders: Iterable[str], rows: DataFrame) -> None:
-        """Put ``rows`` in the place of some data folders, then retire those.
-
-        Superseded files that the workspace may not touch stay where they are, unseen by readers.
-        """
+        """Put ``rows`` in the place of some data folders, then retire those."""
         folders = set(folders)
-        commit = self._write(rows, "rows")
-        if not folders <= self.data_folders().keys():
-            raise LandingError(f"another job has replaced rows of {self.folder} in the meantime")
-        storage.write_file(f"{self.folder}/_markers/{commit}.replace", [json.dumps(sorted(folders)).encode()])
-        if folders and self.workspace.retirement.covers(self.folder):
-            self._retire(folders)
-
-    def _markers(self) -> list[str]:
-        return [entry.name for entry in storage.entries(f"{self.folder}/_markers")]
-
-    def _write(self, rows: DataFrame, tag: str) -> str:
-        commit = f"{tag}-{uuid.uuid4().hex}"
-        rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{_COMMIT}{commit}")
-        return commit
-
-    def _retire(self, folders: set[str]) -> None:
-        emptied = set(map(_commit_of, folders)) - set(map(_commit_of, self.data_folders()))
-        names = [
-            entry.name
-            for entry in storage.entries(self.folder, recursive=True)
-            if not entry.is_folder and (posixpath.dirname(entry.name) in folders or _commit_of(entry.name) in emptied)
-        ]
-        for name in names + [f"_markers/{commit}.append" for commit in emptied]:
+        with self._written(rows, "rows") as marker:
+            if not folders <= self.data_folders().keys():
+                raise LandingError(f"another job has replaced rows of {self.folder} in the meantime")
+            storage.write_file(f"{marker}.replace", [json.dumps(sorted(folders)).encode()])
+        self.tidy()
+
+    def tidy(self) -> None:
+        """Retire superseded files. Those that the workspace may not touch stay, unseen by readers."""
+        superseded = self._state()[1]
+        if not superseded or not self.workspace.retirement.covers(self.folder):
+            return
+        emptied = set(map(_commit_of, superseded)) - set(map(_commit_of, self.data_folders()))
+        files = [entry.name for entry in storage.entries(self.folder, recursive=True) if not entry.is_folder]
+        dead = [name for name in files if posixpath.dirname(name) in superseded or _commit_of(name) in emptied]
+        for name in dead + sorted({f"_markers/{commit}.append" for commit in emptied}.intersection(files)):
             self.workspace.retirement.retire(f"{self.folder}/{name}")
 
+    def _state(self) -> tuple[set[str], set[str]]:
+        """Return the ids of the complete changes, and the folders that they supersede."""
+        complete, superseded = set(), set()
+        for marker in storage.entries(f"{self.folder}/_markers"):
+            commit, kind = posixpath.splitext(marker.name)
+            complete.add(commit)
+            if kind == ".replace":
+                superseded.update(json.loads(storage.read_bytes(f"{self.folder}/_markers/{marker.name}")))
+        return complete, superseded
+
+    @contextlib.contextmanager
+    def _written(self, rows: DataFrame, tag: str) -> Iterator[str]:
+        """Write the rows of a change and yield the stem of its marker. Without a marker they are discarded."""
+        if missing := set(self.schema.names).difference(rows.columns):
+            raise LandingError(f"rows for {self.folder} lack the columns {', '.join(sorted(missing))}")
+        change = storage.OwnFolder(self.folder, _COMMIT + tag)
+        commit = _commit_of(change.name)
+        try:
+            rows.to(self.schema).write.parquet(change.location, mode="append", partitionBy=self.partition_by)
+            yield f"{self.folder}/_markers/{commit}"
+        except Exception:
+            if commit not in self._state()[0]:
+                change.discard()
+            raise
+
 
 class KeyedTable:
     """A table that shows one row per key: the one with the highest ``version``.

@@ -6,9 +6,9 @@ several times is cheap and always gives the same files.
 """
 
 import re
-import time
 from collections import deque
 from functools import reduce
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     root, budget = folder.rstrip("/") + "/", WALK_SECONDS
 
     def walk(start):
-        waiting, deadline = deque([start]), time.monotonic() + budget
+        waiting, deadline = deque([start]), monotonic() + budget
         while waiting:
             prefix = waiting.popleft()
             for entry in storage.entries(root + prefix):
@@ -40,7 +40,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
                     yield prefix + entry.name, False, entry.size_bytes, entry.modified_at
                 elif recursive:
                     waiting.append(f"{prefix}{entry.name}/")
-            if time.monotonic() >= deadline:
+            if monotonic() >= deadline:
                 break
         yield from ((prefix, True, None, None) for prefix in waiting)
 
@@ -72,12 +72,12 @@ def find_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 def find_complete_files(spark: SparkSession, pattern: str, quiet_seconds: float, timeout_seconds: float) -> DataFrame:
     """Like :func:`find_files`, but wait until no file has appeared or changed for ``quiet_seconds``."""
-    deadline = time.monotonic() + timeout_seconds
+    deadline = monotonic() + timeout_seconds
     files = find_files(spark, pattern)
     while True:
-        time.sleep(quiet_seconds)
+        sleep(quiet_seconds)
         earlier, files = files, find_files(spark, pattern)
         if files.subtract(earlier).isEmpty():
             return files
-        if time.monotonic() > deadline:
+        if monotonic() > deadline:
             raise TimeoutError(f"files matching {pattern} are still being written")

@@ -85,7 +85,9 @@ def replay(workspace: Workspace, table: DataFrame, make_job: Callable[[DataFrame
     for phase, (condition, batches) in enumerate([("_arrival < 2", 2), ("_arrival = 2", 1)]):
         arrivals.where(condition).write.partitionBy("_arrival").parquet(f"{inbox}/{phase}")
         files = sum(entry.name.endswith(".parquet") for entry in storage.entries(f"{inbox}/{phase}", recursive=True))
-        reader = workspace.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(-(-files // batches), 1))
+        reader = workspace.spark.readStream.schema(table.schema).option(
+            "maxFilesPerTrigger", max(-(-files // batches), 1)
+        )
         job = make_job(reader.parquet(inbox, recursiveFileLookup=True))
         job.start(workspace.path("checkpoint")).awaitTermination()
     return job.result()

@@ -61,9 +61,10 @@ def last_known(name: str) -> Column:
 
 
 def counter_verdict() -> Column:
-    return F.expr(
-        "CASE WHEN total = 0 THEN 'no_op' WHEN failed > 0 THEN 'error' WHEN completed <> total THEN 'warn' ELSE 'ok' END"
-    )
+    return F.expr("""CASE WHEN total = 0 THEN 'no_op'
+                          WHEN failed > 0 THEN 'error'
+                          WHEN completed <> total THEN 'warn'
+                          ELSE 'ok' END""")
 
 
 def log_verdicts(lines: DataFrame) -> DataFrame:

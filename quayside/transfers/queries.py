@@ -21,7 +21,9 @@ def transfer_log_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_exit_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each call by its exit code, its printed summary and its job's switches."""
-    return audit.exit_verdicts(load_table(spark, data_dir, "transfer_calls"), load_table(spark, data_dir, "transfer_lines"))
+    return audit.exit_verdicts(
+        load_table(spark, data_dir, "transfer_calls"), load_table(spark, data_dir, "transfer_lines")
+    )
 
 
 def transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
