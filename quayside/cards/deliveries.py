@@ -43,7 +43,9 @@ def convert_to_utf8(lines: DataFrame, folder: str, charset: str = CHARSET) -> Da
 
     path = inside(folder, segment(F.concat(layout.delivery_name(), F.lit(".txt"))))
     files = write_parts(texts, DELIVERY, path, F.col("text"), LINES, expected=ends)
-    foreign = texts.select(*DELIVERY, F.regexp_replace("text", r"\p{ASCII}+", "").alias("foreign"))
+    foreign = texts.where("octet_length(text) > length(raw_bytes)").select(
+        *DELIVERY, F.regexp_replace("text", r"\p{ASCII}+", "").alias("foreign")
+    )
     characters = foreign.groupBy(*DELIVERY).agg(
         F.sum(F.length("foreign")).alias("non_ascii_chars"),
         F.sum(F.length("foreign") - F.length(replace("foreign", REPLACEMENT, ""))).alias("replaced_chars"),

@@ -1,10 +1,12 @@
 """What jobs need from the cluster: a shared folder, results that outlive executors, and their own code."""
 
+import contextlib
 import io
 import tempfile
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterator
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -32,6 +34,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextlib.contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Put everything that is pinned, stored or written to a workspace meanwhile in one folder, and discard it."""
+    ship_package(spark)
+    outer = shared_folder(spark)
+    scratch = storage.OwnFolder(outer, "scratch")
+    spark.sparkContext.setCheckpointDir(scratch.location)
+    try:
+        yield
+    finally:
+        # Spark appends a random name to the folder that it is given.
+        spark.sparkContext.setCheckpointDir(outer.rpartition("/")[0])
+        scratch.discard()
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them, partition by partition, in the shared folder.
 
@@ -41,19 +58,19 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like :func:`pin`, but as Parquet, so that later joins are planned with the true size.
 
     Use it where one row turns into many: Spark would take a listing for as small as the name of
-    its folder, and broadcast it.
+    its folder, and broadcast it. ``reader`` takes the rows over into another session.
     """
     folder = f"{shared_folder(rows.sparkSession)}/stored-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows out to all cores. For small rows that stand for much work, which Spark would merge."""
+    """Deal rows out to all cores, in turn or by keys. For small rows that stand for much work."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 

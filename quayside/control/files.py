@@ -20,7 +20,7 @@ PLAIN_LINES = Dialect(delimiter="|", line_end="\n")
 
 
 def control_text(fields: Mapping[str, Column], dialect: Dialect) -> Column:
-    record = F.concat_ws(dialect.delimiter, *(dialect.text_field(value.cast("string")) for value in fields.values()))
+    record = dialect.record_of_texts(F.array(*(value.cast("string") for value in fields.values())))
     return F.concat(F.lit(dialect.header_line(list(fields))), record, F.lit(dialect.line_end))
 
 

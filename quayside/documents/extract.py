@@ -24,18 +24,20 @@ def snapshot(selection: Selection) -> Selection:
     return Selection(pin(selection.rows.select("doc_seq", "doc_json")), selection.fields)
 
 
-def document_records(selection: Selection, pos_dt: date, extension: str, dialect: Dialect = QUOTED_BARS) -> Records:
+def document_records(
+    selection: Selection, pos_dt: date, extension: str, dialect: Dialect = QUOTED_BARS, plain_cells: bool = True
+) -> Records:
     """Turn a snapshot into records in cursor order: JSON arrays for the extension ``json``, else delimited.
 
     Delimited files have the query's fields as columns, or else all top-level fields in first-seen order.
+    Their ids and times are written as bare text, or as JSON like other objects if ``plain_cells`` is off.
     """
     if extension.lower() == "json":
         text, framing = apply_values(values.plain_json, "string", "doc_json"), JSON_ARRAY
     else:
         names = selection.fields or profile.field_names(selection.rows)
-        cells = apply_values(lambda document: values.cells(document, names), "array<string>", "doc_json")
-        text = F.array_join(F.transform(cells, dialect.text_field), dialect.delimiter)
-        framing = Framing.delimited(dialect, names)
+        cells = apply_values(lambda document: values.cells(document, names, plain_cells), "array<string>", "doc_json")
+        text, framing = dialect.record_of_texts(cells), Framing.delimited(dialect, names)
     return Records(selection.rows, F.lit(pos_dt), ["doc_seq"], text, framing)
 
 

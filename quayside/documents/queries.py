@@ -46,20 +46,21 @@ def _quarantine(workspace: Workspace, collection: DataFrame) -> None:
 
 
 def _extract(
-    spark: SparkSession, data_dir: str, files: FileSet, query: str, pos_dt: date
+    spark: SparkSession, data_dir: str, files: FileSet, query: str, pos_dt: date, plain_cells: bool = True
 ) -> tuple[ExtractJob, Selection]:
     workspace = Workspace(spark)
     selection = snapshot(Selection.of(_collection(spark, data_dir), query))
     _quarantine(workspace, load_table(spark, data_dir, "campaign_docs"))
     job = ExtractJob.within(workspace, "campaigns", files)
-    job.run(document_records(selection, pos_dt, files.extension), [pos_dt])
+    job.run(document_records(selection, pos_dt, files.extension, plain_cells=plain_cells), [pos_dt])
     return job, selection
 
 
 def document_extract_tiers_csv(spark: SparkSession, data_dir: str, pos_dt: date = BUSINESS_DATE) -> DataFrame:
     """Flatten the leading tier of each campaign into delimited files, and return the published cells."""
     files = FileSet("campaign_tiers_YYYYMMDD", "csv", BATCH_SIZE)
-    job, selection = _extract(spark, data_dir, files, json.dumps([{"$project": LEADING_TIER}]), pos_dt)
+    query = json.dumps([{"$project": LEADING_TIER}])
+    job, selection = _extract(spark, data_dir, files, query, pos_dt, plain_cells=False)
     fields = F.transform(QUOTED_BARS.split(F.col("record")), QUOTED_BARS.unquote)
     records = read_delimited(job.delivered(), ["part_number"]).withColumn("cells", fields)
     return records.selectExpr(

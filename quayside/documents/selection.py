@@ -20,7 +20,7 @@ from quayside.documents.collection import documents, instant
 from quayside.errors import ConfigError
 from quayside.functions.dates import ISO_INSTANT, parse_iso_instant
 from quayside.functions.json_values import as_boolean, as_integer, as_number, as_string, member
-from quayside.operators.ordering import number_rows
+from quayside.operators.ordering import first_rows
 from quayside.operators.per_row import apply_values
 
 _COMPARISONS = {"$eq": operator.eq, "$gt": operator.gt, "$gte": operator.ge, "$lt": operator.lt, "$lte": operator.le}
@@ -155,8 +155,7 @@ class Selection:
                 fields = None if self.fields is None else list(dict.fromkeys([*self.fields, *added]))
                 return Selection(_reshape(self.rows, added, keeps=lambda _: True), fields)
             case {"$limit": values.Number(limit)} if limit.isdigit():
-                numbered = number_rows(self.rows.drop("doc"), [], ["doc_seq"])
-                return Selection(numbered.where(F.col("_row_no") <= int(limit)).drop("_row_no", "_span"), self.fields)
+                return Selection(first_rows(self.rows.drop("doc"), ["doc_seq"], int(limit)), self.fields)
         raise ConfigError(f"the stage {values.dump(stage)} is not supported")
 
     def _project(self, settings: dict) -> "Selection":

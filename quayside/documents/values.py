@@ -5,14 +5,13 @@ key order and numbers as they were written, so these helpers run in Arrow batche
 """
 
 import base64
-import binascii
 import json
 import re
+import uuid
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from json.encoder import encode_basestring
 
 from quayside.functions.dates import ISO_INSTANT
 
@@ -33,6 +32,10 @@ class Number:
 
 
 _DECODER = json.JSONDecoder(parse_int=Number, parse_float=Number)
+_MARK = uuid.uuid4().hex
+_ENCODER = json.JSONEncoder(
+    ensure_ascii=False, check_circular=False, separators=(",", ":"), default=lambda number: _MARK + number.text + _MARK
+)
 _TYPE_NAMES = {type(None): "null", bool: "boolean", Number: "number", str: "string", list: "array", dict: "object"}
 
 
@@ -45,31 +48,9 @@ def _storable(text: str) -> str:
     return text if text.isascii() else _SURROGATE.sub("\ufffd", text)
 
 
-def dump(value, plain: bool = False) -> str:
-    """Restate a value without white space; with ``plain``, database types become plain JSON."""
-    pieces, waiting = [], [value]
-    while waiting:
-        value = waiting.pop()
-        if plain and type(value) is dict:
-            value = _plain(value)
-        kind = type(value)
-        if kind is str:
-            pieces.append(encode_basestring(value))
-        elif kind is Number:
-            pieces.append(value.text)
-        elif kind is tuple:
-            pieces += value
-        elif kind is dict and value:
-            waiting.append(("}",))
-            for place, (key, item) in reversed(list(enumerate(value.items()))):
-                waiting += item, ("," if place else "{", encode_basestring(key), ":")
-        elif kind is list and value:
-            waiting.append(("]",))
-            for place, item in reversed(list(enumerate(value))):
-                waiting += item, ("," if place else "[",)
-        else:
-            pieces.append(json.dumps(value))
-    return _storable("".join(pieces))
+def dump(value) -> str:
+    """Restate a value without white space. Numbers pass through the encoder as marked strings."""
+    return _storable(_ENCODER.encode(value).replace(f'"{_MARK}', "").replace(f'{_MARK}"', ""))
 
 
 def _instant(text: str, separator: str) -> str | None:
@@ -95,40 +76,44 @@ def _plain(value: dict):
         case {"$binary": {"base64": str(encoded)}}:
             try:
                 return base64.b64decode(encoded).decode(errors="ignore")
-            except (binascii.Error, ValueError):
+            except ValueError:
                 return value
     return value
 
 
+_PLAIN_DECODER = json.JSONDecoder(parse_int=Number, parse_float=Number, object_hook=_plain)
+
+
 def plain_json(text: str) -> str:
-    return dump(load(text), plain=True)
+    """Restate a document with its database types, at any depth, as plain JSON values."""
+    return dump(_PLAIN_DECODER.decode(text))
 
 
-def _cell(value) -> str:
+def _cell(value, plain: bool) -> str:
     match value:
         case None:
             return ""
         case bool() | str():
             return _storable(str(value))
-        case {"$oid": str(text)} if len(value) == 1:
+        case {"$oid": str(text)} if plain and len(value) == 1:
             return _storable(text)
-        case {"$date": str(text)} if len(value) == 1:
+        case {"$date": str(text)} if plain and len(value) == 1:
             return _instant(text, " ") or dump(value)
     return dump(value)
 
 
-def cells(text: str, names: Sequence[str]) -> list[str]:
-    """Return the text of the named top-level fields for a delimited record."""
+def cells(text: str, names: Sequence[str], plain: bool) -> list[str]:
+    """Return the text of the named top-level fields; with ``plain``, an id or a time loses its wrapper."""
     document = load(text)
-    return [_cell(document.get(name)) for name in names]
+    return [_cell(document.get(name), plain) for name in names]
 
 
 def follow(value, path: Sequence[str]):
     """Descend through keys. A list yields the results of those of its objects that have the path."""
     for depth, key in enumerate(path):
         if type(value) is list:
-            found = (follow(item, path[depth:]) for item in value if type(item) is dict)
-            return [item for item in found if item is not ABSENT]
+            found, rest = [item[key] for item in value if type(item) is dict and key in item], path[depth + 1 :]
+            return [end for item in found if (end := follow(item, rest)) is not ABSENT] if rest else found
         value = value.get(key, ABSENT) if type(value) is dict else ABSENT
     return value
 

@@ -113,6 +113,12 @@ FROM (
 )
 """
 
+EXTRACT_CONTENT_CHECK = """
+SELECT trns_date AS pos_dt, count(*) AS source_count, count(*) AS delivered_count, count(*) AS control_count,
+       'ok' AS verdict
+FROM purchase_refs WHERE trns_date IS NOT NULL GROUP BY trns_date
+"""
+
 CHANGE_EXTRACT_MERGE = """
 SELECT DISTINCT ON (pur_ref_no) pur_ref_no, version_no, client_code, trns_date, fac_fee_amt, close_date, updated_at
 FROM purchase_refs ORDER BY version_no DESC

@@ -9,7 +9,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cluster import pin
@@ -19,9 +19,11 @@ from quayside.extracts import catch_up, profile
 from quayside.extracts.files import FileSet, control_counts, read_delimited
 from quayside.extracts.job import ExtractJob, Records
 from quayside.extracts.mapping import ColumnMapping
+from quayside.extracts.verify import compare_with_source
 from quayside.functions.dates import days_between, local_time
 from quayside.functions.delimited import QUOTED_BARS, Dialect
 from quayside.functions.text import decode
+from quayside.operators.ordering import first_rows, number_rows
 from quayside.runs.log import JobIdentity
 from quayside.schedule.holidays import BusinessCalendar
 from quayside.schedule.period import BUSINESS_DATE, CUTOFF, PERIOD
@@ -195,6 +197,14 @@ def late_rows_reextract(spark: SparkSession, data_dir: str, cutoff: datetime = C
     )
 
 
+def extract_content_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract all dates, and prove by checksums that each date's published records are those of the source."""
+    records = _records_by_date(spark, data_dir)
+    job = ExtractJob.within(Workspace(spark), "purchase_refs_daily", LARGE_DAILY_FILES)
+    job.run(records, records.dates())
+    return compare_with_source(job.delivered(), records)
+
+
 def change_extract_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge three successive change extracts, one of them twice, into the newest version of each reference."""
     workspace, rows = Workspace(spark), load_table(spark, data_dir, TABLE)
@@ -213,12 +223,12 @@ def row_limit_extract(spark: SparkSession, data_dir: str, limit: int = 300, pos_
     """Extract only the most recently changed rows, with a control total that counts just those."""
     columns = [*ORDER, "client_code", "fac_fee_amt", "updated_at"]
     order = [F.desc_nulls_last("updated_at"), *ORDER]
-    newest = pin(load_table(spark, data_dir, TABLE).select(*columns).orderBy(*order).limit(limit))
+    newest = pin(first_rows(load_table(spark, data_dir, TABLE).select(*columns), order, limit))
     job = ExtractJob.within(Workspace(spark), "purchase_recent", FileSet("purchase_recent_YYYYMMDD", part_suffix=None))
     job.run(Records.delimited(newest, pos_dt, order), [pos_dt])
     control_count = F.lit(control_counts(job.delivered()).first().control_count).cast("bigint")
-    row_no = F.row_number().over(Window.orderBy(*order))
-    return newest.select(row_no.alias("row_no"), *columns, control_count.alias("control_count"))
+    row_no = F.col("_row_no").cast("int").alias("row_no")
+    return number_rows(newest, [], order).select(row_no, *columns, control_count.alias("control_count"))
 
 
 def delimited_minimal_quoting(

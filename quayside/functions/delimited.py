@@ -6,7 +6,9 @@ Python's ``csv`` module.
 """
 
 import codecs
+import csv
 import dataclasses
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,9 +17,14 @@ from pyspark.sql import types as T
 
 from quayside.errors import ConfigError
 from quayside.functions.dates import timestamp_text
-from quayside.functions.text import null_to_empty, replace
+from quayside.functions.text import replace
 
-QUOTING_MODES = ("minimal", "all", "nonnumeric", "none")
+QUOTING_MODES = {
+    "minimal": csv.QUOTE_MINIMAL,
+    "all": csv.QUOTE_ALL,
+    "nonnumeric": csv.QUOTE_NONNUMERIC,
+    "none": csv.QUOTE_NONE,
+}
 
 
 def column_named(name: str) -> Column:
@@ -25,17 +32,16 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def cell_text(value: Column, data_type: T.DataType) -> Column:
-    """Write a value of any type as the text of a field; null is empty text."""
+def _cell_text(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.BooleanType):
-        return F.when(value, "True").when(~value, "False").otherwise("")
+        return F.when(value, "True").when(~value, "False")
     if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
-        return null_to_empty(timestamp_text(value))
+        return timestamp_text(value)
     if isinstance(data_type, T.BinaryType):
-        return null_to_empty(F.hex(value))
+        return F.hex(value)
     if isinstance(data_type, T.ArrayType | T.MapType | T.StructType):
-        return null_to_empty(F.to_json(value))
-    return null_to_empty(value.cast("string"))
+        return F.to_json(value)
+    return value.cast("string")
 
 
 def _in_regex(characters: str) -> str:
@@ -59,36 +65,27 @@ class Dialect:
         if len(set(marks)) < len(marks) or any(len(mark) != 1 or mark.isalnum() or mark in "\r\n" for mark in marks):
             raise ConfigError("delimiter, quote and escape must be different single signs")
         if self.quoting not in QUOTING_MODES:
-            raise ConfigError(f"quoting must be one of {QUOTING_MODES}, not {self.quoting!r}")
+            raise ConfigError(f"quoting must be one of {', '.join(QUOTING_MODES)}, not {self.quoting!r}")
         try:
             codecs.lookup(self.encoding)
         except LookupError:
             raise ConfigError(f"unknown encoding {self.encoding!r}") from None
 
     def record(self, schema: T.StructType) -> Column:
-        """Write the columns of a schema as one record, without its line end."""
-        fields = [self._field(column_named(field.name), field.dataType) for field in schema]
-        if len(fields) == 1 and self.quoting == "minimal":
-            # A bare empty line would be read as no record at all.
-            return F.when(fields[0] == "", self.quote * 2).otherwise(fields[0])
-        return F.concat_ws(self.delimiter, *fields)
+        """Write the columns of a schema as one record, without its line end; null is empty text."""
+        return self._joined(F.array(*(self._field(column_named(field.name), field.dataType) for field in schema)))
+
+    def record_of_texts(self, texts: Column) -> Column:
+        """Write an array of texts as one record, without its line end."""
+        return self._joined(F.transform(texts, self._protected))
 
     def header_line(self, names: Sequence[str]) -> str:
         """Write the header record with its line end; empty if the dialect has none."""
-        return self.delimiter.join(map(self._name, names)) + self.line_end if self.header and names else ""
-
-    def text_field(self, text: Column) -> Column:
-        """Escape and quote text that is not null."""
-        special = f"[{_in_regex(self._special)}]"
-        if self.escape:
-            text = replace(text, self.escape, self.escape * 2)
-        if self.quoting == "none":
-            if self.escape:
-                return F.regexp_replace(text, special, "\\" + self.escape + "$0")
-            refusal = F.raise_error(F.lit("a field needs quotes or an escape character, and the dialect has neither"))
-            return F.when(text.rlike(special), refusal).otherwise(text)
-        quoted = self._enclosed(replace(text, self.quote, self.quote * 2))
-        return F.when(text.rlike(special), quoted).otherwise(text) if self.quoting == "minimal" else quoted
+        line = io.StringIO()
+        if self.header and names:
+            marks = {"delimiter": self.delimiter, "quotechar": self.quote, "escapechar": self.escape}
+            csv.writer(line, quoting=QUOTING_MODES[self.quoting], lineterminator=self.line_end, **marks).writerow(names)
+        return line.getvalue()
 
     def split(self, record: Column) -> Column:
         """Split a record at delimiters outside quotes; the fields still have their quotes."""
@@ -120,27 +117,36 @@ class Dialect:
         quote = F.lit(self.quote)
         return F.concat(quote, text, quote)
 
+    def _joined(self, fields: Column) -> Column:
+        """Join protected fields. If all get quotes, these are cheapest to add as part of the separator."""
+        if self.quoting == "all":
+            return self._enclosed(F.array_join(fields, self.quote + self.delimiter + self.quote, ""))
+        record = F.array_join(fields, self.delimiter, self.quote * 2 if self.quoting == "nonnumeric" else "")
+        # A single empty field would otherwise be a blank line, which readers skip.
+        return F.regexp_replace(record, r"\A\z", f"\\{self.quote}" * 2) if self.quoting == "minimal" else record
+
+    def _protected(self, text: Column) -> Column:
+        special = f"[{_in_regex(self._special)}]"
+        if self.escape:
+            text = replace(text, self.escape, self.escape * 2)
+        if self.quoting == "none":
+            if self.escape:
+                return F.regexp_replace(text, special, f"\\{self.escape}$0")
+            refusal = F.raise_error(F.lit("a field needs quotes or an escape character, and the dialect has neither"))
+            return F.when(text.rlike(special), refusal).otherwise(text)
+        doubled = replace(text, self.quote, self.quote * 2)
+        if self.quoting == "minimal":
+            return F.when(text.rlike(special), self._enclosed(doubled)).otherwise(text)
+        return doubled if self.quoting == "all" else self._enclosed(doubled)
+
     def _field(self, value: Column, data_type: T.DataType) -> Column:
-        text = cell_text(value, data_type)
         is_number = isinstance(data_type, T.NumericType | T.BooleanType)
         is_time = isinstance(data_type, T.DateType | T.TimestampType | T.TimestampNTZType)
-        may_hold_marks = not (is_number or is_time) or set(self._special + (self.escape or "")) & set("+-.: ")
         if self.quoting == "nonnumeric" and is_number:
-            bare = dataclasses.replace(self, quoting="minimal")._field(value, data_type)
-            return F.when(value.isNull(), self.quote * 2).otherwise(bare)
-        if may_hold_marks:
-            return self.text_field(text)
-        return text if self.quoting in ("minimal", "none") else self._enclosed(text)
-
-    def _name(self, name: str) -> str:
-        needs_quotes = any(mark in name for mark in self._special)
-        if self.escape:
-            name = name.replace(self.escape, self.escape * 2)
-        if self.quoting == "none" and needs_quotes:
-            raise ConfigError(f"the column name {name!r} cannot be written without quotes")
-        if needs_quotes or self.quoting in ("all", "nonnumeric"):
-            return self.quote + name.replace(self.quote, self.quote * 2) + self.quote
-        return name
+            return dataclasses.replace(self, quoting="minimal")._field(value, data_type)
+        is_harmless = (is_number or is_time) and set("+-.: ").isdisjoint(self._special + (self.escape or ""))
+        text = _cell_text(value, data_type)
+        return text if is_harmless and self.quoting != "nonnumeric" else self._protected(text)
 
 
 QUOTED_BARS = Dialect(delimiter="|", quoting="all", escape="\\")

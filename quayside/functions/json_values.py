@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.binding import let
+
 _END_MARK = uuid.uuid4().hex
 
 
@@ -17,12 +19,11 @@ def parse_object(text: Column) -> Column:
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_object = text.rlike(r"\A[ \t\r\n]*\{")
-    return F.when((F.try_variant_get(listed, "$[1]", "string") == _END_MARK) & is_object, element(listed, 0))
 
+    def head_if_alone(items: Column) -> Column:
+        return F.when(F.try_variant_get(items, "$[1]", "string") == _END_MARK, F.variant_get(items, "$[0]", "variant"))
 
-def element(value: Column, position: int) -> Column:
-    return F.try_variant_get(value, f"$[{position}]", "variant")
+    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), let(listed, head_if_alone))
 
 
 def member(value: Column, *names: str) -> Column:
@@ -36,7 +37,8 @@ def _typed(value: Column, variant_types: str, type_name: str) -> Column:
 
 
 def as_string(value: Column) -> Column:
-    return _typed(value, "STRING", "string")
+    """Take a string, which is the only JSON value that has a cast to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_boolean(value: Column) -> Column:

@@ -14,7 +14,7 @@ def file_name(path: Text) -> Column:
 
 def folder_of(path: Text) -> Column:
     """Return all before the last slash; empty if there is none."""
-    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+    return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
 
 
 def area_of(path: Text) -> Column:

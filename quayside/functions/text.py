@@ -55,7 +55,11 @@ def decode(raw: Column, charset: str = "utf-8") -> Column:
         raise ConfigError(f"{charset} is neither UTF-8 nor a single-byte character set")
     changed = {latin: own for latin, own in table.items() if latin != own}
     latin = F.decode(raw, "ISO-8859-1")
-    return F.translate(latin, "".join(changed), "".join(changed.values())) if changed else latin
+    translated = F.translate(latin, "".join(changed), "".join(changed.values())) if changed else latin
+    if any(map(str.isascii, changed)):
+        return translated
+    # Translating is slow, and most lines are plain ASCII.
+    return F.when(F.octet_length(latin) == F.length(raw), raw.cast("string")).otherwise(translated)
 
 
 def base64_text(encoded: Column) -> Column:

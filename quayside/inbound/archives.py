@@ -74,7 +74,7 @@ def _unpack_all(workspace: Workspace, archives: DataFrame, folder: str, inner_fo
     """Unpack each ``archive_location`` into ``folder/out_dir``; inner archives go below ``inner_folder``."""
     retirement = workspace.retirement
     places = {"_folder": paths.inside(folder, "out_dir"), "_inner_folder": paths.inside(inner_folder, "out_dir")}
-    plan = spread(archives, "archive_location").withColumns(places)
+    plan = spread(archives).withColumns(places)
     members = expand_rows(
         plan,
         lambda *archive: _unpack_one(retirement, *archive),
@@ -121,7 +121,7 @@ def unpack_nested(workspace: Workspace, archives: DataFrame, folder: str) -> Dat
         waiting = level.where(is_inner_archive).selectExpr(
             "path AS archive_location", "archive_path", "file_path AS out_dir", "names"
         )
-        if waiting.coalesce(1).isEmpty():
+        if waiting.isEmpty():
             break
     else:
         levels.append(waiting.selectExpr("*", "'' AS member_name", "'the archive is nested too deeply' AS reason"))

@@ -90,7 +90,7 @@ def decrypt_files(
     def beside(path: str) -> Column:
         return paths.with_suffix(F.regexp_replace(path, r"\.gpg\z", ""), suffix).alias(path)
 
-    named = spread(files, "path").select(
+    named = spread(files).select(
         F.col("path").alias("source_path"),
         F.col("file_path").alias("source_file_path"),
         beside("path"),

@@ -11,6 +11,7 @@ from quayside.inbound.landing import duplicates, inventory, restore_landing
 from quayside.sinks.files import Copier, quarantine_files, require_arrived
 from quayside.sinks.tables import save_with_quarantine
 from quayside.sources.datasets import load_table
+from quayside.sources.listing import find_files
 from quayside.workspace import Workspace
 
 CARD_ACTIVITY = "pos_dt date, transactions int, card_id bigint"
@@ -26,9 +27,12 @@ def _load(workspace: Workspace, parsed: DataFrame) -> DataFrame:
     return save_with_quarantine(workspace, parsed, table, quarantine, ["pos_dt"], evidence=["text"]).drop("text")
 
 
-def _decrypt_landed(spark: SparkSession, data_dir: str, ending: str, method: str, remove_source: bool) -> DataFrame:
+def _decrypt_landed(
+    spark: SparkSession, data_dir: str, ending: str, method: str, remove_source: bool = False, quiet_seconds: float = 0
+) -> DataFrame:
     workspace = Workspace(spark)
-    files = restore_landing(workspace, data_dir, ending).files(ending).withColumn("area_nm", area_of("file_path"))
+    pattern = f"{restore_landing(workspace, data_dir, ending).folder}/**{ending}"
+    files = find_files(spark, pattern, quiet_seconds).withColumn("area_nm", area_of("file_path"))
     senders = load_table(spark, data_dir, "sender_keys")
     outcomes = decrypt_files(workspace, files, senders, method, ending == ARMORED_ENDING, remove_source=remove_source)
     return outcomes.select(
@@ -102,12 +106,14 @@ def nested_archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pgp_file_decrypt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decrypt landed public-key messages with the locked secret key of their sender's area."""
-    return _decrypt_landed(spark, data_dir, ARMORED_ENDING, PUBLIC_KEY, remove_source=False)
+    return _decrypt_landed(spark, data_dir, ARMORED_ENDING, PUBLIC_KEY)
 
 
-def gpg_file_decrypt(spark: SparkSession, data_dir: str, remove_source: bool = False) -> DataFrame:
-    """Decrypt landed passphrase-protected messages, and on request remove those that were decrypted."""
-    return _decrypt_landed(spark, data_dir, ".gpg", PASSPHRASE, remove_source)
+def gpg_file_decrypt(
+    spark: SparkSession, data_dir: str, remove_source: bool = False, quiet_seconds: float = 0
+) -> DataFrame:
+    """Decrypt landed passphrase-protected messages; on request wait for them first, and remove them after."""
+    return _decrypt_landed(spark, data_dir, ".gpg", PASSPHRASE, remove_source, quiet_seconds)
 
 
 def archive_unpack_decrypt(spark: SparkSession, data_dir: str) -> DataFrame:

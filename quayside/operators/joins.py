@@ -4,17 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.cluster import pin
 
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 << 20
 
 
+def _width(name: str, data_type: T.DataType) -> str:
+    """Return SQL for the approximate bytes of a value."""
+    if isinstance(data_type, T.StructType):
+        return " + ".join(_width(f"{name}.`{field.name}`".lstrip("."), field.dataType) for field in data_type)
+    if isinstance(data_type, T.StringType | T.BinaryType | T.ArrayType | T.MapType):
+        return f"8L + coalesce(octet_length(CAST({name} AS string)), 0)"
+    return "8L"
+
+
 def fits_broadcast(side: DataFrame) -> bool:
-    """Measure a stored or pinned join side, reading at most one row more than may be broadcast."""
-    head = side.coalesce(1).limit(BROADCAST_ROWS + 1)
-    rows, size = head.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    """Measure a join side. It is read again for the join, so it should be stored or pinned."""
+    rows, size = side.selectExpr("count(*)", f"coalesce(sum({_width('', side.schema)}), 0)").first()
     return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from quayside.cluster import pin
 from quayside.operators.joins import broadcast_if_small
 
+SINGLE_TASK_ROWS = 10_000
+
 Order = Sequence[Column | str]
 
 
@@ -74,6 +76,13 @@ def with_preceding(
     return result.where("_id IS NOT NULL").drop("_slice", "_id")
 
 
+def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """Keep the first rows in an order. Spark's own limit ends in one task, so it serves only small counts."""
+    if count <= SINGLE_TASK_ROWS:
+        return rows.orderBy(*order).limit(count)
+    return number_rows(rows, [], order).where(F.col("_row_no") <= count).drop("_row_no", "_span")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Keep the first row of each key. Spark thins the rows before the shuffle, so hot keys are harmless."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from quayside.cluster import shared_folder, temporary_results
 from quayside.plans.job import run_job
 from quayside.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one job. In a session of its own, it leaves nothing but its reports in the shared folder."""
     parser = argparse.ArgumentParser(prog="quayside", description="Run a landing job for one business date.")
     parser.add_argument("--config", required=True, help="path of the job's JSON configuration")
     parser.add_argument("--pos-dt", required=True, help="business date, YYYY-MM-DD")
@@ -19,8 +21,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser.add_argument("--overrides", type=json.loads, help="JSON that is laid over the configuration for this run")
     parser.add_argument("--tasks", type=lambda names: names.split(","), help="run only these tasks, comma-separated")
     given = parser.parse_args(arguments)
-    if spark is None:
-        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-        logging.getLogger("quayside").setLevel(logging.INFO)
-        spark = build_session()
-    run_job(spark, given.config, given.pos_dt, given.scheduler_id, given.overrides, given.tasks)
+    job = (given.config, given.pos_dt, given.scheduler_id, given.overrides, given.tasks)
+    if spark is not None:
+        run_job(spark, *job)
+        return
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
+    spark = build_session()
+    report_folder = f"{shared_folder(spark)}/reports"
+    with temporary_results(spark):
+        run_job(spark, *job, report_folder)

@@ -36,12 +36,18 @@ class Tasks:
     key_file: tasks.KeyFile | None = None
     publish: tasks.Publish | None = None
 
-    def chosen(self, only: Collection[str] | None) -> dict[str, tasks.Task]:
+    def execute(self, run: tasks.Run, only: Collection[str] | None) -> None:
+        """Check all tasks that are not bypassed, then run them, or ``only`` some of them."""
         if unknown := set(only or ()) - vars(self).keys():
             raise ConfigError(f"unknown tasks: {', '.join(sorted(unknown))}")
-        return {
-            name: task for name, task in vars(self).items() if task and not task.bypass and (not only or name in only)
-        }
+        run.extract, files = self.extract, None
+        active = {name: task for name, task in vars(self).items() if task and not task.bypass}
+        for task in active.values():
+            task.check(run)
+        for name, task in active.items():
+            if not only or name in only:
+                logger.info("%s for %s: %s", run.identity.job_nm, run.pos_dt, name)
+                files = task.execute(run, files)
 
 
 @dataclass(frozen=True)
@@ -54,6 +60,7 @@ class JobSettings:
     source_type: str | None = None
     holiday_files: str | None = None
     run_log: str | None = None
+    compact_run_log: bool = False
     archive_folder: str | None = None
     report_folder: str | None = None
 
@@ -82,27 +89,26 @@ def run_job(
     scheduler_id: str | None = None,
     overrides: dict | None = None,
     only_tasks: Collection[str] | None = None,
+    report_folder: str | None = None,
 ) -> None:
-    """Check a configuration, run its tasks and log the run; a failure is logged too, and then raised."""
+    """Check a configuration, run its tasks and log the run; a failure is logged too, and then raised.
+
+    Reports go to ``report_folder`` unless the configuration names a folder of its own.
+    """
     config = merged(json.loads(storage.read_bytes(config_path)), overrides or {})
     task_settings = config.pop("tasks", {})
     job = from_settings(JobSettings, config, "the job")
-    workspace = Workspace(spark, job.archive_folder, job.report_folder)
+    workspace = Workspace(spark, job.archive_folder, job.report_folder or report_folder)
     run = tasks.Run(workspace, JobIdentity(job.job_name, job.area_name, job.job_seq), pos_dt)
     try:
         run.pos_dt = job.effective_date(workspace, business_date(pos_dt))
-        configured = from_settings(Tasks, _bound(task_settings, run.pos_dt), "tasks")
-        run.extract, chosen = configured.extract, configured.chosen(only_tasks)
-        for task in configured.chosen(None).values():
-            task.check(run)
-        files = None
-        for name, task in chosen.items():
-            logger.info("%s for %s: %s", job.job_name, run.pos_dt, name)
-            files = task.execute(run, files)
+        from_settings(Tasks, _bound(task_settings, run.pos_dt), "tasks").execute(run, only_tasks)
     except Exception as error:
         _log(job, run, scheduler_id, describe(error))
         raise
     _log(job, run, scheduler_id, None)
+    if job.run_log and job.compact_run_log:
+        RunLog(workspace, job.run_log).compact()
 
 
 def _log(job: JobSettings, run: tasks.Run, scheduler_id: str | None, failure: str | None) -> None:

@@ -37,7 +37,7 @@ from quayside.schedule.placeholders import DatedQuery
 from quayside.sinks.files import require_arrived
 from quayside.sinks.parts import Framing, write_parts
 from quayside.sources.datasets import SCHEMAS, literal_rows
-from quayside.sources.listing import find_complete_files, find_files, list_files, split_pattern
+from quayside.sources.listing import find_files, list_files, split_pattern
 from quayside.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -56,11 +56,11 @@ class Run:
     extracted: Files = None
     target: str | None = None
 
-    def files_for(self, pattern: str | None, handed: Files) -> DataFrame:
+    def files_for(self, pattern: str | None, handed: Files, **waiting: float) -> DataFrame:
         """Take the files that a task's own pattern selects, or else those of the task before it."""
         if pattern is None and handed is None:
             raise ConfigError("a task has neither a source nor an earlier task that hands it files")
-        return handed if pattern is None else find_files(self.workspace.spark, pattern)
+        return handed if pattern is None else find_files(self.workspace.spark, pattern, **waiting)
 
 
 def _one_of(setting: str, value: str, *choices: str) -> None:
@@ -271,10 +271,9 @@ class Decrypt(Task):
 
     def execute(self, run, files):
         spark = run.workspace.spark
-        if self.source and self.quiet_seconds:
-            files = find_complete_files(spark, self.source, self.quiet_seconds, self.timeout_seconds)
-        else:
-            files = run.files_for(self.source, files)
+        files = run.files_for(
+            self.source, files, quiet_seconds=self.quiet_seconds, timeout_seconds=self.timeout_seconds
+        )
         senders = spark.read.schema(SCHEMAS["sender_keys"]).parquet(self.sender_keys)
         addressed = files.withColumn("area_nm", F.lit(self.sender))
         outcomes = decrypt_files(

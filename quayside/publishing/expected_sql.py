@@ -3,10 +3,8 @@
 from quayside.inbound.expected_sql import LANDED
 from quayside.schedule.expected_sql import PERIOD, formatted
 
-LISTED = """(
-    SELECT DISTINCT area_nm, entry_text.replace('INFO: ', '').split_part(';', 1).split_part('/', -1).trim('.') AS name
-    FROM cloud_listing WHERE name != ''
-)"""
+_NAME = "entry_text.replace('INFO: ', '').split_part(';', 1).split_part('/', -1).trim('.')"
+LISTED = f"(SELECT DISTINCT area_nm, {_NAME} AS name FROM cloud_listing WHERE name != '')"
 
 _DAY = "DATE '2025-04-01'"
 _PREFIX = f"""if(contains(file_pattern, 'YYYYMMDD'),
@@ -80,3 +78,22 @@ SELECT job_nm, name AS file_name, area_nm, prefix
 FROM (SELECT job_nm, lower(area_nm) AS area_nm, {_PREFIX} AS prefix FROM job_configs) JOIN {LISTED} USING (area_nm)
 WHERE starts_with(name, prefix) AND NOT ends_with(name, '.ctl')
 """
+
+UNCLAIMED_FILES = f"""
+SELECT file_path, modified_at,
+       if(folder IN (SELECT source_dir FROM job_configs WHERE file_pattern IS NOT NULL), 'no_pattern', 'no_job')
+           AS reason
+FROM {LANDED} WHERE file_path NOT IN (SELECT file_path FROM job_configs, {PERIOD}, {LANDED} WHERE {_selects("day")})
+"""
+
+REMOTE_SIZE_MISMATCH = rf"""
+WITH sizes AS (
+    SELECT area_nm, {_NAME} AS name,
+           1024 ** coalesce(list_position(['Ki', 'Mi', 'Gi', 'Ti'], entry_text[-3:-2]), 0) AS unit,
+           try_cast(regexp_extract(entry_text, 'Length: (\S+)', 1) AS decimal(9, 2)) * 100 * unit AS centibytes
+    FROM cloud_listing
+)
+SELECT file_path, size_bytes, floor(max(centibytes) / 100)::bigint AS listed_bytes
+FROM {LANDED} JOIN sizes ON area_nm = segments[1] AND name = file_name
+GROUP BY ALL HAVING NOT bool_or(size_bytes * 100 >= centibytes - unit AND size_bytes * 100 < centibytes + unit)
+"""

@@ -50,6 +50,14 @@ def select_files(files: DataFrame, rules: DataFrame) -> DataFrame:
     return match_patterns(by_folder(files, "source_dir"), rules, "source_dir")
 
 
+def unclaimed(files: DataFrame, rules: DataFrame) -> DataFrame:
+    """Find the files that no rule selects, because their folder has ``no_job`` or because ``no_pattern`` fits."""
+    strays = files.join(select_files(files, rules).select("file_path").distinct(), "file_path", "left_anti")
+    watched = pin(rules.selectExpr("source_dir", "'no_pattern' AS reason").distinct())
+    reasons = lookup(by_folder(strays, "source_dir"), watched, ["source_dir"]).fillna({"reason": "no_job"})
+    return reasons.select(*files.columns, "reason")
+
+
 def publish_matches(
     workspace: Workspace,
     jobs: DataFrame,

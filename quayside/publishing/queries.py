@@ -24,13 +24,25 @@ def _take_in(spark: SparkSession, data_dir: str, chosen: Column, pos_dt: date |
     return intake.take_in(workspace, jobs, files, workspace.path("staging"), workspace.path("target"), pos_dt)
 
 
+def _sized_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = load_table(spark, data_dir, "inbound_files")
+    return stored.selectExpr("file_path", "CAST(length(file_bytes) AS bigint) AS size_bytes")
+
+
+def _rules(spark: SparkSession, data_dir: str, dates: list[date]) -> DataFrame:
+    return publish.dated_rules(load_table(spark, data_dir, "job_configs"), dates).drop("area_nm", "job_seq")
+
+
 def dated_file_select(spark: SparkSession, data_dir: str, dates: list[date] = PERIOD) -> DataFrame:
     """Find which landed files each job's dated pattern selects on each business date."""
-    rules = publish.dated_rules(load_table(spark, data_dir, "job_configs"), dates).drop("area_nm", "job_seq")
-    files = load_table(spark, data_dir, "inbound_files").selectExpr(
-        "file_path", "CAST(length(file_bytes) AS bigint) AS size_bytes"
-    )
-    return publish.select_files(files, rules).select("job_nm", "pos_dt", "file_name", "size_bytes")
+    selected = publish.select_files(_sized_files(spark, data_dir), _rules(spark, data_dir, dates))
+    return selected.select("job_nm", "pos_dt", "file_name", "size_bytes")
+
+
+def unclaimed_files(spark: SparkSession, data_dir: str, dates: list[date] = PERIOD) -> DataFrame:
+    """Find landed files that no job's pattern selects on any business date, so that no dated run takes them."""
+    patterns = _rules(spark, data_dir, dates).select("source_dir", "pattern").distinct()
+    return publish.unclaimed(load_table(spark, data_dir, "inbound_files").drop("file_bytes"), patterns)
 
 
 def file_publish(
@@ -67,6 +79,11 @@ def fileset_subset_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return remote.missing_by_folder(load_table(spark, data_dir, "inbound_files"), _listed(spark, data_dir))
 
 
+def remote_size_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find landed files that are listed remotely, but only with another size than theirs."""
+    return remote.size_mismatches(_sized_files(spark, data_dir), load_table(spark, data_dir, "cloud_listing"))
+
+
 def remote_cleanup_plan(spark: SparkSession, data_dir: str, pos_dt: date = BUSINESS_DATE) -> DataFrame:
     """List the remote files that must be removed before each job publishes a business date again."""
     return remote.cleanup_plan(load_table(spark, data_dir, "job_configs"), _listed(spark, data_dir), pos_dt)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.cluster import pin
@@ -14,19 +14,23 @@ from quayside.operators.name_matching import match_prefixes
 from quayside.schedule.catalog import dated_prefix
 
 _NAME = ["area_nm", "file_name"]
+# The units of listed sizes; each is 1024 times the one before.
+_UNITS = ("B", "KiB", "MiB", "GiB", "TiB", "PiB")
 
 
-def listed_names(listing: DataFrame) -> DataFrame:
-    """Reduce lines like ``INFO: folder/name;  Content Length: 1 KiB`` to ``area_nm`` and ``file_name``."""
+def listed_names(listing: DataFrame, *more: Column) -> DataFrame:
+    """Reduce lines like ``INFO: folder/name;  Content Length: 1.20 KiB`` to ``area_nm`` and ``file_name``."""
     entry = F.substring_index(replace("entry_text", "INFO: ", ""), ";", 1)
-    return listing.select("area_nm", trim(paths.file_name(entry), ".").alias("file_name")).where("file_name <> ''")
+    name = trim(paths.file_name(entry), ".").alias("file_name")
+    return listing.select("area_nm", name, *more).where("file_name <> ''")
 
 
-def _local_names(files: DataFrame) -> DataFrame:
+def _local_names(files: DataFrame, *more: str) -> DataFrame:
     return files.select(
         paths.area_of("file_path").alias("area_nm"),
         paths.file_name("file_path").alias("file_name"),
         paths.source_dir_of("file_path").alias("source_dir"),
+        *more,
     )
 
 
@@ -53,6 +57,28 @@ def missing_by_folder(files: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+def size_mismatches(files: DataFrame, listing: DataFrame) -> DataFrame:
+    """Find the files whose name is listed with a size, but never with theirs: cut-off or outdated copies.
+
+    A listing shows two decimals of a unit. A true size is put in the same form, cut off, and
+    agrees if the listed hundredths are equal or one more. That keeps the comparison an equi-join.
+    """
+    size = rf"Content Length: (\d{{1,4}}\.\d\d) ({'|'.join(_UNITS)})"
+    hundredths = replace(F.regexp_extract("entry_text", size, 1), ".", "").try_cast("bigint")
+    unit = F.array_position(F.lit(list(_UNITS)), F.regexp_extract("entry_text", size, 2)) - 1
+    listed = pin(listed_names(listing, hundredths.alias("hundredths"), unit.alias("unit")).dropna().distinct())
+    largest = listed.groupBy(*_NAME).agg(F.expr("floor(max(hundredths * pow(1024, unit) / 100)) AS listed_bytes"))
+    agreeing = listed.withColumn("hundredths", F.expr("explode(array(hundredths, hundredths - 1))"))
+
+    local = (
+        _local_names(files, "file_path", "size_bytes")
+        .withColumn("unit", F.expr("(length(bin(size_bytes)) - 1) DIV 10"))
+        .withColumn("hundredths", F.expr("shiftright(size_bytes * 100, CAST(10 * unit AS int))"))
+    )
+    doubtful = lookup(local, agreeing, [*_NAME, "unit", "hundredths"], "left_anti")
+    return lookup(doubtful, pin(largest), _NAME, "inner").select("file_path", "size_bytes", "listed_bytes")
+
+
 def superseded_names(names: DataFrame, rules: DataFrame, scope: str) -> DataFrame:
     """Pair each rule with the names that start with its ``prefix``; control files are always spared."""
     return match_prefixes(names.where(~F.col("file_name").endswith(control.EXTENSION)), rules, scope)

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.binding import let
 from quayside.functions.dates import parse_date
 from quayside.functions.paths import file_name
 from quayside.functions.text import decode, trim_white_space
@@ -100,5 +101,4 @@ class BusinessCalendar:
 
 def _count_below(numbers: list[int], limit: Column) -> Column:
     constants = F.from_json(F.lit(str(numbers)), "array<bigint>")
-    # Passing the limit as a lambda argument evaluates it once instead of once per number.
-    return F.transform(F.array(limit), lambda bound: F.size(F.filter(constants, lambda number: number < bound)))[0]
+    return let(limit, lambda bound: F.size(F.filter(constants, lambda number: number < bound)))

@@ -31,7 +31,7 @@ def write_files(rows: DataFrame, path: Column, content: Column, keep: Sequence[s
 
 def with_fingerprint(files: DataFrame) -> DataFrame:
     """Read listed files and add their ``size_bytes`` and ``sha256``."""
-    return expand_rows(spread(files, "path"), lambda path: [storage.fingerprint(path)], ["path"], FINGERPRINT)
+    return expand_rows(spread(files), lambda path: [storage.fingerprint(path)], ["path"], FINGERPRINT)
 
 
 def _copy_once(source: str, target: str, size: int, skip_identical: bool) -> storage.Fingerprint:
@@ -92,7 +92,7 @@ class Copier:
 
 def require_arrived(copies: DataFrame) -> DataFrame:
     """Pass copies on, or fail if one is missing."""
-    if failure := copies.where("error IS NOT NULL").select("error").coalesce(1).first():
+    if failure := copies.where("error IS NOT NULL").select("error").orderBy("error").first():
         raise TransferError(failure.error)
     return copies
 

@@ -61,8 +61,7 @@ def split_pattern(pattern: str) -> tuple[str, str]:
     return (folder + slash or "."), pattern[len(folder + slash) :]
 
 
-def find_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """List the files that a path with ``*`` and ``?`` selects. Only a pattern with ``**`` reaches any depth."""
+def _matching_files(spark: SparkSession, pattern: str) -> DataFrame:
     folder, relative = split_pattern(pattern)
     any_depth = "**" in relative
     files = list_files(spark, folder, recursive=any_depth or "/" in relative)
@@ -70,14 +69,18 @@ def find_files(spark: SparkSession, pattern: str) -> DataFrame:
     return files.where(right_depth & wildcard_match(F.col("file_path"), F.lit(relative)))
 
 
-def find_complete_files(spark: SparkSession, pattern: str, quiet_seconds: float, timeout_seconds: float) -> DataFrame:
-    """Like :func:`find_files`, but wait until no file has appeared or changed for ``quiet_seconds``."""
+def find_files(spark: SparkSession, pattern: str, quiet_seconds: float = 0, timeout_seconds: float = 3600) -> DataFrame:
+    """List the files that a path with ``*`` and ``?`` selects. Only a pattern with ``**`` reaches any depth.
+
+    With ``quiet_seconds``, wait until no file has appeared or changed for that long.
+    """
     deadline = monotonic() + timeout_seconds
-    files = find_files(spark, pattern)
-    while True:
+    files = _matching_files(spark, pattern)
+    while quiet_seconds:
         sleep(quiet_seconds)
-        earlier, files = files, find_files(spark, pattern)
+        earlier, files = files, _matching_files(spark, pattern)
         if files.subtract(earlier).isEmpty():
-            return files
+            break
         if monotonic() > deadline:
             raise TimeoutError(f"files matching {pattern} are still being written")
+    return files

@@ -68,7 +68,7 @@ def _split_large_files(files: DataFrame, quote: str | None) -> DataFrame:
         yield quotes, [len(even), len(odd)], last_ends
 
     offsets = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes)))
-    splits = spread(files.select("path", "size_bytes").distinct().withColumn("_offset", offsets), "path", "_offset")
+    splits = spread(files.select("path", "size_bytes").distinct().withColumn("_offset", offsets))
     tallies = expand_rows(splits, tally, ["path", "size_bytes", "_offset"], _TALLY)
 
     so_far = Window.partitionBy("path").orderBy("_offset")
@@ -135,7 +135,7 @@ def read_records(files: DataFrame, keep: Sequence[str], quote: str | None = None
             if held:
                 yield from combined(batch, held, schema)
 
-    ranges = spread(_ranges(files, quote).select(*dict.fromkeys([*keep, *_RANGE])), "path", "_begin")
+    ranges = spread(_ranges(files, quote).select(*dict.fromkeys([*keep, *_RANGE])))
     return map_batches(ranges, read, keep, "record_no bigint, records_after bigint, raw binary")
 
 
@@ -146,7 +146,7 @@ def with_record_count(files: DataFrame, quote: str | None = None, header_records
         records = after + len(_bounds(storage.read_range(path, 0, end), quote, strip_cr=False)[0])
         yield (max(records - header_records, 0),)
 
-    first_ranges = spread(_ranges(files, quote).where("_begin = 0"), "path")
+    first_ranges = spread(_ranges(files, quote).where("_begin = 0"))
     return expand_rows(first_ranges, count, ["path", "_end", "_after"], "record_count bigint", keep=files.columns)
 
 
@@ -163,7 +163,7 @@ def with_record_at(files: DataFrame, record_no: int, quote: str | None = None) -
             length = min(length * 8, size)
         yield (data[starts[record_no - 1] : stops[record_no - 1]] if len(starts) >= record_no else None,)
 
-    return expand_rows(spread(files, "path"), find, ["path", "size_bytes"], "raw binary")
+    return expand_rows(spread(files), find, ["path", "size_bytes"], "raw binary")
 
 
 def count_and_first(data: bytes, quote: str | None) -> tuple[int, bytes | None]:

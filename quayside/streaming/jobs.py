@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside import cluster
 from quayside.cards.keys import transaction_key, with_encrypted_key
-from quayside.cluster import pin
 from quayside.control.files import EXTENSION, declared_count
 from quayside.control.reconcile import delivery_of
 from quayside.functions import paths
@@ -46,7 +46,8 @@ def table_landing(workspace: Workspace, rows: DataFrame, keys: list[str], date_c
     totals = batch_table(workspace, f"{folder}/control_totals", counted(rows), ["pos_dt"])
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        new = pin(arrived)
+        # The session of a stateful batch has no adaptive planning, which balancing the output needs.
+        new = cluster.store(arrived, workspace.spark)
         landed.append(landed.balanced(new.where(has_date)), f"batch{batch_id}")
         undated.append(new.where(~has_date), f"batch{batch_id}")
         earlier = totals.read().withColumnRenamed("record_count", "earlier_count")
@@ -101,7 +102,7 @@ def key_discovery(workspace: Workspace, lines: DataFrame, device: DataFrame, fol
     table = Table.create(workspace, folder, columns)
 
     def store(new: DataFrame, batch_id: int) -> None:
-        table.append(with_encrypted_key(pin(new), device), f"batch{batch_id}")
+        table.append(with_encrypted_key(cluster.pin(new), device), f"batch{batch_id}")
 
     return StreamJob(_first_arrivals(used, used.columns), "append", store, table.read)
 

@@ -56,7 +56,7 @@ class Workspace:
 
     def retire(self, files: DataFrame) -> None:
         """Retire the files in the ``path`` column, on the executors."""
-        for_each_row(spread(files.select("path"), "path"), self.retirement.retire)
+        for_each_row(spread(files.select("path")), self.retirement.retire)
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Write rows that an operator should look at, as JSON lines below ``report_folder/name``."""

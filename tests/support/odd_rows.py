@@ -13,6 +13,7 @@ from tests.support import crypto
 DAY = date(2025, 4, 1)
 # Clocks in central Europe skip this time.
 SKIPPED_HOUR = datetime(2025, 3, 30, 2, 30, 0, 120000)
+SIZE = "Content Length:"
 CLEAR_KEY = "C1EA" * 8
 
 
@@ -117,6 +118,8 @@ def _card_lines():
 
 def _inbound_files(sender):
     header, quoted = b"pos_dt|transactions|card_id", b'"pos_dt"|"transactions"|"card_id"|"memo"\r\n'
+    odd_lines = b"\r\n\r\n 2025-04-01 |+1|\r\n||\n1|2\n2025-4-1|1|1\r"
+    odd_records = b'"2025-04-01"|"1"|"2"|"a|""\\\\\r\n\n"\r\n\r\n""|""|""|""\n"x"|""|""|""\n"cut\n'
     control = b'"record_count"|"timestamp"|"pos_date"\r\n'
     sealed = crypto.encrypt_armored(b"sealed", sender["secret_key"])
     protected = crypto.encrypt_with_passphrase(b"protected", "open sesame", compression=3)
@@ -128,16 +131,16 @@ def _inbound_files(sender):
         "top.csv": header,
         "odd/shallow_20250401.csv": header + b"\n\n",
         "odd/job/job_20250401.csv": b"",
-        "odd/job/job_20250401_7_20250402_8_20250403.csv": header + b"\r\n\r\n 2025-04-01 |+1|\r\n||\n1|2\n2025-4-1|1|1\r",
+        "odd/job/job_20250401_7_20250402_8_20250403.csv": header + odd_lines,
         "odd/job/job_202504011234 [a]:%20#.csv": b"\xef\xbb\xbf" + header + b"\n2025-04-01|2147483648|1\n|1|\xff\n",
         "odd/job/_sub/job_20250401.csv": b"card_id|x|card_id\n1|2| 3 ",
         "odd/job/.csv": b"\n",
         "odd/job/..hidden": b"\n",
         "odd/job/whole.": b"a\nb",
-        "odd/job/d_batch-0.dat": quoted + b'"2025-04-01"|"1"|"2"|"a|""\\\\\r\n\n"\r\n\r\n""|""|""|""\n"x"|""|""|""\n"cut\n',
+        "odd/job/d_batch-0.dat": quoted + odd_records,
         "odd/job/d_batch-03.dat": b"",
         "odd/job/d_batch-3.dat": quoted,
-        "odd/job/d_batch-1234567890.dat": quoted + b'2025-04-01|1|2|plain',
+        "odd/job/d_batch-1234567890.dat": quoted + b"2025-04-01|1|2|plain",
         "odd/job/d.ctl": control + b'"5"\r\n"6"\r\n',
         "odd/job/alone.ctl": control + b'"0"|""|""',
         "odd/job/garbled.ctl": control + b'"1234567890123456789"|""|""\r\n',
@@ -242,6 +245,7 @@ def odd_rows(sender):
     """Return the rows to add to each table; the messages for a public key go to ``sender``."""
     call = {"transfer_id": -1, "attempt_no": 1, "exit_code": 1, "allow_zero_file": "True"}
     entries = ["INFO: a/..INFO: hidden.;  x/y", "INFO: job_20250401.csv.ctl", "job_202504 b", "INFO: sub/;", "whole"]
+    entries += [f"..hidden; {SIZE} 1.00 B", f"d.ctl; {SIZE} 1.00 KiB", *(f"empty.zip; {SIZE} {n}.00 B" for n in (0, 9))]
     holidays = ["2025-02-30", "2025-4-2", "2025-04-05", "2025-04-05", " \t"]
     clear_keys = {"GOOD": CLEAR_KEY, "NULL": None, "SHORT": "ABC", "HALF": "é" * 8}
     return {

@@ -18,6 +18,7 @@ from quayside.transfers.queries import transfer_failure_model
 from tests.support.checks import assert_rows
 
 SECONDS = "(epoch_us(job_end_datetime) - epoch_us(job_start_datetime)) / 1e6"
+SUCCESSES = f"{RUNS} WHERE job_status = 'SUCCESS'"
 
 
 def assert_rank(estimate, share, ordered):
@@ -56,7 +57,7 @@ def test_estimates_of_an_empty_table(spark, data_dir):
 
 
 def test_duration_quantiles(spark, data_dir, duck):
-    sql = f"SELECT area, list_sort(list({SECONDS})) FROM {RUNS} WHERE job_status = 'SUCCESS' AND {SECONDS} >= 0 GROUP BY 1"
+    sql = f"SELECT area, list_sort(list({SECONDS})) FROM {SUCCESSES} AND {SECONDS} >= 0 GROUP BY 1"
     durations = dict(duck.sql(sql).fetchall())
     rows = approx_run_duration_quantiles(spark, data_dir).collect()
     assert sorted(row.area for row in rows) == sorted(durations)
@@ -68,7 +69,7 @@ def test_duration_quantiles(spark, data_dir, duck):
 
 def test_duration_model_beats_the_median_on_later_runs(spark, data_dir, duck):
     runs = duck.sql(
-        f"SELECT {SECONDS}, job_start_datetime < '2025-04-08' FROM {RUNS} WHERE job_status = 'SUCCESS' AND {SECONDS} > 0"
+        f"SELECT {SECONDS}, job_start_datetime < '2025-04-08' FROM {SUCCESSES} AND {SECONDS} > 0"
     ).fetchall()
     median = statistics.median(seconds for seconds, is_past in runs if is_past)
     rows = run_duration_model(spark, data_dir).collect()

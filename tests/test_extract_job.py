@@ -12,6 +12,7 @@ from quayside.extracts import catch_up
 from quayside.extracts.files import FileSet
 from quayside.extracts.job import ExtractJob, Records
 from quayside.extracts.mapping import ColumnMapping, MappedColumn
+from quayside.extracts.verify import compare_with_source
 from quayside.sinks.files import Copier
 from quayside.sources.datasets import literal_rows
 from tests.support.checks import assert_rows, files_in, local, put_files, reported
@@ -102,6 +103,19 @@ def test_catching_up_touches_only_the_dates_that_need_it(job, records):
     assert len(files_in(job.target)) == 5
 
 
+def test_the_content_check_notices_tampering(job, records):
+    def verdicts():
+        return compare_with_source(job.delivered(), records).select("pos_dt", "verdict")
+
+    job.run(records, [TUESDAY])
+    name = "t_20250401_part-1.csv"
+    # The damage is made up for the test.
+    put_files(job.target, {name: files_in(job.target)[name].replace(b'"3"', b'"9"')})
+    assert_rows(verdicts(), [(MONDAY, "no_control"), (TUESDAY, "altered")])
+    put_files(job.target, {name: b""})
+    assert_rows(verdicts(), [(MONDAY, "no_control"), (TUESDAY, "miscounted")])
+
+
 @pytest.mark.parametrize(
     "column",
     [

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from quayside import storage
+from quayside import cluster, storage
 from quayside.errors import TransferError
 from quayside.functions.delimited import Dialect
 from quayside.functions.paths import inside
@@ -19,7 +19,7 @@ from quayside.sinks.parts import JSON_ARRAY, Framing, write_delimited, write_par
 from quayside.sources import listing, records
 from quayside.sources.datasets import literal_rows
 from quayside.sources.fixed_width import Field, Layout
-from quayside.sources.listing import find_complete_files, find_files, list_files
+from quayside.sources.listing import find_files, list_files
 from quayside.workspace import Workspace
 from tests.support.checks import assert_rows, files_in, local, put_files
 
@@ -48,7 +48,7 @@ def test_waiting_ends_when_files_stop_growing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(
         listing, "sleep", lambda _: (size := next(sizes, 0)) and put_files(tmp_path, {"a": b"x" * size})
     )
-    assert_rows(find_complete_files(spark, f"{tmp_path}/*", 1, 600).select("size_bytes"), [(2,)])
+    assert_rows(find_files(spark, f"{tmp_path}/*", quiet_seconds=1).select("size_bytes"), [(2,)])
 
 
 @pytest.mark.parametrize("split_bytes", [7, 1 << 20])
@@ -188,3 +188,13 @@ def test_without_an_archive_foreign_files_are_not_touched(spark, workspace):
 
 def test_workspaces_lie_in_the_shared_folder(spark, workspace):
     assert local(workspace.path("a")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_temporary_results_are_discarded_and_earlier_ones_kept(spark):
+    earlier = cluster.pin(spark.range(3))
+    with cluster.temporary_results(spark):
+        cluster.store(spark.range(3))
+        scratch = cluster.shared_folder(spark)
+        assert files_in(scratch)
+    assert not local(scratch).exists()
+    assert earlier.count() == cluster.pin(earlier).count() == 3

@@ -47,11 +47,15 @@ def test_records_equal_those_of_the_csv_module(spark, quoting, delimiter, quote,
     assert dialect.header_line(frame.columns) + "".join(records) == written.getvalue()
 
 
+def test_a_single_empty_field_is_no_blank_line(apply):
+    assert apply(lambda value: Dialect().record_of_texts(F.array(value)), ["", None, "a"]) == ['""', '""', "a"]
+
+
 def test_quoted_fields_come_back_unchanged(apply):
     values = ["", '"', '"|"', "\\", '\\"\\\\', "a\r\nb", '""' * 20_000]
 
     def written(value):
-        return F.concat_ws("|", *[QUOTED_BARS.text_field(value)] * 3)
+        return QUOTED_BARS.record_of_texts(F.array_repeat(value, 3))
 
     assert apply(lambda value: QUOTED_BARS.field_at(written(value), 1), values) == values
     split = apply(lambda value: F.transform(QUOTED_BARS.split(written(value)), QUOTED_BARS.unquote), values)
@@ -73,6 +77,23 @@ def test_aes_equals_the_vector_of_fips_197(apply):
     assert apply(lambda value: ciphers.decrypt_blocks(F.unhex(value), hex_key), [cipher * 2]) == [plain * 2]
 
 
+# The keys and the card number are made up for the test.
+@pytest.mark.parametrize(
+    ("plain", "key", "key_type", "cipher"),
+    [
+        ("4124660900004114", "20240207125139000000000000000000", "text", "5d7a0d73e5e769d5651ea51ab0038dce"),
+        (
+            "20240207125139000000000000000000",
+            "c3b16720310a8735859e16cc2857aa75b3e7b6ac46174cf4a61447ca0cb25de1",
+            "hex",
+            "25eb494fc0b43f5c30d414a95ad09114f19f184d624ce372b38d2948318426df",
+        ),
+    ],
+)
+def test_text_and_hex_keys(apply, plain, key, key_type, cipher):
+    assert apply(lambda value: ciphers.encrypt_to_hex(value, ciphers.aes_key(key, key_type)), [plain]) == [cipher]
+
+
 @pytest.mark.parametrize(("key", "key_type"), [("0" * 32, "base64"), ("x" * 32, "hex"), ("short", "text")])
 def test_unusable_keys_are_refused(key, key_type):
     with pytest.raises(ConfigError):

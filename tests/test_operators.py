@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import joins
+from quayside.operators import joins, ordering
 from quayside.operators.chains import chain_ends
 from quayside.operators.filters import thin_repeats
 from quayside.operators.name_matching import match_patterns, match_prefixes
@@ -43,6 +43,12 @@ def test_a_flood_of_equal_rows_spans_slices(spark):
     assert max(span.last - span.first + 1 for span in spans) <= 2000
 
 
+@pytest.mark.parametrize("single_task_rows", [0, 100])
+def test_first_rows(spark, monkeypatch, single_task_rows):
+    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", single_task_rows)
+    assert_rows(ordering.first_rows(spark.range(200), [F.desc("id")], 70), [(number,) for number in range(130, 200)])
+
+
 def test_running_aggregates_carry_across_slices(spark):
     rows = lopsided_rows()
     aggregates = {"total": (F.sum, "place"), "previous": (F.max, "place")}
