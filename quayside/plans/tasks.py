@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.cards import keys
 from quayside.cards.keys import KeyPosition
-from quayside.cluster import pin
 from quayside.control import files as control
 from quayside.control.landed import write_file_controls
 from quayside.documents.collection import non_documents
@@ -28,20 +27,20 @@ from quayside.functions.dates import local_time
 from quayside.functions.delimited import QUOTED_BARS, Dialect, column_named
 from quayside.inbound import archives
 from quayside.inbound.decrypt import PASSPHRASE, PUBLIC_KEY, decrypt_files
-from quayside.operators.ordering import number_rows
 from quayside.plans.sources import Source
 from quayside.publishing import intake
 from quayside.publishing.publish import PublishRules
 from quayside.runs.log import JobIdentity
 from quayside.schedule.placeholders import DatedQuery
 from quayside.sinks.files import require_arrived
-from quayside.sinks.parts import Framing, write_parts
 from quayside.sources.datasets import SCHEMAS, literal_rows
 from quayside.sources.listing import find_files, list_files, split_pattern
 from quayside.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+MAX_CONTROL_RECORDS = 10_000
+
 Files = DataFrame | None
 
 
@@ -181,12 +180,13 @@ class Control(Task):
         rows = self._rows(run)
         if len(rows.columns) != len(self.header):
             raise ConfigError(f"the control query has {len(rows.columns)} columns, its header {len(self.header)}")
-        rows = pin(rows.toDF(*self.header))
-        record, framing = self.dialect.record(rows.schema), Framing.delimited(self.dialect, self.header)
-        write_parts(
-            number_rows(rows, [], []), [], F.lit(self.file), record, framing, expected=rows.sparkSession.range(1)
-        )
-        logger.info("control details:\n%s\n%s", "|".join(self.header), "|".join(map(str, rows.first() or ())))
+        named = rows.toDF(*self.header)
+        records = [row[0] for row in named.select(self.dialect.record(named.schema)).take(MAX_CONTROL_RECORDS + 1)]
+        if len(records) > MAX_CONTROL_RECORDS:
+            raise ConfigError(f"a control query gives totals, but this one has over {MAX_CONTROL_RECORDS} rows")
+        text = self.dialect.header_line(self.header) + "".join(record + self.dialect.line_end for record in records)
+        storage.write_file(self.file, [text.encode(self.dialect.encoding)])
+        logger.info("control details:\n%s", text.rstrip())
         return files
 
     def _rows(self, run: Run) -> DataFrame:

@@ -5,12 +5,15 @@ import hashlib
 import json
 import sys
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from quayside.errors import BadFileError, ConfigError, NoFilesError, NoRecordError
 from quayside.plans.command_line import main
+from quayside.plans.job import JobSettings, Tasks
 from quayside.runs.log import RunLog
+from quayside.settings import from_settings
 from quayside.sources.datasets import SCHEMAS, literal_rows
 from tests.support import crypto
 from tests.support.checks import assert_rows, files_in, put_files
@@ -163,3 +166,12 @@ def test_a_failure_is_logged_and_delivers_nothing(run, log, tmp_path, tasks, err
 def test_a_malformed_date_is_refused(run):
     with pytest.raises(ConfigError, match="YYYY-MM-DD"):
         run({"extract": extract()}, pos_dt="2025-4-1")
+
+
+@pytest.mark.parametrize(
+    "example", sorted((Path(__file__).parents[1] / "examples").iterdir()), ids=lambda path: path.stem
+)
+def test_the_examples_are_valid(example):
+    config = json.loads(example.read_text())
+    assert any(vars(from_settings(Tasks, config.pop("tasks"), "tasks")).values())
+    assert from_settings(JobSettings, config, "the job").run_log
