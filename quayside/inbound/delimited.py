@@ -24,19 +24,20 @@ def check_files(files: DataFrame, header: Sequence[str], column: str, delimiter:
     is_data = (F.col("record_no") > 1) & (F.length("raw") > 0)
     read = (
         read_records(files, ["file_path"])
+        .unionByName(files.where("size_bytes = 0").select("file_path"), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
-            F.count("*").alias("row_count"),
+            F.count("record_no").alias("row_count"),
             decode(F.max(F.when(F.col("record_no") == 1, F.col("raw")))).alias("header"),
             decode(F.min_by("raw", F.when(is_data, F.col("record_no")))).alias("first_line"),
         )
     )
     names, fields = (F.split(line, re.escape(delimiter)) for line in ("header", "first_line"))
     from_end = F.array_position(F.reverse(names), column).cast("int")
-    return files.join(read, "file_path", "left").select(
+    return read.select(
         "file_path",
         F.col("header").eqNullSafe(delimiter.join(header)).alias("header_ok"),
-        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        "row_count",
         F.when(from_end > 0, F.get(fields, F.size(names) - from_end)).alias("first_value"),
     )
 

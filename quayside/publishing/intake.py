@@ -61,7 +61,7 @@ def _selected(files: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _of_sound_jobs(copies: DataFrame) -> DataFrame:
-    return lookup(copies, copies.where("error IS NOT NULL").select("job_nm"), ["job_nm"], "left_anti")
+    return lookup(copies, copies.where("error IS NOT NULL").select("job_nm").distinct(), ["job_nm"], "left_anti")
 
 
 def take_in(

@@ -182,7 +182,7 @@ def unpublished_files(runs: DataFrame, listed: DataFrame) -> DataFrame:
         .where("file_name <> ''")
     )
     missing = lookup(
-        extracted, pin(listed.selectExpr("area_nm AS area", "file_name")), ["area", "file_name"], "left_anti"
+        extracted, pin(listed.selectExpr("area_nm AS area", "file_name").distinct()), ["area", "file_name"], "left_anti"
     )
     return missing.groupBy("area", *JOB_DATE, "file_name").agg(F.max("size").alias("size_bytes"))
 

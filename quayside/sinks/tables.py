@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from quayside import storage
 from quayside.errors import LandingError
 from quayside.operators.ordering import first_per_key
+from quayside.sources.datasets import literal_rows
 from quayside.workspace import Workspace
 
 _COMMIT = "_commit="
@@ -63,6 +64,9 @@ class Table:
         for entry in storage.entries(self.folder, recursive=True):
             if not entry.is_folder and entry.name.endswith(".parquet") and _commit_of(entry.name) in complete:
                 sizes[posixpath.dirname(entry.name)].append(entry.size_bytes)
+        if self._state()[1] != superseded:
+            # Rows were replaced during the listing, which may have seen neither their old nor their new files.
+            return self.data_folders()
         return {folder: files for folder, files in sizes.items() if folder not in superseded}
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
@@ -93,15 +97,27 @@ class Table:
         self.tidy()
 
     def tidy(self) -> None:
-        """Retire superseded files. Those that the workspace may not touch stay, unseen by readers."""
+        """Delete superseded changes of this run, and retire those of others if the workspace can.
+
+        What stays is unseen by readers. Markers go last, once there is nothing left for them to hide.
+        """
         superseded = self._state()[1]
-        if not superseded or not self.workspace.retirement.covers(self.folder):
+        if not superseded:
             return
         emptied = set(map(_commit_of, superseded)) - set(map(_commit_of, self.data_folders()))
-        files = [entry.name for entry in storage.entries(self.folder, recursive=True) if not entry.is_folder]
-        dead = [name for name in files if posixpath.dirname(name) in superseded or _commit_of(name) in emptied]
-        for name in dead + sorted({f"_markers/{commit}.append" for commit in emptied}.intersection(files)):
-            self.workspace.retirement.retire(f"{self.folder}/{name}")
+        for commit in emptied:
+            self.workspace.discard(f"{self.folder}/{_COMMIT}{commit}")
+        if self.workspace.retirement.covers(self.folder):
+            files = {entry.name for entry in storage.entries(self.folder, recursive=True) if not entry.is_folder}
+            self._retire(
+                {name for name in files if posixpath.dirname(name) in superseded or _commit_of(name) in emptied}
+            )
+            self._retire(files & {f"_markers/{commit}{kind}" for commit in emptied for kind in (".append", ".replace")})
+
+    def _retire(self, names: set[str]) -> None:
+        if names:
+            paths = [(f"{self.folder}/{name}",) for name in names]
+            self.workspace.retire(literal_rows(self.workspace.spark, paths, "path string"))
 
     def _state(self) -> tuple[set[str], set[str]]:
         """Return the ids of the complete changes, and the folders that they supersede."""
@@ -118,14 +134,14 @@ class Table:
         """Write the rows of a change and yield the stem of its marker. Without a marker they are discarded."""
         if missing := set(self.schema.names).difference(rows.columns):
             raise LandingError(f"rows for {self.folder} lack the columns {', '.join(sorted(missing))}")
-        change = storage.OwnFolder(self.folder, _COMMIT + tag)
-        commit = _commit_of(change.name)
+        change = self.workspace.new_folder(self.folder, _COMMIT + tag)
+        commit = _commit_of(posixpath.basename(change))
         try:
-            rows.to(self.schema).write.parquet(change.location, mode="append", partitionBy=self.partition_by)
+            rows.to(self.schema).write.parquet(change, mode="append", partitionBy=self.partition_by)
             yield f"{self.folder}/_markers/{commit}"
         except Exception:
             if commit not in self._state()[0]:
-                change.discard()
+                self.workspace.discard(change)
             raise
 
 

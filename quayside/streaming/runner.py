@@ -26,9 +26,11 @@ STATE_SETTINGS = {
 @contextlib.contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves open; a query copies them when it starts."""
-    open_settings = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    # State partitions are never merged, and each has a store to commit, so there is one per core.
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    open_settings = [key for key in settings if spark.conf.get(key, None) is None]
     for key in open_settings:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

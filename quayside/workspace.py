@@ -50,10 +50,22 @@ class Workspace:
         self.folder = storage.OwnFolder(shared_folder(spark), "run")
         self.retirement = Retirement(self.folder, archive_folder)
         self.report_folder = f"{report_folder}/{self.folder.name}" if report_folder else self.path("reports")
+        self._made_elsewhere: dict[str, storage.OwnFolder] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder.location}/{name}"
 
+    def new_folder(self, parent: str, label: str) -> str:
+        """Make a folder outside the workspace that this run may discard again."""
+        folder = storage.OwnFolder(parent, label)
+        self._made_elsewhere[folder.location] = folder
+        return folder.location
+
+    def discard(self, location: str) -> None:
+        """Delete a folder if it came from :meth:`new_folder`; any other is left alone."""
+        if folder := self._made_elsewhere.pop(location, None):
+            folder.discard()
+
     def retire(self, files: DataFrame) -> None:
         """Retire the files in the ``path`` column, on the executors."""
         for_each_row(spread(files.select("path")), self.retirement.retire)

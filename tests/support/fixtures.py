@@ -18,6 +18,8 @@ from tests.support.odd_rows import odd_rows
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        # A failed task is tried a second time, as on a cluster.
+        "spark.master": "local[4,2]",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.log.level": "ERROR",

@@ -55,6 +55,31 @@ def test_long_messages_are_decrypted_in_chunks_and_only_sound_ones_removed(spark
     assert [row["reason"] for row in reported(workspace, "undecrypted_files")] == ["the integrity check failed"]
 
 
+def test_armored_keys_and_subkeys_are_read_like_binary_ones(tables):
+    key = tables["sender_keys"][0]["secret_key"]
+    found = openpgp.locked_keys(key, "phrase")
+    armor = b"-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n%s-----END PGP PRIVATE KEY BLOCK-----\n"
+    assert len(found) == 1
+    assert openpgp.locked_keys(armor % base64.encodebytes(key + b"\xc7" + key[1:]), "phrase") == found * 2
+    assert openpgp.locked_keys(key[:100], "phrase") == []
+
+
+def test_no_damage_to_a_message_goes_unnoticed():
+    def content(message):
+        chunks = openpgp.cipher_chunks([message], "phrase", [])
+        try:
+            return b"".join(openpgp.content(crypto.cfb(key, cipher, True, before) for key, before, cipher in chunks))
+        except openpgp.MessageError:
+            return None
+
+    message = crypto.encrypt_with_passphrase(b"content", "phrase", compression=2)
+    assert content(message) == b"content"
+    for at in range(len(message)):
+        assert content(message[:at]) is None
+        for bit in (1, 16, 128):
+            assert content(message[:at] + bytes([message[at] ^ bit]) + message[at + 1 :]) is None
+
+
 def test_a_card_number_that_was_never_encrypted_is_blanked(spark):
     line = b"02000000000042" + b"4000123412341234".ljust(32) + b"Ann"
     lines = literal_rows(spark, [("cardtxn_a", DAY, 1, 1, line)], SCHEMAS["card_lines"])

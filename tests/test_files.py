@@ -1,10 +1,13 @@
 """Listing, reading, writing and copying files."""
 
+import itertools
 import json
+import os
 import random
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -13,9 +16,10 @@ from quayside.errors import TransferError
 from quayside.functions.delimited import Dialect
 from quayside.functions.paths import inside
 from quayside.operators.ordering import number_rows
+from quayside.operators.per_row import apply_values
 from quayside.sinks import files as file_sinks
 from quayside.sinks.files import Copier, require_arrived
-from quayside.sinks.parts import JSON_ARRAY, Framing, write_delimited, write_parts
+from quayside.sinks.parts import JSON_ARRAY, LINES, Framing, write_delimited, write_parts
 from quayside.sources import listing, records
 from quayside.sources.datasets import literal_rows
 from quayside.sources.fixed_width import Field, Layout
@@ -129,6 +133,21 @@ def test_json_arrays_are_valid_across_batches(spark, tmp_path, count):
     assert json.loads((tmp_path / "a.json").read_text()) == list(range(count))
 
 
+@pytest.mark.usefixtures("many_slices")
+def test_tasks_that_die_midway_leave_no_trace(spark, tmp_path):
+    def fragile_text(number):
+        if number % 25_000 == 23_000 and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / f"died at {number}").touch()
+            os._exit(1)
+        return str(number)
+
+    numbered, path = number_rows(spark.range(100_000), [], ["id"]), inside(f"{tmp_path}/out", "part_number")
+    write_parts(numbered, [], path, apply_values(fragile_text, "string", "id"), LINES, batch_size=7000)
+    assert list(tmp_path.glob("died at *"))
+    parts = enumerate(itertools.batched(range(100_000), 7000))
+    assert files_in(tmp_path / "out") == {str(part): b"".join(b"%d\n" % n for n in numbers) for part, numbers in parts}
+
+
 def test_unordered_files_have_header_and_encoding(spark, tmp_path):
     rows = literal_rows(spark, [("é;", 1)], "a string, b int")
     write_delimited(rows, f"{tmp_path}/out", Dialect(delimiter=";", quote="'", encoding="cp1252"))

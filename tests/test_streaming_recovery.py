@@ -30,8 +30,10 @@ def test_a_late_file_withdraws_the_ready_mark(workspace):
         job = jobs.delivery_release(
             workspace, arrive(workspace, SCHEMAS["inbound_files"], files), workspace.path("out")
         )
-        job.start(workspace.path("checkpoint")).awaitTermination()
+        query = job.start(workspace.path("checkpoint"))
+        query.awaitTermination()
         assert_rows(job.result(), [expected])
+        assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
 
 
 def test_a_batch_that_is_repeated_after_a_crash_lands_once(workspace):

@@ -52,6 +52,15 @@ def test_files_of_another_run_are_superseded_but_kept(spark, tmp_path):
     assert len(parquet_files(tmp_path)) == 2
 
 
+def test_a_run_deletes_its_own_superseded_files_anywhere_and_archives_the_others(spark, tmp_path):
+    folder, workspace = f"{tmp_path}/t", Workspace(spark, archive_folder=f"{tmp_path}/archive")
+    Table.save(Workspace(spark), folder, pairs(spark, ("foreign", 1)))
+    Table.save(workspace, folder, pairs(spark, ("own", 2)))
+    assert_rows(Table.save(workspace, folder, pairs(spark, ("current", 3))).read(), [("current", 3)])
+    assert len(parquet_files(folder)) == len(parquet_files(tmp_path / "archive")) == 1
+    assert len(files_in(f"{folder}/_markers")) == 1
+
+
 def test_a_tagged_append_counts_once(spark, workspace):
     table = Table.create(workspace, workspace.path("t"), pairs(spark).schema)
     assert_rows(table.read(), [])
@@ -117,7 +126,7 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(scattered_log, monkeypat
                 storage, "write_file", lambda path, data: (stop if ".replace" in path else write_file)(path, data)
             )
         else:
-            patched.setattr(storage.OwnFolder, "delete_file", stop)
+            patched.setattr(Workspace, "discard", stop)
         scattered_log.compact(above_files=2)
     assert_rows(scattered_log.load(), before)
     scattered_log.compact(above_files=2)
