@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.cards import deliveries, keys, layout, numbers
+from quayside.cards import deliveries, keys, layout, numbers, zipped
 from quayside.cards.keys import KeyPosition
 from quayside.cluster import pin, spread_scan, store
 from quayside.functions import paths
 from quayside.functions.ciphers import aes_key
-from quayside.functions.dates import parse_compact_date
-from quayside.inbound.archives import sound_members, unpack
 from quayside.inbound.landing import restore_landing
 from quayside.operators.joins import lookup
-from quayside.sinks.files import Copier, require_arrived
 from quayside.sinks.tables import Table, save_with_quarantine
 from quayside.sources.datasets import load_table
 from quayside.sources.fixed_width import Layout
@@ -86,23 +83,10 @@ def key_file_from_archive(spark: SparkSession, data_dir: str, position: KeyPosit
     """Unpack dated archives of card files, make one key file per archive and publish it with the members."""
     workspace = Workspace(spark)
     landing = restore_landing(workspace, data_dir, ".zip")
-    name_date = parse_compact_date(F.regexp_extract("file_path", r"_(\d{8})\.zip\z", 1))
-    archives = landing.files(".zip").withColumn("pos_dt", name_date).where("pos_dt IS NOT NULL")
-    members = sound_members(unpack(workspace, archives, landing.folder, keep=["pos_dt"]), workspace.path("quarantine"))
-
-    name = paths.without_extension(paths.file_name("archive_path"))
-    key_path = paths.inside(landing.folder, "out_dir", F.concat(name, F.lit(keys.EXTENSION)))
-    cards = members.where(
-        F.col("member_name").startswith(layout.TRANSACTION_FEEDS) & F.col("member_name").endswith(".txt")
-    )
-    cards = cards.withColumns({"data_file_name": name, "key_path": key_path, "file_order": F.col("member_name")})
-    made = keys.write_body_keys(workspace, cards, position, _device(spark, data_dir))
-
-    keyed = pin(cards.select("archive_path", "key_path").distinct())
-    outgoing = lookup(members, keyed, ["archive_path"], "left_semi").select("path", "size_bytes")
-    target = paths.inside(workspace.path("target"), paths.relative_to("path", landing.folder))
-    require_arrived(Copier().copy_all(outgoing.union(made.files.select("path", "size_bytes")), target))
-    return lookup(made.keys, keyed, ["key_path"]).select("archive_path", *_KEY_COLUMNS)
+    members = zipped.unpack_deliveries(workspace, landing, workspace.path("quarantine"))
+    device, target = _device(spark, data_dir), workspace.path("target")
+    key_rows = zipped.publish_with_keys(workspace, landing, members, position, device, target)
+    return key_rows.select("archive_path", *_KEY_COLUMNS)
 
 
 def key_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,14 +58,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def store(rows: DataFrame, reader: SparkSession | None = None, rows_per_file: int = 0) -> DataFrame:
     """Like :func:`pin`, but as Parquet, so that later joins are planned with the true size.
 
     Use it where one row turns into many: Spark would take a listing for as small as the name of
     its folder, and broadcast it. ``reader`` takes the rows over into another session.
     """
     folder = f"{shared_folder(rows.sparkSession)}/stored-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 

@@ -1,6 +1,5 @@
 """Extracts and profiles of the campaign documents in a data folder."""
 
-import json
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cluster import spread_scan
-from quayside.documents import profile
+from quayside.documents import profile, tiers
 from quayside.documents.collection import instant, newest_copies, non_documents, object_id
 from quayside.documents.extract import document_records, snapshot, write_daily_controls
 from quayside.documents.selection import Selection
@@ -16,7 +15,7 @@ from quayside.extracts.files import FileSet, read_delimited
 from quayside.extracts.job import ExtractJob
 from quayside.functions.dates import local_time
 from quayside.functions.delimited import QUOTED_BARS
-from quayside.functions.json_values import as_integer, as_number, as_string, member
+from quayside.functions.json_values import as_string, member
 from quayside.functions.text import decode
 from quayside.operators.chains import chain_ends
 from quayside.schedule.period import BUSINESS_DATE
@@ -27,13 +26,6 @@ from quayside.sources.records import read_records
 from quayside.workspace import Workspace
 
 BATCH_SIZE = 10_000
-TIER_FIELDS = ("tier_id", "tier_name", "start_progress", "end_progress", "unit", "point_amount", "group_id", "remain")
-LEADING_TIER = {
-    "_id": 0,
-    "doc_id": "$_id.$oid",
-    **dict.fromkeys(("campaign_id", "cis_id", "campaign_name"), 1),
-    **{f"tier_{name}": {"$arrayElemAt": [f"$tiers.{name}", 0]} for name in TIER_FIELDS},
-}
 CHANGED_ON_DATE = DatedQuery(file=str(Path(__file__).with_name("changed_on_date.json")))
 
 
@@ -41,17 +33,23 @@ def _collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_scan(load_table(spark, data_dir, "campaign_docs"), "doc_seq")
 
 
-def _quarantine(workspace: Workspace, collection: DataFrame) -> None:
-    Table.save(workspace, workspace.path("quarantine"), non_documents(collection))
+def _quarantine(workspace: Workspace, data_dir: str) -> None:
+    Table.save(workspace, workspace.path("quarantine"), non_documents(_collection(workspace.spark, data_dir)))
 
 
 def _extract(
-    spark: SparkSession, data_dir: str, files: FileSet, query: str, pos_dt: date, plain_cells: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    files: FileSet,
+    query: str,
+    pos_dt: date,
+    plain_cells: bool = True,
+    allow_zero_record: bool = True,
 ) -> tuple[ExtractJob, Selection]:
     workspace = Workspace(spark)
     selection = snapshot(Selection.of(_collection(spark, data_dir), query))
-    _quarantine(workspace, load_table(spark, data_dir, "campaign_docs"))
-    job = ExtractJob.within(workspace, "campaigns", files)
+    _quarantine(workspace, data_dir)
+    job = ExtractJob.within(workspace, "campaigns", files, allow_zero_record)
     job.run(document_records(selection, pos_dt, files.extension, plain_cells=plain_cells), [pos_dt])
     return job, selection
 
@@ -59,8 +57,7 @@ def _extract(
 def document_extract_tiers_csv(spark: SparkSession, data_dir: str, pos_dt: date = BUSINESS_DATE) -> DataFrame:
     """Flatten the leading tier of each campaign into delimited files, and return the published cells."""
     files = FileSet("campaign_tiers_YYYYMMDD", "csv", BATCH_SIZE)
-    query = json.dumps([{"$project": LEADING_TIER}])
-    job, selection = _extract(spark, data_dir, files, query, pos_dt, plain_cells=False)
+    job, selection = _extract(spark, data_dir, files, tiers.leading_tier_query(), pos_dt, plain_cells=False)
     fields = F.transform(QUOTED_BARS.split(F.col("record")), QUOTED_BARS.unquote)
     records = read_delimited(job.delivered(), ["part_number"]).withColumn("cells", fields)
     return records.selectExpr(
@@ -92,10 +89,11 @@ def document_extract_time_window(
     pos_dt: date = BUSINESS_DATE,
     query: DatedQuery = CHANGED_ON_DATE,
     extension: str = "csv",
+    allow_zero_record: bool = True,
 ) -> DataFrame:
     """Extract the documents that a stored query selects for one business date, and return them typed."""
     files = FileSet("campaign_changes_YYYYMMDD", extension, BATCH_SIZE)
-    _, selection = _extract(spark, data_dir, files, query.bind(pos_dt), pos_dt)
+    _, selection = _extract(spark, data_dir, files, query.bind(pos_dt), pos_dt, allow_zero_record=allow_zero_record)
     return selection.parsed().select(
         "doc_seq",
         object_id("_id").alias("doc_id"),
@@ -136,24 +134,9 @@ def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all tiers of the newest copy of each campaign as a typed child table."""
-    workspace, doc, tier = Workspace(spark), F.col("doc"), F.col("tier")
-    campaigns = newest_copies(
-        _collection(spark, data_dir),
-        as_string(member(doc, "campaign_id")).alias("campaign_id"),
-        member(doc, "tiers").alias("tiers"),
-    )
-    elements = campaigns.select("*", F.posexplode(F.col("tiers").try_cast("array<variant>")).alias("tier_no", "tier"))
-    tiers = elements.where(tier.try_cast("struct<tier_id: variant>").isNotNull()).select(
-        "doc_id",
-        "tier_no",
-        "campaign_id",
-        *(as_string(member(tier, name)).alias(name) for name in ("tier_id", "tier_name")),
-        *(as_integer(member(tier, name)).alias(name) for name in ("start_progress", "end_progress")),
-        as_number(member(tier, "point_amount"), "decimal(18,2)").alias("point_amount"),
-        as_integer(member(tier, "remain")).alias("remain"),
-    )
-    _quarantine(workspace, load_table(spark, data_dir, "campaign_docs"))
-    return Table.save(workspace, workspace.path("campaign_tiers"), tiers).read()
+    workspace = Workspace(spark)
+    _quarantine(workspace, data_dir)
+    return Table.save(workspace, workspace.path("campaign_tiers"), tiers.tier_rows(_collection(spark, data_dir))).read()
 
 
 def document_reference_roots(spark: SparkSession, data_dir: str) -> DataFrame:

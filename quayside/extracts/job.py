@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.cluster import pin
 from quayside.control.files import count_control_text
-from quayside.errors import ConfigError, NoRecordError, TransferError, describe
+from quayside.errors import ConfigError, NoRecordError, describe
 from quayside.extracts.files import FileSet
 from quayside.functions.dates import DATE_TOKEN
 from quayside.functions.delimited import QUOTED_BARS, Dialect, column_named
 from quayside.functions.paths import inside, relative_to
 from quayside.operators.ordering import Order, number_rows
 from quayside.operators.per_row import expand_rows
-from quayside.runs.log import JobIdentity, RunLog, file_lists
+from quayside.runs.log import JobIdentity, RunLog, file_lists, transfer_failure
 from quayside.sinks.files import Copier, require_arrived
 from quayside.sinks.parts import Framing, write_parts
 from quayside.sources.datasets import literal_rows
@@ -167,7 +167,6 @@ class ExtractJob:
         message = F.lit(failure)
         if sealed is not None:
             outcomes = outcomes.join(sealed, "pos_dt", "left")
-            not_arrived = F.concat(F.lit(describe(TransferError(""))), "error")
-            message = F.when(F.col("files_size").isNull(), message).otherwise(not_arrived)
+            message = F.when(F.col("files_size").isNull(), message).otherwise(transfer_failure())
         ending = {"job_message": message, "target_file_path": F.when(message.isNull(), self.target or "")}
         self.run_log.record(outcomes.withColumns(ending), self.identity)

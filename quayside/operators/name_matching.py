@@ -1,9 +1,9 @@
 """Joining file names to the patterns and prefixes that select them.
 
-Testing every name of a folder against every rule for it is quadratic. Each rule begins and ends
-with literal text, though, possibly empty. Names are cut at the few lengths that this text has in
-their folder, which turns the search into an equi-join; only rules and names that agree at both
-ends ever meet.
+Testing every name of a folder against every rule for it is quadratic. But a rule has three pieces
+of literal text, any of which may be empty: its beginning, its end and the longest one between
+wildcards. Names are cut into pieces of the few lengths that occur in their folder, which turns the
+search into an equi-join; only rules and names that agree in all three ever meet.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from quayside.cluster import pin
 from quayside.operators.joins import fits_broadcast, salted_join
 
+_PIECES = ["_head", "_middle", "_tail"]
+
 
 def wildcard_match(name: Column, pattern: Column) -> Column:
     """Test a whole name: ``*`` is any run of characters, ``?`` is one, and all else is literal."""
@@ -20,28 +22,41 @@ def wildcard_match(name: Column, pattern: Column) -> Column:
     return F.regexp_like(name, F.concat(F.lit(r"(?s)\A"), expression, F.lit(r"\z")))
 
 
-def _join_on_ends(names: DataFrame, rules: DataFrame, scope: str, head: Column, tail: Column) -> DataFrame:
-    rules = pin(rules.withColumns({"_head": head, "_tail": tail}))
-    shape = F.struct(F.length("_head").alias("head"), F.length("_tail").alias("tail"))
+def _cut(names: DataFrame) -> DataFrame:
+    """Give each name its pieces of the lengths in ``_shape``; the middle one may lie anywhere."""
+    middles = "transform(sequence(1, length(file_name)), at -> substr(file_name, at, _shape._middle))"
+    return names.where("length(file_name) >= greatest(_shape._head, _shape._middle, _shape._tail)").selectExpr(
+        "*",
+        "left(file_name, _shape._head) AS _head",
+        "right(file_name, _shape._tail) AS _tail",
+        f"explode(if(_shape._middle = 0, array(''), array_distinct({middles}))) AS _middle",
+    )
+
+
+def _join_on_pieces(names: DataFrame, rules: DataFrame, scope: str, *pieces: Column) -> DataFrame:
+    rules = pin(rules.withColumns(dict(zip(_PIECES, pieces))))
+    shape = F.struct(*(F.length(piece).alias(piece) for piece in _PIECES))
     shapes = rules.select(scope, shape.alias("_shape")).distinct()
     small = fits_broadcast(rules)
 
     def join(left, right, keys):
         return left.join(F.broadcast(right), keys) if small else salted_join(left, right, keys, "inner")
 
-    ends = {"_head": F.expr("left(file_name, _shape.head)"), "_tail": F.expr("right(file_name, _shape.tail)")}
-    long_enough = join(names, shapes, [scope]).where("length(file_name) >= greatest(_shape.head, _shape.tail)")
-    cut = long_enough.withColumns(ends)
-    return join(cut, rules, [scope, *ends]).drop("_shape", *ends)
+    cut = _cut(join(names, shapes, [scope])).where("length(_middle) = _shape._middle")
+    return join(cut, rules, [scope, *_PIECES]).drop("_shape", *_PIECES)
 
 
 def match_patterns(names: DataFrame, rules: DataFrame, scope: str) -> DataFrame:
     """Pair each ``file_name`` with the rules of the same ``scope`` whose ``pattern`` matches it."""
-    plain = F.translate("pattern", "?", "*")
-    pairs = _join_on_ends(names, rules, scope, F.substring_index(plain, "*", 1), F.substring_index(plain, "*", -1))
+    literals = F.split("pattern", "[*?]")
+    inner = F.slice(literals, 2, F.greatest(F.size(literals) - 2, F.lit(0)))
+    longest = F.aggregate(
+        inner, F.lit(""), lambda best, text: F.when(F.length(text) > F.length(best), text).otherwise(best)
+    )
+    pairs = _join_on_pieces(names, rules, scope, literals[0], longest, F.element_at(literals, -1))
     return pairs.where(wildcard_match(F.col("file_name"), F.col("pattern")))
 
 
 def match_prefixes(names: DataFrame, rules: DataFrame, scope: str) -> DataFrame:
     """Pair each ``file_name`` with the rules of the same ``scope`` whose literal ``prefix`` starts it."""
-    return _join_on_ends(names, rules, scope, F.col("prefix"), F.lit(""))
+    return _join_on_pieces(names, rules, scope, F.col("prefix"), F.lit(""), F.lit(""))

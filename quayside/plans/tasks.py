@@ -4,6 +4,7 @@ A task gets the files that the task before it produced, and returns the files fo
 """
 
 import logging
+import posixpath
 import subprocess
 from dataclasses import dataclass
 from datetime import date
@@ -41,6 +42,9 @@ logger = logging.getLogger(__name__)
 
 MAX_CONTROL_RECORDS = 10_000
 
+_LISTED = ["path", "file_path", "size_bytes"]
+_LISTED_TYPES = "path string, file_path string, size_bytes bigint"
+
 Files = DataFrame | None
 
 
@@ -108,7 +112,7 @@ class Intake(Task):
             "file_path", paths.inside("landed", "file_path")
         )
         jobs = literal_rows(spark, [entry], SCHEMAS["job_configs"])
-        outcome = intake.take_in(run.workspace, jobs, landed, self.staging, self.target, run.pos_dt).first()
+        outcome = intake.StagedIntake(run.workspace, self.staging, self.target).run(jobs, landed, run.pos_dt).first()
         if outcome.error:
             raise TransferError(outcome.error)
         if outcome.status != "ok":
@@ -159,7 +163,10 @@ class Extract(Task):
 
 @dataclass(frozen=True, kw_only=True)
 class Control(Task):
-    """Write a control file: the result of its own query, or else the count of the extract's query."""
+    """Write a control file: the result of its own query, or else the count of the extract's query.
+
+    It is handed on only together with data files, so that it is never published without them.
+    """
 
     file: str
     source: Source | None = None
@@ -185,9 +192,13 @@ class Control(Task):
         if len(records) > MAX_CONTROL_RECORDS:
             raise ConfigError(f"a control query gives totals, but this one has over {MAX_CONTROL_RECORDS} rows")
         text = self.dialect.header_line(self.header) + "".join(record + self.dialect.line_end for record in records)
-        storage.write_file(self.file, [text.encode(self.dialect.encoding)])
+        size = storage.write_file(self.file, [text.encode(self.dialect.encoding)]).size_bytes
         logger.info("control details:\n%s", text.rstrip())
-        return files
+        if files is None:
+            return None
+        return files.select(*_LISTED).union(
+            literal_rows(run.workspace.spark, [(self.file, posixpath.basename(self.file), size)], _LISTED_TYPES)
+        )
 
     def _rows(self, run: Run) -> DataFrame:
         spark = run.workspace.spark
@@ -297,10 +308,13 @@ class KeyFile(Task):
         _one_of("section", self.section, "header", "body")
 
     def execute(self, run, files):
-        listed = ["path", "file_path", "size_bytes"]
-        cards = run.files_for(self.source, files).where(~F.col("path").endswith(keys.EXTENSION)).select(*listed)
+        cards = run.files_for(self.source, files).where(~F.col("path").endswith(keys.EXTENSION)).select(*_LISTED)
         key_name = F.lit(self.name + keys.EXTENSION)
-        place = cards.orderBy("path").select(*(paths.sibling(column, key_name) for column in listed[:2])).first()
+        place = (
+            cards.orderBy("path")
+            .select(*(paths.sibling(column, key_name) for column in ("path", "file_path")))
+            .first()
+        )
         if place is None:
             raise NoFilesError(f"there is no card file to make {self.name} from")
         delivery = {"key_path": F.lit(place[0]), "data_file_name": F.lit(self.name), "pos_dt": F.lit(run.pos_dt)}
@@ -309,7 +323,7 @@ class KeyFile(Task):
         made = write(run.workspace, cards.withColumns({**delivery, "file_order": F.col("path")}), self.position, device)
         unusable = made.keys.where("encrypted_key IS NULL").withColumn("reason", F.lit("a key is blank or unusable"))
         _refuse(unusable, "data_file_name", "reason")
-        return cards.union(made.files.withColumn("file_path", F.lit(place[1])).select(*listed))
+        return cards.union(made.files.withColumn("file_path", F.lit(place[1])).select(*_LISTED))
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -4,10 +4,11 @@ All jobs of a catalog go through each step together. A job that fails a step tak
 later ones, and the others go on.
 """
 
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
@@ -16,10 +17,10 @@ from quayside.control import files as control
 from quayside.control.landed import generated_today
 from quayside.functions import paths
 from quayside.functions.dates import DATE_TOKEN, business_date
-from quayside.functions.text import sorted_list
+from quayside.functions.text import null_to_empty, sorted_list
 from quayside.operators.joins import lookup
-from quayside.publishing.publish import by_folder, select_files
 from quayside.publishing.remote import superseded_names
+from quayside.publishing.selection import by_folder, select_files
 from quayside.schedule.catalog import dated_pattern, dated_prefix
 from quayside.sinks.files import Copier, write_files
 from quayside.sources.listing import list_files
@@ -35,12 +36,11 @@ _JOB = ["job_nm", "target_dir", "control_file"]
 def _plans(jobs: DataFrame, pos_dt: date) -> DataFrame:
     day, appends = F.lit(pos_dt), F.col("load_mode") == APPEND
     literal_name = paths.file_name("file_pattern")
-    stem = F.when(appends & F.col("file_pattern").contains(DATE_TOKEN), dated_prefix(day)).otherwise(
-        F.regexp_replace(literal_name, r"\.[^.]*\z", "")
-    )
-    refusal = F.when(~F.coalesce(F.col("load_mode").isin(APPEND, REPLACE), F.lit(False)), "invalid_mode").when(
-        F.expr("area_nm IS NULL OR source_dir IS NULL OR file_pattern IS NULL"), "bad_config"
-    )
+    is_dated = appends & F.col("file_pattern").contains(DATE_TOKEN)
+    stem = F.when(is_dated, dated_prefix(day)).otherwise(F.regexp_replace(literal_name, r"\.[^.]*\z", ""))
+    has_mode = null_to_empty("load_mode").isin(APPEND, REPLACE)
+    is_incomplete = F.expr("area_nm IS NULL OR source_dir IS NULL OR file_pattern IS NULL")
+    refusal = F.when(~has_mode, "invalid_mode").when(is_incomplete, "bad_config")
     return jobs.select(
         "job_nm",
         "source_dir",
@@ -64,57 +64,73 @@ def _of_sound_jobs(copies: DataFrame) -> DataFrame:
     return lookup(copies, copies.where("error IS NOT NULL").select("job_nm").distinct(), ["job_nm"], "left_anti")
 
 
-def take_in(
-    workspace: Workspace,
-    jobs: DataFrame,
-    files: DataFrame,
-    staging: str,
-    target: str,
-    pos_dt: date | str,
-    copier: Copier = Copier(),
-) -> DataFrame:
-    """Take the listed files of each catalogued job to ``target/<area in lower case>``.
-
-    Returns one row per job. Its ``status`` is ``ok``, ``invalid_mode``, ``bad_config``, ``no_files``,
-    or ``failed`` with an ``error``. Only ``ok`` jobs have ``target_dir``, ``file_count``, the fields
-    of their control file, and for a single file its ``sha256``.
-    """
-    pos_dt = business_date(pos_dt)
-    plans = _plans(jobs, pos_dt)
-    own_folder, area_folder = paths.segment(F.col("job_nm")), paths.segment(F.col("target_dir"))
-
-    staged = copier.copy_all(
-        _selected(files, plans.where("refusal IS NULL")), paths.inside(staging, own_folder, "file_name")
+def _outcomes(plans: DataFrame, totals: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    errors = reduce(DataFrame.union, (step.select("job_nm", "error") for step in steps))
+    endings = errors.groupBy("job_nm").agg(
+        F.min("error").alias("error"), F.expr("if(count(error) = 0, 'ok', 'failed') AS ending")
     )
-    ready = _of_sound_jobs(staged)
-    if storage.exists(target):
-        rules = ready.select(area_folder.alias("folder"), "prefix").distinct()
-        workspace.retire(superseded_names(by_folder(list_files(workspace.spark, target), "folder"), rules, "folder"))
-    published = pin(copier.copies(with_record_count(ready), paths.inside(target, area_folder, "file_name")))
-
-    present = list_files(workspace.spark, target).select("path", F.lit(True).alias("is_present"))
-    absence = F.when(F.col("is_present").isNull(), F.concat("path", F.lit(" is not in the target")))
-    totals = pin(
-        published.join(present, "path", "left")
-        .groupBy(*_JOB)
-        .agg(
-            F.count("*").alias("file_count"),
-            F.sum("record_count").alias("number_of_records"),
-            sorted_list("file_name").alias("source_file_name"),
-            F.when(F.count("*") == 1, F.min("sha256")).alias("sha256"),
-            F.min(F.coalesce("error", absence)).alias("error"),
-        )
+    statuses = plans.join(endings, "job_nm", "left").selectExpr(
+        "job_nm", "coalesce(refusal, ending, 'no_files') AS status", "error"
     )
-
-    dates = F.lit(f"{pos_dt:%Y%m%d}").alias("date_of_data"), generated_today(workspace)
-    validated = spread(totals.where("error IS NULL").select("*", *dates), "job_nm")
-    text = control.delivery_control_text(control.PLAIN_LINES)
-    controls = write_files(validated, paths.inside(staging, own_folder, "control_file"), text, keep=_JOB)
-    sealed = pin(copier.copies(controls, paths.inside(target, area_folder, "control_file")))
-
-    steps = [step.select("job_nm", "error") for step in (staged, totals, sealed)]
-    attempts = reduce(DataFrame.union, steps).groupBy("job_nm").agg(F.min("error").alias("error"))
-    attempts = attempts.selectExpr("*", "if(error IS NULL, 'ok', 'failed') AS ending")
-    outcomes = plans.select("job_nm", "refusal").join(attempts, "job_nm", "left")
-    statuses = outcomes.selectExpr("job_nm", "coalesce(refusal, ending, 'no_files') AS status", "error")
     return statuses.join(totals.drop("error").withColumn("status", F.lit("ok")), ["job_nm", "status"], "left")
+
+
+@dataclass(frozen=True)
+class StagedIntake:
+    """Takes files through ``staging/<job>`` to ``target/<area in lower case>``."""
+
+    workspace: Workspace
+    staging: str
+    target: str
+    copier: Copier = Copier()
+
+    def run(self, jobs: DataFrame, files: DataFrame, pos_dt: date | str) -> DataFrame:
+        """Take in the listed files of each catalogued job for a business date.
+
+        Returns one row per job. Its ``status`` is ``ok``, ``invalid_mode``, ``bad_config``, ``no_files``,
+        or ``failed`` with an ``error``. Only ``ok`` jobs have ``target_dir``, ``file_count``, the fields
+        of their control file, and for a single file its ``sha256``.
+        """
+        pos_dt = business_date(pos_dt)
+        plans = _plans(jobs, pos_dt)
+        staged = self.copier.copy_all(_selected(files, plans.where("refusal IS NULL")), self._staged("file_name"))
+        ready = _of_sound_jobs(staged)
+        self._clear_target(ready)
+        published = pin(self.copier.copies(with_record_count(ready), self._published("file_name")))
+        totals = self._validate(published)
+        controls = self._publish_controls(totals.where("error IS NULL"), pos_dt)
+        return _outcomes(plans, totals, [staged, totals, controls])
+
+    def _staged(self, name: str) -> Column:
+        return paths.inside(self.staging, paths.segment(F.col("job_nm")), name)
+
+    def _published(self, name: str) -> Column:
+        return paths.inside(self.target, paths.segment(F.col("target_dir")), name)
+
+    def _clear_target(self, ready: DataFrame) -> None:
+        if storage.exists(self.target):
+            earlier = by_folder(list_files(self.workspace.spark, self.target), "folder")
+            rules = ready.select(paths.segment(F.col("target_dir")).alias("folder"), "prefix").distinct()
+            self.workspace.retire(superseded_names(earlier, rules, "folder"))
+
+    def _validate(self, published: DataFrame) -> DataFrame:
+        """Total each job's copies, with an ``error`` unless a fresh listing of the target shows them all."""
+        present = list_files(self.workspace.spark, self.target).select("path", F.lit(True).alias("is_present"))
+        absence = F.when(F.col("is_present").isNull(), F.concat("path", F.lit(" is not in the target")))
+        return pin(
+            published.join(present, "path", "left")
+            .groupBy(*_JOB)
+            .agg(
+                F.count("*").alias("file_count"),
+                F.sum("record_count").alias("number_of_records"),
+                sorted_list("file_name").alias("source_file_name"),
+                F.when(F.count("*") == 1, F.min("sha256")).alias("sha256"),
+                F.min(F.coalesce("error", absence)).alias("error"),
+            )
+        )
+
+    def _publish_controls(self, totals: DataFrame, pos_dt: date) -> DataFrame:
+        fields = totals.select("*", F.lit(f"{pos_dt:%Y%m%d}").alias("date_of_data"), generated_today(self.workspace))
+        text = control.delivery_control_text(control.PLAIN_LINES)
+        staged = write_files(spread(fields), self._staged("control_file"), text, keep=_JOB)
+        return pin(self.copier.copies(staged, self._published("control_file")))

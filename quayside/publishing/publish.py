@@ -1,28 +1,30 @@
-"""Publishing landed files: by dated pattern, or as whole folder trees. All jobs of a catalog run as one."""
+"""Publishing the files that dated patterns select. All jobs of a catalog run as one."""
 
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.cluster import pin
-from quayside.errors import NoFilesError, TransferError, describe
+from quayside.errors import NoFilesError, describe
 from quayside.functions import paths
-from quayside.functions.dates import date_array
 from quayside.operators.joins import lookup
 from quayside.operators.name_matching import match_patterns
-from quayside.runs.log import RunLog, file_lists
-from quayside.schedule.catalog import dated_pattern
-from quayside.sinks.files import Copier, require_arrived
+from quayside.publishing.selection import by_folder, select_files
+from quayside.runs.log import RunLog, file_lists, transfer_failure
+from quayside.sinks.files import Copier
 from quayside.sources.listing import list_files
 from quayside.workspace import Workspace
 
+_RUN = ["job_nm", "pos_dt"]
+_NO_FILES = describe(NoFilesError("no file matches the pattern"))
+_NO_BYTES = describe(NoFilesError("all matching files are empty"))
+
 
 @dataclass(frozen=True)
 class PublishRules:
-    """What a transfer removes, and which empty transfers it puts up with."""
+    """What a transfer retires, and which empty transfers it puts up with."""
 
     clear_target: bool = True
     remove_source: bool = False
@@ -31,131 +33,58 @@ class PublishRules:
     copier: Copier = Copier()
 
 
-def by_folder(files: DataFrame, column: str) -> DataFrame:
-    """Add ``file_name`` to listed files, and their folder as ``column``."""
-    return files.withColumns({column: paths.folder_of("file_path"), "file_name": paths.file_name("file_path")})
-
-
-def dated_rules(jobs: DataFrame, dates: list[date]) -> DataFrame:
-    """Give the catalog's file jobs one row per business date, with that date's ``pattern``."""
-    file_jobs = jobs.where("source_dir IS NOT NULL AND file_pattern IS NOT NULL")
-    dated = file_jobs.withColumn("pos_dt", F.explode(date_array(dates)))
-    return dated.select(
-        "job_nm", "area_nm", "job_seq", "pos_dt", "source_dir", dated_pattern(F.col("pos_dt")).alias("pattern")
-    )
-
-
-def select_files(files: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each rule with the files directly in its ``source_dir`` whose whole name matches its ``pattern``."""
-    return match_patterns(by_folder(files, "source_dir"), rules, "source_dir")
-
-
-def unclaimed(files: DataFrame, rules: DataFrame) -> DataFrame:
-    """Find the files that no rule selects, because their folder has ``no_job`` or because ``no_pattern`` fits."""
-    strays = files.join(select_files(files, rules).select("file_path").distinct(), "file_path", "left_anti")
-    watched = pin(rules.selectExpr("source_dir", "'no_pattern' AS reason").distinct())
-    reasons = lookup(by_folder(strays, "source_dir"), watched, ["source_dir"]).fillna({"reason": "no_job"})
-    return reasons.select(*files.columns, "reason")
-
-
-def publish_matches(
-    workspace: Workspace,
-    jobs: DataFrame,
-    files: DataFrame,
-    target: str,
-    log: RunLog,
-    rules: PublishRules = PublishRules(),
-) -> DataFrame:
-    """Copy what each row of :func:`dated_rules` selects into ``target/<job>``, and log a run for it.
-
-    Returns a row per job and file, whose ``status`` is ``published``, ``failed``, or ``zero_bytes``
-    if all the job's files are empty; a job without a match has one row of ``no_files``. The target of
-    a job that has nothing to publish is left alone.
-    """
-    run = ["job_nm", "pos_dt"]
-    jobs = jobs.withColumn("target_dir", paths.segment(F.col("job_nm")))
-    matched = pin(select_files(files, jobs).select(*run, "target_dir", "file_name", "path", "size_bytes"))
-    sizes = matched.groupBy(*run).agg(F.sum("size_bytes").alias("total_bytes"))
-    accepted = pin(sizes.where(F.lit(rules.allow_no_bytes) | (F.col("total_bytes") > 0)).select(*run))
-    judged = lookup(matched, accepted.withColumn("accepted", F.lit(True)), run)
-
-    if rules.clear_target and storage.exists(target):
-        earlier = by_folder(list_files(workspace.spark, target), "target_dir")
-        patterns = jobs.join(accepted, run, "left_semi").select("target_dir", "pattern")
-        workspace.retire(match_patterns(earlier, patterns, "target_dir"))
-    copies = rules.copier.copy_all(judged.where("accepted"), paths.inside(target, "target_dir", "file_name"))
-    if rules.remove_source:
-        sources = copies.groupBy(F.col("source_path").alias("path")).agg(F.count("error").alias("failures"))
-        workspace.retire(sources.where("failures = 0"))
-
-    refused = judged.where("accepted IS NULL").selectExpr(*run, "file_name", "'zero_bytes' AS status")
-    unmatched = jobs.join(sizes, run, "left_anti").selectExpr(*run, "'' AS file_name", "'no_files' AS status")
-    outcomes = copies.selectExpr(
-        *run,
-        "file_name",
-        "if(error IS NULL, 'published', 'failed') AS status",
-        "size_bytes",
-        "sha256",
-        "source_path",
-        "error",
-    ).unionByName(refused.union(unmatched), allowMissingColumns=True)
-    _log_runs(log, jobs, outcomes, target, rules)
-    return outcomes.drop("source_path", "error")
-
-
-def _log_runs(log: RunLog, jobs: DataFrame, outcomes: DataFrame, target: str, rules: PublishRules) -> None:
-    status = F.col("status")
-    failure = (
-        F.when(
-            (status == "no_files") & (not rules.allow_no_files), describe(NoFilesError("no file matches the pattern"))
+@dataclass(frozen=True)
+class Publisher:
+    """Publishes each job's files into ``target/<job>``, and logs a run for it."""
+
+    workspace: Workspace
+    target: str
+    run_log: RunLog
+    rules: PublishRules = PublishRules()
+
+    def run(self, jobs: DataFrame, files: DataFrame) -> DataFrame:
+        """Copy the listed files that the rows of ``selection.dated_rules`` select.
+
+        Returns a row per job and file, whose ``status`` is ``published``, ``failed``, or ``zero_bytes``
+        if all the job's files are empty; a job without a match has one row of ``no_files``. The target
+        of a job that has nothing to publish is left alone.
+        """
+        jobs = jobs.withColumn("target_dir", paths.segment(F.col("job_nm")))
+        matched = pin(
+            select_files(files, jobs).select(*_RUN, "target_dir", "pattern", "file_name", "path", "size_bytes")
+        )
+        has_bytes = F.lit(self.rules.allow_no_bytes) | (F.sum("size_bytes") > 0)
+        verdicts = pin(matched.groupBy(*_RUN).agg(has_bytes.alias("accepted")))
+        judged = lookup(matched, verdicts, _RUN)
+
+        self._clear_target(judged.where("accepted"))
+        copies = self._copy(judged.where("accepted"))
+        refused = judged.where("NOT accepted").selectExpr(*_RUN, "file_name", "'zero_bytes' AS status")
+        unmatched = jobs.join(verdicts, _RUN, "left_anti").selectExpr(*_RUN, "'' AS file_name", "'no_files' AS status")
+        outcomes = copies.unionByName(refused.union(unmatched), allowMissingColumns=True)
+        self._log(jobs, outcomes)
+        return outcomes.select(*_RUN, "file_name", "status", "size_bytes", "sha256")
+
+    def _clear_target(self, accepted: DataFrame) -> None:
+        if self.rules.clear_target and storage.exists(self.target):
+            earlier = by_folder(list_files(self.workspace.spark, self.target), "target_dir")
+            patterns = accepted.select("target_dir", "pattern").distinct()
+            self.workspace.retire(match_patterns(earlier, patterns, "target_dir"))
+
+    def _copy(self, accepted: DataFrame) -> DataFrame:
+        copies = self.rules.copier.copy_all(accepted, paths.inside(self.target, "target_dir", "file_name"))
+        if self.rules.remove_source:
+            # Several jobs may want the same file; it goes only if all of them got it.
+            sources = copies.groupBy(F.col("source_path").alias("path")).agg(F.count("error").alias("failures"))
+            self.workspace.retire(sources.where("failures = 0"))
+        return copies.withColumn("status", F.expr("if(error IS NULL, 'published', 'failed')"))
+
+    def _log(self, jobs: DataFrame, outcomes: DataFrame) -> None:
+        failure = (
+            F.when(F.col("status") == "no_files", None if self.rules.allow_no_files else _NO_FILES)
+            .when(F.col("status") == "zero_bytes", _NO_BYTES)
+            .otherwise(transfer_failure())
         )
-        .when(status == "zero_bytes", describe(NoFilesError("all matching files are empty")))
-        .otherwise(F.concat(F.lit(describe(TransferError(""))), "error"))
-    )
-    runs = outcomes.withColumnRenamed("source_path", "path").groupBy("job_nm", "pos_dt")
-    summaries = jobs.join(runs.agg(F.min(failure).alias("job_message"), *file_lists()), ["job_nm", "pos_dt"])
-    log.record(summaries.withColumn("target_file_path", paths.inside(target, "target_dir")))
-
-
-def _enclosing_folders(path: str) -> Column:
-    segments = F.split(path, "/")
-    folders = F.slice(segments, 1, F.size(segments) - 1)
-    return F.transform(folders, lambda _, place: F.array_join(F.slice(segments, 1, place + 1), "/"))
-
-
-def tree_files(files: DataFrame, folders: DataFrame) -> DataFrame:
-    """Pair each ``source_dir`` with the listed files at any depth below it, and give their ``relative_path``."""
-    placed = files.withColumn("source_dir", F.explode(_enclosing_folders("file_path")))
-    below = lookup(placed, folders, ["source_dir"], "left_semi")
-    return below.withColumn("relative_path", F.substr("file_path", F.length("source_dir") + 2))
-
-
-def tree_target(target: str) -> Column:
-    """Return where a row of :func:`tree_files` is published; each ``source_dir`` has a folder of its own."""
-    return paths.inside(target, paths.segment(F.col("source_dir")), "relative_path")
-
-
-def published_trees(workspace: Workspace, folders: DataFrame, target: str) -> DataFrame:
-    """List the target folders of some ``source_dir`` values in the form of :func:`tree_files`."""
-    own_folder = F.substring_index("file_path", "/", 1)
-    place = {
-        "source_dir": paths.segment_value(own_folder), "relative_path": F.substr("file_path", F.length(own_folder) + 2)
-    }
-    return lookup(list_files(workspace.spark, target).withColumns(place), folders, ["source_dir"], "left_semi")
-
-
-def publish_trees(workspace: Workspace, folders: DataFrame, files: DataFrame, target: str) -> DataFrame:
-    """Make the target folder of each ``source_dir`` equal to its source, and list what it then holds.
-
-    Leftovers and half-written files go, and files that already arrived are not copied again, so a
-    job that was stopped is simply started anew.
-    """
-    place = ["source_dir", "relative_path"]
-    wanted = tree_files(files, folders)
-    if storage.exists(target):
-        workspace.retire(published_trees(workspace, folders, target).join(wanted, place, "left_anti"))
-    require_arrived(Copier(skip_identical=True).copy_all(wanted, tree_target(target)))
-    published = published_trees(workspace, folders, target)
-    if missing := wanted.join(published, [*place, "size_bytes"], "left_anti").first():
-        raise TransferError(f"{missing.path} is not in the target")
-    return published
+        runs = outcomes.withColumn("path", F.col("source_path")).groupBy(*_RUN)
+        summaries = jobs.join(runs.agg(F.min(failure).alias("job_message"), *file_lists()), _RUN)
+        self.run_log.record(summaries.withColumn("target_file_path", paths.inside(self.target, "target_dir")))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.inbound.landing import restore_landing
-from quayside.publishing import intake, publish, remote
-from quayside.publishing.publish import PublishRules
+from quayside.publishing import intake, remote, selection
+from quayside.publishing.publish import Publisher, PublishRules
 from quayside.runs.log import RunLog
 from quayside.schedule.period import BUSINESS_DATE, PERIOD
 from quayside.sources.datasets import load_table
@@ -21,7 +21,7 @@ def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _take_in(spark: SparkSession, data_dir: str, chosen: Column, pos_dt: date | str) -> DataFrame:
     workspace = Workspace(spark)
     jobs, files = load_table(spark, data_dir, "job_configs").where(chosen), restore_landing(workspace, data_dir).files()
-    return intake.take_in(workspace, jobs, files, workspace.path("staging"), workspace.path("target"), pos_dt)
+    return intake.StagedIntake(workspace, workspace.path("staging"), workspace.path("target")).run(jobs, files, pos_dt)
 
 
 def _sized_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,19 +30,19 @@ def _sized_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rules(spark: SparkSession, data_dir: str, dates: list[date]) -> DataFrame:
-    return publish.dated_rules(load_table(spark, data_dir, "job_configs"), dates).drop("area_nm", "job_seq")
+    return selection.dated_rules(load_table(spark, data_dir, "job_configs"), dates).drop("area_nm", "job_seq")
 
 
 def dated_file_select(spark: SparkSession, data_dir: str, dates: list[date] = PERIOD) -> DataFrame:
     """Find which landed files each job's dated pattern selects on each business date."""
-    selected = publish.select_files(_sized_files(spark, data_dir), _rules(spark, data_dir, dates))
+    selected = selection.select_files(_sized_files(spark, data_dir), _rules(spark, data_dir, dates))
     return selected.select("job_nm", "pos_dt", "file_name", "size_bytes")
 
 
 def unclaimed_files(spark: SparkSession, data_dir: str, dates: list[date] = PERIOD) -> DataFrame:
     """Find landed files that no job's pattern selects on any business date, so that no dated run takes them."""
     patterns = _rules(spark, data_dir, dates).select("source_dir", "pattern").distinct()
-    return publish.unclaimed(load_table(spark, data_dir, "inbound_files").drop("file_bytes"), patterns)
+    return selection.unclaimed(load_table(spark, data_dir, "inbound_files").drop("file_bytes"), patterns)
 
 
 def file_publish(
@@ -50,9 +50,9 @@ def file_publish(
 ) -> DataFrame:
     """Publish each job's files of a business date to its own target folder, refusing empty transfers."""
     workspace = Workspace(spark)
-    jobs = publish.dated_rules(load_table(spark, data_dir, "job_configs"), [pos_dt])
+    jobs = selection.dated_rules(load_table(spark, data_dir, "job_configs"), [pos_dt])
     files, log = restore_landing(workspace, data_dir).files(), RunLog(workspace, workspace.path("run_log"))
-    return publish.publish_matches(workspace, jobs, files, workspace.path("target"), log, rules).drop("pos_dt")
+    return Publisher(workspace, workspace.path("target"), log, rules).run(jobs, files).drop("pos_dt")
 
 
 def staged_intake_append(spark: SparkSession, data_dir: str, pos_dt: date | str = BUSINESS_DATE) -> DataFrame:

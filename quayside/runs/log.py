@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import storage
+from quayside.errors import TransferError
 from quayside.functions.dates import local_time
 from quayside.functions.text import null_to_empty
 from quayside.sinks.tables import Table
@@ -169,3 +170,8 @@ def file_lists(order: str = "path") -> list[Column]:
     """Aggregate listed files to the log's ``extract_file_path`` and ``files_size``."""
     files = F.sort_array(F.collect_list(F.expr(f"if(path IS NULL, NULL, struct({order} AS place, path, size_bytes))")))
     return [files["path"].alias("extract_file_path"), files["size_bytes"].alias("files_size")]
+
+
+def transfer_failure() -> Column:
+    """Word the ``error`` of a copy as a ``job_message``; null if there is none."""
+    return F.concat(F.lit(f"{TransferError.__name__}: "), "error")

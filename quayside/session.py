@@ -27,6 +27,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(settings={**local, **(settings or {})})

@@ -18,8 +18,10 @@ from quayside.cluster import spread, store
 from quayside.operators.name_matching import wildcard_match
 from quayside.operators.per_row import expand_rows
 
-WALK_SECONDS = 2.0
+WALK_SECONDS = 1.0
 
+# Names compress so well that one task would otherwise get millions of them.
+_ENTRIES_PER_FILE = 5000
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 
 
@@ -46,7 +48,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
 
     passes, starts = [], spark.sql("SELECT '' AS file_path")
     while True:
-        passes.append(store(expand_rows(starts, walk, ["file_path"], _ENTRY, keep=[])))
+        passes.append(store(expand_rows(starts, walk, ["file_path"], _ENTRY, keep=[]), rows_per_file=_ENTRIES_PER_FILE))
         unreached = passes[-1].where("is_folder")
         if not recursive or unreached.isEmpty():
             break

@@ -172,9 +172,8 @@ def _inbound_files(sender):
 
 def _job_configs():
     def job(name, pattern, mode="IN_APPEND", **values):
-        return {
-            "job_nm": name, "area_nm": "ODD", "source_dir": "odd/job", "file_pattern": pattern, "load_mode": mode
-        } | values
+        place = {"area_nm": "ODD", "source_dir": "odd/job"}
+        return {"job_nm": name, "file_pattern": pattern, "load_mode": mode, **place, **values}
 
     return [
         job("any/thing", "*"),

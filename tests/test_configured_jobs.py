@@ -75,6 +75,14 @@ def test_a_lagging_extract_with_a_control_query_and_its_rerun(run, log, tmp_path
     )
 
 
+def test_a_control_file_is_handed_on_only_with_its_data(run, tmp_path):
+    tasks = {"extract": extract(), "control": {"file": "@/staging/t.ctl"}, "publish": {"target": "@/target"}}
+    with pytest.raises(ConfigError, match="hands it files"):
+        run(tasks, "--tasks", "control,publish")
+    run(tasks, compact_run_log=True)
+    assert files_in(tmp_path / "target").keys() == {"t_20250401_part-0.csv", "t_20250401_part-1.csv", "t.ctl"}
+
+
 def test_documents_from_json_lines(run, tmp_path):
     put_files(tmp_path, {"b.jsonl": b'{"n":3.0}\n', "a.jsonl": b'{"n":1}\nbroken\n\n{"n":2,"_id":{"$oid":"x"}}'})
     selection = {"source": {"documents": "@/*.jsonl"}, "query": '[{"$match": {"n": {"$gte": 2}}}]'}

@@ -11,6 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from quayside.documents import queries
+from quayside.documents.tiers import TIER_FIELDS
 from tests.support.checks import assert_rows
 
 
@@ -114,7 +115,7 @@ def test_leading_tier_extract(spark, data_dir, documents):
         tiers = [tier for tier in document.get("tiers") or [] if isinstance(tier, dict)]
         own = [text_at(document, "_id", "$oid"), *map(document.get, ("campaign_id", "cis_id", "campaign_name"))]
         return map(
-            cell, own + [next((tier[name] for tier in tiers if name in tier), None) for name in queries.TIER_FIELDS]
+            cell, own + [next((tier[name] for tier in tiers if name in tier), None) for name in TIER_FIELDS]
         )
 
     expected = [(part, number, *cells(document)) for part, number, document in placed(documents)]

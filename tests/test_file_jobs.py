@@ -11,8 +11,8 @@ from quayside.cards import numbers
 from quayside.control.landed import count_by_date_columns
 from quayside.inbound import archives, openpgp
 from quayside.inbound.decrypt import PASSPHRASE, decrypt_files
-from quayside.publishing import intake, publish
-from quayside.publishing.publish import PublishRules
+from quayside.publishing import intake, selection, trees
+from quayside.publishing.publish import Publisher, PublishRules
 from quayside.runs.log import RunLog
 from quayside.sinks.files import Copier
 from quayside.sinks.tables import Table
@@ -92,11 +92,11 @@ def test_publishing_follows_its_rules(spark, workspace, lenient):
     files = landed(workspace, {"area/dir/a_20250401_1": b"new", "area/dir/e_20250401": b""})
     target, log = workspace.path("target"), RunLog(workspace, workspace.path("log"))
     put_files(target, {"full/a_20250401_2": b"old", "full/a_20250331_1": b"kept", "none/n_20250401": b"kept"})
-    jobs = publish.dated_rules(catalog(spark, full="a_YYYYMMDD_?", empty="e_YYYYMMDD", none="n_*"), [DAY])
+    jobs = selection.dated_rules(catalog(spark, full="a_YYYYMMDD_?", empty="e_YYYYMMDD", none="n_*"), [DAY])
     rules = PublishRules(
         clear_target=not lenient, remove_source=lenient, allow_no_files=lenient, allow_no_bytes=lenient
     )
-    publish.publish_matches(workspace, jobs, files, target, log, rules)
+    Publisher(workspace, target, log, rules).run(jobs, files)
 
     always = {"full/a_20250401_1": b"new", "full/a_20250331_1": b"kept", "none/n_20250401": b"kept"}
     assert files_in(target) == always | ({"full/a_20250401_2": b"old", "empty/e_20250401": b""} if lenient else {})
@@ -112,7 +112,7 @@ def test_trees_resume_without_copying_again(spark, workspace):
     target = workspace.path("target")
     put_files(target, {"a%2Fb/done": b"1", "a%2Fb/sub/changed": b"old", "a%2Fb/sub/.1f.draft": b"ha", "foreign/x": b""})
     copied_at = (local(target) / "a%2Fb/done").stat().st_mtime_ns
-    publish.publish_trees(workspace, literal_rows(spark, [("a/b",)], "source_dir string"), files, target)
+    trees.publish_trees(workspace, literal_rows(spark, [("a/b",)], "source_dir string"), files, target)
     assert files_in(target) == {"a%2Fb/done": b"1", "a%2Fb/sub/changed": b"new", "a%2Fb/.empty": b"", "foreign/x": b""}
     assert (local(target) / "a%2Fb/done").stat().st_mtime_ns == copied_at
 
@@ -126,7 +126,7 @@ def test_an_intake_stops_at_its_first_failed_step(spark, workspace):
         {f"area/{name}": b"old" for name in ("a_20250401_9", "a_20250401_9.ctl", "b_20250401_9", "c_20250401_1/x")},
     )
     jobs = catalog(spark, sound="a_YYYYMMDD*", unstaged="b_YYYYMMDD*", unpublished="c_YYYYMMDD*")
-    outcomes = intake.take_in(workspace, jobs, files, staging, target, "2025-04-01", Copier(attempts=1))
+    outcomes = intake.StagedIntake(workspace, staging, target, Copier(attempts=1)).run(jobs, files, "2025-04-01")
 
     assert_rows(
         outcomes.select("job_nm", "status", "file_count"),

@@ -83,7 +83,7 @@ def test_names_meet_exactly_the_rules_that_match(spark, side_size):
     def words(letters, longest):
         return ["".join(word) for size in range(longest + 1) for word in itertools.product(letters, repeat=size)]
 
-    names, patterns = words("a.😀", 4), words("a.😀*?", 3)
+    names, patterns = words("a.😀", 4), words("a.😀*?", 3) + ["*a.*", "*.a?", "?a*aa*", "a*aa*a"]
     files = literal_rows(
         spark, [("here", name) for name in names] + [("elsewhere", "a")], "folder string, file_name string"
     )
