@@ -98,7 +98,7 @@ def _getter(expression) -> Callable:
             return element
         case {"$literal": constant}:
             return lambda _: constant
-        case str() | bool() | None if not str(expression).startswith("$"):
+        case str() | bool() | values.Number() | None if not str(expression).startswith("$"):
             return lambda _: expression
     raise ConfigError(f"the expression {values.dump(expression)} is not supported")
 

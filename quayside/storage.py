@@ -23,8 +23,6 @@ CHUNK_BYTES = 8 << 20
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-# Stores that show an upload only once it is complete, and where renaming means copying.
-_OBJECT_STORES = {"s3", "gcs"}
 
 
 class Entry(NamedTuple):
@@ -56,6 +54,11 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     return system, base + posixpath.normpath(path or "/").rstrip("/")
 
 
+def full_path(location: str) -> str:
+    """Return a location's path from the root of its file system, free of ``..`` segments."""
+    return _locate(location)[1].lstrip("/")
+
+
 def exists(location: str) -> bool:
     system, path = _locate(location)
     return system.get_file_info(path).type != fs.FileType.NotFound
@@ -110,10 +113,8 @@ def fingerprint(location: str) -> Fingerprint:
 def write_file(location: str, chunks: Iterable[bytes]) -> Fingerprint:
     """Write a file so that it appears complete or not at all; a repeated task does no harm."""
     system, path = _locate(location)
-    draft = path
-    if system.type_name not in _OBJECT_STORES:
-        system.create_dir(posixpath.dirname(path))
-        draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(posixpath.dirname(path))
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
     digest, size = hashlib.sha256(), 0
     sink = system.open_output_stream(draft, compression=None)
     try:
@@ -121,8 +122,7 @@ def write_file(location: str, chunks: Iterable[bytes]) -> Fingerprint:
             for chunk in chunks:
                 digest.update(chunk)
                 size += sink.write(chunk)
-        if draft != path:
-            system.move(draft, path)
+        system.move(draft, path)
     except BaseException:
         system.delete_file(draft)
         raise

@@ -35,8 +35,8 @@ class Retirement:
         if self.own.holds(location):
             self.own.delete_file(location)
         elif self.archive_folder is not None:
-            former_path = location.split(":/", 1)[-1].lstrip("/")
-            storage.move_file(location, f"{self.archive_folder}/{self.own.name}/{former_path}")
+            kept = f"{self.archive_folder}/{self.own.name}/{storage.full_path(location)}"
+            storage.move_file(location, f"{kept}.{uuid.uuid4().hex}" if storage.exists(kept) else kept)
         else:
             raise ForeignFileError(f"{location} is not from this run; set an archive folder to keep it in")
 

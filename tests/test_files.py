@@ -197,6 +197,25 @@ def test_only_the_files_of_the_same_run_are_deleted(spark, tmp_path):
     assert list(files_in(tmp_path / "archive").values()) == [b"foreign"]
 
 
+def test_the_archive_keeps_every_version_inside_itself(spark, tmp_path, monkeypatch):
+    retirement = Workspace(spark, archive_folder=f"{tmp_path}/archive").retirement
+    (tmp_path / "a/b").mkdir(parents=True)
+    monkeypatch.chdir(tmp_path / "a/b")
+    for content in (b"first", b"second"):
+        put_files(tmp_path, {"file": content})
+        retirement.retire("../../file")
+    assert sorted(files_in(tmp_path / "archive").values()) == [b"first", b"second"]
+
+
+def test_other_file_systems_are_reached_by_their_scheme():
+    storage.write_file("mock:///in/a b%20", [b"12", b"3"])
+    storage.move_file("mock:///in/a b%20", "mock:///out/sub/a")
+    assert [entry[:3] for entry in storage.entries("mock:///out", recursive=True)] == [
+        ("sub", True, None), ("sub/a", False, 3)
+    ]
+    assert storage.read_range("mock:///out/sub/a", 1, 3) == b"23"
+
+
 def test_without_an_archive_foreign_files_are_not_touched(spark, workspace):
     neighbour = workspace.path("../neighbour")
     local(neighbour).write_bytes(b"foreign")
