@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from quayside import storage
 from quayside.errors import ConfigError
 
+# Several short tasks even out slow machines, and a lost executor takes less work with it.
+TASKS_PER_CLUSTER_CORE = 4
+
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -71,7 +74,9 @@ def store(rows: DataFrame, reader: SparkSession | None = None, rows_per_file: in
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all cores, in turn or by keys. For small rows that stand for much work."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    context = rows.sparkSession.sparkContext
+    tasks_per_core = 1 if context.master.startswith("local") else TASKS_PER_CLUSTER_CORE
+    return rows.repartition(tasks_per_core * context.defaultParallelism, *keys)
 
 
 def spread_scan(scan: DataFrame, *keys: str) -> DataFrame:

@@ -19,7 +19,7 @@ CHUNK_BYTES = 64 << 10
 
 # Packet tags and algorithm numbers of RFC 4880.
 _KEY_FOR_RECIPIENT, _KEY_FROM_PASSPHRASE, _COMPRESSED, _LITERAL, _PROTECTED = 1, 3, 8, 11, 18
-_SECRET_KEYS, _RSA = (5, 7), (1, 2)
+_SECRET_KEYS, _RSA, _LOCKED_WITH_CHECK = (5, 7), (1, 2), 254
 _AES_KEY_BYTES = {7: 16, 8: 24, 9: 32}
 _HASHES = {2: "sha1", 8: "sha256", 9: "sha384", 10: "sha512", 11: "sha224"}
 _DECOMPRESSORS = {1: lambda: zlib.decompressobj(-15), 2: zlib.decompressobj, 3: bz2.BZ2Decompressor}
@@ -36,7 +36,13 @@ def _require(condition, reason: str):
     return condition
 
 
+def _size(number: int) -> int:
+    return (number.bit_length() + 7) // 8
+
+
 class _Stream:
+    """Reads through chunks of bytes as if they were one."""
+
     def __init__(self, chunks: Iterable[bytes]):
         self._chunks, self._held = filter(len, chunks), b""
 
@@ -67,6 +73,7 @@ class _Stream:
 
 
 def _body(stream: _Stream, head: int) -> Iterator[bytes]:
+    """Yield a packet's bytes, whose length is in the old format, in the new one, or given piece by piece."""
     if not head & 0x40:
         yield from stream.pieces() if head & 3 == 3 else stream.exactly(stream.number(1 << (head & 3)))
         return
@@ -91,21 +98,22 @@ def _packets(chunks: Iterable[bytes]) -> Iterator[tuple[int, _Stream]]:
 def dearmor(lines: Iterable[bytes]) -> Iterator[bytes]:
     """Yield the bytes of the first armored block."""
     lines = map(bytes.strip, lines)
-    begin = _require(
-        next((line for line in lines if line.startswith(b"-----BEGIN PGP ")), None), "the file has no armor"
-    )
-    text = b""
+    begin = next((line for line in lines if line.startswith(b"-----BEGIN PGP ")), None)
+    _require(begin, "the file has no armor")
+    end, text = begin.replace(b"BEGIN", b"END"), b""
     for line in lines:
-        if line == begin.replace(b"BEGIN", b"END"):
+        if line == end:
             return
-        if b":" not in line and not (line.startswith(b"=") and not text):
-            text += line
-            whole = len(text) - len(text) % 4
-            try:
-                yield binascii.a2b_base64(text[:whole], strict_mode=True)
-            except binascii.Error:
-                raise MessageError("the armor is damaged") from None
-            text = text[whole:]
+        is_header, is_checksum = b":" in line, line.startswith(b"=") and not text
+        if is_header or is_checksum:
+            continue
+        text += line
+        whole = len(text) - len(text) % 4
+        try:
+            yield binascii.a2b_base64(text[:whole], strict_mode=True)
+        except binascii.Error:
+            raise MessageError("the armor is damaged") from None
+        text = text[whole:]
     raise MessageError("the message is cut off")
 
 
@@ -128,45 +136,53 @@ def exclusive_or(cipher: bytes, keystream: bytes) -> bytes:
     return (np.frombuffer(cipher, np.uint8) ^ np.frombuffer(keystream, np.uint8, len(cipher))).tobytes()
 
 
+def _locked_key(packet: bytes, passphrase: str) -> tuple | None:
+    key = _Stream([packet])
+    version, _, algorithm = key.number(), key.take(4), key.number()
+    if version != 4 or algorithm not in _RSA:
+        return None
+    public_size = 6 + sum(2 + _size(key.big_number()) for _ in ("modulus", "exponent"))
+    key_id = hashlib.sha1(b"\x99" + public_size.to_bytes(2) + packet[:public_size]).digest()[-8:]
+    if key.number() != _LOCKED_WITH_CHECK:
+        return None
+    return key_id, _key_from_passphrase(key, passphrase), key.take(BLOCK_BYTES), b"".join(key.pieces())
+
+
 @functools.lru_cache(maxsize=256)
 def locked_keys(secret_key: bytes | None, passphrase: str | None) -> list[tuple]:
     """Give id, AES key, initial block and encrypted numbers of each RSA key and subkey; none if unreadable."""
-    found = []
+    if not secret_key or passphrase is None:
+        return []
+    packets = _packets([secret_key] if secret_key[0] & 0x80 else dearmor(secret_key.splitlines()))
     try:
-        _require(secret_key, "no key")
-        for tag, body in _packets([secret_key] if secret_key[0] & 0x80 else dearmor(secret_key.splitlines())):
-            packet = b"".join(body.pieces())
-            key = _Stream([packet])
-            if tag not in _SECRET_KEYS or key.take(6)[0] != 4 or packet[5] not in _RSA:
-                continue
-            public_size = 6 + sum(2 + (key.big_number().bit_length() + 7) // 8 for _ in ("modulus", "exponent"))
-            key_id = hashlib.sha1(b"\x99" + public_size.to_bytes(2) + packet[:public_size]).digest()[-8:]
-            if key.number() == 254:
-                found.append(
-                    (key_id, _key_from_passphrase(key, passphrase or ""), key.take(BLOCK_BYTES), b"".join(key.pieces()))
-                )
+        keys = [_locked_key(b"".join(body.pieces()), passphrase) for tag, body in packets if tag in _SECRET_KEYS]
     except MessageError:
         return []
-    return found
+    return list(filter(None, keys))
+
+
+def _rsa_decrypt(sealed: int, key: dict) -> bytes:
+    """Unlock a key with the keystream that Spark made for it, and apply it by the Chinese remainder theorem."""
+    unlocked = exclusive_or(key["cipher"], key["keystream"])
+    secret, check = unlocked[:-_SHA1_BYTES], unlocked[-_SHA1_BYTES:]
+    _require(hashlib.sha1(secret).digest() == check, "the passphrase does not unlock the key")
+    numbers = _Stream([secret])
+    d, p, q, u = (numbers.big_number() for _ in range(4))
+    mod_p, mod_q = pow(sealed, d % (p - 1), p), pow(sealed, d % (q - 1), q)
+    return (mod_p + (mod_q - mod_p) * u % q * p).to_bytes(_size(p * q))
 
 
 def _key_for_recipient(packet: _Stream, keys: list[dict]) -> bytes | None:
+    """Open a sealed session key. A foreign recipient and a bad padding look alike to the caller."""
     version, recipient, algorithm = packet.number(), packet.take(8), packet.number()
     key = next((key for key in keys if key["id"] == recipient), None)
     if key is None or version != 3 or algorithm not in _RSA:
         return None
-    unlocked = exclusive_or(key["cipher"], key["keystream"])
-    _require(
-        unlocked.endswith(hashlib.sha1(unlocked[:-_SHA1_BYTES]).digest()), "the passphrase does not unlock the key"
-    )
-    numbers, sealed = _Stream([unlocked]), packet.big_number()
-    d, p, q, u = (numbers.big_number() for _ in range(4))
-    mod_p, mod_q = pow(sealed, d % (p - 1), p), pow(sealed, d % (q - 1), q)
-    padded = (mod_p + (mod_q - mod_p) * u % q * p).to_bytes(((p * q).bit_length() + 7) // 8)
+    padded = _rsa_decrypt(packet.big_number(), key)
     payload = padded[2:].partition(b"\0")[2]
-    session_key = payload[1:-2]
-    is_sound = padded.startswith(b"\0\2") and payload and _AES_KEY_BYTES.get(payload[0]) == len(session_key)
-    return session_key if is_sound and sum(session_key) % 65536 == int.from_bytes(payload[-2:]) else None
+    cipher, session_key, checksum = int.from_bytes(payload[:1]), payload[1:-2], int.from_bytes(payload[-2:])
+    is_sound = padded.startswith(b"\0\2") and _AES_KEY_BYTES.get(cipher) == len(session_key)
+    return session_key if is_sound and sum(session_key) % 65536 == checksum else None
 
 
 def cipher_chunks(message: Iterable[bytes], passphrase: str | None, keys: list[dict]) -> Iterator[tuple]:
@@ -192,6 +208,7 @@ def cipher_chunks(message: Iterable[bytes], passphrase: str | None, keys: list[d
 
 
 def _verified(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Yield all but the closing check packet, and then compare that with the digest of the rest."""
     digest, held = hashlib.sha1(), b""
     for chunk in chunks:
         held += chunk

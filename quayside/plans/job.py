@@ -17,7 +17,7 @@ from quayside.runs.log import JobIdentity, RunLog, file_lists
 from quayside.schedule.catalog import LAGGING_SOURCE
 from quayside.schedule.holidays import BusinessCalendar, invalid_lines, read_holiday_lines
 from quayside.schedule.placeholders import fill_placeholders
-from quayside.settings import from_settings, merged
+from quayside.settings import fill_environment, from_settings, map_texts, merged
 from quayside.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -74,14 +74,6 @@ class JobSettings:
         return BusinessCalendar.from_lines(lines).day_before(scheduler_date)
 
 
-def _bound(setting, pos_dt: date):
-    if isinstance(setting, dict):
-        return {key: _bound(value, pos_dt) for key, value in setting.items()}
-    if isinstance(setting, list):
-        return [_bound(value, pos_dt) for value in setting]
-    return fill_placeholders(setting, pos_dt) if isinstance(setting, str) else setting
-
-
 def run_job(
     spark: SparkSession,
     config_path: str,
@@ -95,14 +87,15 @@ def run_job(
 
     Reports go to ``report_folder`` unless the configuration names a folder of its own.
     """
-    config = merged(json.loads(storage.read_bytes(config_path)), overrides or {})
+    config = map_texts(merged(json.loads(storage.read_bytes(config_path)), overrides or {}), fill_environment)
     task_settings = config.pop("tasks", {})
     job = from_settings(JobSettings, config, "the job")
     workspace = Workspace(spark, job.archive_folder, job.report_folder or report_folder)
     run = tasks.Run(workspace, JobIdentity(job.job_name, job.area_name, job.job_seq), pos_dt)
     try:
         run.pos_dt = job.effective_date(workspace, business_date(pos_dt))
-        from_settings(Tasks, _bound(task_settings, run.pos_dt), "tasks").execute(run, only_tasks)
+        dated = map_texts(task_settings, lambda text: fill_placeholders(text, run.pos_dt))
+        from_settings(Tasks, dated, "tasks").execute(run, only_tasks)
     except Exception as error:
         _log(job, run, scheduler_id, describe(error))
         raise

@@ -63,6 +63,7 @@ class BusinessCalendar:
 
     def __init__(self, holidays: Iterable[date] = ()):
         self.holidays = sorted({day for day in holidays if day.weekday() < 5})
+        self._weekday_ranks = [5 * (day.toordinal() // 7) + day.isoweekday() for day in self.holidays]
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "BusinessCalendar":
@@ -81,15 +82,9 @@ class BusinessCalendar:
 
         An offset of 0 gives the date itself, or the next business day if it is none.
         """
-        holiday_ranks = [5 * (holiday.toordinal() // 7) + holiday.isoweekday() for holiday in self.holidays]
-        business_days_before = [rank - count for count, rank in enumerate(holiday_ranks, 1)]
-
-        ordinal = F.unix_date(day) + (_EPOCH if offset > 0 else _EPOCH - 1)
-        weekdays = 5 * F.floor(ordinal / 7) + F.least(ordinal % 7, F.lit(5))
-        wanted = weekdays - _count_below(holiday_ranks, weekdays + 1) + (offset if offset > 0 else offset + 1)
-        weekdays_before = wanted + _count_below(business_days_before, wanted) - 1
-        result = 7 * F.floor(weekdays_before / 5) + F.pmod(weekdays_before, 5) + 1
-        return F.when(result.between(1, date.max.toordinal()), F.date_from_unix_date((result - _EPOCH).cast("int")))
+        ordinal = F.unix_date(day) + _EPOCH
+        rank = self._rank(ordinal) + offset if offset > 0 else self._rank(ordinal - 1) + 1 + offset
+        return let(let(rank, self._ordinal), _date_in_range)
 
     def with_shifts(self, rows: DataFrame, column: str, offsets: Mapping[str, int]) -> DataFrame:
         """Add one shifted date per entry of ``offsets``, working each out once per distinct date."""
@@ -98,7 +93,21 @@ class BusinessCalendar:
         dates = rows.select(column).where(F.year(column).between(1, 9999)).distinct()
         return rows.join(F.broadcast(dates.select(column, *shifts)), column, "left").select(*rows.columns, *offsets)
 
+    def _rank(self, ordinal: Column) -> Column:
+        """Count the business days up to and including a day."""
+        weekdays = 5 * F.floor(ordinal / 7) + F.least(ordinal % 7, F.lit(5))
+        return let(weekdays, lambda count: count - _count_below(self._weekday_ranks, count + 1))
+
+    def _ordinal(self, rank: Column) -> Column:
+        """Find the business day of a rank."""
+        ranks_at_holidays = [weekdays - holidays for holidays, weekdays in enumerate(self._weekday_ranks, 1)]
+        weekdays_before = rank + _count_below(ranks_at_holidays, rank) - 1
+        return let(weekdays_before, lambda count: 7 * F.floor(count / 5) + F.pmod(count, 5) + 1)
+
 
 def _count_below(numbers: list[int], limit: Column) -> Column:
-    constants = F.from_json(F.lit(str(numbers)), "array<bigint>")
-    return let(limit, lambda bound: F.size(F.filter(constants, lambda number: number < bound)))
+    return F.size(F.filter(F.from_json(F.lit(str(numbers)), "array<bigint>"), lambda number: number < limit))
+
+
+def _date_in_range(ordinal: Column) -> Column:
+    return F.when(ordinal.between(1, date.max.toordinal()), F.date_from_unix_date((ordinal - _EPOCH).cast("int")))

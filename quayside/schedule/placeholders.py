@@ -7,7 +7,7 @@ from datetime import date
 from quayside import storage
 from quayside.errors import ConfigError
 
-_PLACEHOLDER = re.compile(r"\{\{\s*(\w+)\s*\}\}")
+_PLACEHOLDER = re.compile(r"\{\{\s*([\w.]+)\s*\}\}")
 
 
 def date_context(pos_dt: date) -> dict[str, str]:

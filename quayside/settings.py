@@ -1,11 +1,16 @@
 """Turning JSON settings into checked dataclasses."""
 
 import dataclasses
+import os
+import re
 import types
 import typing
+from collections.abc import Callable
 
 from quayside.errors import ConfigError
 
+_VARIABLE = re.compile(r"\{\{\s*env\.(\w+)\s*\}\}")
+
 
 def merged(base: dict, overrides: dict) -> dict:
     """Lay overrides over nested settings; the siblings of an overridden key stay."""
@@ -16,6 +21,22 @@ def merged(base: dict, overrides: dict) -> dict:
     return result
 
 
+def map_texts(setting, change: Callable[[str], str]):
+    """Change every text value of nested settings."""
+    if isinstance(setting, dict):
+        return {key: map_texts(value, change) for key, value in setting.items()}
+    if isinstance(setting, list):
+        return [map_texts(value, change) for value in setting]
+    return change(setting) if isinstance(setting, str) else setting
+
+
+def fill_environment(text: str) -> str:
+    """Replace each ``{{ env.NAME }}``, so that one configuration serves several sites."""
+    if unset := set(_VARIABLE.findall(text)) - os.environ.keys():
+        raise ConfigError(f"environment variables are not set: {', '.join(sorted(unset))}")
+    return _VARIABLE.sub(lambda found: os.environ[found[1]], text)
+
+
 def from_settings(kind: type, value: object, where: str):
     """Build a value of the annotated ``kind``; unknown, missing and mistyped settings are errors.
 

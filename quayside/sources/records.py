@@ -52,11 +52,11 @@ def _bounds(data: bytes, quote: str | None, strip_cr: bool) -> tuple[np.ndarray,
 
 def _records(data: bytes, quote: str | None, strip_cr: bool) -> pa.Array:
     starts, stops = _bounds(data, quote, strip_cr)
-    offsets = np.append(np.column_stack([starts, stops]), len(data)).astype(np.int32)
+    offsets = np.append(np.column_stack([starts, stops]), len(data)).astype(np.int64)
     with_line_ends = pa.Array.from_buffers(
-        pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     )
-    return with_line_ends.take(np.arange(0, len(with_line_ends), 2))
+    return with_line_ends.take(np.arange(0, len(with_line_ends), 2)).cast(pa.binary())
 
 
 def _split_large_files(files: DataFrame, quote: str | None) -> DataFrame:

@@ -45,6 +45,27 @@ def many_slices(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def query_paths(spark, monkeypatch):
+    """With TEST_LARGE_PATHS set, make small data take the paths of large: salted joins, split files, many slices."""
+    settings = {}
+    if os.environ.get("TEST_LARGE_PATHS"):
+        monkeypatch.setattr("quayside.operators.joins.BROADCAST_ROWS", -1)
+        monkeypatch.setattr("quayside.operators.ordering.SINGLE_TASK_ROWS", 0)
+        monkeypatch.setattr("quayside.sources.records.SPLIT_BYTES", 997)
+        monkeypatch.setattr("quayside.sources.listing.WALK_SECONDS", 0)
+        settings = {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+        }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory):
     generated = Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SCALE", "sf0.001")

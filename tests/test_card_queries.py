@@ -15,6 +15,8 @@ from tests.support import crypto
 from tests.support.checks import assert_rows
 from tests.support.landed import ending_in, members_of
 
+pytestmark = pytest.mark.usefixtures("query_paths")
+
 
 @pytest.fixture(scope="module")
 def files(tables):

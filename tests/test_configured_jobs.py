@@ -142,8 +142,17 @@ def test_intake_and_control_files_for_landed_data(run, tmp_path):
     assert record == f'"20250402"|"{date.today():%Y%m%d}"|"1"|"a_20250401_1_20250402.csv"'
 
 
-def test_a_command_of_the_site(run, tmp_path):
-    run({"preprocess": {"command": [sys.executable, "-c", "import sys; open(sys.argv[1], 'w')", "@/{{ pos_dt }}"]}})
+def test_a_command_of_the_site(run, tmp_path, monkeypatch):
+    monkeypatch.setenv("SITE_FOLDER", str(tmp_path))
+    run(
+        {
+            "preprocess": {
+                "command": [
+                    sys.executable, "-c", "import sys; open(sys.argv[1], 'w')", "{{ env.SITE_FOLDER }}/{{ pos_dt }}"
+                ]
+            }
+        }
+    )
     assert (tmp_path / "2025-04-01").exists()
 
 

@@ -14,6 +14,8 @@ from quayside.documents import queries
 from quayside.documents.tiers import TIER_FIELDS
 from tests.support.checks import assert_rows
 
+pytestmark = pytest.mark.usefixtures("query_paths")
+
 
 @dataclass
 class Written:

@@ -10,6 +10,8 @@ from tests.support import crypto
 from tests.support.checks import assert_rows
 from tests.support.landed import ending_in, members_of
 
+pytestmark = pytest.mark.usefixtures("query_paths")
+
 
 def lines_of(content):
     *lines, rest = re.split(r"\r?\n", content.decode(errors="replace"))

@@ -6,6 +6,8 @@ import pytest
 
 from tests.support.checks import assert_like_sql
 
+pytestmark = pytest.mark.usefixtures("query_paths")
+
 PACKAGES = "cards control extracts inbound plans publishing runs schedule streaming transfers".split()
 
 
