@@ -21,6 +21,10 @@ TASKS_PER_CLUSTER_CORE = 4
 _contexts_with_package = weakref.WeakSet()
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder below ``spark.checkpoint.dir``.
 
@@ -31,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured and (not current or urlsplit(configured).path.strip("./") not in current):
         context.setCheckpointDir(configured)
     elif not current:
-        if not context.master.startswith("local"):
+        if not _is_one_machine(spark):
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
     return context.getCheckpointDir()
@@ -72,11 +76,17 @@ def store(rows: DataFrame, reader: SparkSession | None = None, rows_per_file: in
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def task_count(spark: SparkSession, bulk: bool = False) -> int:
+    """Choose how many tasks keep all cores busy. On a cluster, ``bulk`` data gets at least its shuffle partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_one_machine(spark):
+        return cores
+    return max(TASKS_PER_CLUSTER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")) if bulk else 0)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all cores, in turn or by keys. For small rows that stand for much work."""
-    context = rows.sparkSession.sparkContext
-    tasks_per_core = 1 if context.master.startswith("local") else TASKS_PER_CLUSTER_CORE
-    return rows.repartition(tasks_per_core * context.defaultParallelism, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def spread_scan(scan: DataFrame, *keys: str) -> DataFrame:

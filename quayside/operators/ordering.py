@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.cluster import pin
+from quayside.cluster import pin, task_count
 from quayside.operators.joins import broadcast_if_small
 
 SINGLE_TASK_ROWS = 10_000
@@ -21,7 +21,14 @@ Order = Sequence[Column | str]
 def _sliced(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
     """Sort and pin rows. ``_id`` is consecutive within a slice; ``_run`` names a group's share of a slice."""
     # As a last sort key, the input partition lets a flood of equal rows span several slices.
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*groups, *order, "_origin")
+    keys = [*groups, *order, "_origin"]
+    # A fixed count keeps the slices equal in rows. Spark would merge them by compressed size, and copies have none.
+    slices = task_count(rows.sparkSession, bulk=True)
+    ordered = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(slices, *keys)
+        .sortWithinPartitions(*keys)
+    )
     placed = ordered.drop("_origin").withColumns(
         {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     )

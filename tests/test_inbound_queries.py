@@ -5,6 +5,8 @@ import posixpath
 import re
 from datetime import date
 
+import pytest
+
 from quayside.inbound import queries
 from tests.support import crypto
 from tests.support.checks import assert_rows

@@ -38,6 +38,7 @@ def test_rows_are_numbered_across_slices(spark, side_size):
 
 
 def test_a_flood_of_equal_rows_spans_slices(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     copies = spark.range(0, 4000, 1, 8).select(F.lit("hot").alias("key"), (F.col("id") * 0).alias("same"))
     spans = number_rows(copies, ["key"], ["same"]).select("_span.*").distinct().collect()
     assert max(span.last - span.first + 1 for span in spans) <= 2000
