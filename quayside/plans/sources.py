@@ -50,6 +50,11 @@ class Source:
             return fetch(spark, connection, query, self.split_column, self.ranges, self.upper_bounds, self.fetch_size)
         return query_tables(spark, query, self.tables)
 
+    def count(self, spark: SparkSession, query: str) -> int:
+        if self.connection:
+            return int(Connection.named(self.connection).totals(spark, query)[0])
+        return self.rows(spark, query).count()
+
     def collection(self, spark: SparkSession) -> DataFrame:
         if self.documents.endswith((".json", ".jsonl", ".ndjson")):
             return read_json_lines(spark, self.documents)

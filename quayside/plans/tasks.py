@@ -7,7 +7,7 @@ import logging
 import posixpath
 import subprocess
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ from quayside.errors import BadFileError, ConfigError, NoFilesError, NoRecordErr
 from quayside.extracts.files import FileSet
 from quayside.extracts.job import ExtractJob, Records
 from quayside.functions import paths
-from quayside.functions.dates import local_time
 from quayside.functions.delimited import QUOTED_BARS, Dialect, column_named
 from quayside.inbound import archives
 from quayside.inbound.decrypt import PASSPHRASE, PUBLIC_KEY, decrypt_files
@@ -107,11 +106,11 @@ class Intake(Task):
 
     def execute(self, run, files):
         spark, identity = run.workspace.spark, run.identity
+        # The job enters the intake as a catalog of one, whose files lie in a folder called "landed".
         entry = (identity.job_nm, identity.area_nm, None, "landed", self.file_pattern, self.date_format, self.load_mode)
-        landed = list_files(spark, self.source_dir, recursive=False).withColumn(
-            "file_path", paths.inside("landed", "file_path")
-        )
         jobs = literal_rows(spark, [entry], SCHEMAS["job_configs"])
+        listed = list_files(spark, self.source_dir, recursive=False)
+        landed = listed.withColumn("file_path", paths.inside("landed", "file_path"))
         outcome = intake.StagedIntake(run.workspace, self.staging, self.target).run(jobs, landed, run.pos_dt).first()
         if outcome.error:
             raise TransferError(outcome.error)
@@ -204,8 +203,8 @@ class Control(Task):
         spark = run.workspace.spark
         if self.source is not None:
             return self.source.rows(spark, DatedQuery(self.query, self.query_file).bind(run.pos_dt))
-        selected = run.extract.source.rows(spark, run.extract.dated_query.bind(run.pos_dt))
-        return selected.agg(F.count("*"), local_time(run.workspace.started_at), F.lit(run.pos_dt))
+        count = run.extract.source.count(spark, run.extract.dated_query.bind(run.pos_dt))
+        return literal_rows(spark, [(count, datetime.now(), run.pos_dt)], "count bigint, at timestamp_ntz, day date")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -218,7 +217,8 @@ class Unzip(Task):
     quarantine: str | None = None
 
     def execute(self, run, files):
-        found = run.files_for(self.source, None)
+        # Archives that an earlier run unpacked from other archives have not landed.
+        found = run.files_for(self.source, None).where(~F.col("file_path").rlike(r"(\A|/)_tmp_[^/]*/"))
         if found.isEmpty():
             raise NoFilesError(f"no archive matches {self.source}")
         unpack = archives.unpack_nested if self.nested else archives.unpack
@@ -310,20 +310,17 @@ class KeyFile(Task):
     def execute(self, run, files):
         cards = run.files_for(self.source, files).where(~F.col("path").endswith(keys.EXTENSION)).select(*_LISTED)
         key_name = F.lit(self.name + keys.EXTENSION)
-        place = (
-            cards.orderBy("path")
-            .select(*(paths.sibling(column, key_name) for column in ("path", "file_path")))
-            .first()
-        )
-        if place is None:
+        first = cards.orderBy("path").first()
+        if first is None:
             raise NoFilesError(f"there is no card file to make {self.name} from")
-        delivery = {"key_path": F.lit(place[0]), "data_file_name": F.lit(self.name), "pos_dt": F.lit(run.pos_dt)}
+        key_path, relative_path = (paths.sibling(F.lit(path), key_name) for path in (first.path, first.file_path))
+        delivery = {"key_path": key_path, "data_file_name": F.lit(self.name), "pos_dt": F.lit(run.pos_dt)}
         device = run.workspace.spark.read.schema(SCHEMAS["hsm_keys"]).parquet(self.device)
         write = keys.write_header_keys if self.section == "header" else keys.write_body_keys
         made = write(run.workspace, cards.withColumns({**delivery, "file_order": F.col("path")}), self.position, device)
         unusable = made.keys.where("encrypted_key IS NULL").withColumn("reason", F.lit("a key is blank or unusable"))
         _refuse(unusable, "data_file_name", "reason")
-        return cards.union(made.files.withColumn("file_path", F.lit(place[1])).select(*_LISTED))
+        return cards.union(made.files.withColumn("file_path", relative_path).select(*_LISTED))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -335,6 +332,10 @@ class Publish(Task):
     keep_folders: bool = False
     rules: PublishRules = PublishRules()
 
+    def check(self, run):
+        if self.source and storage.same_place(split_pattern(self.source)[0], self.target):
+            raise ConfigError("files cannot be published into their own folder")
+
     def execute(self, run, files):
         outgoing, is_control = run.files_for(self.source, files), F.col("path").endswith(control.EXTENSION)
         place = F.col("file_path") if self.keep_folders else paths.file_name("file_path")

@@ -114,11 +114,11 @@ class RunLog:
         Jobs may go on appending meanwhile. A second compaction leaves without work, and one that
         stops midway changes nothing that readers see.
         """
-        self.table.tidy()
-        if sum(map(len, self.table.data_folders().values())) <= above_files:
-            return False
         with self._claim() as is_alone:
-            return is_alone and self._merge_small_files()
+            if not is_alone:
+                return False
+            self.table.tidy()
+            return sum(map(len, self.table.data_folders().values())) > above_files and self._merge_small_files()
 
     def _folders_by_date(self) -> dict[str, dict[str, list[int]]]:
         by_date = defaultdict(dict)
@@ -142,12 +142,10 @@ class RunLog:
             return False
         # Each new file has a slot, and a date with many bytes has many slots. One row per date is broadcast.
         plan = literal_rows(self.workspace.spark, slots, "pos_dt string, first_slot int, slots int")
-        slot = F.col("first_slot") + F.pmod(F.xxhash64("origin"), "slots")
-        runs = self.table.read(replaced).withColumn(
-            "origin", F.expr("struct(_metadata.file_path, _metadata.row_index)")
-        )
+        runs = self.table.read(replaced).selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS lot")
         dealt = runs.withColumn("pos_dt", _stored_date()).join(F.broadcast(plan), "pos_dt")
-        self.table.replace(replaced, dealt.repartition(slot_count, slot))
+        slot = F.expr("CAST(first_slot + pmod(lot, slots) AS int)")
+        self.table.replace(replaced, dealt.repartitionById(slot_count, slot))
         return True
 
     @contextlib.contextmanager

@@ -126,7 +126,9 @@ class Table:
             commit, kind = posixpath.splitext(marker.name)
             complete.add(commit)
             if kind == ".replace":
-                superseded.update(json.loads(storage.read_bytes(f"{self.folder}/_markers/{marker.name}")))
+                # A marker vanishes only after the folders that it hides.
+                with contextlib.suppress(FileNotFoundError):
+                    superseded.update(json.loads(storage.read_bytes(f"{self.folder}/_markers/{marker.name}")))
         return complete, superseded
 
     @contextlib.contextmanager

@@ -59,6 +59,10 @@ def full_path(location: str) -> str:
     return _locate(location)[1].lstrip("/")
 
 
+def same_place(first: str, second: str) -> bool:
+    return _locate(first) == _locate(second)
+
+
 def exists(location: str) -> bool:
     system, path = _locate(location)
     return system.get_file_info(path).type != fs.FileType.NotFound

@@ -83,6 +83,26 @@ def test_a_control_file_is_handed_on_only_with_its_data(run, tmp_path):
     assert files_in(tmp_path / "target").keys() == {"t_20250401_part-0.csv", "t_20250401_part-1.csv", "t.ctl"}
 
 
+def test_an_extract_from_a_named_database(spark, run, tmp_path, monkeypatch):
+    spark.sparkContext.setSystemProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark.range(3).write.jdbc("jdbc:derby:memory:configured;create=true", "numbers")
+    monkeypatch.setenv("QUAYSIDE_DB_LOCAL_KIND", "derby")
+    monkeypatch.setenv("QUAYSIDE_DB_LOCAL_DATABASE", "memory:configured")
+    source = {"connection": "local", "split_column": "id", "ranges": 2}
+    run({"extract": extract(source=source, query="SELECT * FROM numbers"), "control": {"file": "@/staging/t.ctl"}})
+    staged = files_in(tmp_path / "staging")
+    assert staged.pop("t.ctl").splitlines()[1].startswith(b'"3"|')
+    assert staged == {"t_20250401_part-0.csv": b"id\r\n0\r\n1\r\n", "t_20250401_part-1.csv": b"id\r\n2\r\n"}
+
+
+def test_unpacking_again_ignores_what_was_unpacked(run, tmp_path):
+    inner = zipped(("a", b"1"))
+    put_files(tmp_path, {"in/sub/outer.zip": zipped(("inner.zip", inner))})
+    for _ in range(2):
+        run({"unzip": {"source": "@/in/**.zip"}, "publish": {"target": "@/target", "keep_folders": True}})
+    assert files_in(tmp_path / "target") == {"sub/_tmp_outer/inner.zip": inner}
+
+
 def test_documents_from_json_lines(run, tmp_path):
     put_files(tmp_path, {"b.jsonl": b'{"n":3.0}\n', "a.jsonl": b'{"n":1}\nbroken\n\n{"n":2,"_id":{"$oid":"x"}}'})
     selection = {"source": {"documents": "@/*.jsonl"}, "query": '[{"$match": {"n": {"$gte": 2}}}]'}
@@ -164,6 +184,7 @@ def test_a_command_of_the_site(run, tmp_path, monkeypatch):
         ({"extract": extract(source={"connection": "unknown"})}, ConfigError),
         ({"extract": extract(source={"documents": "@/docs"}, query="[{]")}, ConfigError),
         ({"extract": extract(query="SELECT 1 AS id WHERE false", allow_zero_record=False)}, NoRecordError),
+        ({"publish": {"source": "@/in/*", "target": "file:@/in/."}}, ConfigError),
         ({"publish": {"source": "@/in/*.csv", "target": "@/target"}}, NoFilesError),
         ({"publish": {"source": "@/in/*.zip", "target": "@/target"}}, NoFilesError),
         ({"preprocess": {"control_files": {"folder": "@/in", "base": "a"}}}, NoFilesError),

@@ -1,6 +1,7 @@
 """Tables and the run log, also when a job stops midway or meets another."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -149,3 +150,15 @@ def test_rows_cannot_be_replaced_twice(spark, workspace):
     with pytest.raises(LandingError, match="another job"):
         table.replace(seen, pairs(spark, ("second", 2)))
     assert_rows(table.read(), [("appended meanwhile", 1), ("first", 2)])
+
+
+def test_jobs_append_and_compact_at_the_same_time(spark, tmp_path):
+    def job(number):
+        log = RunLog(Workspace(spark, archive_folder=f"{tmp_path}/archive"), f"{tmp_path}/log")
+        log.append(runs(spark, (f"job{number}", "2025-04-01")))
+        log.compact(above_files=1)
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(job, range(24)))
+    stored = RunLog(Workspace(spark), f"{tmp_path}/log").load()
+    assert_rows(stored.select("job_nm"), [(f"job{number}",) for number in range(24)])
