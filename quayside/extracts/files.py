@@ -70,7 +70,10 @@ class FileSet:
 
 
 def read_delimited(found: DataFrame, keep: list[str], with_header: bool = False) -> DataFrame:
-    """Read the data files among ``found`` as ``record_no`` and ``record``; the header is record 0."""
+    """Read the data files among ``found`` as ``record_no`` and ``record``; the header is record 0.
+
+    The files must be UTF-8, have a header and use double quotes.
+    """
     records = read_records(found.where("NOT is_control"), keep, quote='"')
     texts = records.select(*keep, (F.col("record_no") - 1).alias("record_no"), decode(F.col("raw")).alias("record"))
     return texts if with_header else texts.where("record_no > 0")

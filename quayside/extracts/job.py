@@ -104,8 +104,7 @@ class ExtractJob:
         earlier = self.files.find(self.workspace.spark, folder)
         if DATE_TOKEN in self.files.name:
             earlier = earlier.where(F.col("pos_dt").isin(list(dates)))
-        self.workspace.retire(earlier.where("is_control"))
-        self.workspace.retire(earlier.where("NOT is_control"))
+        self.workspace.retire(earlier, first=F.col("is_control"))
 
     def stage_data(self, records: Records, dates: Collection[date]) -> DataFrame:
         """Replace the staged files of some dates by new data files, and list those."""

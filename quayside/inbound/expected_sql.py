@@ -1,5 +1,7 @@
 """What some queries on landed files return, stated independently in DuckDB SQL."""
 
+from quayside.schedule.expected_sql import is_business_day, shifted
+
 LANDED = r"""(
     SELECT *, string_split(file_path, '/') AS segments, segments[-1] AS file_name,
            coalesce(array_to_string(segments[:-2], '/'), '') AS folder,
@@ -24,3 +26,14 @@ FROM {LANDED} WHERE job_folder IS NOT NULL AND size_bytes > 0
 WINDOW copies AS (PARTITION BY job_folder, file_bytes)
 QUALIFY file_path != original_path
 """
+
+DELIVERY_LATENESS = f"""
+WITH deliveries AS (
+    SELECT job_folder AS source_dir, name_date AS pos_dt, count(*) AS file_count, max(modified_at) AS completed_at
+    FROM {LANDED} JOIN (SELECT file_path, name_date FROM ({FILE_INVENTORY})) USING (file_path)
+    WHERE job_folder IS NOT NULL AND name_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, (SELECT count(*) FROM unnest(range(due_date, completed_at::date, INTERVAL 1 DAY)) passed(day)
+           WHERE {is_business_day("day::date")}) AS days_late
+FROM (SELECT *, {shifted("pos_dt", 1)} AS due_date FROM deliveries)
+"""

@@ -4,13 +4,14 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cluster import pin, spread_scan
 from quayside.functions import paths
 from quayside.functions.dates import parse_compact_date
 from quayside.operators.joins import lookup
+from quayside.schedule.holidays import BusinessCalendar
 from quayside.sinks.files import write_files
 from quayside.sources.datasets import load_table
 from quayside.sources.listing import list_files
@@ -39,6 +40,10 @@ def restore_landing(workspace: Workspace, data_dir: str, *endings: str) -> Landi
     return Landing(workspace.spark, folder)
 
 
+def _name_date() -> Column:
+    return parse_compact_date(paths.last_eight_digits(paths.file_name("file_path")))
+
+
 def inventory(files: DataFrame) -> DataFrame:
     """Describe listed files by folder, name parts, the date in the name, size and time."""
     name = paths.file_name("file_path")
@@ -48,12 +53,30 @@ def inventory(files: DataFrame) -> DataFrame:
         name.alias("file_name"),
         paths.without_extension(name).alias("stem"),
         paths.extension(name).alias("extension"),
-        parse_compact_date(paths.last_eight_digits(name)).alias("name_date"),
+        _name_date().alias("name_date"),
         "size_bytes",
         "modified_at",
     )
 
 
+def lateness(files: DataFrame, calendar: BusinessCalendar, grace_days: int) -> DataFrame:
+    """Tell when each job folder's files of a business date were complete, and by how many business days late.
+
+    They are due by the end of the business day that lies ``grace_days`` after the date in their names.
+    """
+    dated = files.select(
+        paths.source_dir_of("file_path").alias("source_dir"), _name_date().alias("pos_dt"), "modified_at"
+    )
+    deliveries = (
+        dated.dropna()
+        .groupBy("source_dir", "pos_dt")
+        .agg(F.count("*").alias("file_count"), F.max("modified_at").alias("completed_at"))
+        .withColumn("due_date", calendar.shift(F.col("pos_dt"), grace_days))
+    )
+    overdue = calendar.days_from(F.col("due_date"), F.col("completed_at").cast("date"))
+    return deliveries.withColumn("days_late", F.greatest(overdue, F.lit(0)))
+
+
 def duplicates(files: DataFrame) -> DataFrame:
     """Find the files that repeat an earlier file of their job's folder, going by their ``sha256``."""
     group = ["source_dir", "sha256"]

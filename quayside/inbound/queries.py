@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from quayside.functions.paths import area_of, inside
 from quayside.inbound import archives, delimited
 from quayside.inbound.decrypt import PASSPHRASE, PUBLIC_KEY, decrypt_files
-from quayside.inbound.landing import duplicates, inventory, restore_landing
+from quayside.inbound.landing import duplicates, inventory, lateness, restore_landing
+from quayside.schedule.queries import load_calendar
 from quayside.sinks.files import Copier, quarantine_files, require_arrived
 from quayside.sinks.tables import save_with_quarantine
 from quayside.sources.datasets import load_table
@@ -63,6 +64,11 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates(files)
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str, grace_days: int = 1) -> DataFrame:
+    """Measure by how many business days each sender's files of a business date came late."""
+    return lateness(load_table(spark, data_dir, "inbound_files"), load_calendar(spark, data_dir), grace_days)
+
+
 def delimited_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed delimited file: its header, its row count and its first card id."""
     files = restore_landing(Workspace(spark), data_dir, ".csv").files(".csv")

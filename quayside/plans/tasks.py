@@ -347,9 +347,7 @@ class Publish(Task):
 
         if count and self.source and self.rules.clear_target and storage.exists(self.target):
             pattern = split_pattern(self.source)[1] if self.keep_folders else self.source.rpartition("/")[2]
-            earlier = find_files(run.workspace.spark, f"{self.target}/{pattern}")
-            run.workspace.retire(earlier.where(is_control))
-            run.workspace.retire(earlier.where(~is_control))
+            run.workspace.retire(find_files(run.workspace.spark, f"{self.target}/{pattern}"), first=is_control)
         for some in (outgoing.where(~is_control), outgoing.where(is_control)):
             require_arrived(self.rules.copier.copy_all(some, paths.inside(self.target, place)))
         if self.rules.remove_source:

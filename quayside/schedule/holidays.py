@@ -86,6 +86,10 @@ class BusinessCalendar:
         rank = self._rank(ordinal) + offset if offset > 0 else self._rank(ordinal - 1) + 1 + offset
         return let(let(rank, self._ordinal), _date_in_range)
 
+    def days_from(self, first: Column, last: Column) -> Column:
+        """Count the business days from ``first`` up to but not including ``last``; negative if that is earlier."""
+        return self._rank(F.unix_date(last) + (_EPOCH - 1)) - self._rank(F.unix_date(first) + (_EPOCH - 1))
+
     def with_shifts(self, rows: DataFrame, column: str, offsets: Mapping[str, int]) -> DataFrame:
         """Add one shifted date per entry of ``offsets``, working each out once per distinct date."""
         shifts = [self.shift(F.col(column), offset).alias(name) for name, offset in offsets.items()]

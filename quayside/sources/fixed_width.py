@@ -3,6 +3,8 @@
 import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +18,24 @@ from quayside.sources.records import read_records
 
 # The spellings of "no value" that pandas and spreadsheet programs produce.
 MISSING_WORDS = (
-    *("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>"),
-    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "None",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
 
@@ -75,12 +93,14 @@ class Layout:
             F.col("record_no").alias("line_no"),
             *(trim(field.text(F.col("raw"), self.charset)).alias(field.name) for field in self.fields),
         )
-        missing = F.split(F.lit("\n".join(("", *self.missing_words))), "\n")
         columns = {field: F.col(field.name) for field in self.fields}
+        missing = F.lit(["", *self.missing_words])
         present = texts.withColumns(
             {field.name: F.when(~F.array_contains(missing, text), text) for field, text in columns.items()}
         )
-        values = {field.name: field.value(text) for field, text in columns.items()}
-        filled = F.array_size(F.array_remove(F.array(*(text.isNull() for text in columns.values())), True))
-        typed = present.withColumns({"bad_fields": filled, **values})
+        # The bad fields are those that are filled before the conversion, but not after it.
+        filled = reduce(add, (column.isNotNull().cast("int") for column in columns.values()))
+        typed = present.withColumn("bad_fields", filled).withColumns(
+            {field.name: field.value(text) for field, text in columns.items()}
+        )
         return typed.withColumn("bad_fields", F.col("bad_fields") - filled)

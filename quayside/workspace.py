@@ -5,7 +5,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside import storage
 from quayside.cluster import shared_folder, spread
@@ -66,9 +66,13 @@ class Workspace:
         if folder := self._made_elsewhere.pop(location, None):
             folder.discard()
 
-    def retire(self, files: DataFrame) -> None:
-        """Retire the files in the ``path`` column, on the executors."""
-        for_each_row(spread(files.select("path")), self.retirement.retire)
+    def retire(self, files: DataFrame, first: Column | None = None) -> None:
+        """Retire the files in the ``path`` column, on the executors; those that meet ``first`` before any other."""
+        if first is None:
+            for_each_row(spread(files.select("path")), self.retirement.retire)
+        elif not files.isEmpty():
+            self.retire(files.where(first))
+            self.retire(files.where(~first))
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Write rows that an operator should look at, as JSON lines below ``report_folder/name``."""

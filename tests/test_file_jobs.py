@@ -1,4 +1,4 @@
-"""What the jobs on landed files leave in their folders. Passphrases and keys are made up for the tests."""
+"""What the jobs on landed files leave in their folders. Secrets, card numbers and damage are made up."""
 
 import base64
 import random
@@ -138,8 +138,12 @@ def test_an_intake_stops_at_its_first_failed_step(spark, workspace):
         f"20250401|{workspace.started_at:%Y%m%d}|4|a_20250401_1,a_20250401_2",
     ]
     assert published.keys() == {
-        *("a_20250401_1", "a_20250401_2", "a_20250401_9.ctl"),
-        *("b_20250401_9", "c_20250401_1/x", "c_20250401_2"),
+        "a_20250401_1",
+        "a_20250401_2",
+        "a_20250401_9.ctl",
+        "b_20250401_9",
+        "c_20250401_1/x",
+        "c_20250401_2",
     }
 
 
