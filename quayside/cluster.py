@@ -8,7 +8,7 @@ import weakref
 import zipfile
 from collections.abc import Iterator
 from pathlib import Path
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -108,5 +108,5 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         location = f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
         storage.write_file(location, [packed.getvalue()])
-        context.addPyFile(location)
+        context.addPyFile(quote(location, safe=":/@"))
     _contexts_with_package.add(context)

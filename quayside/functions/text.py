@@ -58,8 +58,9 @@ def decode(raw: Column, charset: str = "utf-8") -> Column:
     translated = F.translate(latin, "".join(changed), "".join(changed.values())) if changed else latin
     if any(map(str.isascii, changed)):
         return translated
-    # Translating is slow, and most lines are plain ASCII.
-    return F.when(F.octet_length(latin) == F.length(raw), raw.cast("string")).otherwise(translated)
+    # Decoding is slow, and most text is plain ASCII: valid UTF-8 with one byte per character.
+    as_is = raw.cast("string")
+    return F.when(F.is_valid_utf8(as_is) & (F.length(as_is) == F.length(raw)), as_is).otherwise(translated)
 
 
 def base64_text(encoded: Column) -> Column:

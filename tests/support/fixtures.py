@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
     settings = {
         # A failed task is tried a second time, as on a cluster.
         "spark.master": "local[4,2]",
-        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.checkpoint.dir": str(scratch / "shared folder"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",

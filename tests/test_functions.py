@@ -102,8 +102,9 @@ def test_unusable_keys_are_refused(key, key_type):
 
 @pytest.mark.parametrize("charset", ["cp1252", "tis-620", "latin-1", "cp037", "utf-8"])
 def test_decoding_equals_that_of_python(apply, charset):
-    raw = bytes(range(256))
-    assert apply(lambda value: text.decode(value, charset), [raw], "binary") == [raw.decode(charset, "replace")]
+    samples = [bytes(range(256)), bytes(range(128)), "é".encode(), b"\x80", b""]
+    decoded = apply(lambda value: text.decode(value, charset), samples, "binary")
+    assert decoded == [raw.decode(charset, "replace") for raw in samples]
 
 
 def test_mask_inserts_without_consuming(apply):
