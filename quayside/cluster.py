@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from pathlib import Path
 from urllib.parse import quote, urlsplit
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside import storage
@@ -106,7 +107,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
+        # On one machine, Spark's own folder lasts exactly as long as the application that needs the file.
+        folder = f"file:{SparkFiles.getRootDirectory()}" if _is_one_machine(spark) else shared_folder(spark)
+        location = f"{folder}/packages/{package.name}-{uuid.uuid4().hex}.zip"
         storage.write_file(location, [packed.getvalue()])
         context.addPyFile(quote(location, safe=":/@"))
     _contexts_with_package.add(context)

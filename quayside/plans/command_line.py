@@ -13,7 +13,7 @@ from quayside.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job. In a session of its own, it leaves nothing but its reports in the shared folder."""
+    """Run one job. In a session of its own, it leaves no rows in the shared folder but its reports."""
     parser = argparse.ArgumentParser(prog="quayside", description="Run a landing job for one business date.")
     parser.add_argument("--config", required=True, help="path of the job's JSON configuration")
     parser.add_argument("--pos-dt", required=True, help="business date, YYYY-MM-DD")
