@@ -70,7 +70,7 @@ class FMIndex:
         text = np.append(symbols, 0).astype(np.int32)
         order = sort_suffixes(text)
         sampled = order % SAMPLE_RATE == 0
-        self._size, self._transform = len(text), WaveletTree(text[order - 1])
+        self._size, self._largest, self._transform = len(text), text.max(), WaveletTree(text[order - 1])
         self._sampled, self._samples = RankedBits(sampled), order.compress(sampled)
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ class FMIndex:
         while len(active := active[(lengths[active] > matched) & (bounds[0, active] < bounds[1, active])]):
             matched += 1
             preceding = symbols[starts[active] + lengths[active] - matched]
-            bounds[:, active] = self._transform.sorted_rank(bounds[:, active], preceding)
+            bounds[:, active] = self._transform.sorted_rank(bounds[:, active], preceding) * (preceding <= self._largest)
         return bounds
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

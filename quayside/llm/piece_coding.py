@@ -9,6 +9,7 @@ which makes the best path the encoding that the SentencePiece library gives.
 """
 
 import codecs
+import itertools
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.cluster import ship_package
-from quayside.llm.arrays import expand, lists, offsets_of, owners, run_heads
+from quayside.llm.arrays import expand, lists, offsets_of, run_heads
 from quayside.llm.pieces import CONTROL, NORMAL, PIECE_BLOCK_BYTES, Lattice, PieceModel
 from quayside.llm.texts import TextBlock, annotate
 
@@ -115,13 +116,16 @@ def decode_lists(model: PieceModel, id_lists: pa.ListArray) -> pa.Array:
     ids = np.where((ids >= 0) & (ids < len(model.kinds)), ids, model.unknown)
     surfaces = TextBlock(model.surfaces.take(ids))
     starts, ends = surfaces.offsets[offsets[:-1]], surfaces.offsets[offsets[1:]]
-    if model.prefix:
-        visible = np.flatnonzero(model.kinds[ids] != CONTROL)
-        texts = owners(offsets)[visible]
-        first, texts = visible[run_heads(texts)], texts[run_heads(texts)]
-        starts[texts] += (model.kinds[ids[first]] == NORMAL) & (surfaces.data[surfaces.offsets[first]] == ord(" "))
-    data = surfaces.data.tobytes()
-    return pa.array([data[start:end].decode(errors=_EACH_BAD_BYTE) for start, end in zip(starts, ends)], pa.string())
+    controls = np.flatnonzero((model.kinds == CONTROL)[ids])
+    bounds, data, texts = np.searchsorted(controls, offsets), surfaces.data.tobytes(), []
+    first_visible = np.searchsorted(surfaces.offsets, starts, "right") - 1
+    for start, end, first, low, high in zip(starts, ends, first_visible, bounds, bounds[1:]):
+        if model.prefix and start < end and model.kinds[ids[first]] == NORMAL and data[start] == ord(" "):
+            start += 1
+        # Byte ids on either side of a control id do not form a character together.
+        cuts = [start, *surfaces.offsets[controls[low:high]].clip(start), end]
+        texts.append("".join(data[a:b].decode(errors=_EACH_BAD_BYTE) for a, b in itertools.pairwise(cuts)))
+    return pa.array(texts, pa.string())
 
 
 def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:

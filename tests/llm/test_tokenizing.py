@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -54,10 +53,13 @@ def test_a_unigram_model_gets_the_path_of_the_best_score(library):
     # A later trainer specification overrides the model type.
     as_unigram = library.serialized_model_proto() + b"\x12\x02\x18\x01"
     model, unigram = PieceModel(as_unigram), sentencepiece.SentencePieceProcessor(model_proto=as_unigram)
-    texts = [prose(30, seed) for seed in range(50)] + ["𓀀 internationalisation", "a" * 99]
+    texts = [prose(30, seed) for seed in range(50)] + ["internationalisation 𓀀", "a" * 99]
     for ids, expected in zip(encode_block(model, TextBlock(texts)).to_pylist(), unigram.encode(texts)):
         assert model.scores[ids].sum() == model.scores[expected].sum()
         assert unigram.decode(ids) == unigram.decode(expected)
+    # After the penalty for an unknown character, the library's single-precision sums can no longer tell paths apart.
+    alone, after_unknown = encode_block(model, TextBlock(["internationalisation", "𓀀 internationalisation"])).to_pylist()
+    assert after_unknown == unigram.encode("𓀀") + alone
 
 
 def test_a_model_that_changes_text_is_refused(library):
