@@ -71,11 +71,13 @@ class TextBlock:
 
     def __init__(self, texts: pa.Array | Sequence[str | None]):
         texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
-        self.texts = texts.cast(pa.large_string(), safe=False).fill_null("")
-        _, offsets, data = self.texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * self.texts.offset)
+        texts = texts.cast(pa.large_string(), safe=False).fill_null("")
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
         self.data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
         self.offsets = offsets - offsets[0]
+        # Arrow's case conversion misreads a cast slice, whose offsets do not start at 0.
+        self.texts = strings_at(self.data, self.offsets)
 
     def __len__(self) -> int:
         return len(self.texts)
