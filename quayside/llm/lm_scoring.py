@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.cluster import store, task_count
-from quayside.llm.arrays import lists, offsets_of, run_offsets, segment_sums
+from quayside.llm.arrays import lists, offsets_of, segment_sums
 from quayside.llm.groups import map_batches
 from quayside.llm.maxent import BRANCHES, MaxEntModel, WordClasses
 from quayside.llm.texts import TextBlock, annotate, text_blocks, valid_text

@@ -20,6 +20,7 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 BATCH_TOKENS = 4096
 
 _ONES = np.ones(BRANCHES, np.float32)
+_RUNNING_SUMS = np.tri(BRANCHES, dtype=np.float32)
 _NEVER = -1e4
 
 
@@ -68,11 +69,6 @@ class _Choices:
     branches: np.ndarray
     rows: np.ndarray
 
-    @property
-    def taken(self) -> np.ndarray:
-        """The branches taken, as flat positions in a table with a row per token."""
-        return np.arange(len(self.tokens)) * BRANCHES + self.branches
-
 
 def _contexts(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Hash the words of each feature for every token. Before its start a text has words of id -1."""
@@ -106,35 +102,36 @@ class MaxEntModel:
                 classes = nodes.take(tokens).astype(np.int64)
                 yield _Choices(tokens, classes, branches.take(tokens), contexts.take(tokens, axis=1) + classes & mask)
 
-    def _probabilities(self, batch: _Choices) -> np.ndarray:
+    def _odds(self, batch: _Choices) -> np.ndarray:
+        """Return the softmax of each choice before it is normalised."""
         odds = self.weights.take(batch.rows[0], axis=0)
         for rows in batch.rows[1:]:
             odds += self.weights.take(rows, axis=0)
         np.clip(odds, -25, 25, out=odds)
         odds += self.classes.priors.take(batch.nodes, axis=0)
-        np.exp(odds, out=odds)
-        odds *= (1 / (odds @ _ONES))[:, None]
-        return odds
+        return np.exp(odds, out=odds)
 
     def log10_gains(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Return for each token the log10 of its probability in context over its unigram probability."""
         gains = np.zeros(len(ids))
         for batch in self._batches(ids, offsets):
-            prior = self.classes.priors.take(batch.nodes * BRANCHES + batch.branches)
-            gains[batch.tokens] += np.log(self._probabilities(batch).take(batch.taken)) - prior
+            odds, prior = self._odds(batch), self.classes.priors.take(batch.nodes * BRANCHES + batch.branches)
+            taken = odds.take(np.arange(len(odds)) * BRANCHES + batch.branches)
+            gains[batch.tokens] += np.log(taken / (odds @ _ONES)) - prior
         return gains / np.log(10)
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, visits: np.ndarray, rate: float, patience: float) -> None:
-        """Take a gradient step per batch, in place. A row's step is ``rate / (patience + visits)``.
+        """Take a stochastic gradient step per batch, in place. A row's step is ``rate / (patience + visits)``.
 
-        A row that a batch visits many times thus moves by its mean gradient at most, and a rare one slowly.
+        The gradient is the branch taken less the model's expectation. One branch drawn from the model stands
+        for that expectation without bias, so every token updates two weights per row instead of sixteen.
         """
-        # Two weights at a time are added as one complex number, which halves the scattered updates.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
+        weights, random = self.weights.ravel(), np.random.default_rng(int(ids.sum()))
         for batch in self._batches(ids, offsets):
-            gradient = self._probabilities(batch)
-            gradient.ravel()[batch.taken] -= 1
-            for rows in batch.rows:
-                np.add.at(visits, rows, 1.0)
-                steps = gradient * (-rate / (patience + visits.take(rows))).astype(np.float32)[:, None]
-                np.add.at(pairs, (rows[:, None] * len(columns) + columns).ravel(), steps.view(np.complex64).ravel())
+            cumulative = _RUNNING_SUMS @ self._odds(batch).T
+            draws = random.random(len(batch.tokens), np.float32) * cumulative[-1]
+            drawn = (cumulative[:-1] < draws).sum(axis=0, dtype=np.int8)
+            np.add.at(visits, batch.rows.ravel(), 1.0)
+            steps = (rate / (patience + visits.take(batch.rows.ravel()))).astype(np.float32)
+            np.add.at(weights, (batch.rows * BRANCHES + batch.branches).ravel(), steps)
+            np.subtract.at(weights, (batch.rows * BRANCHES + drawn).ravel(), steps)

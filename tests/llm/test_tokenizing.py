@@ -1,6 +1,7 @@
 """Prefix counts and streaming Viterbi, against the SentencePiece library."""
 
 import random
+import struct
 
 import pyarrow as pa
 import pytest
@@ -49,17 +50,21 @@ def test_viterbi_commits_as_it_reads_and_keeps_a_bounded_window():
         viterbi.advance()
 
 
-def test_a_unigram_model_gets_the_path_of_the_best_score(library):
-    # A later trainer specification overrides the model type.
-    as_unigram = library.serialized_model_proto() + b"\x12\x02\x18\x01"
-    model, unigram = PieceModel(as_unigram), sentencepiece.SentencePieceProcessor(model_proto=as_unigram)
-    texts = [prose(30, seed) for seed in range(50)] + ["internationalisation 𓀀", "a" * 99]
-    for ids, expected in zip(encode_block(model, TextBlock(texts)).to_pylist(), unigram.encode(texts)):
-        assert model.scores[ids].sum() == model.scores[expected].sum()
-        assert unigram.decode(ids) == unigram.decode(expected)
-    # After the penalty for an unknown character, the library's single-precision sums can no longer tell paths apart.
-    alone, after_unknown = encode_block(model, TextBlock(["internationalisation", "𓀀 internationalisation"])).to_pylist()
-    assert after_unknown == unigram.encode("𓀀") + alone
+def test_a_unigram_model_equals_the_library(library):
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([8 * number + 2, len(content)]) + content
+
+    # The scores are made up for the test, as fractions that the library's single-precision sums keep exact.
+    chance, kinds = random.Random(0), load_model().kinds
+    pieces = (
+        field(1, library.id_to_piece(number).encode()) + struct.pack("<BfBB", 0x15, -chance.randint(64, 512) / 32, 0x18, kind)
+        for number, kind in enumerate(kinds)
+    )
+    unigram_with_byte_fallback, keep_spaces = field(2, b"\x18\x01\x98\x02\x01"), field(3, b"\x20\x00")
+    serialized = b"".join(field(1, piece) for piece in pieces) + unigram_with_byte_fallback + keep_spaces
+    texts = [prose(90, seed) for seed in range(50)] + ["𓀀 internationalisation", "a" * 999, "  =" * 50]
+    expected = sentencepiece.SentencePieceProcessor(model_proto=serialized).encode(texts)
+    assert encode_block(PieceModel(serialized), TextBlock(texts)).to_pylist() == expected
 
 
 def test_a_model_that_changes_text_is_refused(library):
