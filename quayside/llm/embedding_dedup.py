@@ -3,6 +3,9 @@
 Equal vectors collapse first. Every other vector lives in its nearest cell and visits those of its next
 nearest cells that have a higher number, so a pair meets at most once and links can be counted where they
 are found. Crowded cells are cut into blocks. Tasks emit counts and spanning forests, never pairs.
+
+Vectors within half the linking angle of one centre are all linked with each other, by the triangle
+inequality. A large group of near copies therefore forms a clique, whose members are counted, not compared.
 """
 
 import math
@@ -21,6 +24,12 @@ from quayside.llm.groups import map_batches, map_groups
 from quayside.llm.multi_index import MultiIndex, folded, unit_rows
 from quayside.operators.joins import broadcast_if_small, lookup
 
+# So many of the sampled vectors are searched for groups of near copies, of which one needs so many to be a clique.
+CLIQUE_SAMPLE, CLIQUE_WITNESSES = 2048, 4
+
+_NO_CLIQUE = 0
+_ROUNDING_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class CosineSearch:
@@ -28,7 +37,7 @@ class CosineSearch:
 
     The codebooks are fitted on at most ``sample_rows`` vectors, and sized so that the largest label has
     about ``cell_rows`` vectors per cell. ``recall`` is the share of pairs at exactly the threshold that
-    the search should find; closer pairs are found more often. A task compares ``block_rows`` by ``block_rows``.
+    the search should find; closer pairs are found more often. A block has about ``block_rows`` vectors.
     """
 
     min_cosine: float = 0.93
@@ -38,74 +47,123 @@ class CosineSearch:
     block_rows: int = 1024
 
 
-def _by_width(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the numbers and unit vectors of the rows of each length."""
-    widths = vectors.value_lengths().to_numpy()
+@dataclass(frozen=True)
+class _Vectors:
+    """Unit vectors of one length, with their spaces and their row numbers in a batch."""
+
+    rows: np.ndarray
+    units: np.ndarray
+    spaces: np.ndarray
+
+    def near(self, others: "_Vectors", min_cosine: float) -> np.ndarray:
+        if self.units.shape[1] != others.units.shape[1]:
+            return np.zeros((len(self.rows), len(others.rows)), bool)
+        own, other = np.split(np.unique(np.append(self.spaces, others.spaces), return_inverse=True)[1], [len(self.rows)])
+        return (self.units @ others.units.T >= min_cosine) & (own[:, None] == other)
+
+
+def _units(vectors: pa.ListArray) -> np.ndarray:
+    return unit_rows(vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1))
+
+
+def _by_width(batch: pa.RecordBatch) -> Iterator[_Vectors]:
+    widths, spaces = batch["vector"].value_lengths().to_numpy(), np.array(batch["space"].to_pylist())
     for width in np.unique(widths):
         rows = np.flatnonzero(widths == width)
-        yield rows, unit_rows(vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, width))
+        yield _Vectors(rows, _units(batch["vector"].take(rows)), spaces[rows])
+
+
+def _of_table(table: pa.Table) -> list[_Vectors]:
+    return [vectors for batch in table.combine_chunks().to_batches() for vectors in _by_width(batch)]
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     """Return one ``(id, space, vector)`` per id that can have links. Only vectors of one ``space`` are compared."""
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    rows = embeddings.dropna(subset=["vec_id", "label"]).where(finite & F.exists("embedding", lambda value: value != 0))
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), "label", "embedding").dropna()
+    rows = rows.where(finite & F.exists("embedding", lambda value: value != 0))
     space = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string")).alias("space")
     chosen = F.min(F.struct(space, F.col("embedding").alias("vector"))).alias("chosen")
-    return rows.groupBy(F.col("vec_id").cast("long").alias("id")).agg(chosen).select("id", "chosen.*")
+    return rows.groupBy("id").agg(chosen).select("id", "chosen.*")
 
 
-def _fit_index(distinct: DataFrame, search: CosineSearch) -> MultiIndex:
+def _fit_index(distinct: DataFrame, sample: pa.Table, search: CosineSearch) -> MultiIndex:
     largest = distinct.groupBy("space", F.size("vector").alias("width")).count().agg(F.max(F.struct("count", "width")))
     rows, width = largest.first()[0] or (0, 2)
     width += width % 2
-    sample = distinct.orderBy(F.xxhash64("id")).limit(search.sample_rows).select("vector").toArrow()
-    parts = [folded(vectors, width) for _, vectors in _by_width(sample["vector"].combine_chunks())]
+    parts = [folded(vectors.units, width) for vectors in _of_table(sample)]
     codewords = max(2, min(math.ceil(math.sqrt(rows / search.cell_rows)), search.sample_rows // 8))
     return MultiIndex.fit(np.vstack(parts or [np.eye(width)]), codewords, search.min_cosine, search.recall)
 
 
-def _placed(distinct: DataFrame, index: MultiIndex) -> DataFrame:
-    """Return a row for each vector in its own cell, where it is ``resident``, and in each cell that it visits."""
+def _clique_centres(sample: pa.Table, min_cosine: float) -> Iterator[_Vectors]:
+    """Yield the means of the sample's densest neighbourhoods. Their ``rows`` number them from 1."""
+    for vectors in _of_table(sample[:CLIQUE_SAMPLE]):
+        near = vectors.near(vectors, min_cosine)
+        free, leaders = np.ones(len(near), bool), []
+        for row in np.argsort(-near.sum(axis=1), kind="stable"):
+            if free[row] and np.count_nonzero(near[row] & free) >= CLIQUE_WITNESSES:
+                leaders.append(row)
+                free &= ~near[row]
+        if leaders:
+            yield _Vectors(vectors.rows[leaders] + 1, unit_rows(near[leaders] @ vectors.units), vectors.spaces[leaders])
+
+
+def _placed(distinct: DataFrame, search: CosineSearch) -> DataFrame:
+    """Add each vector's ``clique``, and the ``cells`` that it goes to, its own first."""
+    sample = distinct.orderBy(F.xxhash64("id")).limit(search.sample_rows).select("space", "vector").toArrow()
+    fitted = _fit_index(distinct, sample, search), list(_clique_centres(sample, search.min_cosine))
+    half_angle_cosine = math.sqrt((1 + search.min_cosine) / 2) + _ROUNDING_MARGIN
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        index, all_centres = fitted
         for batch in batches:
-            for rows, vectors in _by_width(batch["vector"]):
-                cells = index.nearest_cells(vectors)
+            for vectors in _by_width(batch):
+                cliques = np.full(len(vectors.rows), _NO_CLIQUE)
+                for centres in all_centres:
+                    inside = vectors.near(centres, half_angle_cosine)
+                    cliques = np.where(inside.any(axis=1), centres.rows[inside.argmax(axis=1)], cliques)
+                cells = index.nearest_cells(vectors.units)
                 upward = cells >= cells[:, :1]
-                yield [*batch.take(rows).columns, lists(offsets_of(upward.sum(axis=1)), cells[upward])]
+                yield [*batch.take(vectors.rows).columns, cliques, lists(offsets_of(upward.sum(axis=1)), cells[upward])]
 
     rows = distinct.select("id", "space", "vector", "copies")
     columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    placed = store(map_batches(rows, f"{columns}, cells array<long>", place))
-    return placed.select(*rows.columns, F.posexplode("cells").alias("rank", "cell")).withColumn("resident", F.col("rank") == 0)
+    return store(map_batches(rows, f"{columns}, clique long, cells array<long>", place))
 
 
-def _in_blocks(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Cut each cell's residents and visitors into parts, and send them to the meetings of a host part with a guest part.
+def _meetings(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Send vectors to the meetings of a ``host`` block of a cell's residents with a ``guest`` block.
 
-    Hosts are parts of residents. Guests are the later parts of residents, and all parts of visitors; the
-    first part of visitors joins the meeting in which the host's own members are compared.
+    An ordinary cell is a single meeting. A crowded one is cut into blocks of one kind each, numbered so that
+    residents come before visitors. Blocks of visitors do not meet each other, nor do those of one clique.
     """
-
-    def parts(rows: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(rows) / block_rows), F.lit(1))
-
-    resident = F.col("resident")
-    sizes = placed.groupBy("space", "cell").agg(parts(resident).alias("hosts"), parts(~resident).alias("guests"))
-    rows = lookup(placed, store(sizes.where("hosts + guests > 2")), ["space", "cell"]).fillna({"hosts": 1, "guests": 1})
-    part = F.pmod(F.xxhash64("id"), F.when(resident, F.col("hosts")).otherwise(F.col("guests")))
-    others = F.when(resident, F.sequence(1 - F.col("guests"), F.col("hosts") - 1)).otherwise(F.sequence(F.lit(0), F.col("hosts") - 1))
-    rows = rows.select("*", part.alias("part"), F.explode(others).alias("other"))
-    # Further parts of visitors are numbered -1, -2 and so on.
-    host = F.expr("CASE WHEN NOT resident THEN other WHEN other < 0 THEN part ELSE least(part, other) END")
-    guest = F.expr("CASE WHEN resident THEN IF(other < 0, other, greatest(part, other)) ELSE IF(part = 0, other, -part) END")
-    is_host = resident & (F.col("part") == host)
-    return rows.select("space", "cell", host.alias("host"), guest.alias("guest"), is_host.alias("is_host"), "id", "copies", "vector")
+    rows = placed.select("*", F.posexplode("cells").alias("rank", "cell")).withColumn("resident", F.col("rank") == 0)
+    kind = F.expr("shiftleft(if(resident, 0L, 1L), 60) + shiftleft(clique, 40)")
+    kinds = rows.groupBy("space", "cell", "resident", "clique").count()
+    described = F.struct(kind.alias("kind"), "resident", "clique", F.ceil(F.col("count") / block_rows).alias("blocks"))
+    cells = kinds.groupBy("space", "cell").agg(F.collect_list(described).alias("kinds"), F.sum("count").alias("count"))
+    rows = lookup(rows, store(cells.where(F.col("count") > 2 * block_rows).drop("count")), ["space", "cell"])
+
+    def meets(other: Column) -> Column:
+        strangers = (other["clique"] != F.col("clique")) | (F.col("clique") == _NO_CLIQUE)
+        return strangers & (other["resident"] | F.col("resident"))
+
+    def blocks(other: Column) -> Column:
+        return F.sequence(other["kind"], other["kind"] + other["blocks"] - 1)
+
+    own = kind + F.pmod(F.xxhash64("id"), F.filter("kinds", lambda other: other["kind"] == kind)[0]["blocks"])
+    others = F.coalesce(F.flatten(F.transform(F.filter("kinds", meets), blocks)), F.array(F.lit(0)))
+    return rows.select("*", F.coalesce(own, F.lit(0)).alias("own"), F.explode(others).alias("other")).selectExpr(
+        *("space", "cell", "id", "copies", "clique", "vector"),
+        "least(own, other) AS host",
+        "greatest(own, other) AS guest",
+        "resident AND own <= other AS is_host",
+    )
 
 
 def _forest(linked: np.ndarray) -> np.ndarray:
-    """Return the first column of each column's component. Row ``i`` of ``linked`` is the same vector as column ``i``."""
+    """Return the first column of each column's component. Row ``i`` is the same vector as column ``i``."""
     roots = np.arange(linked.shape[1])
     waiting = linked.any(axis=1)
     while waiting.any():
@@ -118,22 +176,32 @@ def _forest(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _verify(shard: pa.RecordBatch, offsets: np.ndarray, min_cosine: float) -> list:
+def _verified_links(meetings: DataFrame, min_cosine: float) -> DataFrame:
     """Compare the vectors of each meeting; return for those with links their number, and a root."""
-    ids, copies, hosts, guests = (shard[name].to_numpy() for name in ("id", "copies", "host", "guest"))
-    is_host = shard["is_host"].to_numpy(zero_copy_only=False)
-    counts, roots = np.zeros(len(shard), np.int64), ids.copy()
-    for start, stop in zip(offsets, offsets[1:]):
-        rows = start + np.lexsort([ids[start:stop], ~is_host[start:stop]])
-        host_count = np.count_nonzero(is_host[rows])
-        _, vectors = next(_by_width(shard["vector"].take(rows)))
-        linked = vectors[:host_count] @ vectors.T >= min_cosine
-        among_hosts = np.triu(linked[:, :host_count], 1) & (hosts[start] == guests[start])
-        linked[:, :host_count] = among_hosts
-        weights = copies[rows].astype(np.float64)
-        counts[rows] = weights[:host_count] @ linked + np.pad(linked @ weights, (0, len(rows) - host_count))
-        roots[rows] = ids[rows[_forest(linked)]]
-    return [values[counts > 0] for values in (ids, counts, roots)]
+
+    def verify(shard: pa.RecordBatch, offsets: np.ndarray) -> list:
+        names = "id", "copies", "clique", "host", "guest", "is_host"
+        ids, copies, cliques, hosts, guests, is_host = (shard[name].to_numpy(zero_copy_only=False) for name in names)
+        counts, roots = np.zeros(len(shard), np.int64), ids.copy()
+        for start, stop in zip(offsets, offsets[1:]):
+            rows = start + np.lexsort([ids[start:stop], ~is_host[start:stop]])
+            own, vectors = slice(np.count_nonzero(is_host[rows])), _units(shard["vector"].take(rows))
+            strangers = (cliques[rows[own], None] != cliques[rows]) | (cliques[rows] == _NO_CLIQUE)
+            linked = (vectors[own] @ vectors.T >= min_cosine) & strangers
+            linked[:, own] = np.triu(linked[:, own], 1) & (hosts[start] == guests[start])
+            counts[rows] = copies[rows[own]] @ linked
+            counts[rows[own]] += linked @ copies[rows]
+            roots[rows] = ids[rows[_forest(linked)]]
+        return [values[counts > 0] for values in (ids, counts, roots)]
+
+    return map_groups(meetings, ["space", "cell", "host", "guest"], "id long, links long, root long", verify)
+
+
+def _clique_links(placed: DataFrame) -> DataFrame:
+    members = placed.where(F.col("clique") != _NO_CLIQUE)
+    # There are fewer cliques than CLIQUE_SAMPLE, which bounds the broadcast.
+    cliques = F.broadcast(members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("id").alias("root")))
+    return members.join(cliques, "clique").selectExpr("id", "size - copies AS links", "root")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -148,26 +216,46 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     """
     digest = F.unhex(F.sha2(F.concat_ws(",", "space", F.col("vector").cast("array<string>")), 256))
     usable = store(_usable(embeddings).withColumn("digest", digest))
-    first = F.min(F.struct("id", "space", "vector")).alias("first")
-    distinct = store(usable.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*"))
-
-    meetings = _in_blocks(_placed(distinct, _fit_index(distinct, search)), search.block_rows)
-    found = store(
-        map_groups(
-            meetings,
-            ["space", "cell", "host", "guest"],
-            "id long, links long, root long",
-            lambda shard, offsets: _verify(shard, offsets, search.min_cosine),
-        )
+    first, copies = F.min(F.struct("id", "space", "vector")).alias("first"), F.count("*").alias("copies")
+    distinct = store(usable.groupBy("digest").agg(first, copies).select("digest", "copies", "first.*"))
+
+    placed = _placed(distinct, search)
+    found = store(_verified_links(_meetings(placed, search.block_rows), search.min_cosine).union(_clique_links(placed)))
+    components = connected_components(found.selectExpr("id AS left", "root AS right")).toDF("id", "component")
+
+    totals = (
+        distinct.selectExpr("id", "digest", "copies - 1 AS links")
+        .unionByName(found.drop("root"), allowMissingColumns=True)
+        .unionByName(components, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max("digest").alias("digest"), F.sum("links").alias("n_links"), F.min("component").alias("component"))
     )
-    components = connected_components(found.selectExpr("id AS left", "root AS right"))
+    linked = totals.where("n_links > 0").selectExpr("digest", "n_links", "coalesce(component, id) AS component_id")
+    results = lookup(usable.selectExpr("id AS vec_id", "digest"), store(linked), ["digest"], "inner").drop("digest")
 
-    facts = [distinct.selectExpr("id", "digest", "copies - 1 AS links"), found.drop("root"), components.toDF("id", "component")]
-    merged = facts[0].unionByName(facts[1], True).unionByName(facts[2], True).groupBy("id")
-    totals = merged.agg(F.max("digest").alias("digest"), F.sum("links").alias("n_links"), F.min("component").alias("component"))
-    linked = store(totals.where("n_links > 0").selectExpr("digest", "n_links", "coalesce(component, id) AS component_id"))
-    results = store(lookup(usable.selectExpr("id AS vec_id", "digest"), linked, ["digest"], "inner").drop("digest"))
+    rows = embeddings.select(F.col("vec_id").cast("long")).join(broadcast_if_small(store(results)), "vec_id", "left")
+    rows = rows.fillna({"n_links": 0}).withColumn("component_id", F.coalesce("component_id", "vec_id"))
+    return rows.withColumn("kept", F.expr("component_id <=> vec_id"))
 
-    rows = embeddings.select(F.col("vec_id").cast("long")).join(broadcast_if_small(results), "vec_id", "left")
-    component = F.coalesce("component_id", "vec_id")
-    return rows.fillna({"n_links": 0}).withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("vec_id"))})
+
+def link_recall(embeddings: DataFrame, found: DataFrame, search: CosineSearch = CosineSearch(), every: int = 100) -> float:
+    """Measure which share of their true links ``found`` has for the ids that are divisible by ``every``.
+
+    These queries are compared with all rows, about ``block_rows`` of them per pass.
+    """
+    usable = store(_usable(embeddings))
+    queries = usable.where(F.col("id") % every == 0)
+    query_count = queries.count()
+
+    def neighbours(block: list[_Vectors]) -> int:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for vectors in (vectors for batch in batches for vectors in _by_width(batch)):
+                yield [[sum(np.count_nonzero(asking.near(vectors, search.min_cosine)) for asking in block)]]
+
+        return map_batches(usable, "pairs long", count).agg(F.sum("pairs")).first()[0]
+
+    passes = math.ceil(query_count / search.block_rows)
+    blocks = (queries.where(F.pmod(F.xxhash64("id"), passes) == number).toArrow() for number in range(passes))
+    true_links = sum(neighbours(_of_table(block)) for block in blocks) - query_count
+    found_links = found.where(F.col("vec_id") % every == 0).distinct().agg(F.sum("n_links")).first()[0]
+    return found_links / true_links if true_links else 1.0

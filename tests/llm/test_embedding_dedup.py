@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 
-from quayside.llm import queries
-from quayside.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
+from quayside.llm import embedding_dedup, queries
+from quayside.llm.embedding_dedup import CosineSearch, link_recall, near_duplicate_vectors
+from quayside.llm.groups import map_groups
 from quayside.llm.multi_index import MultiIndex, unit_rows
 from quayside.sources.datasets import literal_rows
 from tests.llm.corpus import by_id, smallest_reachable
@@ -30,9 +31,8 @@ def clustered(centres: int, count: int, noise: float) -> tuple[np.ndarray, np.nd
     return chance.normal(size=(centres, 32))[centre] + noise * chance.normal(size=(count, 32)), centre % 2
 
 
-def search(spark, vectors, labels, settings) -> dict:
-    rows = literal_rows(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), COLUMNS)
-    return by_id(near_duplicate_vectors(rows, settings), "vec_id")
+def table(spark, vectors, labels):
+    return literal_rows(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), COLUMNS)
 
 
 def test_the_traversal_visits_cells_in_order_of_distance():
@@ -46,16 +46,28 @@ def test_the_traversal_visits_cells_in_order_of_distance():
 
 def test_recall_near_the_threshold(spark):
     vectors, labels = clustered(400, 3000, 0.27)
-    found, expected = search(spark, vectors, labels, CosineSearch(cell_rows=16)), brute_force(range(3000), vectors, labels)
-    assert all(found[number]["n_links"] <= row["n_links"] for number, row in expected.items())
-    assert sum(row["n_links"] for row in found.values()) >= 0.97 * sum(row["n_links"] for row in expected.values()) > 0
+    rows, expected = table(spark, vectors, labels), brute_force(range(3000), vectors, labels)
+    result = near_duplicate_vectors(rows, CosineSearch(cell_rows=16))
+    found, true = (np.array([rows[n]["n_links"] for n in range(3000)]) for rows in (by_id(result, "vec_id"), expected))
+    assert (found <= true).all() and found.sum() >= 0.97 * true.sum() > 0
+    assert link_recall(rows, result, every=2) == found[::2].sum() / true[::2].sum()
 
 
 def test_crowded_cells_count_every_link_once(spark):
-    vectors, labels = clustered(3, 400, 0.33)
-    vectors[300:], labels[300:] = vectors[:10].repeat(10, axis=0), labels[:10].repeat(10)
-    found = search(spark, vectors, labels, CosineSearch(recall=1, block_rows=24))
-    assert found == brute_force(range(400), vectors, labels)
+    (tight, labels), (loose, _) = clustered(3, 400, 0.17), clustered(3, 400, 0.33)
+    vectors = np.vstack([tight[:150], loose[150:300], tight[:10].repeat(10, axis=0)])
+    labels[300:] = labels[:10].repeat(10)
+    found = near_duplicate_vectors(table(spark, vectors, labels), CosineSearch(recall=1, block_rows=24))
+    assert by_id(found, "vec_id") == brute_force(range(400), vectors, labels)
+
+
+def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(embedding_dedup, "map_groups", lambda *call: shuffled.append(call[0].count()) or map_groups(*call))
+    vectors, labels = np.vstack([clustered(1, 2000, 0.05)[0], clustered(20, 20, 5)[0]]), np.zeros(2020, int)
+    found = by_id(near_duplicate_vectors(table(spark, vectors, labels), CosineSearch(block_rows=32)), "vec_id")
+    assert [(found[n]["n_links"], found[n]["kept"]) for n in range(1, 2020)] == [(1999, False)] * 1999 + [(0, True)] * 20
+    assert shuffled[0] < 10 * len(vectors)
 
 
 def test_odd_vectors_link_with_nothing(spark):
@@ -76,6 +88,6 @@ def test_an_empty_table_with_clashing_columns(spark):
 
 
 def test_the_query_equals_all_pairs(spark, corpus_dir):
-    table = pq.read_table(f"{corpus_dir}/embeddings.parquet").to_pydict()
-    expected = brute_force(table["vec_id"], np.array(table["embedding"]), np.array(table["label"]))
+    stored = pq.read_table(f"{corpus_dir}/embeddings.parquet").to_pydict()
+    expected = brute_force(stored["vec_id"], np.array(stored["embedding"]), np.array(stored["label"]))
     assert by_id(queries.embedding_dedup(spark, corpus_dir), "vec_id") == expected
