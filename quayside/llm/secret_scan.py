@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.texts import TextBlock, annotate, unused_name, without_spans
+from quayside.llm.texts import TextBlock, annotate, unused_name
 from quayside.llm.trigrams import TrigramIndex, trigram_query
 
 SHARD_BYTES = 512 << 10
@@ -59,14 +59,13 @@ class _Scanner:
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
-def _merged(findings: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
-    spans = []
+def _masked(text: str, findings: list[tuple[str, int, int]], mask: str) -> str:
+    kept, covered = [], 0
     for _, start, end in findings:
-        if spans and start <= spans[-1][1]:
-            spans[-1] = spans[-1][0], max(spans[-1][1], end)
-        else:
-            spans.append((start, end))
-    return spans
+        if start > covered or not kept:
+            kept.append(text[covered:start])
+        covered = max(covered, end)
+    return mask.join([*kept, text[covered:]])
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
@@ -90,15 +89,13 @@ def mask_secrets(
 
     If ``docs`` has ``length_column``, it is set to the new length of each text that changed.
     """
-    scanner, spans = _Scanner(rules), unused_name(docs, "spans")
-    found = annotate(
-        docs,
-        f"{spans} array<struct<start: int, end: int>>",
-        lambda shard: [[_merged(findings) for findings in scanner.findings(shard)]],
-        block_bytes=SHARD_BYTES,
-    )
-    masked = found.withColumn("text", without_spans(F.make_valid_utf8("text"), F.col(spans), mask))
+    scanner, changed = _Scanner(rules), unused_name(docs, "masked")
+
+    def analyse(shard: TextBlock) -> list:
+        found = zip(shard.texts, scanner.findings(shard))
+        return [[_masked(text.as_py(), findings, mask) if findings else None for text, findings in found]]
+
+    updates = {"text": F.coalesce(changed, "text")}
     if length_column in docs.columns:
-        length = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col(length_column))
-        masked = masked.withColumn(length_column, length)
-    return masked.drop(spans)
+        updates[length_column] = F.coalesce(F.length(changed), length_column)
+    return annotate(docs, f"{changed} string", analyse, block_bytes=SHARD_BYTES).withColumns(updates).drop(changed)

@@ -163,15 +163,15 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def without_spans(value: Column, spans: Column, filler: str = "") -> Column:
-    """Put ``filler`` in place of sorted, disjoint ``(start, end)`` spans, and return a string.
+def without_spans(value: Column, spans: Column) -> Column:
+    """Cut sorted, disjoint ``(start, end)`` spans out, and return the rest as a string.
 
     Positions count from 0: code points if ``value`` is a string, bytes if it is binary.
     """
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(value)))
     parts = F.zip_with(starts, ends, lambda start, end: value.substr(start + 1, end - start).cast("string"))
-    return F.when(F.size(spans) > 0, F.array_join(parts, filler)).otherwise(value.cast("string"))
+    return F.when(F.size(spans) > 0, F.array_join(parts, "")).otherwise(value.cast("string"))
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
