@@ -14,7 +14,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside import storage
-from quayside.errors import ConfigError
+from quayside.errors import ConfigError, task_errors
 
 # Several short tasks even out slow machines, and a lost executor takes less work with it.
 TASKS_PER_CLUSTER_CORE = 4
@@ -57,6 +57,7 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
         scratch.discard()
 
 
+@task_errors()
 def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them, partition by partition, in the shared folder.
 
@@ -66,6 +67,7 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@task_errors()
 def store(rows: DataFrame, reader: SparkSession | None = None, rows_per_file: int = 0) -> DataFrame:
     """Like :func:`pin`, but as Parquet, so that later joins are planned with the true size.
 
@@ -80,7 +82,7 @@ def store(rows: DataFrame, reader: SparkSession | None = None, rows_per_file: in
 def task_count(spark: SparkSession, bulk: bool = False) -> int:
     """Choose how many tasks keep all cores busy. On a cluster, ``bulk`` data gets at least its shuffle partitions."""
     cores = spark.sparkContext.defaultParallelism
-    if _is_one_machine(spark):
+    if _is_one_machine(spark) and not spark.sparkContext.master.startswith("local-cluster"):
         return cores
     return max(TASKS_PER_CLUSTER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")) if bulk else 0)
 

@@ -1,5 +1,11 @@
 """Failures that callers may want to tell apart."""
 
+import contextlib
+import re
+from collections.abc import Iterator
+
+from pyspark.errors import PythonException
+
 
 class LandingError(Exception):
     """Base of all failures that a job raises on purpose."""
@@ -33,6 +39,18 @@ class ForeignFileError(LandingError):
     """A file of another run is in the way, and no archive folder is set to keep it in."""
 
 
+@contextlib.contextmanager
+def task_errors() -> Iterator[None]:
+    """Raise a failure of these kinds as itself when it comes from a task, where Spark wraps it."""
+    try:
+        yield
+    except PythonException as wrapped:
+        for kind in LandingError.__subclasses__():
+            if found := re.search(rf"^\s*{re.escape(__name__)}\.{kind.__name__}: (.*)", str(wrapped), re.MULTILINE):
+                raise kind(found[1]) from wrapped
+        raise
+
+
 def describe(error: BaseException) -> str:
     """Word a failure the way the run log stores it: ``ErrorClass: text``."""
     return f"{type(error).__name__}: {error}"

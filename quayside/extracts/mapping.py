@@ -46,7 +46,7 @@ class ColumnMapping:
 
     @classmethod
     def read(cls, path: str) -> "ColumnMapping":
-        return from_settings(cls, json.loads(storage.read_bytes(path)), path)
+        return from_settings(cls, json.loads(storage.read_resource(path)), path)
 
     def apply(self, rows: DataFrame, pos_dt: date) -> DataFrame:
         """Filter and convert rows. A value that does not fit its type becomes null."""

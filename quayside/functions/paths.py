@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quayside.functions.text import empty_to_null, replace, whole_match
+from quayside.storage import unambiguous
 
 Text = Column | str
 
@@ -67,7 +68,7 @@ def inside(folder: str, *parts: Text) -> Column:
     relative = F.concat_ws("/", *parts)
     refusal = F.raise_error(F.concat(F.lit(f"path leads outside {folder}: "), relative))
     checked = F.when(relative.rlike(r"(\A|/)\.\.(/|\z)"), refusal).otherwise(relative)
-    return F.concat(F.lit(folder.rstrip("/") + "/"), checked)
+    return F.concat(F.lit(unambiguous(folder).rstrip("/") + "/"), checked)
 
 
 def relative_to(path: Text, folder: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from quayside.cluster import ship_package
+from quayside.errors import task_errors
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -59,6 +60,7 @@ def expand_rows(
     return map_batches(rows.select(*dict.fromkeys([*keep, *inputs])), expand, keep, outputs)
 
 
+@task_errors()
 def for_each_row(rows: DataFrame, act: Callable[..., object]) -> None:
     """Call ``act`` with the columns of each row, on the executors. A repeated task calls it again."""
 

@@ -43,4 +43,4 @@ class DatedQuery:
             raise ConfigError("give exactly one of an inline query and a query file")
 
     def bind(self, pos_dt: date) -> str:
-        return fill_placeholders(self.text or storage.read_bytes(self.file).decode(), pos_dt)
+        return fill_placeholders(self.text or storage.read_resource(self.file).decode(), pos_dt)

@@ -31,7 +31,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     Executors do the walking. A task that has spent ``WALK_SECONDS`` on one tree hands the
     subfolders it has not reached to the next pass, so large and lopsided trees fan out.
     """
-    root, budget = folder.rstrip("/") + "/", WALK_SECONDS
+    root, budget = storage.unambiguous(folder).rstrip("/") + "/", WALK_SECONDS
 
     def walk(start):
         waiting, deadline = deque([start]), monotonic() + budget

@@ -2,8 +2,8 @@
 
 Spark's own sources and sinks choose file names themselves, and skip files that are empty or whose
 names start with a dot or an underscore. Landing jobs must see every file and write exact names, so
-their tasks reach storage through Arrow's file systems. A location is a plain path or a ``file``,
-``hdfs``, ``s3a``, ``gs`` or ``abfss`` URI.
+their tasks reach storage through Arrow's file systems. A location is a ``file``, ``hdfs``, ``s3a``,
+``gs`` or ``abfss`` URI. A plain path is accepted only where Spark takes it for the local disk too.
 """
 
 import functools
@@ -18,6 +18,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+from quayside.errors import ConfigError
 
 CHUNK_BYTES = 8 << 20
 
@@ -47,8 +51,19 @@ def _connect(scheme: str, host: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/")
 
 
+def unambiguous(location: str) -> str:
+    """Pass a location on, unless it is a plain path that Spark, Arrow or two machines would resolve differently."""
+    if not _URI.fullmatch(location) and SparkContext._active_spark_context:
+        spark = SparkSession.active()
+        context = spark.sparkContext
+        default = spark.conf.get("fs.defaultFS", None) or context._jsc.hadoopConfiguration().get("fs.defaultFS")
+        if not (context.master.startswith("local") and default.startswith("file:")):
+            raise ConfigError(f"{location} needs a scheme, such as hdfs:// or file://, unless all of Spark is local")
+    return location
+
+
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    uri = _URI.fullmatch(location)
+    uri = _URI.fullmatch(unambiguous(location))
     scheme, host, path = uri.groups("") if uri else ("file", "", os.path.abspath(location))
     system, base = _connect(scheme, host)
     return system, base + posixpath.normpath(path or "/").rstrip("/")
@@ -74,6 +89,13 @@ def size_of(location: str) -> int | None:
     return system.get_file_info(path).size
 
 
+def existing(locations: Iterable[str]) -> set[str]:
+    """Look up many locations of one file system at once."""
+    paths = {location: _locate(location) for location in locations}
+    found = next(iter(paths.values()))[0].get_file_info([path for _, path in paths.values()]) if paths else []
+    return {location for location, info in zip(paths, found) if info.type != fs.FileType.NotFound}
+
+
 def entries(folder: str, recursive: bool = False) -> Iterator[Entry]:
     """List a folder; one that does not exist is empty. Times are in UTC."""
     system, path = _locate(folder)
@@ -102,10 +124,15 @@ def read_chunks(location: str) -> Iterator[bytes]:
 
 
 def read_bytes(location: str) -> bytes:
-    """Read a small file, such as a configuration, in one piece."""
+    """Read a small file in one piece."""
     return b"".join(read_chunks(location))
 
 
+def read_resource(location: str) -> bytes:
+    """Read a configuration, query or model. No task reads these, so a plain path means the submitting machine."""
+    return read_bytes(location if _URI.fullmatch(location) else f"file:{os.path.abspath(location)}")
+
+
 def fingerprint(location: str) -> Fingerprint:
     digest, size = hashlib.sha256(), 0
     for chunk in read_chunks(location):
