@@ -239,7 +239,7 @@ class PieceModel:
 
 def load_model(path: str | None = None) -> PieceModel:
     """Read a ``.model`` file; by default ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names."""
-    return _parsed(storage.read_bytes(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}"))
+    return _parsed(storage.read_resource(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}"))
 
 
 _parsed = functools.lru_cache(maxsize=2)(PieceModel)
