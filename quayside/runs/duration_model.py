@@ -5,12 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import lookup
 from quayside.operators.regression import feature_vector, fit_and_save, predict
 from quayside.runs.reports import START, area, duration, file_count, volume
 from quayside.workspace import Workspace
 
-AREA_BUCKETS = 61
-
 
 def describe_runs(runs: DataFrame) -> DataFrame:
     """Reduce finished runs to ``actual_seconds`` and the few facts that the model uses."""
@@ -21,14 +20,20 @@ def describe_runs(runs: DataFrame) -> DataFrame:
         duration().alias("actual_seconds"),
         F.greatest(volume(), F.lit(0)).alias("bytes"),
         file_count().alias("files"),
-        F.pmod(F.hash(area()), AREA_BUCKETS).alias("area_bucket"),
+        area(),
     )
 
 
-def _examples(described: DataFrame) -> DataFrame:
-    numbers = [F.log1p("bytes"), F.col("bytes") == 0, F.log1p("files")]
-    features = feature_vector(numbers, [(F.col("area_bucket"), AREA_BUCKETS), (F.hour(START), 24)])
-    return described.withColumns({"features": features, "label": F.log("actual_seconds")})
+def _area_levels(past: DataFrame, median: float) -> DataFrame:
+    """Give each area the mean logarithm of its run times over the median; it fades for an area with few runs."""
+    level = F.sum(F.log(F.col("actual_seconds") / median)) / (F.count("*") + 1)
+    return past.groupBy("area").agg(level.alias("area_level"))
+
+
+def _examples(described: DataFrame, levels: DataFrame) -> DataFrame:
+    numbers = [F.log1p("bytes"), F.col("bytes") == 0, F.log1p("files"), F.col("area_level")]
+    features = feature_vector(numbers, [(F.hour(START), 24)])
+    return lookup(described, levels, ["area"]).withColumns({"features": features, "label": F.log("actual_seconds")})
 
 
 def forecast(workspace: Workspace, past: DataFrame, later: DataFrame, model_folder: str) -> DataFrame:
@@ -40,8 +45,10 @@ def forecast(workspace: Workspace, past: DataFrame, later: DataFrame, model_fold
     median = past.agg(F.percentile_approx("actual_seconds", 0.5)).first()[0]
     if median is None:
         return later.withColumn("predicted_seconds", F.lit(1.0))
-    fit_and_save(_examples(past), "gaussian", model_folder)
-    predicted = predict(_examples(later), model_folder)
+    _area_levels(past, median).write.parquet(f"{model_folder}/areas")
+    levels = workspace.spark.read.parquet(f"{model_folder}/areas")
+    fit_and_save(_examples(past, levels), "gaussian", f"{model_folder}/weights")
+    predicted = predict(_examples(later, levels), f"{model_folder}/weights")
     errors = predicted.agg(
         F.expr("avg(abs(label - prediction)) AS model_log_error"),
         F.avg(F.abs(F.col("label") - math.log(median))).alias("median_log_error"),

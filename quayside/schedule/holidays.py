@@ -7,10 +7,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.cluster import pin
 from quayside.functions.binding import let
 from quayside.functions.dates import parse_date
 from quayside.functions.paths import file_name
 from quayside.functions.text import decode, trim_white_space
+from quayside.operators.joins import lookup
 from quayside.operators.name_matching import wildcard_match
 from quayside.operators.ordering import number_rows
 from quayside.sources.listing import find_files
@@ -93,9 +95,8 @@ class BusinessCalendar:
     def with_shifts(self, rows: DataFrame, column: str, offsets: Mapping[str, int]) -> DataFrame:
         """Add one shifted date per entry of ``offsets``, working each out once per distinct date."""
         shifts = [self.shift(F.col(column), offset).alias(name) for name, offset in offsets.items()]
-        # The years 1 to 9999 have 3.7 million days, which bounds the broadcast.
         dates = rows.select(column).where(F.year(column).between(1, 9999)).distinct()
-        return rows.join(F.broadcast(dates.select(column, *shifts)), column, "left").select(*rows.columns, *offsets)
+        return lookup(rows, pin(dates.select(column, *shifts)), [column]).select(*rows.columns, *offsets)
 
     def _rank(self, ordinal: Column) -> Column:
         """Count the business days up to and including a day."""

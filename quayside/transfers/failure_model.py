@@ -1,14 +1,13 @@
 """Which copy calls are likely to fail, from what is known when they start."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.ordering import with_preceding
 from quayside.operators.regression import feature_vector, fit_and_save, predict
 from quayside.transfers.audit import MAX_ATTEMPTS
 from quayside.workspace import Workspace
 
-SCORE_STEPS = 100_000
-
 
 def _examples(calls: DataFrame) -> DataFrame:
     has_size = F.coalesce(F.col("planned_bytes") > 0, F.lit(False))
@@ -25,12 +24,12 @@ def _examples(calls: DataFrame) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:
-    """Rate scored calls. Scores are counted in ``SCORE_STEPS`` steps, which bounds the window; ties count half."""
-    steps = scored.groupBy(F.floor(F.col("failure_probability") * SCORE_STEPS).alias("step")).agg(
+    """Rate scored calls exactly; equal scores count half."""
+    scores = scored.groupBy("failure_probability").agg(
         F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("successes")
     )
-    outranked = F.sum("successes").over(Window.orderBy("step")) - F.col("successes") / 2
-    return steps.withColumn("outranked", outranked).selectExpr(
+    ranked = with_preceding(scores, [], ["failure_probability"], {"lower_successes": (F.sum, "successes")})
+    return ranked.withColumn("outranked", F.expr("coalesce(lower_successes, 0) + successes / 2")).selectExpr(
         "try_divide(sum(failures * outranked), 1D * sum(failures) * sum(successes)) AS area_under_roc"
     )
 
