@@ -4,7 +4,8 @@ ECB treats each block on its own. Padding whole blocks therefore only appends on
 depends on nothing but the key: it can be cut off after encrypting and put back before decrypting.
 """
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError
@@ -13,7 +14,10 @@ BLOCK_BYTES = 16
 
 
 def aes_key(key: str, key_type: str = "text") -> Column:
-    """Return a key that is given as ``text`` or as ``hex``."""
+    """Return a key that is given as ``text`` or as ``hex``.
+
+    It enters the query as the one row of a subquery. As a literal it would show in plans and event logs.
+    """
     if key_type not in ("text", "hex"):
         raise ConfigError(f"key_type must be 'text' or 'hex', not {key_type!r}")
     try:
@@ -22,7 +26,7 @@ def aes_key(key: str, key_type: str = "text") -> Column:
         raise ConfigError("the key is not written in hex") from None
     if len(material) not in (16, 24, 32):
         raise ConfigError(f"an AES key has 16, 24 or 32 bytes, not {len(material)}")
-    return F.lit(material)
+    return SparkSession.active().createDataFrame(pa.table({"key": [material]})).scalar()
 
 
 def key_of_date(day: Column) -> Column:
@@ -58,3 +62,14 @@ def feedback_keystream(previous_block: Column, cipher: Column, key: Column) -> C
     Each block of the keystream is the encrypted cipher block before it, so one call yields all.
     """
     return _encrypt_padded(F.concat(previous_block, cipher), key)
+
+
+def decrypt_short_feedback(cipher: Column, key: Column) -> Column:
+    """Decrypt a few bytes of AES-CFB text that starts from a block of zeros."""
+
+    def octets(data: Column) -> Column:
+        return F.transform(F.regexp_extract_all(F.hex(data), F.lit("(..)")), lambda pair: F.conv(pair, 16, 10).cast("int"))
+
+    keystream = feedback_keystream(F.lit(bytes(BLOCK_BYTES)), cipher, key)
+    plain = F.zip_with(octets(cipher), octets(keystream), lambda left, right: F.lpad(F.hex(left.bitwiseXOR(right)), 2, "0"))
+    return F.unhex(F.array_join(plain, ""))

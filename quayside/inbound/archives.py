@@ -1,9 +1,11 @@
 """Unpacking zip archives. Archives are spread over the tasks, and members are streamed in chunks.
 
-An archive is bad if it is unreadable, fails a checksum, has no entries, or has an entry whose name
-could lead out of its folder. A bad archive leaves no files and does not stop the others.
+An archive is bad if it is unreadable, fails a checksum, has no entries, or has an entry that could lead
+out of its folder or cannot be a file of its own there. A bad archive leaves no files and does not stop
+the others. A fault of the storage says nothing about the archive, and fails the task so that it is retried.
 """
 
+import io
 import lzma
 import struct
 import zipfile
@@ -12,11 +14,13 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from pathlib import PurePosixPath
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.cluster import spread, store
+from quayside.errors import TransferError
 from quayside.functions import paths
 from quayside.operators.per_row import expand_rows
 from quayside.sinks.files import FINGERPRINT, quarantine_files
@@ -25,6 +29,8 @@ from quayside.workspace import Retirement, Workspace
 EXTENSION = ".zip"
 # An archive that lies this deep in other archives is bad, which stops one that contains itself.
 MAX_DEPTH = 16
+# The longest name and path that common file systems and object stores all accept.
+MAX_NAME_BYTES, MAX_PATH_BYTES = 255, 1024
 
 _UNREADABLE = (
     zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError
@@ -32,13 +38,27 @@ _UNREADABLE = (
 _MEMBER = f"member_name string, path string, {FINGERPRINT}, reason string"
 
 
+class _Source(io.RawIOBase):
+    """An open file whose read errors differ from the ``OSError`` that damaged contents give."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self.seekable, self.tell, self.seek = file, file.seekable, file.tell, file.seek
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._file.size() - self.tell(), 0)
+        try:
+            return self._file.read(left if size < 0 else min(size, left))
+        except OSError as error:
+            raise TransferError(f"an archive could not be read: {error}") from error
+
+
 def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
     with archive.open(entry) as member:
         while chunk := member.read(storage.CHUNK_BYTES):
             yield chunk
 
 
-def _checked_members(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
+def _checked_members(archive: zipfile.ZipFile, folder: str) -> dict[str, zipfile.ZipInfo]:
     """Read an archive through, which verifies its checksums. Of equal names the last counts."""
     if not archive.infolist():
         raise zipfile.BadZipFile("the archive has no entries")
@@ -51,19 +71,29 @@ def _checked_members(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
     places = set(map(PurePosixPath, members))
     if PurePosixPath() in places or any(not places.isdisjoint(place.parents) for place in places):
         raise zipfile.BadZipFile("an entry is both a file and a folder")
+    if len(places) < len(members):
+        raise zipfile.BadZipFile("two entries with different names are the same file")
+    if not all(_can_exist(f"{folder}/{name}") for name in members):
+        raise zipfile.BadZipFile("an entry's name is too long to be stored")
     return members
 
 
+def _can_exist(location: str) -> bool:
+    path = location.encode()
+    return len(path) <= MAX_PATH_BYTES and max(map(len, path.split(b"/"))) <= MAX_NAME_BYTES
+
+
 def _unpack_one(retirement: Retirement, location: str, folder: str, inner_folder: str) -> Iterator[tuple]:
     with storage.open_file(location) as source:
         members = {}
         try:
-            archive = zipfile.ZipFile(source)
-            members = _checked_members(archive)
+            archive = zipfile.ZipFile(_Source(source))
+            members = _checked_members(archive, folder)
         except _UNREADABLE as error:
             yield "", None, None, None, str(error) or type(error).__name__
-        for entry in storage.entries(folder, recursive=True):
-            if not entry.is_folder and entry.name not in members:
+        places = set(map(PurePosixPath, members))
+        for entry in storage.entries(folder, recursive=True) if _can_exist(folder) else ():
+            if not entry.is_folder and PurePosixPath(entry.name) not in places:
                 retirement.retire(f"{folder}/{entry.name}")
         for name, entry in members.items():
             path = f"{inner_folder if name.endswith(EXTENSION) else folder}/{name}"

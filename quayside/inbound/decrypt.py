@@ -19,7 +19,7 @@ from quayside import storage
 from quayside.cluster import pin, spread
 from quayside.errors import ConfigError
 from quayside.functions import paths
-from quayside.functions.ciphers import feedback_keystream
+from quayside.functions.ciphers import decrypt_short_feedback, feedback_keystream
 from quayside.functions.text import base64_text
 from quayside.inbound import openpgp
 from quayside.operators.joins import lookup
@@ -27,22 +27,26 @@ from quayside.operators.per_row import apply_values, expand_rows, map_batches
 from quayside.sinks.files import FINGERPRINT
 from quayside.workspace import Workspace
 
-PUBLIC_KEY, PASSPHRASE = "public_key", "passphrase"
+METHODS = PUBLIC_KEY, PASSPHRASE, EITHER = "public_key", "passphrase", "either"
 
-_NAMES = ["source_path", "source_file_path", "path", "file_path"]
+_SOURCE = ["source_path", "source_file_path"]
+_NAMES = [*_SOURCE, "path", "file_path"]
+_OUTCOME = f"path string, file_path string, {FINGERPRINT}, reason string"
 _LOCKED_KEYS = "array<struct<id: binary, key: binary, previous: binary, cipher: binary>>"
-_CHUNK = "key binary, previous binary, cipher binary, reason string"
+_CHUNK = "key binary, sealed_key binary, previous binary, cipher binary, reason string"
 _CHUNKS_PER_BATCH = 256
 
 
-def _cut_message(location: str, armored: bool, passphrase: str | None, keys: list[dict]):
+def _cut_message(location: str, armored: bool | None, passphrase: str | None, keys: list[dict]):
     try:
         with storage.open_file(location) as source:
+            if armored is None:
+                armored = not openpgp.is_binary(storage.read_range(location, 0, min(source.size(), 3)))
             message = openpgp.dearmor(io.BufferedReader(source)) if armored else storage.read_chunks(location)
             for chunk in openpgp.cipher_chunks(message, passphrase, keys or []):
                 yield *chunk, None
     except openpgp.MessageError as error:
-        yield None, None, None, str(error)
+        yield None, None, None, None, str(error)
 
 
 def _decrypted(chunks):
@@ -73,47 +77,51 @@ def decrypt_files(
     workspace: Workspace,
     files: DataFrame,
     senders: DataFrame,
-    method: str,
-    armored: bool,
+    method: str = EITHER,
+    armored: bool | None = None,
     suffix: str = "_decrypted",
     remove_source: bool = False,
+    folder: str | None = None,
 ) -> DataFrame:
     """Decrypt listed files, each with the secret key or the passphrase of its ``area_nm``.
 
-    The content is written beside the source, without the ending ``.gpg`` and with ``suffix`` before
-    its extension. Returns one row per source, as ``source_path`` and ``source_file_path``, with the
+    By default each file tells which of the two it needs, and whether it is armored.
+    The content is written beside the source, or at its ``file_path`` in ``folder``, without the ending
+    ``.gpg`` and with ``suffix`` before its extension.
+
+    Returns one row per source, as ``source_path`` and ``source_file_path``, with the
     decrypted file or else the ``reason`` why there is none. Failures are reported and stop nothing.
     """
-    if method not in (PUBLIC_KEY, PASSPHRASE):
-        raise ConfigError(f"the method must be {PUBLIC_KEY} or {PASSPHRASE}, not {method!r}")
+    if method not in METHODS:
+        raise ConfigError(f"the method must be one of {', '.join(METHODS)}, not {method!r}")
 
     def beside(path: str) -> Column:
-        return paths.with_suffix(F.regexp_replace(path, r"\.gpg\z", ""), suffix).alias(path)
+        return paths.with_suffix(F.regexp_replace(path, r"\.gpg\z", ""), suffix)
 
     named = spread(files).select(
         F.col("path").alias("source_path"),
         F.col("file_path").alias("source_file_path"),
-        beside("path"),
-        beside("file_path"),
-        F.lit(armored).alias("armored"),
+        (paths.inside(folder, beside("file_path")) if folder else beside("path")).alias("path"),
+        beside("file_path").alias("file_path"),
+        F.lit(armored).cast("boolean").alias("armored"),
         "area_nm",
     )
     messages = lookup(named, senders, ["area_nm"]).withColumn("passphrase", base64_text(F.col("pass_enc")))
-    if method == PUBLIC_KEY:
-        locked = messages.withColumn(
-            "keys", apply_values(openpgp.locked_keys, _LOCKED_KEYS, "secret_key", "passphrase")
-        )
-        messages = locked.withColumns(
-            {"keys": F.transform("keys", _with_keystream), "passphrase": F.lit(None).cast("string")}
-        )
-    else:
+    if method == PASSPHRASE:
         messages = messages.withColumn("keys", F.lit(None).cast(_LOCKED_KEYS))
+    else:
+        locked = apply_values(openpgp.locked_keys, _LOCKED_KEYS, "secret_key", "passphrase")
+        messages = messages.withColumn("keys", locked).withColumn("keys", F.transform("keys", _with_keystream))
+    if method == PUBLIC_KEY:
+        messages = messages.withColumn("passphrase", F.lit(None).cast("string"))
 
     inputs = ["source_path", "armored", "passphrase", "keys"]
     chunks = expand_rows(messages, _cut_message, inputs, _CHUNK, _NAMES, _CHUNKS_PER_BATCH)
-    keystream = feedback_keystream(F.col("previous"), F.col("cipher"), F.col("key")).alias("keystream")
+    # A sealed key starts with the number of its algorithm.
+    session_key = F.coalesce(F.substr(decrypt_short_feedback(F.col("sealed_key"), F.col("key")), F.lit(2)), "key")
+    keystream = feedback_keystream(F.col("previous"), F.col("cipher"), session_key).alias("keystream")
     streams = chunks.select(*_NAMES, "cipher", keystream, "reason")
-    outcomes = pin(map_batches(streams, _write_contents, _NAMES, f"{FINGERPRINT}, reason string"))
+    outcomes = pin(map_batches(streams, _write_contents, _SOURCE, _OUTCOME))
 
     workspace.report("undecrypted_files", outcomes.where("reason IS NOT NULL").select("source_path", "reason"))
     if remove_source:

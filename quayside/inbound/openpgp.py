@@ -6,6 +6,7 @@ streams of chunks, so their size does not matter. Signatures are skipped, not ve
 
 import binascii
 import bz2
+import codecs
 import functools
 import hashlib
 import zlib
@@ -117,6 +118,11 @@ def dearmor(lines: Iterable[bytes]) -> Iterator[bytes]:
     raise MessageError("the message is cut off")
 
 
+def is_binary(head: bytes) -> bool:
+    """Tell a packet, whose first bit is set, from armor by the first three bytes."""
+    return head[:1] >= b"\x80" and not head.startswith(codecs.BOM_UTF8)
+
+
 def _key_from_passphrase(packet: _Stream, passphrase: str) -> bytes:
     cipher, method, algorithm = packet.take(3)
     _require(cipher in _AES_KEY_BYTES and method in (0, 1, 3) and algorithm in _HASHES, "unsupported algorithm")
@@ -153,7 +159,7 @@ def locked_keys(secret_key: bytes | None, passphrase: str | None) -> list[tuple]
     """Give id, AES key, initial block and encrypted numbers of each RSA key and subkey; none if unreadable."""
     if not secret_key or passphrase is None:
         return []
-    packets = _packets([secret_key] if secret_key[0] & 0x80 else dearmor(secret_key.splitlines()))
+    packets = _packets([secret_key] if is_binary(secret_key) else dearmor(secret_key.splitlines()))
     try:
         keys = [_locked_key(b"".join(body.pieces()), passphrase) for tag, body in packets if tag in _SECRET_KEYS]
     except MessageError:
@@ -186,21 +192,26 @@ def _key_for_recipient(packet: _Stream, keys: list[dict]) -> bytes | None:
 
 
 def cipher_chunks(message: Iterable[bytes], passphrase: str | None, keys: list[dict]) -> Iterator[tuple]:
-    """Find a message's session key, and yield it with each chunk of cipher text and the block before that."""
-    session_key, packets = None, _packets(message)
+    """Yield ``(key, sealed_key, previous block, cipher text)`` for each chunk of a message.
+
+    ``key`` is the session key, unless there is a ``sealed_key``: then it decrypts that to the session key.
+    """
+    for_recipient, from_passphrase, packets = None, None, _packets(message)
     for tag, packet in packets:
         if tag == _KEY_FOR_RECIPIENT:
-            session_key = session_key or _key_for_recipient(packet, keys)
+            for_recipient = for_recipient or _key_for_recipient(packet, keys)
         elif tag == _KEY_FROM_PASSPHRASE and passphrase is not None:
             _require(packet.number() == 4, "unsupported packet version")
-            session_key = _key_from_passphrase(packet, passphrase)
-            _require(not packet.has_more(), "a session key under the passphrase is not supported")
+            key, sealed_key = _key_from_passphrase(packet, passphrase), b"".join(packet.pieces(CHUNK_BYTES))
+            _require(not sealed_key or len(sealed_key) - 1 in _AES_KEY_BYTES.values(), "unsupported algorithm")
+            from_passphrase = key, sealed_key or None
         elif tag == _PROTECTED:
+            session_key = (for_recipient, None) if for_recipient else from_passphrase
             _require(session_key, "the message is not for this sender's key")
             _require(packet.number() == 1 and packet.has_more(), "unsupported packet version")
             previous = bytes(BLOCK_BYTES)
             while chunk := b"".join(packet.pieces(CHUNK_BYTES)):
-                yield session_key, previous, chunk
+                yield *session_key, previous, chunk
                 previous = chunk[-BLOCK_BYTES:]
             _require(next(packets, None) is None, "other data follows the message")
             return
@@ -234,12 +245,19 @@ def _literal_data(chunks: Iterable[bytes]) -> Iterator[bytes]:
 
 
 def _decompressed(chunks: Iterable[bytes], method: int) -> Iterator[bytes]:
+    """Yield pieces of bounded size, however well the content was compressed."""
     decompressor = _require(_DECOMPRESSORS.get(method), "unsupported compression")()
     for chunk in chunks:
-        try:
-            yield decompressor.decompress(chunk)
-        except (zlib.error, OSError, EOFError):
-            raise MessageError("the content is damaged") from None
+        while not decompressor.eof:
+            try:
+                piece = decompressor.decompress(chunk, CHUNK_BYTES)
+            except (zlib.error, OSError):
+                raise MessageError("the content is damaged") from None
+            if not piece:
+                break
+            yield piece
+            # zlib hands unused input back, while bz2 keeps it.
+            chunk = getattr(decompressor, "unconsumed_tail", b"")
 
 
 def content(decrypted: Iterable[bytes]) -> Iterator[bytes]:

@@ -131,14 +131,15 @@ def _protected(key, content, compression, partial):
     return _packet(18, b"\x01" + cfb(key, plain + hashlib.sha1(plain).digest(), decrypting=False), partial)
 
 
-def encrypt_with_passphrase(content, passphrase, compression=0, partial=False):
+def encrypt_with_passphrase(content, passphrase, compression=0, partial=False, session_key=None):
     salt = b"saltsalt"
-    return _packet(3, bytes([4, 9, 3, 8]) + salt + bytes([96])) + _protected(
-        _stretched(passphrase, salt), content, compression, partial
-    )
+    key = _stretched(passphrase, salt)
+    sealed_key = cfb(key, b"\x09" + session_key, decrypting=False) if session_key else b""
+    head = _packet(3, bytes([4, 9, 3, 8]) + salt + bytes([96]) + sealed_key)
+    return head + _protected(session_key or key, content, compression, partial)
 
 
-def encrypt_armored(content, secret_key):
+def encrypt_for_key(content, secret_key):
     packet, key = _split(secret_key)[5], bytes(range(32))
     modulus, exponent, rest = _numbers(packet[6:], 2)
     public = packet[: -len(rest)]
@@ -146,7 +147,10 @@ def encrypt_armored(content, secret_key):
     padded = b"\x02" + (b"\x00\x09" + key + sum(key).to_bytes(2)).rjust(254, b"\x55")
     sealed = pow(int.from_bytes(padded), exponent, modulus)
     number = sealed.bit_length().to_bytes(2) + sealed.to_bytes((sealed.bit_length() + 7) // 8)
-    message = _packet(1, b"\x03" + key_id + b"\x01" + number) + _protected(key, content, 2, False)
+    return _packet(1, b"\x03" + key_id + b"\x01" + number) + _protected(key, content, 2, False)
+
+
+def armor(message):
     return (
         b"-----BEGIN PGP MESSAGE-----\nComment: test\n\n" + base64.encodebytes(message) + b"-----END PGP MESSAGE-----\n"
     )

@@ -53,7 +53,8 @@ def _purchase_refs():
         row(7, version_no=3, updated_at=datetime(2025, 3, 20), trns_date=date(2025, 3, 23)),
         row(7, version_no=2, updated_at=datetime(2025, 4, 8), trns_date=date(2025, 4, 27), client_code="older"),
         row(2**62 + 1, pur_no=-5),
-        *[row(8, fac_fee_amt=Decimal("-1.10"), pur_no=2**40)] * 1100,
+        # More copies than the largest file of any extract holds.
+        *[row(8, fac_fee_amt=Decimal("-1.10"), pur_no=2**40)] * 10_100,
     ]
 
 
@@ -80,6 +81,9 @@ def _campaign_docs():
         json.dumps(
             {"badge": {"$binary": {"base64": base64.b64encode(b"a\xff\xef\xbf\xbd").decode(), "subType": "00"}}}
         ),
+        '{"_id":[{"$oid":"x"}],"tiers":{"tier_id":["a","b"]},"cis_id":{"$oid":"y"},"campaign_name":"[1]"}',
+        r'{"_id":{"$oid":7},"tiers":[{"unit":{"$date":"2025-01-01T00:00:00.5Z"},"remain":null,"group_id":"1:\\"},'
+        r'{"remain":2,"tier_name":{"\u0061\"":["\u001f:",null,true]}}],"cis_id":1,"cis_id":":2"}',
         '{"deep":' * 60 + "[]" + "}" * 60,
         changed({"$date": "2025-04-01T00:00:00Z"}),
         changed({"$date": "2025-04-01T23:59:59.999Z"}),
@@ -121,9 +125,10 @@ def _inbound_files(sender):
     odd_lines = b"\r\n\r\n 2025-04-01 |+1|\r\n||\n1|2\n2025-4-1|1|1\r"
     odd_records = b'"2025-04-01"|"1"|"2"|"a|""\\\\\r\n\n"\r\n\r\n""|""|""|""\n"x"|""|""|""\n"cut\n'
     control = b'"record_count"|"timestamp"|"pos_date"\r\n'
-    sealed = crypto.encrypt_armored(b"sealed", sender["secret_key"])
+    sealed = crypto.armor(crypto.encrypt_for_key(b"sealed", sender["secret_key"]))
     protected = crypto.encrypt_with_passphrase(b"protected", "open sesame", compression=3)
     cards = b"\n".join([card_header(), card_detail("GOOD"), card_detail("NULL"), card_detail(""), card_trailer(3)])
+    deep_cards = b"\n".join([card_header(), card_detail("HALF"), card_trailer(1)])
     too_deep = zipped(("core.txt", b"never reached"))
     for depth in range(16):
         too_deep = zipped(("in.zip", too_deep), (f"{depth}.txt", b""))
@@ -152,7 +157,7 @@ def _inbound_files(sender):
         "odd/job/checksum.zip": zipped(("a", b"fine"), ("b", b"content"), method=0).replace(b"content", b"CONTENT"),
         "odd/job/deep.zip": too_deep,
         "odd/job/cards_20250401.zip": zipped(
-            ("cardtxn_2.txt", cards), ("cardtxn_10.txt", cards[66:]), ("x.txt", cards)
+            ("cardtxn_2.txt", cards), ("cardtxn_10.txt", cards[66:]), ("x.txt", cards), ("a/cardtxn_.txt", deep_cards)
         ),
         "odd/job/cards_20250230.zip": zipped(("cardtxn_1.txt", cards)),
         "odd/job.d/plain.gpg": protected,
