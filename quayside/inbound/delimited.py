@@ -11,7 +11,8 @@ from quayside.cluster import pin
 from quayside.functions.delimited import QUOTED_BARS, Dialect
 from quayside.functions.text import decode, empty_to_null, trim
 from quayside.functions.typed import parse_value
-from quayside.sources.records import read_records, with_record_at
+from quayside.operators.per_row import expand_rows
+from quayside.sources.records import leading_records, read_records, with_record_at, with_record_count
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -21,16 +22,14 @@ def check_files(files: DataFrame, header: Sequence[str], column: str, delimiter:
 
     The column is looked for in the file's own header, so it is found in a file whose columns are swapped.
     """
-    is_data = (F.col("record_no") > 1) & (F.length("raw") > 0)
-    read = (
-        read_records(files, ["file_path"])
-        .unionByName(files.where("size_bytes = 0").select("file_path"), allowMissingColumns=True)
-        .groupBy("file_path")
-        .agg(
-            F.count("record_no").alias("row_count"),
-            decode(F.max(F.when(F.col("record_no") == 1, F.col("raw")))).alias("header"),
-            decode(F.min_by("raw", F.when(is_data, F.col("record_no")))).alias("first_line"),
-        )
+
+    def head(path, size):
+        lines = leading_records(path, size)
+        yield next(lines, None), next(filter(None, lines), None)
+
+    counted = with_record_count(files.select("file_path", "path", "size_bytes"), header_records=0)
+    read = expand_rows(counted, head, ["path", "size_bytes"], "header binary, first_line binary").withColumns(
+        {"header": decode(F.col("header")), "first_line": decode(F.col("first_line")), "row_count": F.col("record_count")}
     )
     names, fields = (F.split(line, re.escape(delimiter)) for line in ("header", "first_line"))
     from_end = F.array_position(F.reverse(names), column).cast("int")
@@ -83,11 +82,14 @@ def parse_plain_files(files: DataFrame, schema: StructType, delimiter: str = "|"
 
 
 def parse_quoted_files(files: DataFrame, schema: StructType, dialect: Dialect = QUOTED_BARS) -> DataFrame:
-    """Type the records of quoted files, whose fields may hold delimiters and line breaks."""
-    records = read_records(files, ["file_path"], dialect.quote).select(
+    """Type the records of quoted files, whose fields may hold delimiters and line breaks.
+
+    A record that is too long to be read, as after a stray quote, is rejected without its ``text``.
+    """
+    records = read_records(files, ["file_path"], dialect.quote, oversized_as_null=True).select(
         "file_path",
         (F.col("record_no") - int(dialect.header)).alias("record_no"),
         decode(F.col("raw"), dialect.encoding).alias("text"),
     )
-    no_fault = F.lit(None).cast("string")
-    return _typed(records.where("record_no > 0"), schema, dialect.split(F.col("text")), dialect.unquote, no_fault)
+    too_long = F.when(F.col("text").isNull(), "bad_field_count")
+    return _typed(records.where("record_no > 0"), schema, dialect.split(F.col("text")), dialect.unquote, too_long)

@@ -18,25 +18,29 @@ SINGLE_TASK_ROWS = 10_000
 Order = Sequence[Column | str]
 
 
-def _sliced(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    """Sort and pin rows. ``_id`` is consecutive within a slice; ``_run`` names a group's share of a slice."""
-    # As a last sort key, the input partition lets a flood of equal rows span several slices.
-    keys = [*groups, *order, "_origin"]
+def _range_sorted(rows: DataFrame, keys: Order) -> DataFrame:
     # A fixed count keeps the slices equal in rows. Spark would merge them by compressed size, and copies have none.
     slices = task_count(rows.sparkSession, bulk=True)
-    ordered = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(slices, *keys)
-        .sortWithinPartitions(*keys)
-    )
-    placed = ordered.drop("_origin").withColumns(
-        {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    )
+    # As a last sort key, the input partition lets a flood of equal rows span several slices.
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(slices, *keys, "_origin").sortWithinPartitions(*keys, "_origin").drop("_origin")
+
+
+def _sliced(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """Sort and pin rows. ``_id`` is consecutive within a slice; ``_run`` names a group's share of a slice.
+
+    Without an order, the partitions serve as slices, and nothing is sampled or shuffled.
+    """
+    if order:
+        rows = _range_sorted(rows, [*groups, *order])
+    elif groups:
+        rows = rows.sortWithinPartitions(*groups)
+    placed = rows.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     return pin(placed).withColumn("_run", F.struct("_slice", *groups))
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, few_groups: bool = False) -> DataFrame:
-    """Add ``_row_no``, counting from 1 within each group, and ``_span``.
+    """Add ``_row_no``, counting from 1 within each group, and ``_span``. Without an order, rows count as they lie.
 
     ``_span.total`` is the size of the group. The rows from ``_span.first`` to ``_span.last`` lie in
     the same partition, which lets a writer cut files without another shuffle.

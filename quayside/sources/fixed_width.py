@@ -2,7 +2,7 @@
 
 import codecs
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
@@ -79,19 +79,28 @@ class Layout:
     missing_words: tuple[str, ...] = MISSING_WORDS
     crlf: bool = False
 
+    def _used_bytes(self) -> range:
+        """Return the bytes of a line in which the fields can lie. A character of UTF-8 has up to four."""
+        end = max(field.offset + field.size - 1 for field in self.fields)
+        if codecs.lookup(self.charset).name == "utf-8":
+            return range(4 * end)
+        return range(min(field.offset for field in self.fields) - 1, end)
+
     def read(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Read listed files as the ``keep`` columns, ``line_no``, the typed fields and ``bad_fields``.
 
         Fields are trimmed. An empty field or a missing-value word is null; so is text that does not
         fit the type, which also counts in ``bad_fields``. No line is shuffled.
         """
-        lines = read_records(files, keep, strip_cr=self.crlf).where(
+        part = self._used_bytes()
+        lines = read_records(files, keep, strip_cr=self.crlf, part=part).where(
             (F.col("record_no") > self.header_lines) & (F.col("records_after") >= self.footer_lines)
         )
+        shifted = (replace(field, offset=field.offset - part.start) for field in self.fields)
         texts = lines.select(
             *keep,
             F.col("record_no").alias("line_no"),
-            *(trim(field.text(F.col("raw"), self.charset)).alias(field.name) for field in self.fields),
+            *(trim(field.text(F.col("raw"), self.charset)).alias(field.name) for field in shifted),
         )
         columns = {field: F.col(field.name) for field in self.fields}
         missing = F.lit(["", *self.missing_words])

@@ -9,7 +9,8 @@ and that record's number. Small files skip the tally.
 A record ends at a line feed outside quotes; an unterminated rest counts unless it is empty.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,19 @@ from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.cluster import spread
+from quayside.errors import BadFileError
 from quayside.operators.per_row import expand_rows, map_batches, values_of
 
 SPLIT_BYTES = 32 << 20
+# After a stray quote, the rest of a file can be one record. No task reads one that runs on for longer than this.
+MAX_RECORD_BYTES = 128 << 20
 
 _BATCH_BYTES = 2 << 20
 _BATCH_ROWS = 50_000
 _HEAD_BYTES = 4096
 _LF, _CR = ord("\n"), ord("\r")
-_RANGE = ["path", "_begin", "_end", "_before", "_after"]
-_TALLY = "_quotes bigint, _ends array<bigint>, _last_end array<bigint>"
+_RANGE = ["path", "_begin", "_end", "_before", "_after", "_oversized"]
+_TALLY = "_quotes bigint, _ends array<bigint>, _first_end array<bigint>, _last_end array<bigint>"
 
 
 def _line_feeds(data: bytes, quote: str | None) -> tuple[np.ndarray, np.ndarray, int]:
@@ -50,8 +54,10 @@ def _bounds(data: bytes, quote: str | None, strip_cr: bool) -> tuple[np.ndarray,
     return (starts, stops) if starts[-1] < len(data) else (starts[:-1], stops[:-1])
 
 
-def _records(data: bytes, quote: str | None, strip_cr: bool) -> pa.Array:
+def _records(data: bytes, quote: str | None, strip_cr: bool, part: range | None) -> pa.Array:
     starts, stops = _bounds(data, quote, strip_cr)
+    if part:
+        starts, stops = np.minimum(starts + part.start, stops), np.minimum(starts + part.stop, stops)
     offsets = np.append(np.column_stack([starts, stops]), len(data)).astype(np.int64)
     with_line_ends = pa.Array.from_buffers(
         pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]
@@ -64,8 +70,9 @@ def _split_large_files(files: DataFrame, quote: str | None) -> DataFrame:
 
     def tally(path, size, offset):
         even, odd, quotes = _line_feeds(storage.read_range(path, offset, min(offset + split_bytes, size)), quote)
+        first_ends = [offset + int(feeds[0]) + 1 if len(feeds) else size for feeds in (even, odd)]
         last_ends = [offset + int(feeds[-1]) + 1 if len(feeds) else 0 for feeds in (even, odd)]
-        yield quotes, [len(even), len(odd)], last_ends
+        yield quotes, [len(even), len(odd)], first_ends, last_ends
 
     offsets = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes)))
     splits = spread(files.select("path", "size_bytes").distinct().withColumn("_offset", offsets))
@@ -80,37 +87,64 @@ def _split_large_files(files: DataFrame, quote: str | None) -> DataFrame:
         .withColumn("_reach", F.max(F.expr("_last_end[_case]")).over(so_far))
         .withColumn("_end", F.when(is_last, F.col("size_bytes")).otherwise(F.col("_reach")))
         .withColumn("_count", F.expr("_ends[_case]") + unterminated.cast("int"))
+        .withColumn("_begin", F.lag("_end", default=0).over(so_far))
+        .withColumn("_oversized", F.expr("_first_end[_case] - _begin") > MAX_RECORD_BYTES)
         .select(
             "path",
-            F.lag("_end", default=0).over(so_far).alias("_begin"),
+            F.expr("if(_oversized, _first_end[_case], _begin) AS _begin"),
             "_end",
+            "_count",
+            "_oversized",
             (F.sum("_count").over(so_far) - F.col("_count")).alias("_before"),
             (F.sum("_count").over(Window.partitionBy("path")) - F.sum("_count").over(so_far)).alias("_after"),
         )
     )
-    return files.join(ranges.where("_begin < _end").hint("merge"), "path")
+    return files.join(ranges.where("_count > 0").hint("merge"), "path")
 
 
 def _ranges(files: DataFrame, quote: str | None) -> DataFrame:
-    """Cut files into byte ranges of whole records, with the number of records before and after each."""
+    """Cut files into byte ranges of whole records, with the number of records before and after each.
+
+    Only the ranges of large files have a ``_count``. It includes an ``_oversized`` first record, which lies
+    before ``_begin``.
+    """
     is_large = F.col("size_bytes") > SPLIT_BYTES
     ranges = files.where(~is_large).selectExpr(
-        "*", "0L AS _begin", "CAST(size_bytes AS bigint) AS _end", "0L AS _before", "0L AS _after"
+        "*",
+        "0L AS _begin",
+        "CAST(size_bytes AS bigint) AS _end",
+        "CAST(NULL AS bigint) AS _count",
+        "false AS _oversized",
+        "0L AS _before",
+        "0L AS _after",
     )
     large = files.where(is_large)
     return ranges if large.isEmpty() else ranges.unionByName(_split_large_files(large, quote))
 
 
-def read_records(files: DataFrame, keep: Sequence[str], quote: str | None = None, strip_cr: bool = True) -> DataFrame:
+def read_records(
+    files: DataFrame,
+    keep: Sequence[str],
+    quote: str | None = None,
+    strip_cr: bool = True,
+    part: range | None = None,
+    oversized_as_null: bool = False,
+) -> DataFrame:
     """Read listed files as the ``keep`` columns, ``record_no`` (from 1), ``records_after`` and ``raw``.
 
     ``raw`` is the record's bytes without its line end, to which a carriage return before the line
-    feed belongs if ``strip_cr`` is set. Without ``quote`` every line is a record.
+    feed belongs if ``strip_cr`` is set. Without ``quote`` every line is a record. With ``part``, only
+    these bytes of each record are handed to the JVM. A record above ``MAX_RECORD_BYTES`` fails the job,
+    or is null for a caller that quarantines it.
     """
 
     def pieces(batch):
-        for at, (path, begin, end, before, after) in enumerate(values_of(batch, _RANGE)):
-            records = _records(storage.read_range(path, begin, end), quote, strip_cr)
+        for at, (path, begin, end, before, after, oversized) in enumerate(values_of(batch, _RANGE)):
+            if oversized and not oversized_as_null:
+                raise BadFileError(f"record {before + 1} of {path} is too long to be read")
+            records = _records(storage.read_range(path, begin, end), quote, strip_cr, part)
+            if oversized:
+                records = pa.concat_arrays([pa.nulls(1, records.type), records])
             places = np.arange(1, len(records) + 1)
             yield np.full(len(records), at), before + places, after + len(records) - places, records
 
@@ -119,9 +153,9 @@ def read_records(files: DataFrame, keep: Sequence[str], quote: str | None = None
         origins, record_no, records_after = map(np.concatenate, numbers)
         records = pa.concat_arrays(records)
         for start in range(0, len(records), _BATCH_ROWS):
-            part = slice(start, start + _BATCH_ROWS)
-            kept = [batch.column(name).take(origins[part]) for name in keep]
-            yield pa.record_batch([*kept, record_no[part], records_after[part], records[part]], schema=schema)
+            rows = slice(start, start + _BATCH_ROWS)
+            kept = [batch.column(name).take(origins[rows]) for name in keep]
+            yield pa.record_batch([*kept, record_no[rows], records_after[rows], records[rows]], schema=schema)
 
     def read(batches, schema):
         for batch in batches:
@@ -142,26 +176,36 @@ def read_records(files: DataFrame, keep: Sequence[str], quote: str | None = None
 def with_record_count(files: DataFrame, quote: str | None = None, header_records: int = 1) -> DataFrame:
     """Add ``record_count`` to listed files: their records after the header, at least 0."""
 
-    def count(path, end, after):
-        records = after + len(_bounds(storage.read_range(path, 0, end), quote, strip_cr=False)[0])
+    def count(path, end, tallied, after):
+        records = tallied + after if tallied else len(_bounds(storage.read_range(path, 0, end), quote, False)[0])
         yield (max(records - header_records, 0),)
 
-    first_ranges = spread(_ranges(files, quote).where("_begin = 0"))
-    return expand_rows(first_ranges, count, ["path", "_end", "_after"], "record_count bigint", keep=files.columns)
+    first_ranges = spread(_ranges(files, quote).where("_before = 0"))
+    inputs = ["path", "_end", "_count", "_after"]
+    return expand_rows(first_ranges, count, inputs, "record_count bigint", keep=files.columns)
+
+
+def leading_records(path: str, size: int, quote: str | None = None, strip_cr: bool = True) -> Iterator[bytes]:
+    """Yield a file's records inside a task, reading little more than is asked for. They end at an oversized one."""
+    begin, length = 0, _HEAD_BYTES
+    while begin < size:
+        data = storage.read_range(path, begin, min(begin + length, size))
+        if begin + length < size:
+            data = data[: _line_feeds(data, quote)[0].max(initial=-1) + 1]
+        if not data and length >= MAX_RECORD_BYTES:
+            return
+        yield from (data[start:stop] for start, stop in zip(*_bounds(data, quote, strip_cr)))
+        begin, length = begin + len(data), min(4 * length, MAX_RECORD_BYTES)
 
 
-def with_record_at(files: DataFrame, record_no: int, quote: str | None = None) -> DataFrame:
-    """Add one of the first records to listed files as ``raw``, reading no further; null if it is absent."""
+def with_record_at(
+    files: DataFrame, record_no: int, quote: str | None = None, strip_cr: bool = True, followed_by: int = 0
+) -> DataFrame:
+    """Add one of the first records to listed files as ``raw``; null unless it and ``followed_by`` more exist."""
 
     def find(path, size):
-        length = min(_HEAD_BYTES, size)
-        while True:
-            data = storage.read_range(path, 0, length)
-            starts, stops = _bounds(data, quote, strip_cr=True)
-            if length == size or len(starts) > record_no:
-                break
-            length = min(length * 8, size)
-        yield (data[starts[record_no - 1] : stops[record_no - 1]] if len(starts) >= record_no else None,)
+        head = list(itertools.islice(leading_records(path, size, quote, strip_cr), record_no + followed_by))
+        yield (head[record_no - 1] if len(head) == record_no + followed_by else None,)
 
     return expand_rows(spread(files), find, ["path", "size_bytes"], "raw binary")
 

@@ -8,13 +8,14 @@ import re
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside import cluster, storage
-from quayside.errors import TransferError
+from quayside.errors import BadFileError, ForeignFileError, TransferError
 from quayside.functions.delimited import Dialect
 from quayside.functions.paths import inside
+from quayside.inbound.delimited import parse_quoted_files
 from quayside.operators.ordering import number_rows
 from quayside.operators.per_row import apply_values
 from quayside.sinks import files as file_sinks
@@ -25,7 +26,7 @@ from quayside.sources.datasets import literal_rows
 from quayside.sources.fixed_width import Field, Layout
 from quayside.sources.listing import find_files, list_files
 from quayside.workspace import Workspace
-from tests.support.checks import assert_rows, files_in, local, put_files
+from tests.support.checks import assert_rows, files_in, local, plan_of, put_files
 
 TREE = {"a.csv": b"1", ".hidden": b"", "_x/b.csv": b"22", "_x/deep/c.csv": b"333", "y [1]:%20/d.txt.gz": b"4"}
 
@@ -219,7 +220,7 @@ def test_other_file_systems_are_reached_by_their_scheme():
 def test_without_an_archive_foreign_files_are_not_touched(spark, workspace):
     neighbour = workspace.path("../neighbour")
     local(neighbour).write_bytes(b"foreign")
-    with pytest.raises(PythonException, match="ForeignFileError"):
+    with pytest.raises(ForeignFileError, match="neighbour is not from this run"):
         workspace.retire(literal_rows(spark, [(neighbour,)], "path string"))
     assert local(neighbour).read_bytes() == b"foreign"
 
@@ -236,3 +237,32 @@ def test_temporary_results_are_discarded_and_earlier_ones_kept(spark):
         assert files_in(scratch)
     assert not local(scratch).exists()
     assert earlier.count() == cluster.pin(earlier).count() == 3
+
+
+def test_a_stray_quote_in_a_split_file_is_counted_and_quarantined_without_being_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "SPLIT_BYTES", 64)
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 256)
+    put_files(tmp_path, {"to the end": b'n\n1\n"' + b"2\n" * 500, "closed": b'n\n"' + b"2\n" * 500 + b'"\n3\n4'})
+    files = list_files(spark, str(tmp_path))
+    assert_rows(records.with_record_count(files, '"').select("file_path", "record_count"), [("to the end", 2), ("closed", 3)])
+    parsed = parse_quoted_files(files, StructType.fromDDL("n int")).select("record_no", "n", "status")
+    assert_rows(parsed, [(1, 1, "ok"), (2, None, "bad_field_count"), (1, None, "bad_field_count"), (2, 3, "ok"), (3, 4, "ok")])
+    with pytest.raises(BadFileError, match="too long"):
+        cluster.pin(records.read_records(files, [], '"'))
+
+
+def test_only_the_head_of_a_file_is_read_for_its_first_records(tmp_path, monkeypatch):
+    put_files(tmp_path, {"cards": b"line\n" * 100_000})
+    ends, read_range = [], storage.read_range
+    monkeypatch.setattr(storage, "read_range", lambda path, begin, end: ends.append(end) or read_range(path, begin, end))
+    assert list(itertools.islice(records.leading_records(f"{tmp_path}/cards", 500_000), 2)) == [b"line"] * 2
+    assert max(ends) <= 4096
+    assert list(records.leading_records(f"{tmp_path}/cards", 500_000)) == [b"line"] * 100_000
+
+
+def test_rows_without_an_order_are_numbered_without_a_shuffle(spark, monkeypatch):
+    pinned = []
+    monkeypatch.setattr("quayside.operators.ordering.pin", lambda rows: pinned.append(plan_of(rows)) or cluster.pin(rows))
+    numbered = number_rows(spark.range(0, 20, 1, 3).selectExpr("id", "id % 2 AS day"), ["day"], [], few_groups=True)
+    assert_rows(numbered.select("id", "_row_no"), [(number, number // 2 + 1) for number in range(20)])
+    assert len(pinned) == 1 and "Exchange" not in pinned[0]
