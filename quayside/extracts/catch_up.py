@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.extracts.job import ExtractJob, Records
 from quayside.functions.dates import local_time
+from quayside.operators.joins import lookup
 from quayside.operators.ordering import first_per_key
 from quayside.runs.log import SUCCESS
 from quayside.sinks.tables import KeyedTable
@@ -42,9 +43,13 @@ def reextract_late_dates(job: ExtractJob, records: Records, changed_at: str, cut
 def merge_changes(current: KeyedTable, changes: DataFrame) -> None:
     """Store the rows of a change extract that are new or have a higher version than the stored row.
 
-    Only the key and version columns of the stored rows are read, and a replayed extract adds nothing.
+    Only the key and version columns of the stored rows are read, and only those of offered keys are
+    aggregated. A replayed extract adds nothing.
     """
     offered = first_per_key(changes, current.keys, [F.desc(current.version)])
-    stored = current.table.read().groupBy(*current.keys).agg(F.max(current.version).alias("_stored"))
-    is_newer = F.col("_stored").isNull() | (F.col(current.version) > F.col("_stored"))
-    current.upsert(offered.join(stored, current.keys, "left").where(is_newer))
+    if folders := current.table.data_folders():
+        known = lookup(current.table.read(folders), changes.select(*current.keys), current.keys, "left_semi")
+        stored = known.groupBy(*current.keys).agg(F.max(current.version).alias("_stored"))
+        is_newer = F.col("_stored").isNull() | (F.col(current.version) > F.col("_stored"))
+        offered = offered.join(stored, current.keys, "left").where(is_newer)
+    current.upsert(offered)

@@ -24,8 +24,7 @@ def _status(otherwise: str) -> Column:
 
 
 def _load(workspace: Workspace, parsed: DataFrame) -> DataFrame:
-    table, quarantine = workspace.path("card_activity"), workspace.path("quarantine")
-    return save_with_quarantine(workspace, parsed, table, quarantine, ["pos_dt"], evidence=["text"]).drop("text")
+    return save_with_quarantine(workspace, parsed, workspace.path("card_activity"), ["pos_dt"]).drop("text")
 
 
 def _decrypt_landed(

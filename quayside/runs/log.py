@@ -2,8 +2,8 @@
 
 import contextlib
 import math
-import uuid
-from collections import defaultdict
+import re
+import threading
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import storage
-from quayside.errors import TransferError
+from quayside.errors import ForeignFileError, TransferError
 from quayside.functions.dates import local_time
 from quayside.functions.text import null_to_empty
-from quayside.sinks.tables import Table
+from quayside.sinks.tables import Partitions, Table, by_partition
 from quayside.sources.datasets import SCHEMAS, literal_rows
 from quayside.workspace import Workspace
 
@@ -27,8 +27,12 @@ REQUIRED = ("job_nm", "pos_dt", "job_status")
 
 COMPACT_ABOVE_FILES = 50
 TARGET_FILE_BYTES = 128 << 20
-# A compaction that has not finished after this long is taken to have died.
-CLAIM_LIFETIME = timedelta(hours=6)
+# A compaction renews its claim while it works. One that has not done so for this long is taken to have died.
+CLAIM_LIFETIME = timedelta(minutes=30)
+
+# How Spark names the folder of an empty partition value, and the characters that it escapes in any other.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 @dataclass(frozen=True)
@@ -60,9 +64,15 @@ def narrowed(runs: DataFrame, dates: Collection[str] | None, jobs: Collection[st
     return runs if jobs is None else runs.where(F.col("job_nm").isin(list(jobs)))
 
 
-def _date_of(folder: str) -> str:
-    value = folder.partition("/pos_dt=")[2]
-    return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+def _date_of(partition: str) -> str:
+    value = partition.removeprefix("pos_dt=")
+    return "" if value == _EMPTY_VALUE else unquote(value)
+
+
+def _partitions(dates: Collection[str] | None) -> Partitions:
+    if dates is None:
+        return None
+    return {f"pos_dt={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', str(day)) or _EMPTY_VALUE}" for day in dates}
 
 
 class RunLog:
@@ -100,35 +110,39 @@ class RunLog:
         self.append(outcomes.withColumns(known).to(self.table.schema))
 
     def load(self, dates: Collection[str] | None = None, jobs: Collection[str] | None = None) -> DataFrame:
-        """Read the log, or only the partitions of some ``dates`` and the rows of some ``jobs``."""
-        return narrowed(self.table.read(), dates, jobs).withColumn("pos_dt", _stored_date())
+        """Read the log, or only the rows of some ``jobs`` and ``dates``. No other date's folders are listed."""
+        runs = self.table.read(self.table.data_folders(_partitions(dates)))
+        return narrowed(runs, None, jobs).withColumn("pos_dt", _stored_date())
 
     def file_counts(self) -> DataFrame:
         """Count the data files of each ``pos_dt`` as ``file_count``."""
-        counts = [(day, sum(map(len, folders.values()))) for day, folders in self._folders_by_date().items()]
+        counts = [(day, sum(map(len, folders.values()))) for day, folders in self._files_by_date(None).items()]
         return literal_rows(self.workspace.spark, counts, "pos_dt string, file_count bigint")
 
-    def compact(self, above_files: int = COMPACT_ABOVE_FILES) -> bool:
-        """Merge each date's small files if the log has more than ``above_files``; tell whether it did.
+    def compact(self, above_files: int = COMPACT_ABOVE_FILES, dates: Collection[str] | None = None) -> bool:
+        """Merge each date's small files if the log, or some ``dates``, have more than ``above_files``; tell if so.
 
         Jobs may go on appending meanwhile. A second compaction leaves without work, and one that
-        stops midway changes nothing that readers see.
+        stops midway changes nothing that readers see. Files of other runs need an archive folder;
+        without one ``ForeignFileError`` is raised before anything is rewritten.
         """
         with self._claim() as is_alone:
             if not is_alone:
                 return False
-            self.table.tidy()
-            return sum(map(len, self.table.data_folders().values())) > above_files and self._merge_small_files()
-
-    def _folders_by_date(self) -> dict[str, dict[str, list[int]]]:
-        by_date = defaultdict(dict)
-        for folder, sizes in self.table.data_folders().items():
-            by_date[_date_of(folder)][folder] = sizes
-        return by_date
+            self.table.tidy(_partitions(dates))
+            files = self._files_by_date(dates)
+            count = sum(len(sizes) for folders in files.values() for sizes in folders.values())
+            return count > above_files and self._merge_small_files(files)
+
+    def _files_by_date(self, dates: Collection[str] | None) -> dict[str, dict[str, list[int]]]:
+        return {
+            _date_of(partition): {folder: self.table.file_sizes(folder) for folder in folders}
+            for partition, folders in by_partition(self.table.data_folders(_partitions(dates))).items()
+        }
 
-    def _merge_small_files(self) -> bool:
+    def _merge_small_files(self, files: dict[str, dict[str, list[int]]]) -> bool:
         replaced, slots, slot_count = [], [], 0
-        for day, folders in self._folders_by_date().items():
+        for day, folders in files.items():
             small = [folder for folder, sizes in folders.items() if 2 * sum(sizes) < len(sizes) * TARGET_FILE_BYTES]
             if sum(map(sum, folders.values())) <= TARGET_FILE_BYTES:
                 small = list(folders)
@@ -140,6 +154,8 @@ class RunLog:
                 slot_count += wanted
         if not replaced:
             return False
+        if not all(map(self.table.can_retire, replaced)):
+            raise ForeignFileError(f"{self.table.folder} holds files of other runs; set an archive folder to keep them in")
         # Each new file has a slot, and a date with many bytes has many slots. One row per date is broadcast.
         plan = literal_rows(self.workspace.spark, slots, "pos_dt string, first_slot int, slots int")
         runs = self.table.read(replaced).selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS lot")
@@ -152,15 +168,25 @@ class RunLog:
     def _claim(self) -> Iterator[bool]:
         """Leave a claim, then look for others: of two compactions at least one sees the other."""
         folder = f"{self.table.folder}/_claims"
-        own = storage.OwnFolder(folder, "compaction")
+        own, finished = storage.OwnFolder(folder, "compaction"), threading.Event()
+
+        def renew():
+            while not finished.wait(CLAIM_LIFETIME.total_seconds() / 6):
+                with contextlib.suppress(OSError):
+                    storage.write_file(f"{own.location}/claim", [])
+
+        renewal = threading.Thread(target=renew, daemon=True)
+        renewal.start()
         try:
-            storage.write_file(f"{own.location}/{uuid.uuid4().hex}", [])
+            storage.write_file(f"{own.location}/claim", [])
             oldest = datetime.now(UTC).replace(tzinfo=None) - CLAIM_LIFETIME
             yield not any(
                 not entry.is_folder and not entry.name.startswith(own.name) and entry.modified_at > oldest
                 for entry in storage.entries(folder, recursive=True)
             )
         finally:
+            finished.set()
+            renewal.join()
             own.discard()
 
 

@@ -6,17 +6,20 @@ makes it count::
 
     _table.json                         schema and partition columns
     _commit=<id>/pos_dt=.../*.parquet   the rows of one change
-    _markers/<id>.append                the change is complete
-    _markers/<id>.replace               it is complete, and supersedes the folders that the marker lists
+    _index/pos_dt=.../<id>.rows         the change has rows in this partition
+    _index/pos_dt=.../<id>.replaces     the folders of this partition that it supersedes
+    _markers/<tag>/<id>                 the change is complete; lists the partitions that it touches
+
+Reading, changing or tidying some partitions looks only at their part of the index. Data files are
+listed by Spark, when it reads them.
 """
 
-import contextlib
 import json
 import posixpath
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,11 +29,26 @@ from quayside.operators.ordering import first_per_key
 from quayside.sources.datasets import literal_rows
 from quayside.workspace import Workspace
 
-_COMMIT = "_commit="
+_COMMIT, _ROWS, _REPLACES = "_commit=", ".rows", ".replaces"
+_PERIOD = "_period"
+
+# Partitions by their folder, such as ``pos_dt=2025-04-01``; None stands for all.
+Partitions = Collection[str] | None
+
+
+def _commit_of(folder: str) -> str:
+    return folder.partition("/")[0].removeprefix(_COMMIT)
+
 
+def partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
 
-def _commit_of(name: str) -> str:
-    return name.split("/")[0].removeprefix(_COMMIT)
+
+def by_partition(folders: Iterable[str]) -> dict[str, list[str]]:
+    grouped = defaultdict(list)
+    for folder in folders:
+        grouped[partition_of(folder)].append(folder)
+    return grouped
 
 
 class Table:
@@ -57,17 +75,19 @@ class Table:
         table.replace(table.data_folders(), table.balanced(rows))
         return table
 
-    def data_folders(self) -> dict[str, list[int]]:
-        """Map the folders that hold the current rows to the sizes of their files."""
-        complete, superseded = self._state()
-        sizes = defaultdict(list)
-        for entry in storage.entries(self.folder, recursive=True):
-            if not entry.is_folder and entry.name.endswith(".parquet") and _commit_of(entry.name) in complete:
-                sizes[posixpath.dirname(entry.name)].append(entry.size_bytes)
-        if self._state()[1] != superseded:
-            # Rows were replaced during the listing, which may have seen neither their old nor their new files.
-            return self.data_folders()
-        return {folder: files for folder, files in sizes.items() if folder not in superseded}
+    def data_folders(self, partitions: Partitions = None) -> set[str]:
+        """Name the folders that hold the current rows of some partitions."""
+        written, hidden = self._state(partitions)
+        while True:
+            # A change that completed during one listing may be only partly in it, but is whole in the next.
+            earlier, earlier_hidden = written, hidden
+            written, hidden = self._state(partitions)
+            if earlier <= written and hidden == earlier_hidden:
+                seen = set(map(_commit_of, earlier))
+                return {folder for folder in written.difference(*hidden.values()) if _commit_of(folder) in seen}
+
+    def file_sizes(self, folder: str) -> list[int]:
+        return [file.size_bytes for file in storage.entries(f"{self.folder}/{folder}") if file.name.endswith(".parquet")]
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """Read the current rows, or those of some data folders."""
@@ -81,108 +101,149 @@ class Table:
         """Arrange rows so that a small partition becomes one file and a large one is written by many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows. An append whose ``tag`` the table has seen before is skipped."""
-        if tag is None or not any(commit.rpartition("-")[0] == tag for commit in self._state()[0]):
-            with self._written(rows, tag or "rows") as marker:
-                storage.write_file(f"{marker}.append", [])
+    def append(self, rows: DataFrame, tag: str | None = None) -> set[str]:
+        """Add rows, and return their partitions. An append whose ``tag`` the table has seen before is skipped."""
+        if tag and any(marker.name.startswith(tag) for marker in storage.entries(f"{self.folder}/_markers/{tag}")):
+            return set()
+        return self._change(rows, tag or "rows", set())
 
     def replace(self, folders: Iterable[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of some data folders, then retire those."""
         folders = set(folders)
-        with self._written(rows, "rows") as marker:
-            if not folders <= self.data_folders().keys():
-                raise LandingError(f"another job has replaced rows of {self.folder} in the meantime")
-            storage.write_file(f"{marker}.replace", [json.dumps(sorted(folders)).encode()])
-        self.tidy()
+        self._change(rows, "rows", folders)
+        self.tidy(by_partition(folders))
+
+    def can_retire(self, folder: str) -> bool:
+        """Tell whether a data folder is this run's own, or has an archive to go to."""
+        location = f"{self.folder}/{folder}"
+        return bool(self.workspace.made(location)) or self.workspace.retirement.covers(location)
 
-    def tidy(self) -> None:
-        """Delete superseded changes of this run, and retire those of others if the workspace can.
+    def tidy(self, partitions: Partitions = None) -> None:
+        """Delete superseded files of this run, and retire those of others if the workspace can.
 
-        What stays is unseen by readers. Markers go last, once there is nothing left for them to hide.
+        What stays is unseen by readers. A marker goes last, once nothing is left that it could hide.
         """
-        superseded = self._state()[1]
-        if not superseded:
-            return
-        emptied = set(map(_commit_of, superseded)) - set(map(_commit_of, self.data_folders()))
-        for commit in emptied:
-            self.workspace.discard(f"{self.folder}/{_COMMIT}{commit}")
-        if self.workspace.retirement.covers(self.folder):
-            files = {entry.name for entry in storage.entries(self.folder, recursive=True) if not entry.is_folder}
-            self._retire(
-                {name for name in files if posixpath.dirname(name) in superseded or _commit_of(name) in emptied}
-            )
-            self._retire(files & {f"_markers/{commit}{kind}" for commit in emptied for kind in (".append", ".replace")})
-
-    def _retire(self, names: set[str]) -> None:
-        if names:
-            paths = [(f"{self.folder}/{name}",) for name in names]
-            self.workspace.retire(literal_rows(self.workspace.spark, paths, "path string"))
-
-    def _state(self) -> tuple[set[str], set[str]]:
-        """Return the ids of the complete changes, and the folders that they supersede."""
-        complete, superseded = set(), set()
-        for marker in storage.entries(f"{self.folder}/_markers"):
-            commit, kind = posixpath.splitext(marker.name)
-            complete.add(commit)
-            if kind == ".replace":
-                # A marker vanishes only after the folders that it hides.
-                with contextlib.suppress(FileNotFoundError):
-                    superseded.update(json.loads(storage.read_bytes(f"{self.folder}/_markers/{marker.name}")))
-        return complete, superseded
-
-    @contextlib.contextmanager
-    def _written(self, rows: DataFrame, tag: str) -> Iterator[str]:
-        """Write the rows of a change and yield the stem of its marker. Without a marker they are discarded."""
+        hidden, foreign = self._state(partitions)[1], []
+        superseded = set().union(*hidden.values())
+        for location in (f"{self.folder}/{folder}" for folder in superseded):
+            own = self.workspace.made(location)
+            for file in storage.entries(location):
+                (own.delete_file if own else foreign.append)(posixpath.join(location, file.name))
+        if superseded and self.workspace.retirement.covers(self.folder):
+            self._retire({*foreign, *(self._entry(folder, _ROWS) for folder in superseded)})
+            self._retire({self._entry(folder, _REPLACES) for folder in hidden})
+            spent = set(filter(self._is_spent, set(map(_commit_of, superseded))))
+            self._retire(set(map(self._marker, spent)))
+            for commit in spent:
+                self.workspace.discard(f"{self.folder}/{_COMMIT}{commit}")
+
+    def _is_spent(self, commit: str) -> bool:
+        folders = [f"{commit}/{partition}" for partition in json.loads(storage.read_bytes(self._marker(commit)))]
+        return not storage.existing(self._entry(folder, kind) for folder in folders for kind in (_ROWS, _REPLACES))
+
+    def _retire(self, locations: set[str]) -> None:
+        if present := storage.existing(locations):
+            self.workspace.retire(literal_rows(self.workspace.spark, zip(present), "path string"))
+
+    def _entry(self, folder: str, kind: str) -> str:
+        return posixpath.join(self.folder, "_index", partition_of(folder), _commit_of(folder) + kind)
+
+    def _marker(self, commit: str) -> str:
+        return f"{self.folder}/_markers/{commit.rpartition('-')[0]}/{commit}"
+
+    def _state(self, partitions: Partitions) -> tuple[set[str], dict[str, list[str]]]:
+        """Return the folders that complete changes have written to some partitions, and those that each supersedes."""
+        noted = {_ROWS: set(), _REPLACES: set()}
+        for start in [""] if partitions is None else partitions:
+            for entry in storage.entries(f"{self.folder}/_index/{start}", recursive=True):
+                partition, name = posixpath.split(posixpath.join(start, entry.name))
+                commit, kind = posixpath.splitext(name)
+                if kind in noted and not entry.is_folder:
+                    noted[kind].add(f"{_COMMIT}{commit}/{partition}")
+        markers = {folder: self._marker(_commit_of(folder)) for folder in noted[_ROWS] | noted[_REPLACES]}
+        present = storage.existing(markers.values())
+        written, hiding = ({folder for folder in folders if markers[folder] in present} for folders in noted.values())
+        try:
+            return written, {folder: json.loads(storage.read_bytes(self._entry(folder, _REPLACES))) for folder in hiding}
+        except FileNotFoundError:
+            # Another job has tidied since the listing.
+            return self._state(partitions)
+
+    def _change(self, rows: DataFrame, tag: str, replaced: set[str]) -> set[str]:
+        """Write rows, their index entries and then their marker. Without a marker the rows are discarded."""
         if missing := set(self.schema.names).difference(rows.columns):
             raise LandingError(f"rows for {self.folder} lack the columns {', '.join(sorted(missing))}")
         change = self.workspace.new_folder(self.folder, _COMMIT + tag)
         commit = _commit_of(posixpath.basename(change))
         try:
             rows.to(self.schema).write.parquet(change, mode="append", partitionBy=self.partition_by)
-            yield f"{self.folder}/_markers/{commit}"
+            if not replaced <= self.data_folders(by_partition(replaced)):
+                raise LandingError(f"another job has replaced rows of {self.folder} in the meantime")
+            files = storage.entries(change, recursive=True)
+            partitions = {posixpath.dirname(file.name) for file in files if file.name.endswith(".parquet")}
+            for partition in partitions:
+                storage.write_file(self._entry(f"{commit}/{partition}", _ROWS), [])
+            for partition, folders in by_partition(replaced).items():
+                storage.write_file(self._entry(f"{commit}/{partition}", _REPLACES), [json.dumps(folders).encode()])
+            storage.write_file(self._marker(commit), [json.dumps([*partitions.union(by_partition(replaced))]).encode()])
         except Exception:
-            if commit not in self._state()[0]:
+            if not storage.exists(self._marker(commit)):
                 self.workspace.discard(change)
             raise
+        return partitions
 
 
 class KeyedTable:
     """A table that shows one row per key: the one with the highest ``version``.
 
-    An upsert writes only the rows that changed, however large the table is. Once ``fold_after``
-    upserts have piled up, they are folded into one so that reading stays cheap.
+    An upsert writes only the rows that changed. ``period``, an expression of the keys such as their month,
+    partitions the table. Once ``fold_after`` upserts have piled up in a partition they are folded into one,
+    but a folder that is larger than all the smaller ones together stays as it is. A row is therefore
+    rewritten a logarithmic number of times, and never for a change in another partition.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], version: str, fold_after: int = 16):
-        self.table, self.keys, self.version, self.fold_after = table, list(keys), version, fold_after
+    def __init__(
+        self,
+        workspace: Workspace,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        version: str,
+        period: Column | None = None,
+        fold_after: int = 16,
+    ):
+        self.keys, self.version, self.fold_after = list(keys), version, fold_after
+        self._periods = {} if period is None else {_PERIOD: period.cast("string")}
+        stored = schema if period is None else StructType([*schema]).add(_PERIOD, "string")
+        self.table = Table.create(workspace, folder, stored, [*self._periods])
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        return first_per_key(self.table.read(folders), self.keys, [F.desc(self.version)])
+        return first_per_key(self.table.read(folders).drop(_PERIOD), self.keys, [F.desc(self.version)])
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        self.table.append(rows, tag)
-        folders = self.table.data_folders()
-        if len(set(map(_commit_of, folders))) > self.fold_after:
-            self.table.replace(folders, self.read(folders))
-
-
-def save_with_quarantine(
-    workspace: Workspace,
-    rows: DataFrame,
-    folder: str,
-    quarantine: str,
-    partition_by: Sequence[str],
-    evidence: Sequence[str] = (),
-) -> DataFrame:
-    """Save the rows whose ``status`` is ``ok`` in one table and the others in another; read both back.
-
-    Only the quarantine keeps the status, as the reason, and the ``evidence`` columns.
+        touched = self.table.append(rows.withColumns(self._periods), tag)
+        piles = [pile for pile in by_partition(self.table.data_folders(touched)).values() if len(pile) > self.fold_after]
+        if folders := [folder for pile in piles for folder in self._worth_folding(pile)]:
+            self.table.replace(folders, self.read(folders).withColumns(self._periods))
+
+    def _worth_folding(self, folders: list[str]) -> list[str]:
+        sizes = {folder: sum(self.table.file_sizes(folder)) for folder in folders}
+        folders = sorted(folders, key=sizes.get)
+        while len(folders) > 2 and 2 * sizes[folders[-1]] > sum(map(sizes.get, folders)):
+            folders.pop()
+        return folders
+
+
+def save_with_quarantine(workspace: Workspace, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    """Save rows in one pass, partitioned first by ``status``, and read them back.
+
+    ``status=ok`` holds the sound rows. The other partitions are the quarantine, one for each reason.
     """
-    rows = rows.persist()
-    try:
-        sound = Table.save(workspace, folder, rows.where("status = 'ok'").drop("status", *evidence), partition_by)
-        rejected = Table.save(workspace, quarantine, rows.where("status <> 'ok'"))
-    finally:
-        rows.unpersist()
-    return rejected.read().unionByName(sound.read().withColumn("status", F.lit("ok")), allowMissingColumns=True)
+    return Table.save(workspace, folder, rows, ["status", *partition_by]).read()
+
+
+def read_table(workspace: Workspace, name: str) -> DataFrame:
+    """Read a table of the session's catalog, a folder of this module's tables, or any other Parquet folder."""
+    if "/" not in name:
+        return workspace.spark.table(name)
+    return Table(workspace, name).read() if storage.exists(f"{name}/_table.json") else workspace.spark.read.parquet(name)

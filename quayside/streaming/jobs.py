@@ -75,7 +75,7 @@ def file_control_totals(workspace: Workspace, files: DataFrame, folder: str) ->
         F.sum(F.length("file_bytes")).alias("total_bytes"),
         F.max("modified_at").alias("last_modified_at"),
     )
-    return StreamJob.upserting(workspace, totals, folder, [*place])
+    return StreamJob.upserting(workspace, totals, folder, [*place], period=F.substring("date_of_data", 1, 6))
 
 
 def delivery_release(workspace: Workspace, files: DataFrame, folder: str) -> StreamJob:
@@ -129,7 +129,7 @@ def run_status(workspace: Workspace, runs: DataFrame, folder: str) -> StreamJob:
         latest_run("job_status").alias("latest"), F.max(F.when(succeeded(), F.col(END))).alias("last_success_at")
     )
     current = statuses.select(*JOB_DATE, *(f"latest.{name}" for name in ("job_status", START, END)), "last_success_at")
-    return StreamJob.upserting(workspace, current, folder, JOB_DATE)
+    return StreamJob.upserting(workspace, current, folder, JOB_DATE, period=F.substring("pos_dt", 1, 7))
 
 
 def failure_windows(workspace: Workspace, runs: DataFrame, folder: str) -> StreamJob:
@@ -151,4 +151,5 @@ def failure_windows(workspace: Workspace, runs: DataFrame, folder: str) -> Strea
         "failed_count",
         f"failed_count >= {ALERT_FAILURES} AND failed_count * {ALERT_ONE_IN} >= run_count AS alert",
     )
-    return StreamJob.upserting(workspace, windows, folder, ["area", "window_start"])
+    month = F.substring(F.col("window_start").cast("string"), 1, 7)
+    return StreamJob.upserting(workspace, windows, folder, ["area", "window_start"], period=month)

@@ -4,12 +4,12 @@ import contextlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside import storage
-from quayside.sinks.tables import KeyedTable, Table
+from quayside.sinks.tables import KeyedTable
 from quayside.workspace import Workspace
 
 BATCH = "_batch"
@@ -51,9 +51,11 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     @classmethod
-    def upserting(cls, workspace: Workspace, aggregate: DataFrame, folder: str, keys: Sequence[str]) -> "StreamJob":
+    def upserting(
+        cls, workspace: Workspace, aggregate: DataFrame, folder: str, keys: Sequence[str], period: Column | None = None
+    ) -> "StreamJob":
         """Keep a table equal to a streaming aggregate; each batch writes only the groups that it changed."""
-        table = batch_table(workspace, folder, aggregate, keys)
+        table = batch_table(workspace, folder, aggregate, keys, period)
 
         def store(changed: DataFrame, batch_id: int) -> None:
             table.upsert(with_batch(changed, batch_id))
@@ -71,9 +73,11 @@ def with_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
 
 
-def batch_table(workspace: Workspace, folder: str, like: DataFrame, keys: Sequence[str]) -> KeyedTable:
+def batch_table(
+    workspace: Workspace, folder: str, like: DataFrame, keys: Sequence[str], period: Column | None = None
+) -> KeyedTable:
     """Open a table with the columns of ``like``, in which the latest batch's row counts for each key."""
-    return KeyedTable(Table.create(workspace, folder, with_batch(like, 0).schema), keys, BATCH)
+    return KeyedTable(workspace, folder, with_batch(like, 0).schema, keys, BATCH, period)
 
 
 def replay(workspace: Workspace, table: DataFrame, make_job: Callable[[DataFrame], StreamJob]) -> DataFrame:

@@ -66,6 +66,10 @@ class Workspace:
         if folder := self._made_elsewhere.pop(location, None):
             folder.discard()
 
+    def made(self, location: str) -> storage.OwnFolder | None:
+        """Return the folder from :meth:`new_folder` that holds a location, if there is one."""
+        return next((folder for name, folder in self._made_elsewhere.items() if location.startswith(f"{name}/")), None)
+
     def retire(self, files: DataFrame, first: Column | None = None) -> None:
         """Retire the files in the ``path`` column, on the executors; those that meet ``first`` before any other."""
         if first is None:

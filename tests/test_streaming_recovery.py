@@ -55,4 +55,5 @@ def test_a_batch_that_is_repeated_after_a_crash_lands_once(workspace):
 
     assert_rows(second.result(), [(1, day), (3, day)])
     assert_rows(Table(workspace, f"{out}/quarantine").read(), [(2, None)])
-    assert_rows(KeyedTable(Table(workspace, f"{out}/control_totals"), ["pos_dt"], BATCH).read().drop(BATCH), [(day, 2)])
+    totals = Table(workspace, f"{out}/control_totals")
+    assert_rows(KeyedTable(workspace, totals.folder, totals.schema, ["pos_dt"], BATCH).read().drop(BATCH), [(day, 2)])

@@ -1,16 +1,18 @@
 """Tables and the run log, also when a job stops midway or meets another."""
 
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-
+from pyspark.sql import functions as F
 from quayside import storage
-from quayside.errors import LandingError
+from quayside.errors import ForeignFileError, LandingError
 from quayside.runs import log as run_log
 from quayside.runs.log import RunLog
-from quayside.sinks.tables import KeyedTable, Table
+from quayside.sinks.tables import KeyedTable, Table, save_with_quarantine
 from quayside.sources.datasets import SCHEMAS, literal_rows
 from quayside.workspace import Workspace
 from tests.support.checks import assert_rows, files_in, local, put_files
@@ -77,14 +79,29 @@ def test_rows_that_lack_a_column_are_refused(spark, workspace):
 
 
 def test_upserts_are_folded_without_changing_rows(spark, workspace):
-    current = KeyedTable(
-        Table.create(workspace, workspace.path("t"), pairs(spark).schema), ["key"], "version", fold_after=2
-    )
+    current = KeyedTable(workspace, workspace.path("t"), pairs(spark).schema, ["key"], "version", fold_after=2)
     for rows in ([("a", 2), ("b", 1)], [("a", 1)], [("b", 5)]):
-        current.upsert(pairs(spark, *rows))
+        current.upsert(pairs(spark, *rows).coalesce(1))
     assert_rows(current.table.read(), [("a", 2), ("b", 5)])
 
 
+def test_folding_spares_other_partitions_and_large_folders(spark, workspace):
+    current = KeyedTable(workspace, workspace.path("t"), pairs(spark).schema, ["key"], "version", F.left("key", F.lit(1)), 2)
+    current.upsert(pairs(spark, ("b", 1), *((f"a{number}", 1) for number in range(5000))))
+    first_files = set(parquet_files(current.table.folder))
+    for version in range(2, 6):
+        current.upsert(pairs(spark, ("a7", version)))
+    assert len(set(parquet_files(current.table.folder)) ^ first_files) == 1
+    assert_rows(current.read().where("version > 1 OR key = 'b'"), [("a7", 5), ("b", 1)])
+
+
+def test_rejected_rows_keep_their_text_in_a_partition_of_their_own(spark, workspace):
+    rows = literal_rows(spark, [("a", "ok", None), (None, "bad_value", "x|y")], "key string, status string, text string")
+    assert_rows(save_with_quarantine(workspace, rows, workspace.path("t"), ["key"]), rows.collect())
+    table = Table(workspace, workspace.path("t"))
+    assert_rows(table.read(table.data_folders(["status=bad_value"])).select("text"), [("x|y",)])
+
+
 def test_one_run_without_a_job_name_refuses_the_whole_append(spark, workspace):
     log = RunLog(workspace, workspace.path("log"))
     with pytest.raises(SparkRuntimeException, match="without job_nm"):
@@ -98,6 +115,37 @@ def test_the_log_is_loaded_by_date_and_job(scattered_log):
     )
 
 
+def test_one_date_is_loaded_and_compacted_without_listing_another(spark, scattered_log, monkeypatch):
+    scattered_log.append(runs(spark, ("odd", "1/2:%"), ("empty", "")))
+    listed, entries = [], storage.entries
+
+    def noting(folder, recursive=False):
+        listed.extend(f"{folder}/{entry.name}" for entry in entries(folder, recursive))
+        return entries(folder, recursive)
+
+    monkeypatch.setattr(storage, "entries", noting)
+    assert scattered_log.compact(above_files=2, dates=["2025-04-01"])
+    assert_rows(scattered_log.load(["2025-04-01", "1/2:%", ""]).select("job_nm"), zip([*"abc", "odd", "empty"]))
+    assert listed and not [name for name in listed if "2025-4-1" in name or "_markers" in name]
+
+
+def test_compaction_archives_the_files_of_other_runs_or_refuses(spark, scattered_log, tmp_path):
+    folder, before = scattered_log.table.folder, scattered_log.load().collect()
+    with pytest.raises(ForeignFileError):
+        RunLog(Workspace(spark), folder).compact(above_files=1)
+    assert len(parquet_files(folder)) == 6
+    assert RunLog(Workspace(spark, archive_folder=str(tmp_path)), folder).compact(above_files=1)
+    assert (len(parquet_files(folder)), len(parquet_files(tmp_path)), len(files_in(f"{folder}/_index"))) == (2, 6, 2)
+    assert_rows(scattered_log.load(), before)
+
+
+def test_a_long_compaction_keeps_its_claim(scattered_log, monkeypatch):
+    monkeypatch.setattr(run_log, "CLAIM_LIFETIME", timedelta(seconds=1.2))
+    with scattered_log._claim():
+        time.sleep(1.5)
+        assert not scattered_log.compact(above_files=1)
+
+
 def test_compaction_starts_above_the_threshold(scattered_log):
     before = scattered_log.load().collect()
     assert not scattered_log.compact(above_files=6)
@@ -109,7 +157,7 @@ def test_compaction_starts_above_the_threshold(scattered_log):
 def test_a_large_date_is_compacted_into_several_files(spark, workspace, monkeypatch):
     log = RunLog(workspace, workspace.path("log"))
     log.table.append(runs(spark, *((f"job{number}", "2025-04-01") for number in range(400))).repartition(20))
-    monkeypatch.setattr(run_log, "TARGET_FILE_BYTES", sum(*log.table.data_folders().values()) // 5)
+    monkeypatch.setattr(run_log, "TARGET_FILE_BYTES", sum(log.table.file_sizes(*log.table.data_folders())) // 5)
     assert log.compact(above_files=1)
     assert 1 < log.file_counts().first().file_count <= 6
     assert log.load().distinct().count() == log.load().count() == 400
