@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from quayside.errors import ConfigError
 from quayside.functions.dates import timestamp_text
 from quayside.functions.text import replace
+from quayside.operators.per_row import apply_values
 
 QUOTING_MODES = {
     "minimal": csv.QUOTE_MINIMAL,
@@ -32,7 +33,14 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _double_text(number: Column) -> Column:
+    """Write the fewest digits that read back equal. Java 17 gives other digits for some values, so Python does it."""
+    return apply_values(lambda value: None if value is None else repr(value), "string", number)
+
+
 def _cell_text(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.DoubleType | T.FloatType):
+        return _double_text(value.cast("double"))
     if isinstance(data_type, T.BooleanType):
         return F.when(value, "True").when(~value, "False")
     if isinstance(data_type, T.TimestampType | T.TimestampNTZType):

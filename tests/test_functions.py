@@ -18,6 +18,7 @@ from quayside.schedule.holidays import BusinessCalendar
 from quayside.schedule.placeholders import DatedQuery, date_context, fill_placeholders
 from quayside.sources.datasets import literal_rows
 from tests.support import crypto
+from tests.support.checks import plan_of
 
 
 @pytest.fixture
@@ -77,7 +78,7 @@ def test_aes_equals_the_vector_of_fips_197(apply):
     assert apply(lambda value: ciphers.decrypt_blocks(F.unhex(value), hex_key), [cipher * 2]) == [plain * 2]
 
 
-# The keys and the card number are made up for the test.
+# Known vectors of the key-file format. The keys and the card number are test values and protect nothing.
 @pytest.mark.parametrize(
     ("plain", "key", "key_type", "cipher"),
     [
@@ -162,3 +163,22 @@ def test_business_days_equal_those_of_numpy(apply, offset, closed):
     holidays, days = ([monday + timedelta(step) for step in steps] for steps in (closed, range(-10, 45)))
     expected = np.busday_offset(days, offset, roll="backward" if offset > 0 else "forward", holidays=holidays)
     assert apply(lambda day: BusinessCalendar(holidays).shift(day, offset), days, "date") == expected.tolist()
+
+
+def test_a_key_stays_out_of_the_plan(spark):
+    # The key is made up for the test.
+    key = "k" * 32
+    rows = spark.range(3).select(ciphers.encrypt_to_hex(F.lpad("id", 16, "0"), ciphers.aes_key(key)))
+    plans = plan_of(rows) + rows._jdf.queryExecution().toString()
+    assert "6b6b6b6b" not in plans.lower() and "kkkk" not in plans
+
+
+def test_doubles_are_written_as_the_csv_module_writes_them(spark):
+    chance = np.random.default_rng(0)
+    numbers = [12345678.9, 1e-4, 2.5e-5, 1e-6, 1.0, 100.0, 0.0, -0.0, 1e15, 1e16, 1e23, 2e23, 5e-324, 2.0**-44, 0.1 + 0.2]
+    numbers += [float("nan"), float("inf"), float("-inf"), None, *(np.arange(1, 2000) / 118_803).tolist()]
+    numbers += (chance.normal(size=20_000) * 10.0 ** chance.integers(-30, 30, 20_000)).tolist()
+    rows, expected = literal_rows(spark, enumerate(numbers), "id int, number double"), io.StringIO()
+    csv.writer(expected).writerows(enumerate(numbers))
+    written = [row[0] for row in rows.select(Dialect().record(rows.schema)).collect()]
+    assert [pair for pair in zip(written, expected.getvalue().splitlines(), strict=True) if pair[0] != pair[1]] == []
