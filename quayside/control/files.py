@@ -1,6 +1,6 @@
 """Control files: one header and one record that tell the receiver how much data to expect."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +24,10 @@ def control_text(fields: Mapping[str, Column], dialect: Dialect) -> Column:
     return F.concat(F.lit(dialect.header_line(list(fields))), record, F.lit(dialect.line_end))
 
 
-def count_control_text(count: Column, counted_at: datetime, day: Column, dialect: Dialect = QUOTED_BARS) -> Column:
+def count_control_text(count: Column, counted_at: datetime, day: Column, header: Sequence[str] = COUNT_FIELDS) -> Column:
     """Write the control file of an extract: its count, the time of counting and the business date."""
-    return control_text(dict(zip(COUNT_FIELDS, (count, timestamp_text(local_time(counted_at)), day))), dialect)
+    fields = zip(header, (count, timestamp_text(local_time(counted_at)), day), strict=True)
+    return control_text(dict(fields), QUOTED_BARS)
 
 
 def delivery_control_text(dialect: Dialect) -> Column:

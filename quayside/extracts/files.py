@@ -10,9 +10,10 @@ from quayside.control import files as control
 from quayside.errors import ConfigError
 from quayside.functions import paths
 from quayside.functions.dates import DATE_TOKEN, compact_date, parse_compact_date
+from quayside.functions.delimited import Dialect
 from quayside.functions.text import decode, replace
 from quayside.sources.listing import list_files
-from quayside.sources.records import read_records
+from quayside.sources.records import read_records, with_record_count
 
 DEFAULT_BATCH_SIZE = 10_000_000
 
@@ -79,6 +80,16 @@ def read_delimited(found: DataFrame, keep: list[str], with_header: bool = False)
     return texts if with_header else texts.where("record_no > 0")
 
 
+def with_data_count(files: DataFrame, dialect: Dialect | None = None) -> DataFrame:
+    """Add ``record_count`` to listed data files: delimited ones, or JSON arrays if there is no ``dialect``."""
+    if dialect is None:
+        # The brackets of an array, and each of its documents, have a line of their own.
+        return with_record_count(files, header_records=2)
+    if (dialect.quoting == "none" and dialect.escape) or b"\0" in dialect.line_end.encode(dialect.encoding):
+        raise ConfigError("records in this dialect can be counted only while they are written")
+    return with_record_count(files, dialect.quote, int(dialect.header))
+
+
 def control_counts(found: DataFrame) -> DataFrame:
     """Read the control files among ``found`` as ``pos_dt`` and ``control_count``: one row per date."""
     return control.with_declared_count(found.where("is_control")).selectExpr(

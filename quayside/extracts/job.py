@@ -4,7 +4,7 @@ One run takes any number of business dates through the same few Spark stages, so
 year costs no more passes over the source than a single day.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.cluster import pin
-from quayside.control.files import count_control_text
+from quayside.control.files import COUNT_FIELDS, count_control_text
 from quayside.errors import ConfigError, NoRecordError, describe
 from quayside.extracts.files import FileSet
 from quayside.functions.dates import DATE_TOKEN
@@ -30,13 +30,17 @@ from quayside.workspace import Workspace
 
 @dataclass(frozen=True)
 class Records:
-    """Source rows, with the business date, order and text that they have in the files."""
+    """Source rows, with the business date, order and text that they have in the files.
+
+    Control files count the written records, unless ``declared`` gives each ``pos_dt`` its ``declared_count``.
+    """
 
     rows: DataFrame
     pos_dt: Column
     order: Order
     text: Column
     framing: Framing
+    declared: DataFrame | None = None
 
     @classmethod
     def delimited(cls, rows: DataFrame, pos_dt: date | str, order: Order, dialect: Dialect = QUOTED_BARS) -> "Records":
@@ -65,6 +69,7 @@ class ExtractJob:
     run_log: RunLog | None = None
     allow_zero_record: bool = True
     copier: Copier = Copier()
+    control_header: tuple[str, ...] = COUNT_FIELDS
 
     @classmethod
     def within(cls, workspace: Workspace, job_nm: str, files: FileSet, allow_zero_record: bool = True) -> "ExtractJob":
@@ -72,23 +77,30 @@ class ExtractJob:
         staging, target, log = (workspace.path(f"{job_nm}/{name}") for name in ("staging", "target", "run_log"))
         return cls(workspace, JobIdentity(job_nm), files, staging, target, RunLog(workspace, log), allow_zero_record)
 
-    def run(self, records: Records, dates: Collection[date] | Mapping[str, date]) -> None:
+    def run(
+        self,
+        records: Records | Callable[[], Records],
+        dates: Collection[date] | Mapping[str, date],
+        bypassed: Collection[date] = (),
+    ) -> None:
         """Extract some business dates, in the place of their earlier files, and log one run for each.
 
         ``dates`` may map scheduler ids to dates. Each id is then logged as a run, and a date that
         several share is extracted once. Dates without rows do not hold up the others: if they are
-        not allowed, ``NoRecordError`` is raised at the end.
+        not allowed, ``NoRecordError`` is raised at the end. If ``records`` is a function that opens the
+        source, its failure is logged too. For ``bypassed`` dates only a declared count is published.
         """
         runs = list(dates.items()) if isinstance(dates, Mapping) else [(None, day) for day in set(dates)]
-        days = sorted({day for _, day in runs})
-        if not days:
+        days = sorted({day for _, day in runs}.difference(bypassed))
+        if not runs:
             return
         try:
+            records = records() if callable(records) else records
             data = self.stage_data(records, days)
             filled = days if self.allow_zero_record else data.agg(F.collect_set("pos_dt")).first()[0]
             if self.target:
                 self.clear(self.target, filled)
-            sealed = self._seal(data)
+            sealed = self._seal(data, records.declared)
         except Exception as error:
             self._log(runs, None, describe(error))
             raise
@@ -131,7 +143,7 @@ class ExtractJob:
         """List what receivers see now; see :meth:`FileSet.find`."""
         return self.files.find(self.workspace.spark, self.target or self.staging)
 
-    def _seal(self, data: DataFrame) -> DataFrame:
+    def _seal(self, data: DataFrame, declared: DataFrame | None) -> DataFrame:
         """Publish staged data files, then write and publish each date's control file.
 
         The shuffle by date holds a control file back until all copies have ended, and it is
@@ -147,11 +159,14 @@ class ExtractJob:
         copies = data.withColumn("error", nothing)
         if self.target:
             copies = copier.copies(data, self.published_path()).withColumn("path", F.col("source_path"))
+        count = F.sum("record_count" if declared is None else "declared_count")
+        if declared is not None:
+            copies = copies.unionByName(declared, allowMissingColumns=True)
         staged = inside(self.staging, self.files.control_file(F.col("pos_dt")))
         dates = copies.groupBy("pos_dt").agg(
             staged.alias("staged"),
             (self.published_path(staged) if self.target else nothing).alias("published"),
-            count_control_text(F.sum("record_count"), self.workspace.started_at, F.col("pos_dt")).alias("text"),
+            count_control_text(count, self.workspace.started_at, F.col("pos_dt"), self.control_header).alias("text"),
             F.min("error").alias("error"),
             *file_lists("part_number"),
         )

@@ -75,11 +75,13 @@ def _with_control_count(rows: DataFrame, found: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(control_counts(found)), "pos_dt", "left")
 
 
-def table_extract_daily(spark: SparkSession, data_dir: str, pos_dt: date = BUSINESS_DATE) -> DataFrame:
+def table_extract_daily(
+    spark: SparkSession, data_dir: str, pos_dt: date = BUSINESS_DATE, query: DatedQuery = DAILY_QUERY
+) -> DataFrame:
     """Extract one business date into files of 1000 records, and return every published record."""
-    rows = query_tables(spark, DAILY_QUERY.bind(pos_dt), {TABLE: table_path(data_dir, TABLE)})
+    tables = {TABLE: table_path(data_dir, TABLE)}
     job = ExtractJob.within(Workspace(spark), "purchase_refs_daily", DAILY_FILES)
-    job.run(Records.delimited(rows, pos_dt, ORDER), [pos_dt])
+    job.run(lambda: Records.delimited(query_tables(spark, query.bind(pos_dt), tables), pos_dt, ORDER), [pos_dt])
     found = job.delivered()
     published = _with_control_count(read_delimited(found, ["pos_dt", "file_name"]), found)
     return published.select("file_name", "record_no", "record", "control_count")
@@ -213,7 +215,7 @@ def change_extract_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     middle = rows.where((changed >= first_cut) & (changed < second_cut))
     late = rows.where((changed >= second_cut) | changed.isNull())
 
-    current = KeyedTable(Table.create(workspace, workspace.path("current"), rows.schema), ["pur_ref_no"], "version_no")
+    current = KeyedTable(workspace, workspace.path("current"), rows.schema, ["pur_ref_no"], "version_no")
     for changes in (early, middle, late, middle):
         catch_up.merge_changes(current, changes)
     return current.read().select(*ORDER, "client_code", "trns_date", "fac_fee_amt", "close_date", "updated_at")

@@ -1,10 +1,19 @@
 """Checking a delivered extract against its source, beyond the count in its control file."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.cluster import pin, store
+from quayside.errors import CountMismatchError
 from quayside.extracts.files import control_counts, read_delimited
-from quayside.extracts.job import Records
+from quayside.extracts.job import ExtractJob, Records
+
+
+def _source_records(records: Records) -> DataFrame:
+    return records.rows.where(records.pos_dt.isNotNull()).select(records.pos_dt.alias("pos_dt"), records.text.alias("record"))
 
 
 def compare_with_source(found: DataFrame, records: Records) -> DataFrame:
@@ -17,9 +26,8 @@ def compare_with_source(found: DataFrame, records: Records) -> DataFrame:
         checksum = F.sum(F.xxhash64("record").cast("decimal(20)"))
         return rows.groupBy("pos_dt").agg(F.count("*").alias(f"{side}_count"), checksum.alias(f"{side}_checksum"))
 
-    source = records.rows.select(records.pos_dt.alias("pos_dt"), records.text.alias("record")).dropna()
     dates = (
-        totals(source, "source")
+        totals(_source_records(records), "source")
         .join(totals(read_delimited(found, ["pos_dt"]), "delivered"), "pos_dt", "full")
         .join(control_counts(found), "pos_dt", "full")
         .fillna(0, ["source_count", "delivered_count"])
@@ -34,3 +42,52 @@ def compare_with_source(found: DataFrame, records: Records) -> DataFrame:
                 WHEN source_checksum <> delivered_checksum THEN 'altered'
                 ELSE 'ok' END AS verdict""",
     )
+
+
+def unmatched_records(found: DataFrame, records: Records) -> DataFrame:
+    """Compare delivered and source records as multisets: how many ``copies`` of each only one ``side`` has."""
+    delivered = read_delimited(found, ["pos_dt"]).selectExpr("pos_dt", "record", "-1 AS weight")
+    both = _source_records(records).withColumn("weight", F.lit(1)).union(delivered)
+    balances = both.groupBy("pos_dt", "record").agg(F.sum("weight").alias("balance")).where("balance <> 0")
+    return balances.selectExpr("pos_dt", "if(balance > 0, 'source', 'published') AS side", "abs(balance) AS copies", "record")
+
+
+def _of_dates(job: ExtractJob, records: Records, dates: list[date]) -> tuple[DataFrame, Records]:
+    rows = records.rows.where(records.pos_dt.isin(dates))
+    return job.delivered().where(F.col("pos_dt").isin(dates)), replace(records, rows=rows)
+
+
+def _faulty_dates(compared: DataFrame) -> list[date]:
+    return [row.pos_dt for row in compared.where("verdict <> 'ok'").select("pos_dt").collect()]
+
+
+def repair(job: ExtractJob, records: Records) -> DataFrame:
+    """Find what the delivered files have lost, gained or changed, and deliver only the affected dates again.
+
+    Checksums clear the sound dates, so only the others' records are shuffled. Returns each date's counts before
+    the repair, its ``verdict`` (``ok``, ``missing``, ``extra`` or ``altered``) and its ``final_count``.
+    """
+    before = pin(compare_with_source(job.delivered(), records))
+    damaged = _faulty_dates(before)
+    unmatched = store(unmatched_records(*_of_dates(job, records, damaged)))
+    job.workspace.report("unmatched_records", unmatched)
+
+    job.run(records, damaged)
+    after = pin(compare_with_source(*_of_dates(job, records, damaged)))
+    if unrepaired := _faulty_dates(after):
+        raise CountMismatchError(f"the files of {', '.join(map(str, sorted(unrepaired)))} still differ from the source")
+
+    sides = unmatched.groupBy("pos_dt").pivot("side", ["source", "published"]).sum("copies")
+    dates = before.join(sides.toDF("pos_dt", "missing_count", "extra_count"), "pos_dt", "left").fillna(0)
+    return dates.join(after.selectExpr("pos_dt", "delivered_count AS repaired_count"), "pos_dt", "left").selectExpr(
+        "pos_dt",
+        "source_count",
+        "delivered_count AS found_count",
+        "missing_count",
+        "extra_count",
+        """CASE WHEN missing_count > 0 AND extra_count > 0 THEN 'altered'
+                WHEN missing_count > 0 THEN 'missing'
+                WHEN extra_count > 0 THEN 'extra'
+                ELSE 'ok' END AS verdict""",
+        "coalesce(repaired_count, delivered_count) AS final_count",
+    )

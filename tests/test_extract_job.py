@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError, NoRecordError, TransferError
@@ -12,7 +13,8 @@ from quayside.extracts import catch_up
 from quayside.extracts.files import FileSet
 from quayside.extracts.job import ExtractJob, Records
 from quayside.extracts.mapping import ColumnMapping, MappedColumn
-from quayside.extracts.verify import compare_with_source
+from quayside.extracts.snapshots import changes_between
+from quayside.extracts.verify import compare_with_source, repair
 from quayside.sinks.files import Copier
 from quayside.sources.datasets import literal_rows
 from tests.support.checks import assert_rows, files_in, local, put_files, reported
@@ -90,6 +92,34 @@ def test_any_failure_is_logged_and_passed_on(job, records):
     assert_rows(logged(job), [("2025-03-31", "FAILED", "ConfigError"), ("2025-04-01", "FAILED", "ConfigError")])
 
 
+def test_a_source_that_cannot_be_opened_is_logged(spark, job):
+    with pytest.raises(AnalysisException):
+        job.run(lambda: Records.delimited(spark.sql("SELECT absent"), MONDAY, []), [MONDAY])
+    assert_rows(logged(job), [("2025-03-31", "FAILED", "AnalysisException")])
+
+
+def test_a_repair_reports_unmatched_records_and_leaves_sound_dates_alone(job, records):
+    job.run(records, [MONDAY, TUESDAY])
+    name, before = "t_20250401_part-1.csv", files_in(job.target)
+    monday_written = written_at(job, "t_20250331_part-0.csv")
+    # The damage is made up for the test.
+    put_files(job.target, {name: before[name].replace(b'"3"', b'"9"')})
+    assert_rows(repair(job, records), [(MONDAY, 1, 1, 0, 0, "ok", 1), (TUESDAY, 3, 3, 1, 1, "altered", 3)])
+    unmatched = {(row["side"], row["record"][:3]) for row in reported(job.workspace, "unmatched_records")}
+    assert unmatched == {("source", '"3"'), ("published", '"9"')}
+    assert files_in(job.target) == before and written_at(job, "t_20250331_part-0.csv") == monday_written
+
+
+def test_changes_between_snapshots_treat_null_as_a_value(spark):
+    columns = "id int, a string, b string"
+    older = literal_rows(spark, [(1, None, "x"), (2, None, "x"), (3, "gone", None), (None, "k", "k")], columns)
+    newer = literal_rows(spark, [(1, None, "x"), (2, "", "X"), (4, None, None), (None, "k", None)], columns)
+    assert_rows(
+        changes_between(older, newer, ["id"]),
+        [("update", "a,b", 2, "", "X"), ("delete", "", 3, "gone", None), ("insert", "", 4, None, None), ("update", "b", None, "k", None)],
+    )
+
+
 def test_catching_up_touches_only_the_dates_that_need_it(job, records):
     job.run(records, [MONDAY])
     monday_written = written_at(job, "t_20250331_part-0.csv")
