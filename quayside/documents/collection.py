@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import parse_iso_instant
-from quayside.functions.json_values import as_string, member, parse_object
+from quayside.functions.json_values import accept_repeated_keys, as_string, member, objects_in, within_limits
 from quayside.functions.text import decode
-from quayside.operators.filters import with_present
 from quayside.operators.ordering import first_per_key, number_rows
 from quayside.sources.listing import find_files
 from quayside.sources.records import read_records
@@ -19,13 +18,25 @@ def read_json_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return numbered.select(F.col("_row_no").alias("doc_seq"), decode(F.col("raw")).alias("doc_json"))
 
 
+def classified(rows: DataFrame) -> DataFrame:
+    """Add ``is_document``, for rows that hold a JSON object, and that object as the variant ``doc``.
+
+    A document that exceeds the limits of Spark's parser fails only the jobs that look at its ``doc``.
+    """
+    accept_repeated_keys(rows.sparkSession)
+    # Catalyst would copy an expression into every filter on it. A generator is evaluated once per row.
+    parsed = rows.select("*", F.posexplode_outer(objects_in(F.col("doc_json"))).alias("is_document", "doc"))
+    is_document = F.col("is_document").isNotNull()
+    return parsed.withColumns({"is_document": is_document, "doc": F.when(is_document, within_limits(F.col("doc")))})
+
+
 def documents(rows: DataFrame) -> DataFrame:
     """Keep the rows that hold a JSON object, and add it as the variant ``doc``."""
-    return with_present(rows, "doc", parse_object(F.col("doc_json")))
+    return classified(rows).where("is_document").drop("is_document")
 
 
 def non_documents(rows: DataFrame) -> DataFrame:
-    return rows.where(parse_object(F.col("doc_json")).isNull())
+    return classified(rows).where("NOT is_document").select(*rows.columns)
 
 
 def object_id(*path: str) -> Column:

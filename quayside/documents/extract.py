@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.cluster import pin
@@ -19,28 +19,24 @@ from quayside.sinks.parts import JSON_ARRAY, Framing
 from quayside.workspace import Workspace
 
 
-def snapshot(selection: Selection) -> Selection:
-    """Run a query once, so that header, records and count all come from one state of the collection."""
-    return Selection(pin(selection.rows.select("doc_seq", "doc_json")), selection.fields)
-
-
-def document_records(
-    selection: Selection, pos_dt: date, extension: str, dialect: Dialect = QUOTED_BARS, plain_cells: bool = True
-) -> Records:
-    """Turn a snapshot into records in cursor order: JSON arrays for the extension ``json``, else delimited.
+def document_records(selection: Selection, pos_dt: date | Column, extension: str, dialect: Dialect = QUOTED_BARS) -> Records:
+    """Turn a selection into records in cursor order: JSON arrays for the extension ``json``, else delimited.
 
     Delimited files have the query's fields as columns, or else all top-level fields in first-seen order.
-    Their ids and times are written as bare text, or as JSON like other objects if ``plain_cells`` is off.
     """
-    if extension.lower() == "json":
+    if is_json(extension):
         text, framing = apply_values(values.plain_json, "string", "doc_json"), JSON_ARRAY
     else:
         names = selection.fields or profile.field_names(selection.rows)
-        cells = apply_values(lambda document: values.cells(document, names, plain_cells), "array<string>", "doc_json")
+        cells = apply_values(lambda document: values.cells(document, names), "array<string>", "doc_json")
         text, framing = dialect.record_of_texts(cells), Framing.delimited(dialect, names)
     return Records(selection.rows, F.lit(pos_dt), ["doc_seq"], text, framing)
 
 
+def is_json(extension: str) -> bool:
+    return extension.lower() == "json"
+
+
 def write_daily_controls(
     workspace: Workspace, rows: DataFrame, time_field: str, files: FileSet, folder: str
 ) -> DataFrame:

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.documents import values
-from quayside.documents.collection import documents, instant
+from quayside.documents.collection import classified, documents, instant
 from quayside.functions.dates import parse_iso_instant
-from quayside.functions.json_values import parse_object
+from quayside.functions.json_values import within_limits
 from quayside.operators.ordering import number_rows
 from quayside.operators.per_row import apply_values
 
 
 def _top_level_fields(docs: DataFrame, *columns) -> DataFrame:
-    keys = F.posexplode(F.array_distinct(F.json_object_keys("doc_json")))
+    keys = F.posexplode(F.array_distinct(within_limits(F.json_object_keys("doc_json"))))
     return docs.select("doc_seq", keys.alias("place", "field_name"), *columns)
 
 
@@ -72,5 +72,5 @@ def schema_drift(rows: DataFrame) -> DataFrame:
 
 def daily_counts(rows: DataFrame, time_field: str) -> DataFrame:
     """Count rows by the UTC date of a ``$date`` field; rows without one have a null ``pos_dt``."""
-    parsed = rows.select(F.explode(F.array(parse_object(F.col("doc_json")))).alias("doc"))
-    return parsed.groupBy(instant(time_field).cast("date").alias("pos_dt")).agg(F.count("*").alias("record_count"))
+    day = instant(time_field).cast("date").alias("pos_dt")
+    return classified(rows).groupBy(day).agg(F.count("*").alias("record_count"))

@@ -1,5 +1,8 @@
 """Extracts and profiles of the campaign documents in a data folder."""
 
+import functools
+import json
+from collections.abc import Callable, Collection
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 from quayside.cluster import spread_scan
 from quayside.documents import profile, tiers
 from quayside.documents.collection import instant, newest_copies, non_documents, object_id
-from quayside.documents.extract import document_records, snapshot, write_daily_controls
+from quayside.documents.extract import document_records, write_daily_controls
+from quayside.documents.incremental import IncrementalExtract, backlog
 from quayside.documents.selection import Selection
 from quayside.extracts.files import FileSet, read_delimited
 from quayside.extracts.job import ExtractJob
@@ -18,14 +22,17 @@ from quayside.functions.delimited import QUOTED_BARS
 from quayside.functions.json_values import as_string, member
 from quayside.functions.text import decode
 from quayside.operators.chains import chain_ends
-from quayside.schedule.period import BUSINESS_DATE
+from quayside.schedule.period import BUSINESS_DATE, CUTOFF, PERIOD
 from quayside.schedule.placeholders import DatedQuery
+from quayside.settings import from_settings
 from quayside.sinks.tables import Table
 from quayside.sources.datasets import load_table
 from quayside.sources.records import read_records
 from quayside.workspace import Workspace
 
 BATCH_SIZE = 10_000
+ALL_DOCUMENTS = DatedQuery("[]")
+INCREMENTAL_CONFIG = Path(__file__).with_name("incremental_extract.json")
 CHANGED_ON_DATE = DatedQuery(file=str(Path(__file__).with_name("changed_on_date.json")))
 
 
@@ -33,31 +40,32 @@ def _collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_scan(load_table(spark, data_dir, "campaign_docs"), "doc_seq")
 
 
-def _quarantine(workspace: Workspace, data_dir: str) -> None:
-    Table.save(workspace, workspace.path("quarantine"), non_documents(_collection(workspace.spark, data_dir)))
-
-
 def _extract(
     spark: SparkSession,
     data_dir: str,
     files: FileSet,
-    query: str,
     pos_dt: date,
-    plain_cells: bool = True,
+    query: DatedQuery = ALL_DOCUMENTS,
+    then: Callable[[Selection], Selection] = lambda selection: selection,
     allow_zero_record: bool = True,
 ) -> tuple[ExtractJob, Selection]:
     workspace = Workspace(spark)
-    selection = snapshot(Selection.of(_collection(spark, data_dir), query))
-    _quarantine(workspace, data_dir)
+
+    @functools.cache
+    def selection() -> Selection:
+        selected, rejected = Selection.snapshot(_collection(spark, data_dir), query.bind(pos_dt))
+        Table.save(workspace, workspace.path("quarantine"), rejected)
+        return then(selected)
+
     job = ExtractJob.within(workspace, "campaigns", files, allow_zero_record)
-    job.run(document_records(selection, pos_dt, files.extension, plain_cells=plain_cells), [pos_dt])
-    return job, selection
+    job.run(lambda: document_records(selection(), pos_dt, files.extension), [pos_dt])
+    return job, selection()
 
 
 def document_extract_tiers_csv(spark: SparkSession, data_dir: str, pos_dt: date = BUSINESS_DATE) -> DataFrame:
     """Flatten the leading tier of each campaign into delimited files, and return the published cells."""
     files = FileSet("campaign_tiers_YYYYMMDD", "csv", BATCH_SIZE)
-    job, selection = _extract(spark, data_dir, files, tiers.leading_tier_query(), pos_dt, plain_cells=False)
+    job, selection = _extract(spark, data_dir, files, pos_dt, then=tiers.leading_tiers)
     fields = F.transform(QUOTED_BARS.split(F.col("record")), QUOTED_BARS.unquote)
     records = read_delimited(job.delivered(), ["part_number"]).withColumn("cells", fields)
     return records.selectExpr(
@@ -67,7 +75,7 @@ def document_extract_tiers_csv(spark: SparkSession, data_dir: str, pos_dt: date
 
 def document_extract_json(spark: SparkSession, data_dir: str, pos_dt: date = BUSINESS_DATE) -> DataFrame:
     """Export the collection as JSON array files with plain values, and return the published documents."""
-    job, _ = _extract(spark, data_dir, FileSet("campaigns_YYYYMMDD", "json", BATCH_SIZE), "[]", pos_dt)
+    job, _ = _extract(spark, data_dir, FileSet("campaigns_YYYYMMDD", "json", BATCH_SIZE), pos_dt)
     # The brackets of an array, and each of its documents, have a line of their own.
     lines = read_records(job.delivered().where("NOT is_control"), ["part_number"])
     return lines.where("record_no > 1 AND records_after > 0").select(
@@ -79,7 +87,7 @@ def document_extract_json(spark: SparkSession, data_dir: str, pos_dt: date = BUS
 
 def document_extract_sparse_csv(spark: SparkSession, data_dir: str, pos_dt: date = BUSINESS_DATE) -> DataFrame:
     """Export documents of varying shape under one header of all their fields; return headers and records."""
-    job, _ = _extract(spark, data_dir, FileSet("campaigns_YYYYMMDD", "csv", BATCH_SIZE), "[]", pos_dt)
+    job, _ = _extract(spark, data_dir, FileSet("campaigns_YYYYMMDD", "csv", BATCH_SIZE), pos_dt)
     return read_delimited(job.delivered(), ["part_number"], with_header=True)
 
 
@@ -93,7 +101,7 @@ def document_extract_time_window(
 ) -> DataFrame:
     """Extract the documents that a stored query selects for one business date, and return them typed."""
     files = FileSet("campaign_changes_YYYYMMDD", extension, BATCH_SIZE)
-    _, selection = _extract(spark, data_dir, files, query.bind(pos_dt), pos_dt, allow_zero_record=allow_zero_record)
+    _, selection = _extract(spark, data_dir, files, pos_dt, query, allow_zero_record=allow_zero_record)
     return selection.parsed().select(
         "doc_seq",
         object_id("_id").alias("doc_id"),
@@ -103,6 +111,16 @@ def document_extract_time_window(
     )
 
 
+def document_incremental_extract(
+    spark: SparkSession, data_dir: str, dates: Collection[date] = PERIOD, bypassed: Collection[date] = (CUTOFF.date(),)
+) -> DataFrame:
+    """Deliver the collection day by day, and show how control counts of all that is due expose a bypassed day."""
+    settings = from_settings(IncrementalExtract, json.loads(INCREMENTAL_CONFIG.read_bytes()), INCREMENTAL_CONFIG.name)
+    job = ExtractJob.within(Workspace(spark), "campaigns", FileSet("campaigns_YYYYMMDD", "json", batch_size=100))
+    settings.run(job, _collection(spark, data_dir), dates, bypassed)
+    return backlog(job.delivered())
+
+
 def document_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the collection's control file for every business date, and return what each says."""
     workspace, files = Workspace(spark), FileSet("campaigns_YYYYMMDD")
@@ -135,7 +153,7 @@ def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all tiers of the newest copy of each campaign as a typed child table."""
     workspace = Workspace(spark)
-    _quarantine(workspace, data_dir)
+    Table.save(workspace, workspace.path("quarantine"), non_documents(_collection(spark, data_dir)))
     return Table.save(workspace, workspace.path("campaign_tiers"), tiers.tier_rows(_collection(spark, data_dir))).read()
 
 

@@ -8,20 +8,22 @@ projections, filters do not look into lists.
 import json
 import operator
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.cluster import pin
 from quayside.documents import values
-from quayside.documents.collection import documents, instant
+from quayside.documents.collection import classified, documents, instant
+from quayside.documents.projection import opened, reshaped, value_of
 from quayside.errors import ConfigError
 from quayside.functions.dates import ISO_INSTANT, parse_iso_instant
 from quayside.functions.json_values import as_boolean, as_integer, as_number, as_string, member
 from quayside.operators.ordering import first_rows
-from quayside.operators.per_row import apply_values
 
 _COMPARISONS = {"$eq": operator.eq, "$gt": operator.gt, "$gte": operator.ge, "$lt": operator.lt, "$lte": operator.le}
 
@@ -34,87 +36,80 @@ def _any(conditions) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def _compare(path: list[str], compare: Callable, literal) -> Column:
-    value = member(F.col("doc"), *path)
-    match literal:
-        case None if compare is operator.eq:
-            outcome = value.isNull() | F.is_variant_null(value)
-        case bool():
-            outcome = compare(as_boolean(value), literal)
-        case values.Number(number):
-            exact = compare(as_integer(value), F.lit(number).try_cast("bigint"))
-            outcome = F.coalesce(exact, compare(as_number(value, "double"), float(number)))
-        case str() if re.fullmatch(ISO_INSTANT, literal):
-            outcome = compare(instant(*path), parse_iso_instant(F.lit(literal)))
-        case str():
-            outcome = compare(as_string(value), literal)
-        case {"$oid": str(text)}:
-            return _compare([*path, "$oid"], compare, text)
-        case _:
-            raise ConfigError(f"{'.'.join(path)} cannot be compared with {values.dump(literal)}")
-    return F.coalesce(outcome, F.lit(False))
-
-
-def _test(path: list[str], name: str, operand) -> Column:
-    match name, operand:
-        case "$ne", _:
-            return ~_test(path, "$eq", operand)
-        case "$in", list():
-            return _any(_test(path, "$eq", literal) for literal in operand)
-        case "$nin", list():
-            return ~_test(path, "$in", operand)
-        case "$exists", bool():
-            return member(F.col("doc"), *path).isNotNull() == operand
-        case _ if name in _COMPARISONS:
-            return _compare(path, _COMPARISONS[name], operand)
-    raise ConfigError(f"the condition {name} is not supported")
-
-
-def _condition(key: str, wanted) -> Column:
-    if key in ("$and", "$or") and isinstance(wanted, list):
-        return (_all if key == "$and" else _any)(map(_filter, wanted))
-    if key.startswith("$"):
-        raise ConfigError(f"the condition {key} is not supported")
-    tests = wanted if isinstance(wanted, dict) and "$oid" not in wanted else {"$eq": wanted}
-    return _all(_test(key.split("."), name, operand) for name, operand in tests.items())
-
-
-def _filter(conditions: dict) -> Column:
-    return _all(_condition(key, wanted) for key, wanted in conditions.items())
-
-
-def _getter(expression) -> Callable:
-    match expression:
-        case str() if expression.startswith("$") and not expression.startswith("$$"):
-            path = expression[1:].split(".")
-            return lambda document: values.follow(document, path)
-        case {"$arrayElemAt": [source, values.Number(number)]}:
-            get_list, place = _getter(source), int(number)
-
-            def element(document):
-                items = get_list(document)
-                return items[place] if type(items) is list and -len(items) <= place < len(items) else values.ABSENT
-
-            return element
-        case {"$literal": constant}:
-            return lambda _: constant
-        case str() | bool() | values.Number() | None if not str(expression).startswith("$"):
-            return lambda _: expression
-    raise ConfigError(f"the expression {values.dump(expression)} is not supported")
-
-
-def _reshape(rows: DataFrame, expressions: dict, keeps: Callable[[str], bool]) -> DataFrame:
-    if any("." in name for name in expressions):
-        raise ConfigError("only top-level fields can be produced")
-    getters = {name: _getter(expression) for name, expression in expressions.items()}
-
-    def reshape(text):
-        document = values.load(text)
-        result = {name: value for name, value in document.items() if keeps(name)}
-        result.update((name, get(document)) for name, get in getters.items())
-        return values.dump({name: value for name, value in result.items() if value is not values.ABSENT})
-
-    return rows.select("doc_seq", apply_values(reshape, "string", "doc_json").alias("doc_json"))
+class _Conditions:
+    """Builds filters on ``doc``. Each time that they compare is worked out once, as a column of :meth:`prepare`."""
+
+    def __init__(self):
+        self._instants: dict[tuple[str, ...], str] = {}
+
+    def of(self, conditions: dict) -> Column:
+        return _all(self._condition(key, wanted) for key, wanted in conditions.items())
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: instant(*path) for path, name in self._instants.items()})
+
+    def _condition(self, key: str, wanted) -> Column:
+        if key in ("$and", "$or") and isinstance(wanted, list):
+            return (_all if key == "$and" else _any)(map(self.of, wanted))
+        if key.startswith("$"):
+            raise ConfigError(f"the condition {key} is not supported")
+        tests = wanted if isinstance(wanted, dict) and "$oid" not in wanted else {"$eq": wanted}
+        return _all(self._test(key.split("."), name, operand) for name, operand in tests.items())
+
+    def _test(self, path: list[str], name: str, operand) -> Column:
+        match name, operand:
+            case "$ne", _:
+                return ~self._test(path, "$eq", operand)
+            case "$in", list():
+                return _any(self._test(path, "$eq", literal) for literal in operand)
+            case "$nin", list():
+                return ~self._test(path, "$in", operand)
+            case "$exists", bool():
+                return member(F.col("doc"), *path).isNotNull() == operand
+            case _ if name in _COMPARISONS:
+                return self._compare(path, _COMPARISONS[name], operand)
+        raise ConfigError(f"the condition {name} is not supported")
+
+    def _compare(self, path: list[str], compare: Callable, literal) -> Column:
+        value = member(F.col("doc"), *path)
+        match literal:
+            case None if compare is operator.eq:
+                outcome = value.isNull() | F.is_variant_null(value)
+            case bool():
+                outcome = compare(as_boolean(value), literal)
+            case values.Number(number):
+                exact = compare(as_integer(value), F.lit(number).try_cast("bigint"))
+                outcome = F.coalesce(exact, compare(as_number(value, "double"), float(number)))
+            case str() if re.fullmatch(ISO_INSTANT, literal):
+                moment = self._instants.setdefault(tuple(path), f"_instant_{len(self._instants)}")
+                outcome = compare(F.col(moment), parse_iso_instant(F.lit(literal)))
+            case str():
+                outcome = compare(as_string(value), literal)
+            case {"$oid": str(text)}:
+                return self._compare([*path, "$oid"], compare, text)
+            case _:
+                raise ConfigError(f"{'.'.join(path)} cannot be compared with {values.dump(literal)}")
+        return F.coalesce(outcome, F.lit(False))
+
+
+def _stages(query: str) -> tuple[dict, list[dict]]:
+    """Split a query into the conditions of its leading ``$match`` stages, and its other stages."""
+    try:
+        stages = values.load(query)
+    except json.JSONDecodeError as error:
+        raise ConfigError(f"the document query is not valid JSON: {error}") from None
+    if not isinstance(stages, list) or not all(isinstance(stage, dict) and len(stage) == 1 for stage in stages):
+        raise ConfigError("a document query is a list of stages with one key each")
+    leading = []
+    while stages and isinstance(stages[0].get("$match"), dict):
+        leading.append(stages.pop(0)["$match"])
+    return {"$and": leading}, stages
+
+
+def _matching(parsed: DataFrame, wanted: dict, also: Column | bool = False) -> DataFrame:
+    conditions = _Conditions()
+    matches = conditions.of(wanted)
+    return conditions.prepare(parsed).where(matches | also).select(*parsed.drop("doc").columns)
 
 
 def _switch(setting) -> bool | None:
@@ -133,39 +128,58 @@ class Selection:
 
     @classmethod
     def of(cls, collection: DataFrame, query: str = "[]") -> "Selection":
-        try:
-            stages = values.load(query)
-        except json.JSONDecodeError as error:
-            raise ConfigError(f"the document query is not valid JSON: {error}") from None
-        if not isinstance(stages, list) or not all(isinstance(stage, dict) and len(stage) == 1 for stage in stages):
-            raise ConfigError("a document query is a list of stages with one key each")
-        return reduce(cls._then, stages, cls(documents(collection)))
+        wanted, stages = _stages(query)
+        return reduce(cls._then, stages, cls(_matching(documents(collection), wanted)))
+
+    @classmethod
+    def snapshot(cls, collection: DataFrame, query: str = "[]") -> tuple["Selection", DataFrame]:
+        """Read a collection once, for a query's selection and for the rows that are no documents.
+
+        Header, records, count and quarantine then all come from one state of the collection.
+        """
+        wanted, stages = _stages(query)
+        rows = pin(_matching(classified(collection), wanted, also=~F.col("is_document")))
+        selected, rejected = (rows.where(F.col("is_document") == kind).drop("is_document") for kind in (True, False))
+        return reduce(cls._then, stages, cls(selected)), rejected
 
     def parsed(self) -> DataFrame:
         """Return the rows with the variant ``doc``."""
-        return self.rows if "doc" in self.rows.columns else documents(self.rows)
+        return documents(self.rows)
 
     def _then(self, stage: dict) -> "Selection":
         match stage:
             case {"$match": dict(conditions)}:
-                return Selection(self.parsed().where(_filter(conditions)), self.fields)
+                return Selection(_matching(self.parsed(), conditions), self.fields)
             case {"$project": dict(settings)}:
                 return self._project(settings)
             case {"$addFields": dict(added)} | {"$set": dict(added)}:
                 fields = None if self.fields is None else list(dict.fromkeys([*self.fields, *added]))
-                return Selection(_reshape(self.rows, added, keeps=lambda _: True), fields)
+                new = {name: value_of(expression) for name, expression in added.items()}
+                return Selection(reshaped(opened(self.rows), new, keep_others=True), fields)
             case {"$limit": values.Number(limit)} if limit.isdigit():
-                return Selection(first_rows(self.rows.drop("doc"), ["doc_seq"], int(limit)), self.fields)
+                return Selection(first_rows(self.rows, ["doc_seq"], int(limit)), self.fields)
         raise ConfigError(f"the stage {values.dump(stage)} is not supported")
 
     def _project(self, settings: dict) -> "Selection":
-        dropped = {name for name, setting in settings.items() if _switch(setting) is False}
-        if dropped == settings.keys():
+        dropped = {name: F.lit(None).cast("string") for name, setting in settings.items() if _switch(setting) is False}
+        if dropped.keys() == settings.keys():
             fields = self.fields and [name for name in self.fields if name not in dropped]
-            return Selection(_reshape(self.rows, {}, keeps=lambda name: name not in dropped), fields)
+            return Selection(reshaped(opened(self.rows), dropped, keep_others=True), fields)
         wanted = {
-            name: f"${name}" if _switch(setting) else setting
+            name: value_of(f"${name}" if _switch(setting) else setting)
             for name, setting in {"_id": True, **settings}.items()
             if name not in dropped
         }
-        return Selection(_reshape(self.rows, wanted, keeps=lambda _: False), list(wanted))
+        return Selection(reshaped(opened(self.rows), wanted), list(wanted))
+
+
+def select_by_date(collection: DataFrame, queries: Mapping[date, str]) -> DataFrame:
+    """Run one query of ``$match`` stages per business date, all in one scan; each match gets its ``pos_dt``."""
+    conditions, dates = _Conditions(), []
+    for day, query in queries.items():
+        wanted, stages = _stages(query)
+        if stages:
+            raise ConfigError("queries for many dates at once can only have $match stages")
+        dates.append(F.when(conditions.of(wanted), F.lit(day)))
+    pos_dt = F.explode(F.array_compact(F.array(*dates).cast("array<date>")))
+    return conditions.prepare(documents(collection)).select("doc_seq", "doc_json", pos_dt.alias("pos_dt"))

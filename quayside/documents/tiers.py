@@ -1,21 +1,35 @@
 """The reward tiers of campaign documents."""
 
-import json
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.documents import verbatim
 from quayside.documents.collection import newest_copies
+from quayside.documents.projection import DOCUMENT, opened, reshaped
+from quayside.documents.selection import Selection
 from quayside.functions.json_values import as_integer, as_number, as_string, member
 
+CAMPAIGN_FIELDS = ("campaign_id", "cis_id", "campaign_name")
 TIER_FIELDS = ("tier_id", "tier_name", "start_progress", "end_progress", "unit", "point_amount", "group_id", "remain")
 
 
-def leading_tier_query() -> str:
-    """Return the document query that puts, for each tier field, its first occurrence beside the campaign."""
-    campaign = {"_id": 0, "doc_id": "$_id.$oid", "campaign_id": 1, "cis_id": 1, "campaign_name": 1}
-    tier = {f"tier_{name}": {"$arrayElemAt": [f"$tiers.{name}", 0]} for name in TIER_FIELDS}
-    return json.dumps([{"$project": campaign | tier}])
+def leading_tiers(selection: Selection) -> Selection:
+    """Put each tier field beside the campaign, from the first object of the ``tiers`` list that has it."""
+    top = verbatim.members(F.col(DOCUMENT), ["_id", *CAMPAIGN_FIELDS, "tiers"])
+    tiers = verbatim.elements(verbatim.member(F.col("top"), "tiers"))
+    rows = opened(selection.rows).withColumn("top", top)
+    rows = rows.withColumn("tiers", F.transform(tiers, lambda tier: verbatim.members(tier, TIER_FIELDS)))
+
+    def first_present(name: str) -> Column:
+        return F.get(F.array_compact(verbatim.member(F.col("tiers"), name)), 0)
+
+    identifier = verbatim.members(verbatim.member(F.col("top"), "_id"), ["$oid"])
+    fields = {
+        "doc_id": verbatim.string_only(verbatim.member(identifier, "$oid")),
+        **{name: verbatim.member(F.col("top"), name) for name in CAMPAIGN_FIELDS},
+        **{f"tier_{name}": first_present(name) for name in TIER_FIELDS},
+    }
+    return Selection(reshaped(rows, fields), list(fields))
 
 
 def tier_rows(collection: DataFrame) -> DataFrame:

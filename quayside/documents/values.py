@@ -18,8 +18,6 @@ from quayside.functions.dates import ISO_INSTANT
 # The keys that mark a database type in extended JSON, in order of precedence.
 TYPE_KEYS = ("$ref", "$oid", "$date", "$timestamp", "$binary")
 
-ABSENT = ...
-
 _INSTANT = re.compile(ISO_INSTANT)
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
@@ -89,33 +87,23 @@ def plain_json(text: str) -> str:
     return dump(_PLAIN_DECODER.decode(text))
 
 
-def _cell(value, plain: bool) -> str:
+def _cell(value) -> str:
     match value:
         case None:
             return ""
         case bool() | str():
             return _storable(str(value))
-        case {"$oid": str(text)} if plain and len(value) == 1:
+        case {"$oid": str(text)} if len(value) == 1:
             return _storable(text)
-        case {"$date": str(text)} if plain and len(value) == 1:
+        case {"$date": str(text)} if len(value) == 1:
             return _instant(text, " ") or dump(value)
     return dump(value)
 
 
-def cells(text: str, names: Sequence[str], plain: bool) -> list[str]:
-    """Return the text of the named top-level fields; with ``plain``, an id or a time loses its wrapper."""
+def cells(text: str, names: Sequence[str]) -> list[str]:
+    """Return the text of the named top-level fields; an id or a time loses its wrapper."""
     document = load(text)
-    return [_cell(document.get(name), plain) for name in names]
-
-
-def follow(value, path: Sequence[str]):
-    """Descend through keys. A list yields the results of those of its objects that have the path."""
-    for depth, key in enumerate(path):
-        if type(value) is list:
-            found, rest = [item[key] for item in value if type(item) is dict and key in item], path[depth + 1 :]
-            return [end for item in found if (end := follow(item, rest)) is not ABSENT] if rest else found
-        value = value.get(key, ABSENT) if type(value) is dict else ABSENT
-    return value
+    return [_cell(document.get(name)) for name in names]
 
 
 def _members(pointer: str, value: dict) -> list[tuple[str, object]]:

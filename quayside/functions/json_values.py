@@ -7,23 +7,63 @@ from pyspark.sql import functions as F
 
 from quayside.functions.binding import let
 
+# Spark's parser gives up at 1,000 levels, numbers of 1,000 digits, and far longer keys and strings.
+_SHORTEST_OVER_LIMITS = 1000
 _END_MARK = uuid.uuid4().hex
 
+# The grammar of JSON, in which ``\x01`` stands for a string and ``\x02`` for any other value.
+_STRING = r'''"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'''
+_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
+_FLAT = r"\{(?:\x01:[\x01\x02](?:,\x01:[\x01\x02])*+)?\}|\[(?:[\x01\x02](?:,[\x01\x02])*+)?\]"
 
-def parse_object(text: Column) -> Column:
-    """Parse text that is exactly one JSON object; anything else gives null.
 
-    Spark's parser ignores what follows the first value. The text is therefore parsed as the head of
-    a list, and counts only if the next element is the mark that was put there. Of repeated keys the
-    last one counts; the session is set up to accept them.
-    """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of repeated keys count, as JSON readers usually do. Spark offers this only for a whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _parse_within_limits(text: Column) -> Column:
+    """Spark's parser ignores what follows the first value, so the text is parsed as the head of a marked list."""
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
     def head_if_alone(items: Column) -> Column:
         return F.when(F.try_variant_get(items, "$[1]", "string") == _END_MARK, F.variant_get(items, "$[0]", "variant"))
 
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), let(listed, head_if_alone))
+    return let(listed, head_if_alone)
+
+
+def _is_json(text: Column) -> Column:
+    """Check text of any size and depth, by reducing its innermost objects and lists until one value is left."""
+
+    def reduce_once(outline: Column, _: Column) -> Column:
+        return F.when(outline.rlike(_FLAT), F.regexp_replace(outline, _FLAT, "\x02")).when(outline == "\x02", outline)
+
+    tokens = F.regexp_replace(F.regexp_replace(text, _STRING, "\x01"), _SCALAR, "\x02")
+    levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\]}]")))
+    return ~text.rlike(r"[\x01\x02]") & (F.aggregate(levels, F.translate(tokens, " \t\r\n", ""), reduce_once) == "\x02")
+
+
+def objects_in(text: Column) -> Column:
+    """Return a list of one variant if the text is exactly one JSON object, and else null.
+
+    The variant is null if the object is valid but too large for Spark's parser; see :func:`within_limits`.
+    """
+
+    def if_valid(parsed: Column) -> Column:
+        is_oversized = (F.octet_length(text) >= _SHORTEST_OVER_LIMITS) & _is_json(text)
+        return F.when(parsed.isNotNull() | is_oversized, F.array(parsed))
+
+    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), let(_parse_within_limits(text), if_valid))
+
+
+def within_limits(parsed: Column) -> Column:
+    """Fail where Spark's parser gave up on a valid object, which must not pass for a malformed one."""
+    return F.coalesce(parsed, F.raise_error(F.lit("a valid JSON object exceeds the limits of Spark's parser")))
+
+
+def parse_object(text: Column) -> Column:
+    """Parse text that is exactly one JSON object; anything else gives null."""
+    return F.transform(objects_in(text), within_limits)[0]
 
 
 def member(value: Column, *names: str) -> Column:

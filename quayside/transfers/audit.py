@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import seconds_between
-from quayside.functions.json_values import as_integer, as_string, member, parse_object
+from quayside.functions.json_values import accept_repeated_keys, as_integer, as_string, member, parse_object
 from quayside.functions.text import parse_integer
 
 MAX_ATTEMPTS = 5
@@ -33,6 +33,7 @@ def progress_lines(lines: DataFrame) -> DataFrame:
 
     All are null in a line that is no progress or end-of-job message with a JSON object as its content.
     """
+    accept_repeated_keys(lines.sparkSession)
     line, content = F.col("line"), F.col("content")
     message_type = member(line, "MessageType").try_cast("string")
     inner = F.when(message_type.isin(PROGRESS, END_OF_JOB), as_string(member(line, "MessageContent")))

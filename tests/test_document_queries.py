@@ -1,21 +1,33 @@
 """The document queries against plain Python over all documents."""
 
 import base64
+import csv
 import json
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from quayside.documents import queries
 from quayside.documents.tiers import TIER_FIELDS
-from tests.support.checks import assert_rows
+from quayside.runs.log import RunLog
+from quayside.schedule.period import PERIOD
+from quayside.sinks.tables import Table
+from tests.support.checks import assert_rows, files_in
 
 pytestmark = pytest.mark.usefixtures("query_paths")
 
+BATCH_SIZE = 50
+
+
+@pytest.fixture(autouse=True)
+def small_files_in_a_known_workspace(monkeypatch, workspace):
+    monkeypatch.setattr(queries, "BATCH_SIZE", BATCH_SIZE)
+    monkeypatch.setattr(queries, "Workspace", lambda _: workspace)
+
 
 @dataclass
 class Written:
@@ -80,11 +92,11 @@ def plain(value):
         return "Timestamp({t.text}, {i.text})".format(**value["$timestamp"])
     if "$binary" in value:
         return base64.b64decode(value["$binary"]["base64"]).decode(errors="ignore")
-    return value.get("$oid") or {key: plain(item) for key, item in value.items()}
+    return text_at(value, "$oid") or {key: plain(item) for key, item in value.items()}
 
 
 def placed(documents):
-    return [(place // 10_000, place % 10_000 + 1, document) for place, document in enumerate(documents.values())]
+    return [(place // BATCH_SIZE, place % BATCH_SIZE + 1, document) for place, document in enumerate(documents.values())]
 
 
 def newest(documents):
@@ -95,9 +107,27 @@ def step(key):
     return "/" + key.replace("~", "~0").replace("/", "~1")
 
 
-def test_json_extract(spark, data_dir, documents):
+def test_json_extract(spark, data_dir, documents, tables, workspace):
     expected = [(part, number, compact(plain(document))) for part, number, document in placed(documents)]
     assert_rows(queries.document_extract_json(spark, data_dir), expected)
+    rejected = [tuple(row.values()) for row in tables["campaign_docs"] if row["doc_seq"] not in documents]
+    assert_rows(Table(workspace, workspace.path("quarantine")).read(), rejected)
+
+
+def test_incremental_extract(spark, data_dir, documents, workspace):
+    dated = [(moment.date(), doc) for doc in documents.values() if (moment := instant(text_at(doc, "updated_at", "$date")))]
+    expected, received = [], 0
+    for day in PERIOD:
+        count = 0 if day == date(2025, 4, 8) else sum(changed == day for changed, _ in dated)
+        file_count = 0 if day == date(2025, 4, 8) else max(-(-count // 100), 1)
+        due, received = sum(changed <= day for changed, _ in dated), received + count
+        expected.append((day, file_count, count, due, received, due - received))
+    assert_rows(queries.document_incremental_extract(spark, data_dir), expected)
+
+    lines = [compact(plain(doc)) for changed, doc in dated if changed == date(2025, 4, 1)][:100]
+    assert files_in(workspace.path("campaigns/target"))["campaigns_20250401_part-0.json"].decode() == "[\n%s\n]\n" % ",\n".join(lines)
+    logged = RunLog(workspace, workspace.path("campaigns/run_log")).load()
+    assert_rows(logged.select("pos_dt", "job_status"), [(str(day), "SUCCESS") for day in PERIOD])
 
 
 def test_sparse_extract(spark, data_dir, documents):
@@ -124,7 +154,7 @@ def test_leading_tier_extract(spark, data_dir, documents):
     assert_rows(queries.document_extract_tiers_csv(spark, data_dir), expected)
 
 
-def test_time_window(spark, data_dir, documents):
+def test_time_window(spark, data_dir, documents, workspace):
     expected = [
         (seq, text_at(document, "_id", "$oid"), text_at(document, "campaign_id"), moment, "2025-04-01")
         for seq, document in documents.items()
@@ -132,6 +162,10 @@ def test_time_window(spark, data_dir, documents):
         and datetime(2025, 4, 1) <= moment <= datetime(2025, 4, 1, 23, 59, 59, 999_000)
     ]
     assert_rows(queries.document_extract_time_window(spark, data_dir), expected)
+    names, published = ["_id", "campaign_id", "updated_at"], files_in(workspace.path("campaigns/target"))
+    records = [[*(cell(documents[seq].get(name)) for name in names), "2025-04-01"] for seq, *_ in expected]
+    first_file = published["campaign_changes_20250401_part-0.csv"].decode().splitlines()
+    assert list(csv.reader(first_file, delimiter="|")) == [[*names, "pos_date"], *records[:BATCH_SIZE]]
 
 
 def test_control_totals(spark, data_dir, documents):

@@ -3,12 +3,17 @@
 import json
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from quayside.documents import values
+from quayside.cluster import pin
+from quayside.documents import profile, tiers, values
+from quayside.documents.extract import document_records
+from quayside.documents.queries import CHANGED_ON_DATE
 from quayside.documents.selection import Selection
 from quayside.errors import ConfigError
-from quayside.sources.datasets import SCHEMAS, literal_rows
-from tests.support.checks import assert_rows
+from quayside.sources.datasets import SCHEMAS, literal_rows, load_table
+from tests.support.checks import assert_rows, plan_of
+from tests.support.odd_rows import DAY
 
 DOCUMENTS = [
     '{"_id":{"$oid":"a"},"n":7,"on":true,"items":[{"x":1.10},{},{"x":null}]}',
@@ -73,3 +78,40 @@ def test_deep_nesting_half_surrogates_and_malformed_typed_values():
     assert values.plain_json(r'{"a":"\ud83d"}') == '{"a":"\ufffd"}'
     malformed = '{"a":{"$date":"2025-02-30T00:00:00Z"},"b":{"$oid":7},"c":{"$binary":{"base64":"a"}}}'
     assert values.plain_json(malformed) == malformed
+
+
+def test_added_fields_replace_in_place_and_absent_values_remove(spark):
+    rows = literal_rows(spark, [(1, r' {"a" : 1e3, "b\"":{"z":-0,"y":"\\"},"c":3, "d":[[1]]}')], SCHEMAS["campaign_docs"])
+    selection = Selection.of(rows, '[{"$set": {"a": "$b\\".z", "c": "$absent", "e": {"$literal": [1.0, null]}, "f": "$d.x"}}]')
+    assert values.plain_json(selection.rows.first().doc_json) == r'{"a":-0,"b\"":{"z":-0,"y":"\\"},"d":[[1]],"e":[1.0,null],"f":[]}'
+
+
+OVERSIZED = {
+    "deep": lambda: '{"a":' * 1100 + "1" + "}" * 1100,
+    "long string": lambda: '{"a":"%s"}' % ("x" * 20_000_001),
+    "long number": lambda: '{"a":%s}' % ("7" * 1100),
+    "long key": lambda: '{"%s":1}' % ("k" * 50_001),
+}
+
+
+@pytest.mark.parametrize("kind", OVERSIZED)
+def test_a_document_beyond_the_limits_of_the_parser_is_extracted_or_fails_loudly(spark, kind):
+    text = OVERSIZED[kind]()
+    malformed = [text[:-1], text.replace(":", ",", 1), text + "}"]
+    rows = literal_rows(spark, enumerate([text, *malformed]), SCHEMAS["campaign_docs"])
+    selection, rejected = Selection.snapshot(rows)
+    records = document_records(selection, DAY, "json")
+    assert [row[0] == text for row in records.rows.select(records.text).collect()] == [True]
+    assert_rows(rejected.select("doc_seq"), [(1,), (2,), (3,)])
+    with pytest.raises(SparkRuntimeException, match="exceeds the limits"):
+        profile.field_order(selection.rows).collect()
+
+
+@pytest.mark.parametrize(("query", "then"), [(CHANGED_ON_DATE.bind(DAY), lambda same: same), ("[]", tiers.leading_tiers)])
+def test_an_extract_scans_its_source_once_and_passes_through_python_once(spark, data_dir, monkeypatch, query, then):
+    plans = []
+    monkeypatch.setattr("quayside.documents.selection.pin", lambda rows: plans.append(plan_of(rows)) or pin(rows))
+    selection, rejected = Selection.snapshot(load_table(spark, data_dir, "campaign_docs"), query)
+    records = document_records(then(selection), DAY, "csv")
+    plan = "".join([*plans, plan_of(rejected), plan_of(records.rows.select(records.text))])
+    assert plan.count("FileScan") == plan.count("parseJson") == plan.count("EvalPython") == 1
