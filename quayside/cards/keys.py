@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from quayside.cards import layout
 from quayside.cluster import pin, spread
 from quayside.control.files import control_text
+from quayside.errors import ConfigError
 from quayside.functions.ciphers import encrypt_to_hex, fills_blocks, key_of_date
-from quayside.functions.delimited import PLAIN_BARS
-from quayside.functions.text import trim
+from quayside.functions.delimited import PLAIN_BARS, Dialect
+from quayside.functions.text import empty_to_null, trim
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import number_rows
 from quayside.sinks.files import write_files
 from quayside.sinks.parts import Framing, write_parts
 from quayside.sources.fixed_width import Field, Layout
+from quayside.sources.records import with_record_at
 from quayside.workspace import Workspace
 
 EXTENSION = ".key"
@@ -42,13 +44,36 @@ class KeyPosition:
     footer_lines: int = 0
     charset: str = layout.CHARSET
 
+    @property
+    def _field(self) -> Field:
+        return Field("hsm_key", self.offset, self.size)
+
+    def read_first(self, files: DataFrame) -> DataFrame:
+        """Read ``hsm_key`` from the first line that is not skipped. Only the head of each file is read."""
+        heads = with_record_at(files, self.header_lines + 1, strip_cr=False, followed_by=self.footer_lines)
+        key = empty_to_null(trim(self._field.text(F.col("raw"), self.charset)))
+        return heads.where("raw IS NOT NULL").withColumn("hsm_key", key)
+
     def read(self, files: DataFrame) -> DataFrame:
         """Read ``hsm_key`` from every line; it is null where blank."""
-        field = Field("hsm_key", self.offset, self.size)
-        lines = Layout((field,), self.charset, self.header_lines, self.footer_lines, missing_words=())
+        lines = Layout((self._field,), self.charset, self.header_lines, self.footer_lines, missing_words=())
         return lines.read(files, [*_DELIVERY, "file_order"])
 
 
+@dataclass(frozen=True)
+class KeyFormat:
+    """How a receiver wants its key files: its own names for the fields, its dialect and its file ending."""
+
+    header: tuple[str, ...] = ()
+    dialect: Dialect = PLAIN_BARS
+    extension: str = EXTENSION
+
+    def names(self, fields: list[str]) -> list[str]:
+        if self.header and len(set(self.header)) != len(fields):
+            raise ConfigError(f"the header needs a different name for each of {', '.join(fields)}")
+        return list(self.header or fields)
+
+
 @dataclass(frozen=True)
 class KeyFiles:
     """The keys that were found, and the key files that were written."""
@@ -66,22 +91,23 @@ def with_encrypted_key(keys: DataFrame, device: DataFrame) -> DataFrame:
     )
 
 
-def _data_files(files: DataFrame) -> DataFrame:
-    return files.where(~F.col("path").endswith(EXTENSION))
+def data_files(files: DataFrame, form: KeyFormat) -> DataFrame:
+    return files.where(~F.col("path").endswith(form.extension))
 
 
 def _today(workspace: Workspace) -> Column:
     return F.lit(workspace.started_at.date().isoformat())
 
 
-def write_header_keys(workspace: Workspace, files: DataFrame, position: KeyPosition, device: DataFrame) -> KeyFiles:
+def write_header_keys(
+    workspace: Workspace, files: DataFrame, position: KeyPosition, device: DataFrame, form: KeyFormat = KeyFormat()
+) -> KeyFiles:
     """Make each delivery's key file from the key in its first line.
 
     The ``status`` of a delivery is ``ok``, ``no_key`` or ``unusable``; only the first gets a file.
     """
-    files = _data_files(files)
-    first_key = F.min_by("hsm_key", F.struct("file_order", "line_no")).alias("hsm_key")
-    found = position.read(files).where(F.col("line_no") == position.header_lines + 1).groupBy("key_path").agg(first_key)
+    files = data_files(files, form)
+    found = position.read_first(files).groupBy("key_path").agg(F.min_by("hsm_key", "file_order").alias("hsm_key"))
     deliveries = files.select(*_DELIVERY).distinct().join(found, "key_path", "left")
     status = F.expr("CASE WHEN hsm_key IS NULL THEN 'no_key' WHEN encrypted_key IS NULL THEN 'unusable' ELSE 'ok' END")
     keys = pin(
@@ -90,32 +116,44 @@ def write_header_keys(workspace: Workspace, files: DataFrame, position: KeyPosit
         )
     )
 
-    text = control_text({name: F.col(name) for name in HEADER_FORM}, PLAIN_BARS)
-    written = write_files(spread(keys.where("status = 'ok'"), "key_path"), F.col("key_path"), text)
+    text = control_text(dict(zip(form.names(HEADER_FORM), map(F.col, HEADER_FORM))), form.dialect)
+    usable = spread(keys.where("status = 'ok'"), "key_path")
+    written = write_files(usable, F.col("key_path"), text, encoding=form.dialect.encoding)
     workspace.report("failed_deliveries", keys.where("status <> 'ok'").select("data_file_name", "hsm_key", "status"))
     return KeyFiles(keys, written)
 
 
-def write_body_keys(workspace: Workspace, files: DataFrame, position: KeyPosition, device: DataFrame) -> KeyFiles:
-    """Make each delivery's key file from the distinct keys in its lines, numbered by first appearance."""
-    files = _data_files(files)
-    used = (
-        position.read(files)
-        .groupBy(*_DELIVERY, "hsm_key")
-        .agg(F.min(F.struct("file_order", "line_no")).alias("first_seen"), F.count("*").alias("line_count"))
+def distinct_keys(workspace: Workspace, lines: DataFrame, device: DataFrame) -> DataFrame:
+    """Encrypt each delivery's distinct ``hsm_key``, note where it is ``first_seen``, and report blank and unusable ones."""
+    used = lines.groupBy(*_DELIVERY, "hsm_key").agg(
+        F.min(F.struct("file_order", "line_no")).alias("first_seen"), F.count("*").alias("line_count")
     )
     resolved = pin(with_encrypted_key(used, device).withColumn("date_of_generated_key", _today(workspace)))
     problems = resolved.where("encrypted_key IS NULL").selectExpr(
         "data_file_name", "hsm_key", "line_count", "if(hsm_key IS NULL, 'blank', 'unusable') AS problem"
     )
     workspace.report("key_problems", problems)
+    return resolved
+
 
-    keys = number_rows(resolved.where("hsm_key IS NOT NULL"), _DELIVERY, ["first_seen"])
-    record, framing = PLAIN_BARS.record(keys.select(*BODY_FORM).schema), Framing.delimited(PLAIN_BARS, BODY_FORM)
-    written = write_parts(keys, _DELIVERY, F.col("key_path"), record, framing, expected=files)
+def write_key_records(used: DataFrame, deliveries: DataFrame, form: KeyFormat) -> KeyFiles:
+    """Write keys from :func:`distinct_keys` in order of appearance. Each of ``deliveries`` gets a file, even without any."""
+    keys = number_rows(used, _DELIVERY, ["first_seen"])
+    record = form.dialect.record(keys.select(*BODY_FORM).schema)
+    framing = Framing.delimited(form.dialect, form.names(BODY_FORM))
+    written = write_parts(keys, _DELIVERY, F.col("key_path"), record, framing, expected=deliveries)
     return KeyFiles(keys.withColumn("key_no", F.col("_row_no").cast("int")), written)
 
 
+def write_body_keys(
+    workspace: Workspace, files: DataFrame, position: KeyPosition, device: DataFrame, form: KeyFormat = KeyFormat()
+) -> KeyFiles:
+    """Make each delivery's key file from the distinct keys in its lines, numbered by first appearance."""
+    files = data_files(files, form)
+    used = distinct_keys(workspace, position.read(files), device)
+    return write_key_records(used.where("hsm_key IS NOT NULL"), files, form)
+
+
 def transaction_key() -> Column:
     """Return the wrapped key of a stored detail line of a transaction feed; null for other lines."""
     is_transaction = F.col("feed").startswith(layout.TRANSACTION_FEEDS) & layout.starts_with(layout.DETAIL)

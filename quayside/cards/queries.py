@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.cards import deliveries, keys, layout, numbers, zipped
-from quayside.cards.keys import KeyPosition
+from quayside.cards import deliveries, handover, keys, layout, numbers, zipped
+from quayside.cards.keys import KeyFormat, KeyPosition
 from quayside.cluster import pin, spread_scan, store
 from quayside.functions import paths
 from quayside.functions.ciphers import aes_key
+from quayside.functions.delimited import Dialect
 from quayside.inbound.landing import restore_landing
 from quayside.operators.joins import lookup
 from quayside.sinks.tables import Table, save_with_quarantine
@@ -17,6 +18,7 @@ from quayside.workspace import Workspace
 
 KEY_IN_HEADER = KeyPosition(layout.HEADER_KEY.offset, layout.HEADER_KEY.size, footer_lines=1)
 KEY_IN_BODY = KeyPosition(layout.LINE_KEY.offset, layout.LINE_KEY.size, header_lines=1, footer_lines=1)
+RECEIVER_FORMAT = KeyFormat(("KEY_DATE", "MADE_ON", "KEY", "WRAPPED", "FILE"), Dialect(";", "'", quoting="all"))
 # Protects nothing; real runs pass their own key.
 EXAMPLE_KEY = "0123456789abcdef" * 2
 
@@ -89,6 +91,13 @@ def key_file_from_archive(spark: SparkSession, data_dir: str, position: KeyPosit
     return key_rows.select("archive_path", *_KEY_COLUMNS)
 
 
+def key_file_handover(spark: SparkSession, data_dir: str, form: KeyFormat = RECEIVER_FORMAT) -> DataFrame:
+    """Write key files in a receiver's format, and prove from them alone that their keys open the card numbers."""
+    workspace, details = Workspace(spark), handover.transaction_details(_lines(spark, data_dir))
+    files = handover.write_key_files(workspace, details, _device(spark, data_dir), workspace.path("keys"), form)
+    return handover.prove_key_files(files, details, form)
+
+
 def key_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every wrapped key in use, how widely it is used, and whether the key device resolves it."""
     return keys.key_coverage(_lines(spark, data_dir), _device(spark, data_dir))
@@ -103,7 +112,7 @@ def card_number_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-encrypt card numbers from the senders' many keys to the one key of their business date."""
     workspace = Workspace(spark)
     lines = numbers.rekeyed_lines(_lines(spark, data_dir), _device(spark, data_dir))
-    stored = save_with_quarantine(workspace, lines, workspace.path("rekeyed"), workspace.path("quarantine"), ["pos_dt"])
+    stored = save_with_quarantine(workspace, lines, workspace.path("rekeyed"), ["pos_dt"])
     return stored.select(*layout.LINE, "new_cipher")
 
 

@@ -38,7 +38,7 @@ def publish_with_keys(
         "key_path": paths.inside(landing.folder, "out_dir", F.concat(name, F.lit(keys.EXTENSION))),
         "file_order": F.col("member_name"),
     }
-    cards = members.where(wildcard_match(F.col("member_name"), F.lit(CARD_MEMBERS))).withColumns(delivery)
+    cards = members.where(wildcard_match(paths.file_name("member_name"), F.lit(CARD_MEMBERS))).withColumns(delivery)
     made = keys.write_body_keys(workspace, cards, position, device)
 
     deliveries = pin(cards.select("archive_path", "key_path").distinct())

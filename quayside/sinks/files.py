@@ -16,14 +16,16 @@ from quayside.operators.per_row import expand_rows, for_each_row
 FINGERPRINT = "size_bytes bigint, sha256 string"
 
 
-def write_files(rows: DataFrame, path: Column, content: Column, keep: Sequence[str] = ()) -> DataFrame:
+def write_files(
+    rows: DataFrame, path: Column, content: Column, keep: Sequence[str] = (), encoding: str | None = None
+) -> DataFrame:
     """Write one file per row, replacing an earlier one, in the partitions that the rows are in.
 
-    Returns the ``keep`` columns, ``path``, ``size_bytes`` and ``sha256``. Text is written as UTF-8.
+    Returns the ``keep`` columns, ``path``, ``size_bytes`` and ``sha256``. Text is written as UTF-8 by default.
     """
 
     def write(location, data):
-        yield storage.write_file(location, [data])
+        yield storage.write_file(location, [data.decode().encode(encoding) if encoding else data])
 
     files = rows.select(*keep, path.alias("path"), content.cast("binary").alias("content"))
     return pin(expand_rows(files, write, ["path", "content"], FINGERPRINT, keep=[*keep, "path"]))

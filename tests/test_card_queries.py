@@ -9,7 +9,6 @@ from decimal import Decimal
 import pytest
 
 from quayside.cards import queries
-from quayside.sources.fixed_width import MISSING_WORDS
 from quayside.streaming.queries import stream_key_files
 from tests.support import crypto
 from tests.support.checks import assert_rows
@@ -17,6 +16,8 @@ from tests.support.landed import ending_in, members_of
 
 pytestmark = pytest.mark.usefixtures("query_paths")
 
+MISSING_WORDS = [*"NA N/A n/a NULL null NaN nan -NaN -nan None <NA> #NA #N/A 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split(), "#N/A N/A"]
+
 
 @pytest.fixture(scope="module")
 def files(tables):
@@ -140,14 +141,30 @@ def test_key_file_from_archive(spark, data_dir, tables, device):
             day = datetime.strptime(path[-13:], "_%Y%m%d.zip").date()
         except ValueError:
             continue
-        cards = [
-            data for name, data in sorted((members_of(content) or {}).items()) if re.fullmatch(r"cardtxn_.*\.txt", name)
-        ]
+        members = sorted((members_of(content) or {}).items())
+        cards = [data for name, data in members if re.fullmatch(r"(.*/)?cardtxn_[^/]*\.txt", name)]
         lines = [line for data in cards for line in data.removesuffix(b"\n").split(b"\n")[1:-1]]
         expected += [(path, *row) for row in key_rows(lines, day, device)]
     assert_rows(queries.key_file_from_archive(spark, data_dir), expected)
 
 
+def test_key_file_handover(spark, data_dir, files, device):
+    opened = defaultdict(list)
+    for (feed, day, _), lines in files.items():
+        for line in lines.values():
+            key, cipher = field(line, 1501, 1532), field(line, 15, 46)
+            clear_key = (device.get(key) or "").encode()
+            if feed.startswith("cardtxn_") and line.startswith(b"02") and key and len(clear_key) == 32:
+                is_hex = re.fullmatch("[0-9a-fA-F]{32}", cipher)
+                opened[feed, day, key].append(bool(is_hex) and crypto.decrypt_block(clear_key, bytes.fromhex(cipher)).isdigit())
+    header = "'KEY_DATE';'MADE_ON';'KEY';'WRAPPED';'FILE'"
+    expected = [
+        (feed, day, key, under_date_key(device[key], day), header, len(outcomes), sum(outcomes))
+        for (feed, day, key), outcomes in opened.items()
+    ]
+    assert_rows(queries.key_file_handover(spark, data_dir), expected)
+
+
 def test_streamed_keys(spark, data_dir, files, device):
     expected = [
         (feed, key_date, key, encrypted)
