@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.cluster import pin, spread
+from quayside.cluster import pin, spread, store
 from quayside.control import files as control
 from quayside.control.landed import generated_today
 from quayside.functions import paths
@@ -60,6 +60,20 @@ def _selected(files: DataFrame, plans: DataFrame) -> DataFrame:
     return select_files(files, plans.where("appends")).select(*columns).union(by_name.select(*columns))
 
 
+def _clashes(selected: DataFrame) -> DataFrame:
+    """Give an ``error`` to each job that wants a name in the target for other content than a job that sorts before it.
+
+    Such a job publishes nothing, so a control file never stands beside another job's data.
+    """
+    all_files = F.sum(F.xxhash64("path").cast("decimal(20)")).cast("string")
+    controls = selected.groupBy(*_JOB).agg(all_files)
+    claims = selected.select("job_nm", "target_dir", "file_name", "path").union(controls)
+    place = ["target_dir", "file_name"]
+    contested = claims.groupBy(*place).agg(F.expr("min(struct(job_nm, path)) AS winner"), F.expr("min(path) < max(path) AS differ"))
+    losers = lookup(claims, pin(contested.where("differ")), place, "inner").where("path <> winner.path")
+    return losers.selectExpr("job_nm", "concat(target_dir, '/', file_name, ' belongs to ', winner.job_nm) AS error")
+
+
 def _of_sound_jobs(copies: DataFrame) -> DataFrame:
     return lookup(copies, copies.where("error IS NOT NULL").select("job_nm").distinct(), ["job_nm"], "left_anti")
 
@@ -84,22 +98,27 @@ class StagedIntake:
     target: str
     copier: Copier = Copier()
 
-    def run(self, jobs: DataFrame, files: DataFrame, pos_dt: date | str) -> DataFrame:
+    def run(self, jobs: DataFrame, files: DataFrame, pos_dt: date | str, declared_count: int | None = None) -> DataFrame:
         """Take in the listed files of each catalogued job for a business date.
 
         Returns one row per job. Its ``status`` is ``ok``, ``invalid_mode``, ``bad_config``, ``no_files``,
         or ``failed`` with an ``error``. Only ``ok`` jobs have ``target_dir``, ``file_count``, the fields
-        of their control file, and for a single file its ``sha256``.
+        of their control file, and for a single file its ``sha256``. Control files count the lines of the files,
+        unless there is a ``declared_count`` from the files' source.
         """
         pos_dt = business_date(pos_dt)
         plans = _plans(jobs, pos_dt)
-        staged = self.copier.copy_all(_selected(files, plans.where("refusal IS NULL")), self._staged("file_name"))
+        selected = store(_selected(files, plans.where("refusal IS NULL")))
+        clashes = store(_clashes(selected))
+        self.workspace.report("clashing_jobs", clashes)
+        staged = self.copier.copy_all(lookup(selected, clashes, ["job_nm"], "left_anti"), self._staged("file_name"))
         ready = _of_sound_jobs(staged)
         self._clear_target(ready)
-        published = pin(self.copier.copies(with_record_count(ready), self._published("file_name")))
-        totals = self._validate(published)
+        counted = with_record_count(ready) if declared_count is None else ready
+        published = pin(self.copier.copies(counted, self._published("file_name")))
+        totals = self._validate(published, F.sum("record_count") if declared_count is None else F.lit(declared_count))
         controls = self._publish_controls(totals.where("error IS NULL"), pos_dt)
-        return _outcomes(plans, totals, [staged, totals, controls])
+        return _outcomes(plans, totals, [clashes, staged, totals, controls])
 
     def _staged(self, name: str) -> Column:
         return paths.inside(self.staging, paths.segment(F.col("job_nm")), name)
@@ -113,16 +132,16 @@ class StagedIntake:
             rules = ready.select(paths.segment(F.col("target_dir")).alias("folder"), "prefix").distinct()
             self.workspace.retire(superseded_names(earlier, rules, "folder"))
 
-    def _validate(self, published: DataFrame) -> DataFrame:
-        """Total each job's copies, with an ``error`` unless a fresh listing of the target shows them all."""
-        present = list_files(self.workspace.spark, self.target).select("path", F.lit(True).alias("is_present"))
-        absence = F.when(F.col("is_present").isNull(), F.concat("path", F.lit(" is not in the target")))
+    def _validate(self, published: DataFrame, records: Column) -> DataFrame:
+        """Total each job's copies, with an ``error`` unless a fresh listing of the target shows them all in full."""
+        present = list_files(self.workspace.spark, self.target).selectExpr("path", "size_bytes AS listed_bytes")
+        absence = F.expr("if(listed_bytes = size_bytes, NULL, concat(path, ' is not in the target, or has another size'))")
         return pin(
             published.join(present, "path", "left")
             .groupBy(*_JOB)
             .agg(
                 F.count("*").alias("file_count"),
-                F.sum("record_count").alias("number_of_records"),
+                records.cast("bigint").alias("number_of_records"),
                 sorted_list("file_name").alias("source_file_name"),
                 F.when(F.count("*") == 1, F.min("sha256")).alias("sha256"),
                 F.min(F.coalesce("error", absence)).alias("error"),

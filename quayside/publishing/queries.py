@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.inbound.landing import restore_landing
 from quayside.publishing import intake, remote, selection
+from quayside.publishing.deliveries import CatalogRun
 from quayside.publishing.publish import Publisher, PublishRules
 from quayside.runs.log import RunLog
 from quayside.schedule.period import BUSINESS_DATE, PERIOD
@@ -55,6 +56,15 @@ def file_publish(
     return Publisher(workspace, workspace.path("target"), log, rules).run(jobs, files).drop("pos_dt")
 
 
+def catalog_landing_run(spark: SparkSession, data_dir: str, pos_dt: date = BUSINESS_DATE) -> DataFrame:
+    """Select, unpack, decrypt and publish every file job's delivery of a business date, each wholly or not at all."""
+    workspace = Workspace(spark)
+    jobs = selection.dated_rules(load_table(spark, data_dir, "job_configs"), [pos_dt])
+    files, senders = restore_landing(workspace, data_dir).files(), load_table(spark, data_dir, "sender_keys")
+    staging, target, log = map(workspace.path, ("staging", "target", "run_log"))
+    return CatalogRun(workspace, staging, target, RunLog(workspace, log)).run(jobs, files, senders).drop("pos_dt")
+
+
 def staged_intake_append(spark: SparkSession, data_dir: str, pos_dt: date | str = BUSINESS_DATE) -> DataFrame:
     """Take each append job's dated files through staging, cleanup, publishing, validation and a control file."""
     return _take_in(spark, data_dir, F.col("load_mode") == intake.APPEND, pos_dt).select(

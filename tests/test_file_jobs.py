@@ -1,14 +1,18 @@
 """What the jobs on landed files leave in their folders. Secrets, card numbers and damage are made up."""
 
 import base64
+import contextlib
 import random
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.cards import numbers
 from quayside.control.landed import count_by_date_columns
+from quayside.errors import TransferError
 from quayside.inbound import archives, openpgp
 from quayside.inbound.decrypt import PASSPHRASE, decrypt_files
 from quayside.publishing import intake, selection, trees
@@ -44,6 +48,29 @@ def test_unpacking_leaves_no_stale_member_and_quarantines_bad_archives(workspace
     assert b"leads out" in quarantined["escaping.zip.reason"]
 
 
+def test_names_that_cannot_be_stored_stop_no_other_archive(workspace):
+    contents = {"long.zip": zipped(("ก" * 90, b"")), "same.zip": zipped(("x", b"1"), ("./x", b"22")), "good.zip": zipped(("./x", b"1"))}
+    members = archives.unpack(workspace, landed(workspace, contents), workspace.path("out"))
+    assert_rows(members.selectExpr("archive_path", "reason IS NULL"), [(name, name == "good.zip") for name in contents])
+    assert files_in(workspace.path("out")) == {"_tmp_good/x": b"1"}
+
+
+def test_a_storage_fault_does_not_make_an_archive_bad(workspace, monkeypatch):
+    put_files(workspace.path("in"), {"a.zip": zipped(("a", b"1"))})
+    failing = Mock(wraps=storage.open_file(workspace.path("in/a.zip")), read=Mock(side_effect=OSError("timed out")))
+    monkeypatch.setattr(storage, "open_file", lambda _: contextlib.nullcontext(failing))
+    with pytest.raises(TransferError, match="timed out"):
+        list(archives._unpack_one(workspace.retirement, "a.zip", workspace.path("out"), workspace.path("out")))
+
+
+@pytest.mark.parametrize("compression", [1, 2, 3])
+def test_content_is_decompressed_in_bounded_pieces(compression):
+    message = crypto.encrypt_with_passphrase(bytes(5_000_001), "phrase", compression)
+    chunks = (crypto.cfb(key, cipher, True, before) for key, _, before, cipher in openpgp.cipher_chunks([message], "phrase", []))
+    sizes = list(map(len, openpgp.content(chunks)))
+    assert (sum(sizes), max(sizes)) == (5_000_001, openpgp.CHUNK_BYTES)
+
+
 def test_long_messages_are_decrypted_in_chunks_and_only_sound_ones_removed(spark, workspace):
     content = random.Random(3).randbytes(2 * openpgp.CHUNK_BYTES + 5)
     message = crypto.encrypt_with_passphrase(content, "pass ไทย", compression=1, partial=True)
@@ -68,7 +95,7 @@ def test_no_damage_to_a_message_goes_unnoticed():
     def content(message):
         chunks = openpgp.cipher_chunks([message], "phrase", [])
         try:
-            return b"".join(openpgp.content(crypto.cfb(key, cipher, True, before) for key, before, cipher in chunks))
+            return b"".join(openpgp.content(crypto.cfb(key, cipher, True, before) for key, _, before, cipher in chunks))
         except openpgp.MessageError:
             return None
 
@@ -147,6 +174,19 @@ def test_an_intake_stops_at_its_first_failed_step(spark, workspace):
     }
 
 
+def test_of_two_jobs_with_one_target_name_the_first_gets_data_and_control_file(spark, workspace):
+    files = landed(workspace, {"area/one/same.csv": b"h\n1\n", "area/three/same.csv": b"h\n1\n2\n3\n", "area/three/same.txt": b"h\n"})
+    sources = {"a": ("one", "same.csv"), "b": ("three", "same.csv"), "c": ("one", "same.csv"), "d": ("three", "same.txt")}
+    rows = [(job, "AREA", 1, f"area/{folder}", name, None, intake.REPLACE) for job, (folder, name) in sources.items()]
+    job = intake.StagedIntake(workspace, workspace.path("staging"), workspace.path("target"))
+    outcomes = job.run(literal_rows(spark, rows, SCHEMAS["job_configs"]), files, DAY)
+
+    assert_rows(outcomes.select("job_nm", "status"), [("a", "ok"), ("b", "failed"), ("c", "ok"), ("d", "failed")])
+    published = files_in(workspace.path("target/area"))
+    assert published.pop("same.ctl").endswith(b"|1|same.csv\n") and published == {"same.csv": b"h\n1\n"}
+    assert {"job_nm": "d", "error": "area/same.ctl belongs to a"} in reported(workspace, "clashing_jobs")
+
+
 def test_date_columns_are_found_whatever_their_case(spark, workspace, caplog):
     rows = literal_rows(
         spark, [(1, 2025, 4, 1), (2, 2025, 4, 2), (3, 2024, 4, 1)], "id int, POS_YR int, Pos_Mo int, pos_wk int"
