@@ -1,5 +1,6 @@
 """Running one configured job for one business date."""
 
+import contextlib
 import json
 import logging
 from collections.abc import Collection
@@ -44,10 +45,15 @@ class Tasks:
         active = {name: task for name, task in vars(self).items() if task and not task.bypass}
         for task in active.values():
             task.check(run)
-        for name, task in active.items():
-            if not only or name in only:
-                logger.info("%s for %s: %s", run.identity.job_nm, run.pos_dt, name)
-                files = task.execute(run, files)
+        chosen = {name: task for name, task in active.items() if not only or name in only}
+        has_files = False
+        for name, task in chosen.items():
+            if task.needs_files and not has_files:
+                raise ConfigError(f"{name} has neither a source nor an earlier task that hands it files")
+            has_files |= task.makes_files
+        for name, task in chosen.items():
+            logger.info("%s for %s: %s", run.identity.job_nm, run.pos_dt, name)
+            files = task.execute(run, files)
 
 
 @dataclass(frozen=True)
@@ -64,6 +70,12 @@ class JobSettings:
     archive_folder: str | None = None
     report_folder: str | None = None
 
+    def check(self) -> None:
+        if self.compact_run_log and not self.archive_folder:
+            raise ConfigError("compact_run_log needs an archive_folder for the files of other runs")
+        for folder in filter(None, (self.run_log, self.archive_folder, self.report_folder)):
+            storage.unambiguous(folder)
+
     def effective_date(self, workspace: Workspace, scheduler_date: date) -> date:
         if not self.source_type:
             return scheduler_date
@@ -87,21 +99,36 @@ def run_job(
 
     Reports go to ``report_folder`` unless the configuration names a folder of its own.
     """
-    config = map_texts(merged(json.loads(storage.read_bytes(config_path)), overrides or {}), fill_environment)
+    config = merged(json.loads(storage.read_resource(config_path)), overrides or {})
     task_settings = config.pop("tasks", {})
-    job = from_settings(JobSettings, config, "the job")
+    job = _usable_settings(config, config_path)
     workspace = Workspace(spark, job.archive_folder, job.report_folder or report_folder)
     run = tasks.Run(workspace, JobIdentity(job.job_name, job.area_name, job.job_seq), pos_dt)
     try:
+        _job_settings(config).check()
         run.pos_dt = job.effective_date(workspace, business_date(pos_dt))
-        dated = map_texts(task_settings, lambda text: fill_placeholders(text, run.pos_dt))
+        dated = map_texts(task_settings, lambda text: fill_placeholders(fill_environment(text), run.pos_dt))
         from_settings(Tasks, dated, "tasks").execute(run, only_tasks)
     except Exception as error:
         _log(job, run, scheduler_id, describe(error))
         raise
     _log(job, run, scheduler_id, None)
     if job.run_log and job.compact_run_log:
-        RunLog(workspace, job.run_log).compact()
+        RunLog(workspace, job.run_log).compact(dates=[run.pos_dt])
+
+
+def _job_settings(config: dict) -> JobSettings:
+    return from_settings(JobSettings, map_texts(config, fill_environment), "the job")
+
+
+def _usable_settings(config: dict, fallback_name: str) -> JobSettings:
+    """Leave faulty settings out, so that the others can still tell where and how to log the failure."""
+    usable = {"job_name": fallback_name}
+    for name, value in config.items():
+        with contextlib.suppress(ConfigError):
+            _job_settings(usable | {name: value})
+            usable[name] = value
+    return _job_settings(usable)
 
 
 def _log(job: JobSettings, run: tasks.Run, scheduler_id: str | None, failure: str | None) -> None:

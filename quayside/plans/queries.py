@@ -1,9 +1,10 @@
-"""A configured extract of the purchase references in a data folder, driven through the command line."""
+"""Configured jobs on the purchase references in a data folder, driven through the command line."""
 
 import contextlib
 import json
 from datetime import date
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from quayside.errors import ConfigError
 from quayside.extracts.queries import DAILY_FILES, DAILY_QUERY, ORDER, TABLE
 from quayside.plans.command_line import main
 from quayside.runs.log import RunLog
-from quayside.schedule.period import BUSINESS_DATE
+from quayside.schedule.period import BUSINESS_DATE, PERIOD
 from quayside.sources.datasets import table_path
-from quayside.sources.records import with_record_count
+from quayside.sources.listing import list_files
+from quayside.sources.records import read_records, with_record_count
 from quayside.workspace import Workspace
 
+CLIENT_TOTALS = str(Path(__file__).with_name("client_totals.sql"))
+
 
 def daily_configuration(workspace: Workspace, data_dir: str) -> dict:
     """Describe a job that extracts a business date, writes its control file and publishes both."""
@@ -83,3 +87,19 @@ def configured_job_entry(spark: SparkSession, data_dir: str, pos_dt: date = BUSI
             main([*arguments, "--overrides", json.dumps({"tasks": overrides}), *options], spark)
         states.append(_state(workspace, call_no))
     return reduce(DataFrame.union, states)
+
+
+def control_file_from_query(spark: SparkSession, data_dir: str, pos_dt: date = PERIOD[-1]) -> DataFrame:
+    """Run a user's control query as it was written, and return every record of the control file that it gives."""
+    workspace = Workspace(spark)
+    control = {
+        "file": workspace.path("control/client_totals.ctl"),
+        "source": {"tables": {TABLE: table_path(data_dir, TABLE)}},
+        "query_file": CLIENT_TOTALS,
+        "header": ["pos_date", "client", "record_count", "fee_total", "share"],
+    }
+    config = {"job_name": "client_totals", "run_log": workspace.path("run_log"), "tasks": {"control": control}}
+    storage.write_file(workspace.path("job.json"), [json.dumps(config).encode()])
+    main(["--config", workspace.path("job.json"), "--pos-dt", str(pos_dt)], spark)
+    records = read_records(list_files(spark, workspace.path("control"), recursive=False), [], quote='"')
+    return records.selectExpr("record_no - 1 AS record_no", "CAST(raw AS string) AS record")

@@ -1,5 +1,6 @@
 """The ``source`` setting of the extract and control tasks."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -50,10 +51,11 @@ class Source:
             return fetch(spark, connection, query, self.split_column, self.ranges, self.upper_bounds, self.fetch_size)
         return query_tables(spark, query, self.tables)
 
-    def count(self, spark: SparkSession, query: str) -> int:
+    def as_written(self, spark: SparkSession, query: str, names: Sequence[str]) -> DataFrame:
+        """Run SQL once and in one piece, so that its rows keep their order. Its columns need no names of their own."""
         if self.connection:
-            return int(Connection.named(self.connection).totals(spark, query)[0])
-        return self.rows(spark, query).count()
+            return Connection.named(self.connection).read(spark, query, self.fetch_size, names)
+        return query_tables(spark, query, self.tables)
 
     def collection(self, spark: SparkSession) -> DataFrame:
         if self.documents.endswith((".json", ".jsonl", ".ndjson")):

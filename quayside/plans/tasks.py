@@ -4,7 +4,6 @@ A task gets the files that the task before it produced, and returns the files fo
 """
 
 import logging
-import posixpath
 import subprocess
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -14,33 +13,33 @@ from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.cards import keys
-from quayside.cards.keys import KeyPosition
+from quayside.cards.keys import KeyFormat, KeyPosition
 from quayside.control import files as control
-from quayside.control.landed import write_file_controls
-from quayside.documents.collection import non_documents
-from quayside.documents.extract import document_records, snapshot
+from quayside.control.landed import count_by_date_columns, write_file_controls
+from quayside.documents.extract import document_records, is_json
 from quayside.documents.selection import Selection
 from quayside.errors import BadFileError, ConfigError, NoFilesError, NoRecordError, TransferError
-from quayside.extracts.files import FileSet
+from quayside.extracts.files import FileSet, with_data_count
 from quayside.extracts.job import ExtractJob, Records
 from quayside.functions import paths
 from quayside.functions.delimited import QUOTED_BARS, Dialect, column_named
 from quayside.inbound import archives
-from quayside.inbound.decrypt import PASSPHRASE, PUBLIC_KEY, decrypt_files
+from quayside.inbound.decrypt import EITHER, METHODS, decrypt_files
+from quayside.operators.ordering import number_rows
 from quayside.plans.sources import Source
 from quayside.publishing import intake
 from quayside.publishing.publish import PublishRules
 from quayside.runs.log import JobIdentity
 from quayside.schedule.placeholders import DatedQuery
 from quayside.sinks.files import require_arrived
+from quayside.sinks.parts import Framing, write_parts
+from quayside.sinks.tables import read_table
 from quayside.sources.datasets import SCHEMAS, literal_rows
 from quayside.sources.listing import find_files, list_files, split_pattern
 from quayside.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-MAX_CONTROL_RECORDS = 10_000
-
 _LISTED = ["path", "file_path", "size_bytes"]
 _LISTED_TYPES = "path string, file_path string, size_bytes bigint"
 
@@ -60,8 +59,6 @@ class Run:
 
     def files_for(self, pattern: str | None, handed: Files, **waiting: float) -> DataFrame:
         """Take the files that a task's own pattern selects, or else those of the task before it."""
-        if pattern is None and handed is None:
-            raise ConfigError("a task has neither a source nor an earlier task that hands it files")
         return handed if pattern is None else find_files(self.workspace.spark, pattern, **waiting)
 
 
@@ -79,6 +76,14 @@ def _refuse(faulty: DataFrame, name: str, reason: str) -> None:
 class Task:
     bypass: bool = False
 
+    # Whether the task hands on files of its own.
+    makes_files = False
+
+    @property
+    def needs_files(self) -> bool:
+        """Whether it could have a source, but leaves that to the tasks before it."""
+        return getattr(self, "source", "") is None
+
     def check(self, run: Run) -> None:
         """Fail, before any task has run, on settings that depend on more than the configuration."""
 
@@ -88,7 +93,10 @@ class Task:
 
 @dataclass(frozen=True, kw_only=True)
 class Intake(Task):
-    """Take landed files through staging to ``target/<area>``, followed by their control file."""
+    """Take landed files through staging to ``target/<area>``, followed by their control file.
+
+    With ``table``, the control file counts that table's rows of the business date instead of the files' lines.
+    """
 
     source_dir: str
     file_pattern: str
@@ -96,6 +104,7 @@ class Intake(Task):
     target: str
     load_mode: str = intake.APPEND
     date_format: str | None = None
+    table: str | None = None
 
     def __post_init__(self):
         _one_of("load_mode", self.load_mode, intake.APPEND, intake.REPLACE)
@@ -111,7 +120,8 @@ class Intake(Task):
         jobs = literal_rows(spark, [entry], SCHEMAS["job_configs"])
         listed = list_files(spark, self.source_dir, recursive=False)
         landed = listed.withColumn("file_path", paths.inside("landed", "file_path"))
-        outcome = intake.StagedIntake(run.workspace, self.staging, self.target).run(jobs, landed, run.pos_dt).first()
+        count = self.table and count_by_date_columns(read_table(run.workspace, self.table), [run.pos_dt]).first()[1]
+        outcome = intake.StagedIntake(run.workspace, self.staging, self.target).run(jobs, landed, run.pos_dt, count).first()
         if outcome.error:
             raise TransferError(outcome.error)
         if outcome.status != "ok":
@@ -133,6 +143,8 @@ class Extract(Task):
     dialect: Dialect = Dialect()
     allow_zero_record: bool = True
 
+    makes_files = True
+
     @property
     def dated_query(self) -> DatedQuery:
         return DatedQuery(self.query, self.query_file)
@@ -153,16 +165,27 @@ class Extract(Task):
         if not self.source.documents:
             order = [column_named(name) for name in self.order_by]
             return Records.delimited(self.source.rows(spark, query), run.pos_dt, order, self.dialect)
-        collection = self.source.collection(spark)
-        run.workspace.report("not_documents", non_documents(collection))
-        return document_records(
-            snapshot(Selection.of(collection, query)), run.pos_dt, self.files.extension, self.dialect
-        )
+        selection, rejected = Selection.snapshot(self.source.collection(spark), query)
+        run.workspace.report("not_documents", rejected)
+        return document_records(selection, run.pos_dt, self.files.extension, self.dialect)
+
+    def record_count(self, run: Run) -> int:
+        """Count what this run wrote or, after a restart, what an earlier one has left in the folder."""
+        files = run.extracted
+        if files is None:
+            found = self.files.find(run.workspace.spark, self.folder)
+            of_date = F.coalesce(F.col("pos_dt") == run.pos_dt, F.lit(True))
+            staged = found.where(of_date & F.col("path").endswith(f".{self.files.extension}"))
+            files = with_data_count(staged, None if self.source.documents and is_json(self.files.extension) else self.dialect)
+        count = files.agg(F.sum("record_count")).first()[0]
+        if count is None:
+            raise NoFilesError(f"{self.folder} holds no extract of {run.pos_dt} to count")
+        return count
 
 
 @dataclass(frozen=True, kw_only=True)
 class Control(Task):
-    """Write a control file: the result of its own query, or else the count of the extract's query.
+    """Write a control file: all rows of its own SQL, the count of its own document query, or else that of the extract.
 
     It is handed on only together with data files, so that it is never published without them.
     """
@@ -174,36 +197,38 @@ class Control(Task):
     header: tuple[str, ...] = control.COUNT_FIELDS
     dialect: Dialect = QUOTED_BARS
 
+    needs_files = False
+
+    def __post_init__(self):
+        if self.dialect.header and not self.header:
+            raise ConfigError("a control file with a header needs its column names")
+
     def check(self, run):
-        if self.source is None and (run.extract is None or self.query or self.query_file):
-            raise ConfigError("a control task needs a source for its query, or an extract task to count")
         if self.source is not None:
-            if self.source.documents:
-                raise ConfigError("documents are counted by a control task without source and query")
             self.source.check(run.workspace.spark, DatedQuery(self.query, self.query_file), run.pos_dt)
+        elif run.extract is None or self.query or self.query_file:
+            raise ConfigError("a control task needs a source for its query, or an extract task to count")
 
     def execute(self, run, files):
         rows = self._rows(run)
-        if len(rows.columns) != len(self.header):
+        if self.header and len(rows.columns) != len(self.header):
             raise ConfigError(f"the control query has {len(rows.columns)} columns, its header {len(self.header)}")
-        named = rows.toDF(*self.header)
-        records = [row[0] for row in named.select(self.dialect.record(named.schema)).take(MAX_CONTROL_RECORDS + 1)]
-        if len(records) > MAX_CONTROL_RECORDS:
-            raise ConfigError(f"a control query gives totals, but this one has over {MAX_CONTROL_RECORDS} rows")
-        text = self.dialect.header_line(self.header) + "".join(record + self.dialect.line_end for record in records)
-        size = storage.write_file(self.file, [text.encode(self.dialect.encoding)]).size_bytes
-        logger.info("control details:\n%s", text.rstrip())
+        rows = rows.toDF(*(f"field_{place}" for place in range(len(rows.columns))))
+        numbered, record = number_rows(rows, [], []), self.dialect.record(rows.schema)
+        framing, one_file = Framing.delimited(self.dialect, self.header), run.workspace.spark.range(0, 1, 1, 1)
+        written = write_parts(numbered, [], F.lit(storage.unambiguous(self.file)), record, framing, expected=one_file)
+        first = numbered.where("_row_no = 1").select(record).first()
+        logger.info("control details:\n%s%s", framing.head, first[0] if first else "")
         if files is None:
             return None
-        return files.select(*_LISTED).union(
-            literal_rows(run.workspace.spark, [(self.file, posixpath.basename(self.file), size)], _LISTED_TYPES)
-        )
+        return files.select(*_LISTED).union(written.withColumn("file_path", paths.file_name("path")).select(*_LISTED))
 
     def _rows(self, run: Run) -> DataFrame:
         spark = run.workspace.spark
-        if self.source is not None:
-            return self.source.rows(spark, DatedQuery(self.query, self.query_file).bind(run.pos_dt))
-        count = run.extract.source.count(spark, run.extract.dated_query.bind(run.pos_dt))
+        query = self.source and DatedQuery(self.query, self.query_file).bind(run.pos_dt)
+        if self.source and not self.source.documents:
+            return self.source.as_written(spark, query, self.header)
+        count = self.source.rows(spark, query).count() if self.source else run.extract.record_count(run)
         return literal_rows(spark, [(count, datetime.now(), run.pos_dt)], "count bigint, at timestamp_ntz, day date")
 
 
@@ -216,6 +241,8 @@ class Unzip(Task):
     nested: bool = False
     quarantine: str | None = None
 
+    makes_files = True
+
     def execute(self, run, files):
         # Archives that an earlier run unpacked from other archives have not landed.
         found = run.files_for(self.source, None).where(~F.col("file_path").rlike(r"(\A|/)_tmp_[^/]*/"))
@@ -269,16 +296,18 @@ class Decrypt(Task):
 
     sender_keys: str
     sender: str
-    method: str
-    armored: bool = False
+    method: str = EITHER
+    armored: bool | None = None
     source: str | None = None
     suffix: str = "_decrypted"
     remove_source: bool = False
     quiet_seconds: float = 0.0
     timeout_seconds: float = 3600.0
 
+    makes_files = True
+
     def __post_init__(self):
-        _one_of("method", self.method, PUBLIC_KEY, PASSPHRASE)
+        _one_of("method", self.method, *METHODS)
 
     def execute(self, run, files):
         spark = run.workspace.spark
@@ -303,13 +332,17 @@ class KeyFile(Task):
     section: str
     position: KeyPosition
     source: str | None = None
+    format: KeyFormat = KeyFormat()
+
+    makes_files = True
 
     def __post_init__(self):
         _one_of("section", self.section, "header", "body")
+        self.format.names(keys.HEADER_FORM if self.section == "header" else keys.BODY_FORM)
 
     def execute(self, run, files):
-        cards = run.files_for(self.source, files).where(~F.col("path").endswith(keys.EXTENSION)).select(*_LISTED)
-        key_name = F.lit(self.name + keys.EXTENSION)
+        cards = keys.data_files(run.files_for(self.source, files), self.format).select(*_LISTED)
+        key_name = F.lit(self.name + self.format.extension)
         first = cards.orderBy("path").first()
         if first is None:
             raise NoFilesError(f"there is no card file to make {self.name} from")
@@ -317,7 +350,8 @@ class KeyFile(Task):
         delivery = {"key_path": key_path, "data_file_name": F.lit(self.name), "pos_dt": F.lit(run.pos_dt)}
         device = run.workspace.spark.read.schema(SCHEMAS["hsm_keys"]).parquet(self.device)
         write = keys.write_header_keys if self.section == "header" else keys.write_body_keys
-        made = write(run.workspace, cards.withColumns({**delivery, "file_order": F.col("path")}), self.position, device)
+        described = cards.withColumns({**delivery, "file_order": F.col("path")})
+        made = write(run.workspace, described, self.position, device, self.format)
         unusable = made.keys.where("encrypted_key IS NULL").withColumn("reason", F.lit("a key is blank or unusable"))
         _refuse(unusable, "data_file_name", "reason")
         return cards.union(made.files.withColumn("file_path", relative_path).select(*_LISTED))

@@ -46,19 +46,24 @@ def many_slices(spark):
 
 
 @pytest.fixture
-def query_paths(spark, monkeypatch):
-    """With TEST_LARGE_PATHS set, make small data take the paths of large: salted joins, split files, many slices."""
-    settings = {}
+def query_paths(request):
+    """With TEST_LARGE_PATHS set, all query tests take the paths of large data."""
     if os.environ.get("TEST_LARGE_PATHS"):
-        monkeypatch.setattr("quayside.operators.joins.BROADCAST_ROWS", -1)
-        monkeypatch.setattr("quayside.operators.ordering.SINGLE_TASK_ROWS", 0)
-        monkeypatch.setattr("quayside.sources.records.SPLIT_BYTES", 997)
-        monkeypatch.setattr("quayside.sources.listing.WALK_SECONDS", 0)
-        settings = {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-        }
+        request.getfixturevalue("large_paths")
+
+
+@pytest.fixture
+def large_paths(spark, monkeypatch):
+    """Make small data take the paths of large: salted joins, split files, many slices."""
+    monkeypatch.setattr("quayside.operators.joins.BROADCAST_ROWS", -1)
+    monkeypatch.setattr("quayside.operators.ordering.SINGLE_TASK_ROWS", 0)
+    monkeypatch.setattr("quayside.sources.records.SPLIT_BYTES", 997)
+    monkeypatch.setattr("quayside.sources.listing.WALK_SECONDS", 0)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+    }
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException, ParseException
 
 from quayside.errors import BadFileError, ConfigError, NoFilesError, NoRecordError
 from quayside.plans.command_line import main
@@ -79,10 +80,40 @@ def test_a_control_file_is_handed_on_only_with_its_data(run, tmp_path):
     tasks = {"extract": extract(), "control": {"file": "@/staging/t.ctl"}, "publish": {"target": "@/target"}}
     with pytest.raises(ConfigError, match="hands it files"):
         run(tasks, "--tasks", "control,publish")
+    assert files_in(tmp_path / "staging") == {}
     run(tasks, compact_run_log=True)
     assert files_in(tmp_path / "target").keys() == {"t_20250401_part-0.csv", "t_20250401_part-1.csv", "t.ctl"}
 
 
+def test_a_restart_counts_the_staged_files_and_not_the_changed_source(run, tmp_path):
+    tasks = {"control": {"file": "@/staging/t.ctl"}, "publish": {"source": "@/staging/t*", "target": "@/target"}}
+    with pytest.raises(NoFilesError):
+        run(tasks | {"extract": extract()}, "--tasks", "control,publish")
+    run(tasks | {"extract": extract(query="SELECT id, 'two\\nlines' AS note FROM range(3)")}, "--tasks", "extract")
+    run(tasks | {"extract": extract(query="SELECT * FROM range(5)")}, "--tasks", "control,publish")
+    assert files_in(tmp_path / "target")["t.ctl"].splitlines()[1].startswith(b'"3"|')
+
+
+def test_a_long_control_query_is_written_in_its_own_order(run, tmp_path, many_slices):
+    query = "WITH ids AS (SELECT * FROM range(10001)) SELECT id + 0 FROM ids ORDER BY id DESC; -- newest first"
+    run({"control": {"file": "@/t.ctl", "source": {"tables": {}}, "query": query, "header": ["n"], "dialect": {}}})
+    assert (tmp_path / "t.ctl").read_text().split() == ["n", *map(str, range(10_000, -1, -1))]
+
+
+def test_a_document_control_counts_its_own_selection(run, tmp_path):
+    put_files(tmp_path, {"a.jsonl": b'{"n":1}\n{"n":2}\n{"n":3}'})
+    run({"control": {"file": "@/d.ctl", "source": {"documents": "@/*.jsonl"}, "query": '[{"$match": {"n": {"$gte": 2}}}]'}})
+    assert (tmp_path / "d.ctl").read_text().splitlines()[1].startswith('"2"|')
+
+
+def test_an_intake_takes_its_count_from_a_partitioned_table(spark, run, tmp_path):
+    spark.range(10).selectExpr("id", "2025 AS pos_yr", "3 + id % 2 AS pos_mo").write.partitionBy("pos_yr", "pos_mo").parquet(f"{tmp_path}/table")
+    put_files(tmp_path, {"in/a_20250401.csv": b"h\n1\n"})
+    folders = {"source_dir": "@/in", "staging": "@/staging", "target": "@/target", "table": "@/table"}
+    run({"intake": {"file_pattern": "a_YYYYMMDD*", "date_format": "YYYYMM", **folders}})
+    assert (tmp_path / "target/area/a_202504.ctl").read_text().endswith("|5|a_20250401.csv\n")
+
+
 def test_an_extract_from_a_named_database(spark, run, tmp_path, monkeypatch):
     spark.sparkContext.setSystemProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     spark.range(3).write.jdbc("jdbc:derby:memory:configured;create=true", "numbers")
@@ -182,6 +213,9 @@ def test_a_command_of_the_site(run, tmp_path, monkeypatch):
         ({"extract": extract(), "publish": {"taget": "@/target"}}, ConfigError),
         ({"extract": extract(files={"name": "t", "batch_size": "5"})}, ConfigError),
         ({"extract": extract(source={"connection": "unknown"})}, ConfigError),
+        ({"extract": extract(folder="{{ env.NEVER_SET }}/staging")}, ConfigError),
+        ({"extract": extract(query="SELEKT 1")}, ParseException),
+        ({"extract": extract(source={"tables": {"t": "@/absent"}}, query="SELECT * FROM t")}, AnalysisException),
         ({"extract": extract(source={"documents": "@/docs"}, query="[{]")}, ConfigError),
         ({"extract": extract(query="SELECT 1 AS id WHERE false", allow_zero_record=False)}, NoRecordError),
         ({"publish": {"source": "@/in/*", "target": "file:@/in/."}}, ConfigError),
@@ -201,6 +235,22 @@ def test_a_failure_is_logged_and_delivers_nothing(run, log, tmp_path, tasks, err
     )
 
 
+def test_a_faulty_job_setting_is_logged_too(run, log):
+    with pytest.raises(ConfigError, match="NEVER_SET"):
+        run({"extract": extract()}, report_folder="{{ env.NEVER_SET }}")
+    assert_rows(log.load().select("job_nm", "job_status"), [("job", "FAILED")])
+
+
+def test_a_key_file_takes_the_format_of_its_receiver(spark, run, tmp_path):
+    put_files(tmp_path, {"in/cards.txt": card_header("GOOD")})
+    literal_rows(spark, [("GOOD", CLEAR_KEY)], SCHEMAS["hsm_keys"]).write.parquet(f"{tmp_path}/device")
+    form = {"header": ["JOUR", "CRÉÉ", "CLÉ", "NOM"], "dialect": {"delimiter": ";", "encoding": "cp1252"}, "extension": ".cle"}
+    place = {"source": "@/in/*", "section": "header", "position": {"offset": 66}}
+    run({"key_file": {"name": "é", "device": "@/device", "format": form, **place}})
+    header, record = (tmp_path / "in/é.cle").read_text("cp1252").splitlines()
+    assert header == "JOUR;CRÉÉ;CLÉ;NOM" and record.startswith("2025-04-01;") and record.endswith(";é")
+
+
 def test_a_malformed_date_is_refused(run):
     with pytest.raises(ConfigError, match="YYYY-MM-DD"):
         run({"extract": extract()}, pos_dt="2025-4-1")

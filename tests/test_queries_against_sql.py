@@ -1,10 +1,13 @@
 """Every query that SQL can state, against DuckDB."""
 
+import csv
 import importlib
+import io
 
 import pytest
 
-from tests.support.checks import assert_like_sql
+from quayside.plans.queries import control_file_from_query
+from tests.support.checks import assert_like_sql, assert_rows
 
 pytestmark = pytest.mark.usefixtures("query_paths")
 
@@ -24,3 +27,17 @@ def stated_queries():
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 def test_query_equals_its_sql(spark, data_dir, duck, query, sql):
     assert_like_sql(query(spark, data_dir), duck, sql)
+
+
+def test_the_control_file_of_a_query_equals_its_rows_under_the_csv_module(spark, data_dir, duck):
+    def record(fields) -> str:
+        line = io.StringIO()
+        csv.writer(line, delimiter="|", quoting=csv.QUOTE_ALL, escapechar="\\", lineterminator="").writerow(fields)
+        return line.getvalue()
+
+    totals = duck.sql("""
+        SELECT trns_date, client_code, count(*), sum(fac_fee_amt), count(*) / sum(count(*)) OVER ()
+        FROM purchase_refs WHERE trns_date <= '2025-04-18' GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
+    """)
+    rows = [("pos_date", "client", "record_count", "fee_total", "share"), *totals.fetchall()]
+    assert_rows(control_file_from_query(spark, data_dir), enumerate(map(record, rows)))
