@@ -10,6 +10,8 @@ which makes the best path the encoding that the SentencePiece library gives.
 
 import codecs
 import itertools
+from collections import deque
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,46 @@ from pyspark.sql import functions as F
 
 from quayside.cluster import ship_package
 from quayside.llm.arrays import expand, lists, offsets_of, run_heads
-from quayside.llm.pieces import CONTROL, NORMAL, PIECE_BLOCK_BYTES, Lattice, PieceModel
+from quayside.llm.pieces import CONTROL, LONG_WORD, NORMAL, PIECE_BLOCK_BYTES, Lattice, PieceModel
 from quayside.llm.texts import TextBlock, annotate
 
 _EACH_BAD_BYTE = "quayside.replace_each_byte"
 codecs.register_error(_EACH_BAD_BYTE, lambda error: ("\ufffd", error.start + 1))
 
 
+def stream_pieces(model: PieceModel, longest_pieces: Iterable[int]) -> Iterator[int]:
+    """Read the longest piece that ends at each character, and yield the best path as it becomes certain."""
+    steps, window = model.single_steps, int(model.lengths.max())
+    scores, back, next_look = deque([0.0], maxlen=window), [model.unknown], window
+
+    def path_to(boundary: int) -> list[int]:
+        path = []
+        while boundary:
+            path.append(back[boundary])
+            boundary -= steps.lengths[back[boundary]]
+        return path[::-1]
+
+    def total(piece: int) -> float:
+        return scores[-steps.lengths[piece]] + steps.score(back[-steps.lengths[piece]], piece)
+
+    for longest in longest_pieces:
+        best = max(steps.pieces_ending(longest), key=total)
+        scores.append(total(best))
+        back.append(best)
+        if len(back) > next_look:
+            heads = set(range(len(back) - window, len(back)))
+            while len(heads) > 1:
+                heads.remove(head := max(heads))
+                heads.add(head - steps.lengths[back[head]])
+            yield from path_to(meeting := heads.pop())
+            del back[:meeting]
+            # While paths stay apart the looks get rarer, which keeps the work linear.
+            next_look = 2 * len(back)
+    yield from path_to(len(back) - 1)
+
+
 class StreamingViterbi:
-    """Decodes many words at once, one lane each, longest first; all lanes have read equally many characters.
+    """:func:`stream_pieces` for many words at once: one lane each, longest first, all at the same character.
 
     ``scores`` is a ring over the last ``window`` boundaries. Row ``r`` of ``back`` holds the piece that
     ends the best path to boundary ``base + r``, for the boundaries that are not yet committed.
@@ -37,7 +70,7 @@ class StreamingViterbi:
         self.model, self.longest_piece = model, lattice.longest_piece
         self.window = int(model.lengths.max())
         lengths = np.diff(lattice.word_offsets)
-        order = np.argsort(-lengths, kind="stable")
+        order = np.argsort(-lengths, kind="stable")[np.count_nonzero(lengths > LONG_WORD) :]
         self.starts, self.lengths = lattice.word_offsets[order], lengths[order]
         self.scores = np.zeros((self.window, len(order)))
         self.back = np.full((1, len(order)), model.unknown)
@@ -53,8 +86,7 @@ class StreamingViterbi:
 
     def advance(self) -> None:
         """Read a window of characters, commit what has become certain, and forget it."""
-        # While paths stay apart the strides grow, so that looking for their meeting point stays linear.
-        stride = min(max(self.window, len(self.back) // 4), self.lengths[0] - self.read)
+        stride = min(self.window, self.lengths[0] - self.read)
         self.back = np.vstack([self.back, np.empty((stride, len(self.starts)), np.int64)])
         for _ in range(stride):
             self._read_character()
@@ -64,7 +96,8 @@ class StreamingViterbi:
 
         self.starts, self.lengths, self.committed = self.starts[:running], self.lengths[:running], certain[:running]
         base = self.committed.min(initial=self.read)
-        self.scores, self.back, self.base = self.scores[:, :running].copy(), self.back[base - self.base :, :running], base
+        self.scores = self.scores[:, :running].copy()
+        self.back, self.base = self.back[base - self.base :, :running], base
 
     def _read_character(self) -> None:
         active, lane_count = np.count_nonzero(self.lengths > self.read), len(self.starts)
@@ -99,6 +132,9 @@ def encode_block(model: PieceModel, block: TextBlock) -> pa.ListArray:
     """Return the ids of each text. A character without a piece becomes the ids of its bytes."""
     lattice = model.lattice(block)
     pieces = StreamingViterbi(model, lattice).run()
+    for word in lattice.long_words():
+        path = np.fromiter(stream_pieces(model, lattice.longest_piece[word].tolist()), np.int64)
+        pieces[word.start + np.cumsum(model.lengths[path]) - 1] = path
     unknown = np.flatnonzero(pieces == model.unknown)
     counts = (pieces >= 0).astype(np.int64)
     counts[unknown] = lattice.utf8_offsets[unknown + 1] - lattice.utf8_offsets[unknown]

@@ -22,6 +22,8 @@ from quayside.llm.texts import TextBlock, strings_at
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Larger blocks repeat more of their words, and each distinct word is worked out once.
 PIECE_BLOCK_BYTES = 2 << 20
+# Words advance side by side in arrays up to this length. The few longer ones are faster one at a time.
+LONG_WORD = 128
 
 # Values of the model file format: piece types, model types, and the sign that stands for a space.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -136,6 +138,10 @@ class Lattice:
     utf8: np.ndarray
     utf8_offsets: np.ndarray
 
+    def long_words(self) -> list[slice]:
+        numbers = np.flatnonzero(np.diff(self.word_offsets) > LONG_WORD)
+        return [slice(*self.word_offsets[number : number + 2]) for number in numbers]
+
 
 class PieceModel:
     """A BPE or unigram model with byte fallback that leaves text as it is, as language models use them.
@@ -166,6 +172,13 @@ class PieceModel:
         self.merge_rules = MergeRules(ids, self.scores) if model_type == BPE else None
         self._index_pieces(self.merge_rules.reachable if self.merge_rules else ids)
 
+    @functools.cached_property
+    def single_steps(self) -> "SingleSteps":
+        return SingleSteps(self)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "single_steps"}
+
     @staticmethod
     def _surface(name: str, kind: int) -> bytes:
         if kind == BYTE:
@@ -237,6 +250,16 @@ class PieceModel:
         return np.where(self.merge_rules.stay_apart(previous, pieces), self.scores[pieces], -np.inf)
 
 
+class SingleSteps:
+    """A model's ``pieces_ending`` and ``step_scores`` for one character at a time, with answers remembered."""
+
+    def __init__(self, model: PieceModel):
+        remembered = functools.lru_cache(maxsize=1 << 16)
+        self.lengths = model.lengths.tolist()
+        self.pieces_ending = remembered(lambda longest: model.pieces_ending(np.array([longest]))[1].tolist())
+        self.score = remembered(lambda before, piece: model.step_scores(np.array([before]), np.array([piece])).item())
+
+
 def load_model(path: str | None = None) -> PieceModel:
     """Read a ``.model`` file; by default ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names."""
     return _parsed(storage.read_resource(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}"))

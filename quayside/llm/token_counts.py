@@ -5,6 +5,7 @@ so its count is that prefix's count plus one. Counts can fall as a prefix grows,
 piece may replace several short ones; cutting a list of token ids would not show that.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError
 from quayside.llm.arrays import expand, lists, lock_step, offsets_of, owners
-from quayside.llm.pieces import PIECE_BLOCK_BYTES, Lattice, PieceModel
+from quayside.llm.pieces import LONG_WORD, PIECE_BLOCK_BYTES, Lattice, PieceModel
 from quayside.llm.texts import TextBlock, annotate
 
 
@@ -38,19 +39,34 @@ class PrefixCounts:
         return lengths
 
 
+def _counts_within_word(model: PieceModel, longest_pieces: np.ndarray, utf8_lengths: np.ndarray) -> list[int]:
+    """Count the tokens of every prefix of one word. A character without a piece takes a token per byte."""
+    steps, last_pieces, counts = model.single_steps, [model.unknown], [0]
+    for longest, utf8_length in zip(longest_pieces.tolist(), utf8_lengths.tolist()):
+        for piece in steps.pieces_ending(longest):
+            origin = -steps.lengths[piece]
+            if steps.score(last_pieces[origin], piece) > -np.inf:
+                counts.append(counts[origin] + (utf8_length if piece == model.unknown else 1))
+                last_pieces.append(piece)
+                break
+    return counts[1:]
+
+
 def _counts_within_words(model: PieceModel, lattice: Lattice) -> np.ndarray:
-    """Count the tokens of every prefix of every distinct word. Each word has one more cell, for no character."""
+    """Do the same for all distinct words side by side. Each word has one more cell, for no character."""
     cells = np.arange(len(lattice.longest_piece)) + owners(lattice.word_offsets) + 1
     counts = np.zeros(len(cells) + len(lattice.word_offsets), np.int32)
     last_piece = np.full(len(counts), model.unknown)
     utf8_lengths = np.diff(lattice.utf8_offsets)
-    for characters in lock_step(lattice.word_offsets):
+    for characters in itertools.islice(lock_step(lattice.word_offsets), LONG_WORD):
         here = cells[characters]
-        word, pieces = model.pieces_ending(lattice.longest_piece[characters])
-        origins = here[word] - model.lengths[pieces]
+        lanes, pieces = model.pieces_ending(lattice.longest_piece[characters])
+        origins = here[lanes] - model.lengths[pieces]
         chosen = np.flatnonzero(model.merge_rules.stay_apart(last_piece[origins], pieces))
         last_piece[here] = pieces = pieces[chosen]
         counts[here] = counts[origins[chosen]] + np.where(pieces == model.unknown, utf8_lengths[characters], 1)
+    for word in lattice.long_words():
+        counts[cells[word]] = _counts_within_word(model, lattice.longest_piece[word], utf8_lengths[word])
     return counts[cells]
 
 

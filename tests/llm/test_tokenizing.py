@@ -1,5 +1,6 @@
 """Prefix counts and streaming Viterbi, against the SentencePiece library."""
 
+import operator
 import random
 import struct
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError
 from quayside.llm import queries
-from quayside.llm.piece_coding import StreamingViterbi, decode, decode_lists, encode, encode_block
+from quayside.llm.piece_coding import StreamingViterbi, decode, decode_lists, encode, encode_block, stream_pieces
 from quayside.llm.pieces import PieceModel, load_model
 from quayside.llm.texts import TextBlock
 from quayside.llm.token_counts import count_tokens, prefix_counts, tokens_in_prefix, truncate
@@ -35,19 +36,27 @@ def test_random_pieces_and_long_runs_equal_the_library(library):
     chance = random.Random(0)
     texts = ["".join(library.id_to_piece(chance.randrange(259, 32000)) for _ in range(20)) for _ in range(3000)]
     texts += [text.replace("▁", "") for text in texts] + [part * count for part in PARTS for count in (17, 33, 500)]
+    texts += ["a" * 300_000, "the" * 50_000]
     expected = library.encode(texts)
     assert encode_block(load_model(), TextBlock(texts)).to_pylist() == expected
     assert prefix_counts(load_model(), TextBlock(texts)).totals().tolist() == [len(ids) for ids in expected]
 
 
-def test_viterbi_commits_as_it_reads_and_keeps_a_bounded_window():
+def test_viterbi_commits_as_it_reads_and_keeps_a_bounded_window(library):
     model = load_model()
-    viterbi = StreamingViterbi(model, model.lattice(TextBlock(["information" * 200])))
-    assert viterbi.lengths[0] > 2000
-    while len(viterbi.starts):
-        assert len(viterbi.back) <= 3 * viterbi.window
-        assert viterbi.read - viterbi.committed[0] <= 3 * viterbi.window
-        viterbi.advance()
+    lanes = StreamingViterbi(model, model.lattice(TextBlock(["information" * 11])))
+    assert lanes.lengths[0] > 7 * lanes.window
+    while len(lanes.starts):
+        assert max(len(lanes.back), lanes.read - lanes.committed[0]) <= 3 * lanes.window
+        lanes.advance()
+
+    text = "information" * 200
+    unread, committed, ids = iter(model.lattice(TextBlock([text])).longest_piece.tolist()), 0, []
+    for piece in stream_pieces(model, unread):
+        assert len(text) - operator.length_hint(unread) - committed <= 4 * lanes.window
+        committed += model.lengths[piece]
+        ids.append(piece)
+    assert ids == library.encode(text)
 
 
 def test_a_unigram_model_equals_the_library(library):
@@ -56,10 +65,8 @@ def test_a_unigram_model_equals_the_library(library):
 
     # The scores are made up for the test, as fractions that the library's single-precision sums keep exact.
     chance, kinds = random.Random(0), load_model().kinds
-    pieces = (
-        field(1, library.id_to_piece(number).encode()) + struct.pack("<BfBB", 0x15, -chance.randint(64, 512) / 32, 0x18, kind)
-        for number, kind in enumerate(kinds)
-    )
+    facts = [struct.pack("<BfBB", 0x15, -chance.randint(64, 512) / 32, 0x18, kind) for kind in kinds]
+    pieces = [field(1, library.id_to_piece(number).encode()) + fact for number, fact in enumerate(facts)]
     unigram_with_byte_fallback, keep_spaces = field(2, b"\x18\x01\x98\x02\x01"), field(3, b"\x20\x00")
     serialized = b"".join(field(1, piece) for piece in pieces) + unigram_with_byte_fallback + keep_spaces
     texts = [prose(90, seed) for seed in range(50)] + ["𓀀 internationalisation", "a" * 999, "  =" * 50]
