@@ -39,19 +39,19 @@ class ChainCRF:
     def from_vector(cls, parameters: np.ndarray) -> "ChainCRF":
         return cls(parameters[:-4], parameters[-4:].reshape(2, 2))
 
-    def _forward_backward(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        emissions = features @ self.weights
+    def _forward_backward(self, emissions: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         forward = _incoming(emissions, self.transitions, offsets)
         backward = _incoming(emissions[::-1], self.transitions.T, offsets[-1] - offsets[::-1])[::-1]
-        return forward, emissions, backward
+        return forward, backward
 
-    def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Return each element's probability of label 1, given its whole chain."""
-        return _sigmoid(sum(self._forward_backward(features, offsets)))
+    def marginals(self, emissions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Turn each element's ``features @ weights`` into its probability of label 1, given its whole chain."""
+        return _sigmoid(emissions + sum(self._forward_backward(emissions, offsets)))
 
     def loss(self, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
         """Return the negative log-likelihood of non-empty labelled chains, and its gradient."""
-        forward, emissions, backward = self._forward_backward(features, offsets)
+        emissions = features @ self.weights
+        forward, backward = self._forward_backward(emissions, offsets)
         later = np.delete(np.arange(len(labels)), offsets[:-1])
         left, right = (forward + emissions)[later - 1], (emissions + backward)[later]
 

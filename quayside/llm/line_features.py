@@ -1,12 +1,13 @@
 """What tells a line of prose from junk, measured without a word list so that it carries over between languages."""
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from quayside.llm.arrays import GOLDEN, mix, owners, run_heads, segment_sums
-from quayside.llm.texts import TextBlock
+from quayside.llm.texts import TextBlock, Words
 
 # Classes of bytes: lower case and beyond ASCII, upper case, digits, blanks, sentence ends, other punctuation
 # of prose. Any other byte is a symbol.
@@ -22,6 +23,9 @@ _UPPER, _SENTENCE_END, _SYMBOL = 1, 4, len(_CLASS_MEMBERS)
 _CLASS_OF_BYTE = bytes(
     next((number for number, members in enumerate(_CLASS_MEMBERS) if byte in members), _SYMBOL) for byte in range(256)
 )
+_SHORT_TEXT_WORDS = 8, 64
+_HALF_WEIGHT_BYTES = 80
+
 MEASURES = 20
 
 
@@ -42,47 +46,62 @@ def _repeats(hashes: np.ndarray, scopes: np.ndarray, lines: np.ndarray, line_cou
     return np.bincount((repeated - (repeated >> bits << bits)).view(np.int64), minlength=line_count)
 
 
+def _byte_shares(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Return, for each class of bytes, its share of each line."""
+    cells = np.repeat(np.arange(len(lengths)) * (_SYMBOL + 1), lengths) + classes
+    return np.bincount(cells, minlength=len(lengths) * (_SYMBOL + 1)).reshape(len(lengths), -1).T / lengths
+
+
+def _word_shares(words: Words, classes: np.ndarray, by_line: np.ndarray) -> list[np.ndarray]:
+    """Return the shares of each line's words that are short, long, oddly framed, or repeat what came before."""
+    sizes, hashes = words.ends - words.starts, words.hashes()
+    kinds = sizes <= 3, sizes >= 8, sizes >= 20, classes[words.starts] > _UPPER, classes[words.ends - 1] == _SYMBOL
+    lines, texts, line_count = owners(by_line), owners(words.offsets), len(by_line) - 1
+    third = np.flatnonzero(texts[2:] == texts[:-2]) + 2
+    trigrams = (hashes[third - 2] * GOLDEN + hashes[third - 1]) * GOLDEN + hashes[third]
+    counts = [
+        *(segment_sums(kind, by_line) for kind in kinds),
+        _repeats(hashes, lines, lines, line_count),
+        _repeats(trigrams, texts[third], lines[third], line_count),
+    ]
+    return [count / np.maximum(np.diff(by_line), 1) for count in counts]
+
+
+def _sentence_marks(words: Words, classes: np.ndarray, by_line: np.ndarray) -> list[np.ndarray]:
+    """Tell for each line whether it opens with a capital, closes a sentence, or is blank."""
+    filled = np.diff(by_line) > 0
+    opens, closes = np.zeros((2, len(filled)), bool)
+    opens[filled] = classes[words.starts[by_line[:-1][filled]]] == _UPPER
+    closes[filled] = classes[words.ends[by_line[1:][filled] - 1] - 1] == _SENTENCE_END
+    return [opens, closes, ~filled]
+
+
 def measure_lines(block: TextBlock) -> Lines:
     """Measure every line of every text. An empty text is one empty line."""
     words = block.words()
     bounds = np.append(0, np.flatnonzero(words.block.data == ord("\n")) + 1)
-    offsets, lengths, count = np.searchsorted(bounds, words.block.offsets), np.diff(bounds), len(bounds) - 1
-    classes = words.block.translated(_CLASS_OF_BYTE)
-    cells = np.repeat(np.arange(count) * (_SYMBOL + 1), lengths) + classes
-    class_counts = np.bincount(cells, minlength=count * (_SYMBOL + 1)).reshape(count, -1)
-
-    word_offsets, sizes, hashes = np.searchsorted(words.starts, bounds), words.ends - words.starts, words.hashes()
-    word_counts, line_of_word, text_of_line = np.diff(word_offsets), owners(word_offsets), owners(offsets)
-    text_of_word = text_of_line[line_of_word]
-    third = np.flatnonzero(text_of_word[2:] == text_of_word[:-2]) + 2
-    trigrams = (hashes[third - 2] * GOLDEN + hashes[third - 1]) * GOLDEN + hashes[third]
-    per_word = [
-        segment_sums(sizes <= 3, word_offsets),
-        segment_sums(sizes >= 8, word_offsets),
-        segment_sums(sizes >= 20, word_offsets),
-        segment_sums(classes[words.starts] > _UPPER, word_offsets),
-        segment_sums(classes[words.ends - 1] == _SYMBOL, word_offsets),
-        _repeats(hashes, line_of_word, line_of_word, count),
-        _repeats(trigrams, text_of_word[third], line_of_word[third], count),
+    offsets, lengths = np.searchsorted(bounds, words.block.offsets), np.diff(bounds)
+    classes, by_line = words.block.translated(_CLASS_OF_BYTE), np.searchsorted(words.starts, bounds)
+    text_words = np.repeat(np.diff(words.offsets), np.diff(offsets))
+    measures = [
+        *_byte_shares(classes, lengths),
+        *_word_shares(words, classes, by_line),
+        *_sentence_marks(words, classes, by_line),
+        np.log1p(lengths) / 8,
+        *(scale / (scale + text_words) for scale in _SHORT_TEXT_WORDS),
     ]
-
-    filled = word_counts > 0
-    opens, closes = np.zeros((2, count), bool)
-    opens[filled] = classes[words.starts[word_offsets[:-1][filled]]] == _UPPER
-    closes[filled] = classes[words.ends[word_offsets[1:][filled] - 1] - 1] == _SENTENCE_END
-    text_words = np.diff(words.offsets)[text_of_line]
-    shape = [opens, closes, ~filled, np.log1p(lengths) / 8, 1 / (1 + text_words / 8), 1 / (1 + text_words / 64)]
-    shares = [class_counts / lengths[:, None], np.column_stack(per_word) / np.maximum(word_counts, 1)[:, None]]
-    return Lines(np.column_stack([*shares, *shape]), lengths, offsets)
+    return Lines(np.stack(measures, axis=1, dtype=np.float32), lengths, offsets)
 
 
-def with_neighbours(lines: Lines) -> np.ndarray:
-    """Build the features of each line: its own measures, and those of the lines before and after it.
+def feature_tables(lines: Lines) -> Iterator[np.ndarray]:
+    """Yield each line's own measures, and weighted ones of itself, the line before and the line after.
 
-    A share says more in a long line, so measures also enter weighted by the line's length.
+    A share says more in a long line, so the weight grows with the length. The first and last line of a
+    text stand in for the neighbour that they lack.
     """
-    weighted = lines.measures * (lines.lengths / (lines.lengths + 80))[:, None]
-    before, after = np.roll(weighted, 1, axis=0), np.roll(weighted, -1, axis=0)
-    before[lines.offsets[:-1]] = weighted[lines.offsets[:-1]]
-    after[lines.offsets[1:] - 1] = weighted[lines.offsets[1:] - 1]
-    return np.hstack([lines.measures, weighted, before, after])
+    weighted = lines.measures * (lines.lengths / (lines.lengths + _HALF_WEIGHT_BYTES)).astype(np.float32)[:, None]
+    yield from (lines.measures, weighted)
+    for shift, edges in ((1, lines.offsets[:-1]), (-1, lines.offsets[1:] - 1)):
+        neighbours = np.roll(weighted, shift, axis=0)
+        neighbours[edges] = weighted[edges]
+        yield neighbours

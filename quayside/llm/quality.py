@@ -4,52 +4,45 @@ Labels exist for documents, so in training each line takes its document's label.
 join a good and a bad document, which teaches the model that quality can change within a text.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import expand, lists, offsets_of, segment_sums
 from quayside.llm.crf import ChainCRF, fit_crf
-from quayside.llm.line_features import MEASURES, Lines, measure_lines, with_neighbours
+from quayside.llm.line_features import MEASURES, Lines, feature_tables, measure_lines
 from quayside.llm.texts import TextBlock, annotate
 
 MAX_DOCUMENTS = 3000
 MAX_LINES = 256
 JOINED_SHARE = 0.05
 
+# Keeps a measure that hardly varied in the sample from deciding alone on unusual texts.
+_LEAST_SPREAD = 0.05
 
-@dataclass(frozen=True)
-class QualityModel:
-    """A CRF over features that are standardised with ``mean`` and ``spread``."""
-
-    crf: ChainCRF
-    mean: np.ndarray
-    spread: np.ndarray
-
-    def line_scores(self, lines: Lines) -> np.ndarray:
-        return self.crf.marginals(_standardised(with_neighbours(lines), self.mean, self.spread), lines.offsets)
 
+def _line_scores(model: ChainCRF, lines: Lines) -> np.ndarray:
+    """The model has a weight for each column of each feature table, and a bias."""
+    weighted = map(np.matmul, feature_tables(lines), model.weights[:-1].reshape(-1, MEASURES))
+    return model.marginals(sum(weighted) + model.weights[-1], lines.offsets)
 
-def _standardised(features: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    return np.column_stack([(features - mean) / spread, np.ones(len(features))])
 
-
-def _measured_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_lines: int) -> pa.Table:
+def _measured_sample(docs: DataFrame, labels: DataFrame, size: int, max_lines: int) -> tuple[Lines, np.ndarray]:
     """Draw labelled documents by a hash of their id, and measure their lines on the executors."""
-    verdicts = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    draw = F.xxhash64("doc_id")
-    chosen = verdicts.where("label IN (0, 1)").orderBy(draw).limit(max_documents)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    usable, draw = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)"), F.xxhash64("doc_id")
+    unanimous = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
+    drawn = docs.select("doc_id", "text").join(F.broadcast(unanimous.orderBy(draw).limit(size)), "doc_id")
 
     def measure(block: TextBlock) -> list:
         lines = measure_lines(block)
-        return [lists(lines.offsets * MEASURES, lines.measures.astype(np.float32).ravel()), lists(lines.offsets, lines.lengths)]
+        return [lists(lines.offsets * MEASURES, lines.measures.ravel()), lists(lines.offsets, lines.lengths)]
 
-    measured = annotate(sample, "measures array<float>, lengths array<long>", measure).drop("text")
-    return measured.where(F.size("lengths") <= max_lines).orderBy(draw, "measures").limit(max_documents).toArrow()
+    measured = annotate(drawn, "measures array<float>, lengths array<long>", measure).drop("text")
+    sample = measured.where(F.size("lengths") <= max_lines).orderBy(draw, "measures").limit(size).toArrow()
+    measures, lengths = (pc.list_flatten(sample[name]).to_numpy() for name in ("measures", "lengths"))
+    offsets = offsets_of(pc.list_value_length(sample["lengths"]).to_numpy())
+    return Lines(measures.reshape(-1, MEASURES), lengths, offsets), sample["label"].to_numpy().astype(np.int64)
 
 
 def _training_chains(lines: Lines, labels: np.ndarray) -> tuple[Lines, np.ndarray]:
@@ -72,26 +65,23 @@ def train_quality_model(
     max_lines: int = MAX_LINES,
     penalty: float = 3.0,
     steps: int = 80,
-) -> QualityModel:
+) -> ChainCRF:
     """Fit the model on at most ``max_documents`` labelled documents of at most ``max_lines`` lines each.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good). Only ``text`` gives features. Null ids, null labels,
     and ids with contradicting labels are left out. Without any usable label every text scores 0.5.
     """
-    sample = _measured_sample(docs, labels, max_documents, max_lines)
-    lengths, measures = sample["lengths"].combine_chunks(), sample["measures"].combine_chunks().flatten().to_numpy()
-    lines = Lines(measures.reshape(-1, MEASURES), lengths.flatten().to_numpy(), offsets_of(lengths.value_lengths().to_numpy()))
-    chains, line_labels = _training_chains(lines, sample["label"].to_numpy().astype(np.int64))
-
-    features = with_neighbours(chains)
+    chains, line_labels = _training_chains(*_measured_sample(docs, labels, max_documents, max_lines))
+    features = np.hstack(list(feature_tables(chains)), dtype=np.float64)
     mean = features.sum(axis=0) / max(len(features), 1)
-    # The floor keeps a measure that hardly varied in the sample from deciding alone on unusual texts.
-    spread = np.sqrt(((features - mean) ** 2).sum(axis=0) / max(len(features), 1)) + 0.05
-    crf = fit_crf(_standardised(features, mean, spread), chains.offsets, line_labels, penalty, steps)
-    return QualityModel(crf, mean, spread)
+    spread = np.sqrt(((features - mean) ** 2).sum(axis=0) / max(len(features), 1)) + _LEAST_SPREAD
+    standardised = np.column_stack([(features - mean) / spread, np.ones(len(features))])
+    fitted = fit_crf(standardised, chains.offsets, line_labels, penalty, steps)
+    weights = fitted.weights[:-1] / spread
+    return ChainCRF(np.append(weights, fitted.weights[-1] - mean @ weights), fitted.transitions)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: ChainCRF) -> DataFrame:
     """Add ``line_scores`` (each line's probability of being good) and ``score``, their mean weighted by length.
 
     Every row gives one row, repeated or not, whatever its other columns hold; those named like a result
@@ -100,14 +90,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def analyse(block: TextBlock) -> list:
         lines = measure_lines(block)
-        good = model.line_scores(lines)
+        good = _line_scores(model, lines)
         scores = segment_sums(good * lines.lengths, lines.offsets) / segment_sums(lines.lengths, lines.offsets)
         return [np.clip(scores, 0, 1), lists(lines.offsets, good.astype(np.float32))]
 
     return annotate(docs, "score double, line_scores array<float>", analyse)
 
 
-def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+def keep_good(docs: DataFrame, model: ChainCRF, threshold: float = 0.5) -> DataFrame:
     """Keep, unchanged, the rows that score ``threshold`` or more."""
     scored = score_quality(docs.select("text", F.struct("*").alias("row")), model)
     return scored.where(F.col("score") >= threshold).select("row.*")

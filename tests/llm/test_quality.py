@@ -27,7 +27,7 @@ def test_marginals_likelihood_and_gradient_equal_enumeration():
         weights = np.exp(paths @ features[start:stop] @ crf.weights + crf.transitions[paths[:, :-1], paths[:, 1:]].sum(1))
         marginals += list(weights @ paths / weights.sum())
         loss -= np.log(weights[(paths == labels[start:stop]).all(axis=1)][0] / weights.sum())
-    assert crf.marginals(features, offsets) == pytest.approx(marginals)
+    assert crf.marginals(features @ crf.weights, offsets) == pytest.approx(marginals)
 
     value, gradient = crf.loss(features, offsets, labels)
     nudged = [ChainCRF.from_vector(parameters + step).loss(features, offsets, labels)[0] for step in 1e-6 * np.eye(7)]
