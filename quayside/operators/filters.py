@@ -5,21 +5,20 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from quayside.operators.per_row import map_batches
+from pyspark.sql import functions as F
 
 
 def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop repeated keys within each Arrow batch, without a shuffle.
+    """Drop repeated keys within each Arrow batch, without a shuffle. Only the keys leave the JVM.
 
     Unlike its batch form, ``dropDuplicates`` on a stream sends every copy of a key to the same
     task. After this step only a few copies per batch are left to send.
     """
 
-    def thin(batches, _):
-        for batch in batches:
-            places = pa.table(batch.select(keys)).append_column("_place", pa.array(np.arange(len(batch))))
-            firsts = places.group_by(keys, use_threads=False).aggregate([("_place", "min")])
-            yield batch.take(firsts["_place_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(*columns: pa.Array) -> pa.Array:
+        places = np.arange(len(columns[0]))
+        firsts = pa.table([*columns, places], [*keys, "_place"]).group_by(keys, use_threads=False)
+        return pa.array(np.isin(places, firsts.aggregate([("_place", "min")])["_place_min"]))
 
-    return map_batches(rows, thin, rows.columns)
+    return rows.where(is_first.asNondeterministic()(*keys))
