@@ -42,9 +42,9 @@ def write_key_files(
 def _read_key_files(files: DataFrame, form: KeyFormat) -> DataFrame:
     dialect = form.dialect
     headed = with_record_at(files, 1, dialect.quote).withColumn("header", decode(F.col("raw"), dialect.encoding))
-    records = read_records(store(headed.drop("raw")), ["header"], dialect.quote).where(F.col("record_no") > int(dialect.header))
+    records = read_records(store(headed.drop("raw")), ["header"], dialect.quote)
     fields = F.transform(dialect.split(decode(F.col("raw"), dialect.encoding)), dialect.unquote)
-    split = records.withColumn("fields", fields)
+    split = records.where(F.col("record_no") > int(dialect.header)).withColumn("fields", fields)
     return split.select("header", *(F.get("fields", place).alias(name) for place, name in enumerate(keys.BODY_FORM)))
 
 

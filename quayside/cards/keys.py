@@ -124,7 +124,7 @@ def write_header_keys(
 
 
 def distinct_keys(workspace: Workspace, lines: DataFrame, device: DataFrame) -> DataFrame:
-    """Encrypt each delivery's distinct ``hsm_key``, note where it is ``first_seen``, and report blank and unusable ones."""
+    """Encrypt each delivery's distinct ``hsm_key``, note where it is ``first_seen``, and report unusable ones."""
     used = lines.groupBy(*_DELIVERY, "hsm_key").agg(
         F.min(F.struct("file_order", "line_no")).alias("first_seen"), F.count("*").alias("line_count")
     )
@@ -137,7 +137,7 @@ def distinct_keys(workspace: Workspace, lines: DataFrame, device: DataFrame) ->
 
 
 def write_key_records(used: DataFrame, deliveries: DataFrame, form: KeyFormat) -> KeyFiles:
-    """Write keys from :func:`distinct_keys` in order of appearance. Each of ``deliveries`` gets a file, even without any."""
+    """Write keys from :func:`distinct_keys` in order of appearance; all ``deliveries`` get a file."""
     keys = number_rows(used, _DELIVERY, ["first_seen"])
     record = form.dialect.record(keys.select(*BODY_FORM).schema)
     framing = Framing.delimited(form.dialect, form.names(BODY_FORM))

@@ -24,7 +24,9 @@ def control_text(fields: Mapping[str, Column], dialect: Dialect) -> Column:
     return F.concat(F.lit(dialect.header_line(list(fields))), record, F.lit(dialect.line_end))
 
 
-def count_control_text(count: Column, counted_at: datetime, day: Column, header: Sequence[str] = COUNT_FIELDS) -> Column:
+def count_control_text(
+    count: Column, counted_at: datetime, day: Column, header: Sequence[str] = COUNT_FIELDS
+) -> Column:
     """Write the control file of an extract: its count, the time of counting and the business date."""
     fields = zip(header, (count, timestamp_text(local_time(counted_at)), day), strict=True)
     return control_text(dict(fields), QUOTED_BARS)

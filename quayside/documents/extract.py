@@ -19,7 +19,9 @@ from quayside.sinks.parts import JSON_ARRAY, Framing
 from quayside.workspace import Workspace
 
 
-def document_records(selection: Selection, pos_dt: date | Column, extension: str, dialect: Dialect = QUOTED_BARS) -> Records:
+def document_records(
+    selection: Selection, pos_dt: date | Column, extension: str, dialect: Dialect = QUOTED_BARS
+) -> Records:
     """Turn a selection into records in cursor order: JSON arrays for the extension ``json``, else delimited.
 
     Delimited files have the query's fields as columns, or else all top-level fields in first-seen order.

@@ -28,7 +28,9 @@ class IncrementalExtract:
     control: DatedQuery
     control_header: tuple[str, ...] = COUNT_FIELDS
 
-    def run(self, job: ExtractJob, collection: DataFrame, dates: Collection[date], bypassed: Collection[date] = ()) -> None:
+    def run(
+        self, job: ExtractJob, collection: DataFrame, dates: Collection[date], bypassed: Collection[date] = ()
+    ) -> None:
         """Extract, count, publish and log each date. A ``bypassed`` date gets only its control file."""
 
         def records() -> Records:
@@ -39,9 +41,9 @@ class IncrementalExtract:
         replace(job, control_header=self.control_header).run(records, dates, bypassed)
 
     def _counts(self, collection: DataFrame, dates: Collection[date]) -> DataFrame:
-        counted = select_by_date(collection, {day: self.control.bind(day) for day in dates}).selectExpr("pos_dt", "1 AS n")
-        all_dates = literal_rows(collection.sparkSession, [(day, 0) for day in dates], "pos_dt date, n int")
-        return counted.union(all_dates).groupBy("pos_dt").agg(F.sum("n").alias("declared_count"))
+        counted = select_by_date(collection, {day: self.control.bind(day) for day in dates}).select("pos_dt")
+        once_each = literal_rows(collection.sparkSession, zip(set(dates)), "pos_dt date")
+        return counted.union(once_each).groupBy("pos_dt").agg((F.count("*") - 1).alias("declared_count"))
 
 
 def backlog(found: DataFrame) -> DataFrame:

@@ -20,7 +20,10 @@ def _follow(value: Column, path: Sequence[str]) -> Column:
     def enter(item: Column) -> Column:
         return _follow(verbatim.member(verbatim.members(item, path[:1]), path[0]), path[1:])
 
-    return let(value, lambda found: F.coalesce(verbatim.list_of(F.transform(verbatim.elements(found), enter)), enter(found)))
+    def enter_all(found: Column) -> Column:
+        return F.coalesce(verbatim.list_of(F.transform(verbatim.elements(found), enter)), enter(found))
+
+    return let(value, enter_all)
 
 
 def value_of(expression) -> Column:

@@ -6,7 +6,6 @@ becomes ``"1.50:"``. Values are taken apart and put together in this form, in wh
 A single value is held as ``from_json`` gives it: a marked scalar without its quotes, anything else as JSON.
 """
 
-import json
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
@@ -34,7 +33,7 @@ def constant(text: str) -> Column:
 
 
 def _as_json(value: Column) -> Column:
-    quoted = F.regexp_replace(F.to_json(F.array(value)), r"\A\[|\]\z", "")
+    quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
     return F.when(value.startswith(":") | value.endswith(":"), quoted).otherwise(value)
 
 
@@ -67,10 +66,14 @@ def object_of(fields: Mapping[str, Column], base: Column | None = None) -> Colum
 
     A field that ``base`` has too is repeated, so readers give it its first place and its last value.
     """
-    parts = [F.concat(F.lit(f"{json.dumps(f':{name}')}:"), _as_json(value)) for name, value in fields.items()]
+
+    def pair(key: Column, value: Column) -> Column:
+        return F.concat(_as_json(key), F.lit(":"), _as_json(value))
+
+    parts = [pair(F.lit(f":{name}"), value) for name, value in fields.items()]
     if base is not None:
         absent = F.array_compact(F.array(*(F.when(value.isNull(), f":{name}") for name, value in fields.items())))
         entries = F.map_entries(F.from_json(base, "map<string, string>", _STRICT))
         kept = F.filter(entries, lambda entry: ~F.array_contains(absent.cast("array<string>"), entry["key"]))
-        parts.insert(0, F.transform(kept, lambda entry: F.concat_ws(":", _as_json(entry["key"]), _as_json(entry["value"]))))
+        parts.insert(0, F.transform(kept, lambda entry: pair(entry["key"], entry["value"])))
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))

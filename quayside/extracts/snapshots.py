@@ -19,7 +19,7 @@ def changes_between(older: DataFrame, newer: DataFrame, keys: Sequence[str]) ->
     """
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.struct(*map(column_named, keys)).alias("key"), F.struct(*map(column_named, newer.columns)).alias(side))
+        return rows.select(*(F.struct(*map(column_named, names)) for names in (keys, newer.columns))).toDF("key", side)
 
     before, after = F.col("before"), F.col("after")
     differing = packed(older, "before").join(packed(newer, "after"), "key", "full").where(~before.eqNullSafe(after))
@@ -32,7 +32,9 @@ def changes_between(older: DataFrame, newer: DataFrame, keys: Sequence[str]) ->
     ).select("change_type", "changed_columns", "row.*")
 
 
-def deliver_changes(job: ExtractJob, older: DataFrame, newer: DataFrame, keys: Sequence[str], pos_dt: date) -> DataFrame:
+def deliver_changes(
+    job: ExtractJob, older: DataFrame, newer: DataFrame, keys: Sequence[str], pos_dt: date
+) -> DataFrame:
     """Extract the changes in key order, under a control file with their number, and return them."""
     changes = store(changes_between(older, newer, keys))
     job.run(Records.delimited(changes, pos_dt, [column_named(key) for key in keys]), [pos_dt])

@@ -13,7 +13,8 @@ from quayside.extracts.job import ExtractJob, Records
 
 
 def _source_records(records: Records) -> DataFrame:
-    return records.rows.where(records.pos_dt.isNotNull()).select(records.pos_dt.alias("pos_dt"), records.text.alias("record"))
+    dated = records.rows.where(records.pos_dt.isNotNull())
+    return dated.select(records.pos_dt.alias("pos_dt"), records.text.alias("record"))
 
 
 def compare_with_source(found: DataFrame, records: Records) -> DataFrame:
@@ -49,7 +50,9 @@ def unmatched_records(found: DataFrame, records: Records) -> DataFrame:
     delivered = read_delimited(found, ["pos_dt"]).selectExpr("pos_dt", "record", "-1 AS weight")
     both = _source_records(records).withColumn("weight", F.lit(1)).union(delivered)
     balances = both.groupBy("pos_dt", "record").agg(F.sum("weight").alias("balance")).where("balance <> 0")
-    return balances.selectExpr("pos_dt", "if(balance > 0, 'source', 'published') AS side", "abs(balance) AS copies", "record")
+    return balances.selectExpr(
+        "pos_dt", "if(balance > 0, 'source', 'published') AS side", "abs(balance) AS copies", "record"
+    )
 
 
 def _of_dates(job: ExtractJob, records: Records, dates: list[date]) -> tuple[DataFrame, Records]:

@@ -68,8 +68,9 @@ def decrypt_short_feedback(cipher: Column, key: Column) -> Column:
     """Decrypt a few bytes of AES-CFB text that starts from a block of zeros."""
 
     def octets(data: Column) -> Column:
-        return F.transform(F.regexp_extract_all(F.hex(data), F.lit("(..)")), lambda pair: F.conv(pair, 16, 10).cast("int"))
+        pairs = F.regexp_extract_all(F.hex(data), F.lit("(..)"))
+        return F.transform(pairs, lambda pair: F.conv(pair, 16, 10).cast("int"))
 
     keystream = feedback_keystream(F.lit(bytes(BLOCK_BYTES)), cipher, key)
-    plain = F.zip_with(octets(cipher), octets(keystream), lambda left, right: F.lpad(F.hex(left.bitwiseXOR(right)), 2, "0"))
-    return F.unhex(F.array_join(plain, ""))
+    plain = F.zip_with(octets(cipher), octets(keystream), lambda left, right: left.bitwiseXOR(right))
+    return F.unhex(F.array_join(F.transform(plain, lambda octet: F.lpad(F.hex(octet), 2, "0")), ""))

@@ -29,14 +29,14 @@ def check_files(files: DataFrame, header: Sequence[str], column: str, delimiter:
 
     counted = with_record_count(files.select("file_path", "path", "size_bytes"), header_records=0)
     read = expand_rows(counted, head, ["path", "size_bytes"], "header binary, first_line binary").withColumns(
-        {"header": decode(F.col("header")), "first_line": decode(F.col("first_line")), "row_count": F.col("record_count")}
+        {line: decode(F.col(line)) for line in ("header", "first_line")}
     )
     names, fields = (F.split(line, re.escape(delimiter)) for line in ("header", "first_line"))
     from_end = F.array_position(F.reverse(names), column).cast("int")
     return read.select(
         "file_path",
         F.col("header").eqNullSafe(delimiter.join(header)).alias("header_ok"),
-        "row_count",
+        F.col("record_count").alias("row_count"),
         F.when(from_end > 0, F.get(fields, F.size(names) - from_end)).alias("first_value"),
     )
 

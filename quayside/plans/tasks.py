@@ -121,7 +121,8 @@ class Intake(Task):
         listed = list_files(spark, self.source_dir, recursive=False)
         landed = listed.withColumn("file_path", paths.inside("landed", "file_path"))
         count = self.table and count_by_date_columns(read_table(run.workspace, self.table), [run.pos_dt]).first()[1]
-        outcome = intake.StagedIntake(run.workspace, self.staging, self.target).run(jobs, landed, run.pos_dt, count).first()
+        job = intake.StagedIntake(run.workspace, self.staging, self.target)
+        outcome = job.run(jobs, landed, run.pos_dt, count).first()
         if outcome.error:
             raise TransferError(outcome.error)
         if outcome.status != "ok":
@@ -176,7 +177,8 @@ class Extract(Task):
             found = self.files.find(run.workspace.spark, self.folder)
             of_date = F.coalesce(F.col("pos_dt") == run.pos_dt, F.lit(True))
             staged = found.where(of_date & F.col("path").endswith(f".{self.files.extension}"))
-            files = with_data_count(staged, None if self.source.documents and is_json(self.files.extension) else self.dialect)
+            has_arrays = self.source.documents and is_json(self.files.extension)
+            files = with_data_count(staged, None if has_arrays else self.dialect)
         count = files.agg(F.sum("record_count")).first()[0]
         if count is None:
             raise NoFilesError(f"{self.folder} holds no extract of {run.pos_dt} to count")

@@ -39,7 +39,7 @@ def _fault(name: str) -> Column:
 
 @dataclass(frozen=True)
 class CatalogRun:
-    """Works in ``staging/<job>/<date>`` and publishes to ``target/<job>/<date>``."""
+    """Unpacks and decrypts in ``staging``, and publishes to ``target/<job>/<date>``."""
 
     workspace: Workspace
     staging: str
@@ -71,22 +71,25 @@ class CatalogRun:
             *file_lists(),
         )
         status = F.expr("if(error IS NULL, coalesce(status, 'no_files'), 'failed')")
-        outcomes = pin(jobs.join(verdicts, "folder", "left").join(totals, "folder", "left").withColumn("status", status))
+        described = jobs.join(verdicts, "folder", "left").join(totals, "folder", "left")
+        outcomes = pin(described.withColumn("status", status))
         self._log(outcomes)
         return outcomes.select("job_nm", "pos_dt", "status", "file_count", "total_bytes", "digests")
 
     def _unpacked(self, files: DataFrame) -> DataFrame:
         """Replace archives by their members. Each also leaves a row without a path, as it may have none."""
         is_archive = F.col("path").endswith(archives.EXTENSION)
-        members = archives.unpack(self.workspace, files.where(is_archive), self.staging, keep=["folder", "area_nm"])
-        others = files.where(~is_archive).unionByName(files.where(is_archive).select("folder"), allowMissingColumns=True)
+        folder = f"{self.staging}/unpacked"
+        members = archives.unpack(self.workspace, files.where(is_archive), folder, keep=["folder", "area_nm"])
+        others = files.withColumns({name: F.when(~is_archive, F.col(name)) for name in ("path", "size_bytes")})
         return members.select(*files.columns, _fault("bad_archive")).unionByName(others, allowMissingColumns=True)
 
     def _decrypted(self, files: DataFrame, senders: DataFrame) -> DataFrame:
-        """Replace messages by their contents. Each gets a folder of its own name, so that it displaces no other file."""
+        """Replace messages by their contents. Each gets a folder of its own name, so that it displaces no file."""
         is_message = F.coalesce(F.col("path").rlike(MESSAGE_ENDINGS), F.lit(False))
-        messages = files.where(is_message).withColumn("file_path", F.concat_ws("/", "file_path", paths.file_name("path")))
-        opened = decrypt_files(self.workspace, messages, senders, folder=self.workspace.new_folder(self.staging, "opened"))
+        in_own_folder = F.concat_ws("/", "file_path", paths.file_name("path"))
+        messages = files.where(is_message).withColumn("file_path", in_own_folder)
+        opened = decrypt_files(self.workspace, messages, senders, folder=f"{self.staging}/decrypted")
         contents = opened.withColumn("folder", F.substring_index("source_file_path", "/", 2))
         return contents.select(*_FILE, _fault("bad_message")).union(files.where(~is_message).select(*_FILE, "fault"))
 

@@ -67,10 +67,12 @@ def _clashes(selected: DataFrame) -> DataFrame:
     """
     all_files = F.sum(F.xxhash64("path").cast("decimal(20)")).cast("string")
     controls = selected.groupBy(*_JOB).agg(all_files)
-    claims = selected.select("job_nm", "target_dir", "file_name", "path").union(controls)
+    claims = selected.selectExpr("job_nm", "target_dir", "file_name", "path AS content").union(controls)
     place = ["target_dir", "file_name"]
-    contested = claims.groupBy(*place).agg(F.expr("min(struct(job_nm, path)) AS winner"), F.expr("min(path) < max(path) AS differ"))
-    losers = lookup(claims, pin(contested.where("differ")), place, "inner").where("path <> winner.path")
+    names = claims.groupBy(*place).agg(
+        F.expr("min(struct(job_nm, content)) AS winner"), F.expr("min(content) < max(content) AS contested")
+    )
+    losers = lookup(claims, pin(names.where("contested")), place, "inner").where("content <> winner.content")
     return losers.selectExpr("job_nm", "concat(target_dir, '/', file_name, ' belongs to ', winner.job_nm) AS error")
 
 
@@ -98,7 +100,9 @@ class StagedIntake:
     target: str
     copier: Copier = Copier()
 
-    def run(self, jobs: DataFrame, files: DataFrame, pos_dt: date | str, declared_count: int | None = None) -> DataFrame:
+    def run(
+        self, jobs: DataFrame, files: DataFrame, pos_dt: date | str, declared_count: int | None = None
+    ) -> DataFrame:
         """Take in the listed files of each catalogued job for a business date.
 
         Returns one row per job. Its ``status`` is ``ok``, ``invalid_mode``, ``bad_config``, ``no_files``,
@@ -135,7 +139,7 @@ class StagedIntake:
     def _validate(self, published: DataFrame, records: Column) -> DataFrame:
         """Total each job's copies, with an ``error`` unless a fresh listing of the target shows them all in full."""
         present = list_files(self.workspace.spark, self.target).selectExpr("path", "size_bytes AS listed_bytes")
-        absence = F.expr("if(listed_bytes = size_bytes, NULL, concat(path, ' is not in the target, or has another size'))")
+        absence = F.expr("if(listed_bytes = size_bytes, NULL, concat(path, ' is missing or has another size'))")
         return pin(
             published.join(present, "path", "left")
             .groupBy(*_JOB)

@@ -155,7 +155,7 @@ class RunLog:
         if not replaced:
             return False
         if not all(map(self.table.can_retire, replaced)):
-            raise ForeignFileError(f"{self.table.folder} holds files of other runs; set an archive folder to keep them in")
+            raise ForeignFileError(f"{self.table.folder} holds files of other runs; set an archive folder for them")
         # Each new file has a slot, and a date with many bytes has many slots. One row per date is broadcast.
         plan = literal_rows(self.workspace.spark, slots, "pos_dt string, first_slot int, slots int")
         runs = self.table.read(replaced).selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS lot")

@@ -87,7 +87,8 @@ class Table:
                 return {folder for folder in written.difference(*hidden.values()) if _commit_of(folder) in seen}
 
     def file_sizes(self, folder: str) -> list[int]:
-        return [file.size_bytes for file in storage.entries(f"{self.folder}/{folder}") if file.name.endswith(".parquet")]
+        files = storage.entries(f"{self.folder}/{folder}")
+        return [file.size_bytes for file in files if file.name.endswith(".parquet")]
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """Read the current rows, or those of some data folders."""
@@ -164,7 +165,7 @@ class Table:
         present = storage.existing(markers.values())
         written, hiding = ({folder for folder in folders if markers[folder] in present} for folders in noted.values())
         try:
-            return written, {folder: json.loads(storage.read_bytes(self._entry(folder, _REPLACES))) for folder in hiding}
+            return written, {name: json.loads(storage.read_bytes(self._entry(name, _REPLACES))) for name in hiding}
         except FileNotFoundError:
             # Another job has tidied since the listing.
             return self._state(partitions)
@@ -222,8 +223,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         touched = self.table.append(rows.withColumns(self._periods), tag)
-        piles = [pile for pile in by_partition(self.table.data_folders(touched)).values() if len(pile) > self.fold_after]
-        if folders := [folder for pile in piles for folder in self._worth_folding(pile)]:
+        piles = by_partition(self.table.data_folders(touched)).values()
+        if folders := [folder for pile in piles if len(pile) > self.fold_after for folder in self._worth_folding(pile)]:
             self.table.replace(folders, self.read(folders).withColumns(self._periods))
 
     def _worth_folding(self, folders: list[str]) -> list[str]:
@@ -246,4 +247,6 @@ def read_table(workspace: Workspace, name: str) -> DataFrame:
     """Read a table of the session's catalog, a folder of this module's tables, or any other Parquet folder."""
     if "/" not in name:
         return workspace.spark.table(name)
-    return Table(workspace, name).read() if storage.exists(f"{name}/_table.json") else workspace.spark.read.parquet(name)
+    if storage.exists(f"{name}/_table.json"):
+        return Table(workspace, name).read()
+    return workspace.spark.read.parquet(name)

@@ -153,7 +153,7 @@ def test_key_file_handover(spark, data_dir, files, device):
     for (feed, day, _), lines in files.items():
         for line in lines.values():
             key, cipher = field(line, 1501, 1532), field(line, 15, 46)
-            clear_key = (device.get(key) or "").encode()
+            clear_key = device.get(key) or b""
             if feed.startswith("cardtxn_") and line.startswith(b"02") and key and len(clear_key) == 32:
                 is_hex = re.fullmatch("[0-9a-fA-F]{32}", cipher)
                 opened[feed, day, key].append(bool(is_hex) and crypto.decrypt_block(clear_key, bytes.fromhex(cipher)).isdigit())

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError, NoRecordError, TransferError
-from quayside.extracts import catch_up
+from quayside.extracts import catch_up, queries
 from quayside.extracts.files import FileSet
 from quayside.extracts.job import ExtractJob, Records
 from quayside.extracts.mapping import ColumnMapping, MappedColumn
@@ -59,6 +59,14 @@ def test_files_control_file_and_log_row(job, records):
     assert_rows(row, [("night shift", "SUCCESS", paths, sizes, job.target)])
 
 
+def test_a_limited_extract_publishes_the_rows_that_it_returns(spark, data_dir, workspace, monkeypatch):
+    monkeypatch.setattr(queries, "Workspace", lambda _: workspace)
+    returned = queries.row_limit_extract(spark, data_dir).orderBy("row_no").collect()
+    published = files_in(workspace.path("purchase_recent/target"))["purchase_recent_20250401.csv"].decode()
+    keys = [line.split("|")[:2] for line in published.splitlines()[1:]]
+    assert keys == [[f'"{row.pur_ref_no}"', f'"{row.version_no}"'] for row in returned]
+
+
 def test_a_rerun_clears_its_own_date_and_name_only(job, records):
     others = {"t_20250331_part-9.csv": b"other date", "t_20250401_x.csv": b"other job", "xt_20250401.ctl": b"other job"}
     for folder in (job.staging, job.target):

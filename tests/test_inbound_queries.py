@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from quayside.inbound import queries
+from quayside.sinks.tables import Table
 from tests.support import crypto
 from tests.support.checks import assert_rows
 from tests.support.landed import ending_in, members_of
@@ -78,7 +79,8 @@ def test_delimited_file_checks(spark, data_dir, tables):
     assert_rows(queries.delimited_file_checks(spark, data_dir), expected)
 
 
-def test_delimited_files_load(spark, data_dir, tables):
+def test_delimited_files_load(spark, data_dir, tables, workspace, monkeypatch):
+    monkeypatch.setattr(queries, "Workspace", lambda _: workspace)
     expected = []
     for path, content in ending_in(tables, ".csv"):
         lines = lines_of(content.removeprefix(b"\xef\xbb\xbf"))
@@ -89,6 +91,11 @@ def test_delimited_files_load(spark, data_dir, tables):
                 expected.append((path, number, *typed([field.strip(" ") for field in line.split("|")], 3)))
     assert_rows(queries.delimited_files_load(spark, data_dir), expected)
 
+    lines = {path: lines_of(content) for path, content in ending_in(tables, ".csv")}
+    rejected = [(lines[path][number - 1], status) for path, number, *_, status in expected if status != "ok"]
+    stored = Table(workspace, workspace.path("card_activity")).read()
+    assert_rows(stored.where("status <> 'ok'").select("text", "status"), rejected)
+
 
 def test_quoted_files_load(spark, data_dir, tables):
     def unquoted(field):
