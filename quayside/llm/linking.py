@@ -17,9 +17,11 @@ from quayside.cluster import store
 from quayside.llm.groups import map_groups
 from quayside.operators.joins import lookup
 
-BLOCK_ROWS = 1024
-BLOCK_BYTES = 8 << 20
+BLOCK_ROWS = 64
+BLOCK_BYTES = 1 << 20
 PIVOTS = 4
+# Blocks that meet strays are this many times larger, as each is copied once for every block that it meets.
+STRAY_SCALE = 8
 
 # Which of some members of a block are similar to a given one.
 type Test = Callable[[int, np.ndarray], np.ndarray]
@@ -63,7 +65,9 @@ def _search_blocks(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _block_count() -> Column:
-    return F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("payload")) / BLOCK_BYTES))
+    """Aggregate members to their number of blocks. Even long texts are no fewer in a block than its pivots."""
+    wanted = F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("payload")) / BLOCK_BYTES)
+    return F.ceil(F.least(wanted, F.count("*") / PIVOTS))
 
 
 def _home(blocks: str) -> Column:
@@ -83,7 +87,8 @@ def _stray_links(members: DataFrame, found: DataFrame, similarity: Similarity) -
         return None
     members = lookup(members, strays, ["group", "id"])
     sizes = store(members.where("stray").groupBy("group").agg(_block_count().alias("stray_blocks")))
-    members = lookup(members, sizes, ["group"], "inner")
+    larger = {name: F.ceil(F.col(name) / STRAY_SCALE) for name in ("blocks", "stray_blocks")}
+    members = lookup(members, sizes, ["group"], "inner").withColumns(larger)
 
     def meeting(block: Column, stray_block: Column) -> Column:
         return block * F.col("stray_blocks") + stray_block

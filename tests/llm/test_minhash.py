@@ -61,6 +61,7 @@ def test_the_query_equals_all_pairs(spark, corpus_dir, corpus_texts):
 @pytest.mark.parametrize("broadcast_rows", [1_000_000, -1])
 def test_split_groups_lose_no_link(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr("quayside.llm.linking.BLOCK_ROWS", 16)
+    monkeypatch.setattr("quayside.llm.linking.STRAY_SCALE", 1)
     monkeypatch.setattr("quayside.operators.joins.BROADCAST_ROWS", broadcast_rows)
     base = prose(200, 0)
     distant = [edited(base, 7, seed) for seed in range(100, 130)]
