@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.cluster import store
+from quayside.llm.arrays import lists, offsets_of
 from quayside.llm.groups import map_groups
 from quayside.operators.joins import lookup
 
@@ -50,18 +51,21 @@ def _roots(similar: Test, order: np.ndarray, connected: np.ndarray) -> np.ndarra
 
 
 def _search_blocks(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each row of a ``(group, block)`` the id of its component's root there, a pivot if it has one."""
+    """Give each row of a ``(group, block)`` the ``root`` of its component there, and that component's ``pivots``."""
 
     def search(shard: pa.RecordBatch, offsets: np.ndarray) -> list:
         ids, pivot, connected = (shard[name].to_numpy(zero_copy_only=False) for name in ("id", "pivot", "connected"))
-        test_for, roots = similarity(shard["payload"]), []
+        test_for, roots = similarity(shard["payload"]), np.empty(len(shard), np.int64)
         for start, stop in zip(offsets.tolist(), offsets[1:].tolist()):
-            order = np.lexsort([ids[start:stop], ~pivot[start:stop]])
-            roots.append(start + _roots(test_for(start, stop), order, connected[start:stop]))
-        return [shard["group"], shard["blocks"], ids, ids[np.concatenate(roots)]]
+            block = slice(start, stop)
+            roots[block] = start + _roots(test_for(start, stop), np.argsort(ids[block]), connected[block])
+        pivots = ids[pivot][np.argsort(roots[pivot])]
+        by_root = lists(offsets_of(np.bincount(roots[pivot], minlength=len(shard))), pivots)
+        return [shard["group"], shard["blocks"], ids, ids[roots], by_root.take(roots)]
 
     rows = rows.select("group", "blocks", "block", "id", "payload", "pivot", "connected")
-    return map_groups(rows, ["group", "block"], "group long, blocks long, id long, root long", search)
+    columns = "group long, blocks long, id long, root long, pivots array<long>"
+    return map_groups(rows, ["group", "block"], columns, search)
 
 
 def _block_count() -> Column:
@@ -78,13 +82,16 @@ def _every(blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
 
 
-def _stray_links(members: DataFrame, found: DataFrame, similarity: Similarity) -> DataFrame | None:
-    """Compare the members that missed their group's main component with all blocks of that group."""
-    followers = found.groupBy("group", "root").count()
-    main = store(followers.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("main")))
-    strays = store(lookup(found, main, ["group"]).where("root <> main").select("group", "id", F.lit(True).alias("stray")).distinct())
-    if strays.isEmpty():
-        return None
+def _strays(found: DataFrame) -> DataFrame:
+    """Mark the members that did not reach their group's most followed pivot."""
+    followers = found.select("group", F.explode("pivots").alias("main")).groupBy("group", "main").count()
+    main = store(followers.groupBy("group").agg(F.max(F.struct("count", "main"))["main"].alias("main")))
+    missed = lookup(found, main, ["group"]).where("NOT array_contains(pivots, main)")
+    return store(missed.selectExpr("group", "id", "true AS stray").distinct())
+
+
+def _stray_links(members: DataFrame, strays: DataFrame, similarity: Similarity) -> DataFrame:
+    """Let every block of a group's strays meet every block of its members."""
     members = lookup(members, strays, ["group", "id"])
     sizes = store(members.where("stray").groupBy("group").agg(_block_count().alias("stray_blocks")))
     larger = {name: F.ceil(F.col(name) / STRAY_SCALE) for name in ("blocks", "stray_blocks")}
@@ -106,7 +113,9 @@ def link_within_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
     ``members`` has a long ``group``, a long ``id`` that is unique in its group, and a string or binary ``payload``.
     """
     members = store(members)
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.min("id").alias("first"), _block_count().alias("blocks"))
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("size"), F.min("id").alias("first"), _block_count().alias("blocks")
+    )
     large = store(sizes.where("blocks > 1"))
     members = lookup(members, large, ["group"]).fillna({"blocks": 1})
 
@@ -116,6 +125,7 @@ def link_within_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
     found = _search_blocks(dealt.withColumn("block", F.explode(blocks)), similarity)
     if not large.isEmpty():
         found = store(found)
-        further = _stray_links(members.where("blocks > 1"), found.where("blocks > 1"), similarity)
-        found = found if further is None else found.union(further)
+        strays = _strays(found.where("blocks > 1"))
+        if not strays.isEmpty():
+            found = found.union(_stray_links(members.where("blocks > 1"), strays, similarity))
     return found.selectExpr("id AS left", "root AS right")
