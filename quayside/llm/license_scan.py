@@ -7,8 +7,10 @@ save most are then compared with it word by word, since one word can turn a lice
 
 import difflib
 import functools
+import itertools
 import re
 from collections.abc import Iterator, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +25,15 @@ from quayside.llm.texts import TextBlock, annotate
 # Text near one of these words is a candidate.
 CUES = r"licen[cs]e|copyright|rights\W+reserved|permission|redistribut|public\W+domain|creative\W+commons|cc\W?by|cc0"
 WINNERS = 6
-MIN_SAVED_SHARE = 0.3
 MIN_SIMILARITY = 0.75
 
 # Words that change the meaning of a license when they are added to it.
 _DECISIVE = frozenset("not no non never lesser library affero nc nd sa noncommercial noderivatives sharealike".split())
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-_MARGIN_CHARACTERS = 400
+_NOTICE_WORDS = 16
 _MAX_GAP_WORDS = 8
+# The compressor looks for no match in the last bytes of a dictionary or an input.
+_PADDING = 16
 
 
 class Finding(NamedTuple):
@@ -49,6 +52,10 @@ _FINDING = """struct<license_id: string, start: int, end: int, saved_bytes: int,
     missing: array<string>, added: array<string>>"""
 
 
+def _strength(finding: Finding) -> float:
+    return (finding.end - finding.start) * finding.similarity**2
+
+
 def _normalised(word: str) -> str:
     return word.lower().replace("licenc", "licens").removesuffix(".0")
 
@@ -61,25 +68,27 @@ def _spelled(words: list[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
 
+@functools.cache
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=5, dict_data=content, write_dict_id=False)
+    content = zstandard.ZstdCompressionDict(dictionary + bytes(_PADDING), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    thorough = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY2, window_log=14, hash_log=10, chain_log=10, search_log=4, min_match=5
+    )
+    return zstandard.ZstdCompressor(dict_data=content, compression_params=thorough)
+
+
+def _size(compressor: zstandard.ZstdCompressor, block: bytes) -> int:
+    return len(compressor.compress(block + bytes(range(1, _PADDING + 1))))
 
 
 class _Matcher:
     """One template, ready to be measured against and compared with blocks."""
 
-    # The compressor looks for no match in the last bytes of a dictionary or an input.
-    PADDING = bytes(range(1, 17))
-
     def __init__(self, template: Template):
         self.license_id, self.words = template.license_id, _words(template.text)
-        self._essential = set(_words(template.essential))
-        self._compressor = _compressor(_spelled(self.words) + bytes(16))
-        self.full_saving = self.saving(_spelled(self.words), _plain_size(_spelled(self.words)))
-
-    def saving(self, block: bytes, plain_size: int) -> int:
-        return plain_size - len(self._compressor.compress(block + self.PADDING))
+        self._essential, spelled = set(_words(template.essential)), _spelled(self.words)
+        self.compressor = _compressor(spelled)
+        self.full_saving = _size(_compressor(b""), spelled) - _size(self.compressor, spelled)
 
     def _aligned(self, words: list[str]) -> list[difflib.Match]:
         """Return the runs of equal words that lie close to the longest one, and to each other."""
@@ -93,7 +102,7 @@ class _Matcher:
 
     def confirm(self, words: list[str], saving: int) -> Finding | None:
         """Compare wording; the finding's ``start`` and ``end`` count words."""
-        runs = self._aligned(words)
+        runs = self._essential.issubset(words) and self._aligned(words)
         if not runs:
             return None
         start, end = runs[0].b, runs[-1].b + runs[-1].size
@@ -102,22 +111,20 @@ class _Matcher:
         added = [words[position] for position in sorted(set(range(start, end)) - set(kept.values()))]
         similarity = len(kept) / (len(self.words) + len(added))
         negated = not {"not", "never"}.isdisjoint(words[max(0, start - runs[0].a - 1) : start])
-        if similarity < MIN_SIMILARITY or negated or self._essential.intersection(missing) or _DECISIVE.intersection(added):
+        means_otherwise = negated or self._essential.intersection(missing) or _DECISIVE.intersection(added)
+        if similarity < MIN_SIMILARITY or means_otherwise:
             return None
         return Finding(self.license_id, start, end, saving, similarity, missing, added)
 
 
-def _plain_size(block: bytes) -> int:
-    return len(_compressor(bytes(16)).compress(block + _Matcher.PADDING))
-
-
 class _Scanner:
+    """Looks for templates of similar length, in blocks that are little longer than they are."""
+
     def __init__(self, templates: Sequence[Template], cues: str):
         self._matchers, self._cues = [_Matcher(template) for template in templates], re.compile(cues, re.IGNORECASE)
-        self._longest = max((len(matcher.words) for matcher in self._matchers), default=0) + 2 * _MAX_GAP_WORDS
-        # Every character of a template lies within this reach of one of its cues.
-        stretches = (len(part) for template in templates for part in self._cues.split(template.text))
-        self._reach = max([_MARGIN_CHARACTERS, *stretches])
+        self._longest = max(len(matcher.words) for matcher in self._matchers) + _MAX_GAP_WORDS
+        # Every character of a template lies within this reach of one of its cues, even if lines are indented.
+        self._reach = 2 * max(len(part) for template in templates for part in self._cues.split(template.text)) + 20
 
     def _blocks(self, text: str) -> Iterator[list[re.Match]]:
         """Yield the words around the cues, in windows that overlap by the longest template."""
@@ -129,37 +136,53 @@ class _Scanner:
                 regions.append([max(0, cue.start() - self._reach), cue.end() + self._reach])
         for start, end in regions:
             words = list(_WORD.finditer(text, start, end))
-            for first in range(0, max(1, len(words) - self._longest), 2 * self._longest):
-                yield words[first : first + 3 * self._longest]
+            for first in range(0, max(1, len(words) - self._longest), self._longest):
+                yield words[first : first + 2 * self._longest]
 
     def _best(self, words: list[str]) -> Finding | None:
-        """Rank templates by the bytes they save, times the share of themselves that this is, and confirm the winners."""
+        """Rank templates by the bytes they save times the share of themselves that this is, and confirm the winners.
+
+        Sister licenses save almost the same, so the next few are tried if no winner is confirmed.
+        """
         block = _spelled(words)
-        plain_size = _plain_size(block)
-        savings = [(matcher.saving(block, plain_size), matcher) for matcher in self._matchers]
-        savings = [(saved, matcher) for saved, matcher in savings if saved >= MIN_SAVED_SHARE * matcher.full_saving]
+        if not self._cues.search(block.decode()):
+            return None
+        plain_size = _size(_compressor(b""), block)
+        savings = [(plain_size - _size(matcher.compressor, block), matcher) for matcher in self._matchers]
+        savings = [(saved, matcher) for saved, matcher in savings if saved > 0]
         savings.sort(key=lambda entry: entry[0] ** 2 / max(entry[1].full_saving, 1), reverse=True)
-        confirmed = filter(None, (matcher.confirm(words, saved) for saved, matcher in savings[:WINNERS]))
-        return max(confirmed, key=lambda found: (found.end - found.start) * found.similarity**2, default=None)
+        for winners in itertools.batched(savings, WINNERS):
+            if confirmed := [found for saved, matcher in winners if (found := matcher.confirm(words, saved))]:
+                return max(confirmed, key=_strength)
+        return None
 
-    def findings(self, text: str) -> list[Finding]:
-        found = []
+    def findings(self, text: str) -> Iterator[Finding]:
         for matches in self._blocks(text):
             words = [_normalised(match[0]) for match in matches]
             while best := self._best(words):
-                found.append(best._replace(start=matches[best.start].start(), end=matches[best.end - 1].end()))
+                yield best._replace(start=matches[best.start].start(), end=matches[best.end - 1].end())
                 words[best.start : best.end] = [""] * (best.end - best.start)
-        distinct = []
-        for finding in sorted(found, key=lambda finding: (finding.start, -finding.end)):
-            if not distinct or finding.start >= distinct[-1].end:
-                distinct.append(finding)
-        return distinct
 
 
 @functools.lru_cache(maxsize=2)
-def _scanner(templates: tuple[Template, ...], cues: str) -> _Scanner:
-    """Compressors cannot be pickled, so each worker builds its own, once."""
-    return _Scanner(templates, cues)
+def _scanners(templates: tuple[Template, ...], cues: str) -> list[_Scanner]:
+    """Compressors cannot be pickled, so each worker builds its own, once.
+
+    Notices get a scanner of their own: the few bytes that they save would be lost in the noise of a long block.
+    """
+    notices = [template for template in templates if len(_words(template.text)) <= _NOTICE_WORDS]
+    full_texts = [template for template in templates if template not in notices]
+    return [_Scanner(some, cues) for some in (notices, full_texts) if some]
+
+
+def _findings(text: str, scanners: Sequence[_Scanner]) -> list[Finding]:
+    """Return findings by position; of two that overlap, the stronger."""
+    kept = []
+    for finding in sorted((found for scanner in scanners for found in scanner.findings(text)), key=attrgetter("start")):
+        if kept and finding.start < kept[-1].end:
+            finding = max(kept.pop(), finding, key=_strength)
+        kept.append(finding)
+    return kept
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, cues: str = CUES) -> DataFrame:
@@ -174,9 +197,9 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     templates = tuple(standard_templates() if templates is None else templates)
 
     def analyse(block: TextBlock) -> list:
-        scanner, found = _scanner(templates, cues), [[] for _ in range(len(block))]
+        scanners, found = _scanners(templates, cues), [[] for _ in range(len(block))]
         for row in np.flatnonzero(pc.match_substring_regex(block.texts, cues, ignore_case=True)):
-            found[row] = scanner.findings(block.texts[row].as_py())
+            found[row] = _findings(block.texts[row].as_py(), scanners)
         return [found]
 
     found = annotate(docs, f"license_findings array<{_FINDING}>", analyse)

@@ -31,6 +31,11 @@ def test_every_template_is_told_from_all_others_when_rewrapped_as_a_comment(spar
         assert finding["saved_bytes"] > 0
 
 
+def test_short_notices_are_found_whatever_surrounds_them(spark):
+    texts = [f"{prose(seed, seed)}\n{notice}\n{prose(seed, -seed)}" for seed in range(100) for notice in NOTICES]
+    assert [row["licenses"] for row in scan(spark, texts)] == [[license_id] for license_id in NOTICES.values()] * 100
+
+
 def test_differences_in_wording_are_reported(spark):
     changed = standard_templates()[0].text.replace("any person", "any kind user")
     [finding] = scan(spark, [changed])[0]["license_findings"]
