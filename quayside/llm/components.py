@@ -31,7 +31,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1").alias("inner")).where("`inner`").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quayside.cluster import store
 from quayside.llm.arrays import lists, offsets_of
 from quayside.llm.components import connected_components
-from quayside.llm.groups import map_batches, map_groups
+from quayside.llm.groups import map_arrays, map_groups
 from quayside.llm.multi_index import MultiIndex, folded, unit_rows
 from quayside.operators.joins import broadcast_if_small, lookup
 
@@ -58,7 +58,8 @@ class _Vectors:
     def near(self, others: "_Vectors", min_cosine: float) -> np.ndarray:
         if self.units.shape[1] != others.units.shape[1]:
             return np.zeros((len(self.rows), len(others.rows)), bool)
-        own, other = np.split(np.unique(np.append(self.spaces, others.spaces), return_inverse=True)[1], [len(self.rows)])
+        codes = np.unique(np.append(self.spaces, others.spaces), return_inverse=True)[1]
+        own, other = np.split(codes, [len(self.rows)])
         return (self.units @ others.units.T >= min_cosine) & (own[:, None] == other)
 
 
@@ -129,7 +130,7 @@ def _placed(distinct: DataFrame, search: CosineSearch) -> DataFrame:
 
     rows = distinct.select("id", "space", "vector", "copies")
     columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    return store(map_batches(rows, f"{columns}, clique long, cells array<long>", place))
+    return store(map_arrays(rows, f"{columns}, clique long, cells array<long>", place))
 
 
 def _meetings(placed: DataFrame, block_rows: int) -> DataFrame:
@@ -238,7 +239,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     return rows.withColumn("kept", F.expr("component_id <=> vec_id"))
 
 
-def link_recall(embeddings: DataFrame, found: DataFrame, search: CosineSearch = CosineSearch(), every: int = 100) -> float:
+def link_recall(
+    embeddings: DataFrame, found: DataFrame, search: CosineSearch = CosineSearch(), every: int = 100
+) -> float:
     """Measure which share of their true links ``found`` has for the ids that are divisible by ``every``.
 
     These queries are compared with all rows, about ``block_rows`` of them per pass.
@@ -252,7 +255,7 @@ def link_recall(embeddings: DataFrame, found: DataFrame, search: CosineSearch =
             for vectors in (vectors for batch in batches for vectors in _by_width(batch)):
                 yield [[sum(np.count_nonzero(asking.near(vectors, search.min_cosine)) for asking in block)]]
 
-        return map_batches(usable, "pairs long", count).agg(F.sum("pairs")).first()[0]
+        return map_arrays(usable, "pairs long", count).agg(F.sum("pairs")).first()[0]
 
     passes = math.ceil(query_count / search.block_rows)
     blocks = (queries.where(F.pmod(F.xxhash64("id"), passes) == number).toArrow() for number in range(passes))

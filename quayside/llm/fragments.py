@@ -22,7 +22,7 @@ _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
 
 def _anchors(data: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
-    """Return where each window's anchor starts, the leftmost on a tie. Both hashes and minima double their reach per step."""
+    """Return where each window's anchor starts, the leftmost on a tie. Hashes and minima double in reach per step."""
     if anchor_length == length:
         return np.arange(len(data) - length + 1)
     hashes, reach = _BYTE_HASHES.take(data), 1
@@ -36,6 +36,12 @@ def _anchors(data: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
     return lowest.astype(np.uint32)
 
 
+def _digests(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    data = block.data.tobytes()
+    digests = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    return np.array(digests, np.uint64).view(np.int64)
+
+
 def cut_fragments(block: TextBlock, length: int, anchor_length: int) -> list[np.ndarray]:
     """Return each fragment's text, first byte, number of windows, anchor offset, anchor hash, digest and repeats.
 
@@ -53,18 +59,15 @@ def cut_fragments(block: TextBlock, length: int, anchor_length: int) -> list[np.
     windows = np.minimum(np.append(starts, len(block.data))[1:], block.offsets[texts + 1] - length + 1) - starts
     texts, starts, anchors, windows = (values[windows > 0] for values in (texts, starts, anchors, windows))
 
-    data = block.data.tobytes()
-    anchor_hashes, digests = (
-        np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(lows.tolist(), highs.tolist())], np.uint64).view(np.int64)
-        for lows, highs in [(anchors, anchors + anchor_length), (starts, starts + windows + length - 1)]
-    )
+    anchor_hashes = _digests(block, anchors, anchors + anchor_length)
+    digests = _digests(block, starts, starts + windows + length - 1)
     series = run_offsets(texts, anchor_hashes, digests)
     columns = texts, starts - block.offsets[texts], windows, anchors - starts, anchor_hashes, digests
     return [*(values[series[:-1]] for values in columns), np.diff(series)]
 
 
 def _equal_cores(symbols: np.ndarray, usable: np.ndarray, core: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the usable suffixes in suffix-array order, and numbers that are equal where their first ``core`` symbols are."""
+    """Return the usable suffixes in suffix-array order, and their classes by the first ``core`` symbols."""
     suffixes = suffix_array(symbols)
     suffixes = suffixes[usable[suffixes]]
     heads = run_heads(np.zeros(len(suffixes)), *(symbols[suffixes + step] for step in range(core)))
@@ -81,7 +84,9 @@ def _prefix_classes(classes: np.ndarray, cells: np.ndarray) -> Iterator[np.ndarr
         yield np.cumsum(common < count, dtype=np.int32)[place]
 
 
-def repeated_windows(fragments: TextBlock, anchor_offsets: np.ndarray, copies: np.ndarray, length: int) -> list[np.ndarray]:
+def repeated_windows(
+    fragments: TextBlock, anchor_offsets: np.ndarray, copies: np.ndarray, length: int
+) -> list[np.ndarray]:
     """Return the runs of windows that occur more than once, as fragment, first window and end.
 
     Each fragment is laid on a grid of cells that starts at its anchor, so equal windows are cut alike. A window

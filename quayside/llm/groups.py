@@ -5,29 +5,26 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from quayside.cluster import ship_package, task_count
+from quayside.cluster import task_count
 from quayside.llm.arrays import run_offsets
+from quayside.operators.per_row import Batches, map_batches
 
 SHARD_BYTES = 4 << 20
 
 
-def map_batches(rows: DataFrame, columns: str, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]]) -> DataFrame:
+def map_arrays(rows: DataFrame, columns: str, work: Callable[[Batches], Iterator[Sequence]]) -> DataFrame:
     """Like ``mapInArrow``, but ``work`` yields lists of arrays, which are cast to ``columns`` (DDL)."""
-    ship_package(rows.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(columns))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches, schema: pa.Schema) -> Batches:
         for results in work(batches):
             arrays = [pa.array(values, field.type) for values, field in zip(results, schema, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
-    return rows.mapInArrow(run, columns)
+    return map_batches(rows, run, [], columns)
 
 
-def _shards(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _shards(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup sorted batches into shards of whole groups, each with the offsets of its groups."""
     unfinished = None
     for batch in batches:
@@ -50,4 +47,4 @@ def map_groups(
     The caller must have bounded the size of a group.
     """
     grouped = rows.repartition(task_count(rows.sparkSession, bulk=True), *keys).sortWithinPartitions(*keys)
-    return map_batches(grouped, columns, lambda batches: (work(*shard) for shard in _shards(batches, keys)))
+    return map_arrays(grouped, columns, lambda batches: (work(*shard) for shard in _shards(batches, keys)))

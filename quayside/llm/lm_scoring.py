@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.cluster import store, task_count
 from quayside.llm.arrays import lists, offsets_of, segment_sums
-from quayside.llm.groups import map_batches
+from quayside.llm.groups import map_arrays
 from quayside.llm.maxent import BRANCHES, MaxEntModel, WordClasses
 from quayside.llm.texts import TextBlock, annotate, text_blocks, valid_text
 
@@ -34,7 +34,7 @@ _CHUNK_ROWS = 1024
 
 @dataclass(frozen=True)
 class Training:
-    """``frequent_words`` and ``max_rows`` (64 bytes each) bound what is broadcast; ``task_tokens`` bounds a task's work."""
+    """``frequent_words`` and ``max_rows`` (64 bytes each) bound the broadcast, ``task_tokens`` a task's work."""
 
     frequent_words: int = 1 << 18
     max_rows: int = 1 << 20
@@ -89,7 +89,7 @@ def _local_changes(texts: DataFrame, state: Broadcast, training: Training) -> Da
         touched = np.flatnonzero(visits.any(axis=1))
         yield [touched, *([table[chunk].tobytes() for chunk in touched] for table in (visits, changes))]
 
-    return map_batches(texts, "chunk int, visits binary, changes binary", learn)
+    return map_arrays(texts, "chunk int, visits binary, changes binary", learn)
 
 
 def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -114,7 +114,7 @@ def _train_weights(texts: DataFrame, classes: WordClasses, tokens: int, training
         part = texts.where(F.pmod("draw", training.rounds) == number).select("text").coalesce(tasks)
         by_chunk = _local_changes(part, state, training).repartition(task_count(spark), "chunk")
         update = np.zeros((rows // _CHUNK_ROWS, _CHUNK_ROWS * (BRANCHES + 1)), np.float32)
-        for chunk, mean in map_batches(by_chunk, "chunk int, mean binary", _average_changes).collect():
+        for chunk, mean in map_arrays(by_chunk, "chunk int, mean binary", _average_changes).collect():
             update[chunk] = np.frombuffer(mean, np.float32)
         update = update.reshape(rows, -1)
         model, visits = MaxEntModel(classes, model.weights + update[:, :-1]), visits + update[:, -1]
@@ -129,7 +129,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     ordered by hash. Without any row the model knows no token, and gives each the probability 1.
     """
     texts = docs.select(valid_text(), F.xxhash64("doc_id").alias("draw"))
-    counted = map_batches(texts.select("text"), "word long, count long", _count_tokens)
+    counted = map_arrays(texts.select("text"), "word long, count long", _count_tokens)
     counts = store(counted.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
 
@@ -157,7 +157,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Every row gives one row, even if its id is null or repeated; other columns are ignored. Null and empty
     texts are one end mark, and long texts are scored whole.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.maxent, np.log10(np.append(model.frequent_counts, 0) + SMOOTHING)))
+    smoothed = np.append(model.frequent_counts, 0) + SMOOTHING
+    shared = docs.sparkSession.sparkContext.broadcast((model.maxent, np.log10(smoothed)))
 
     def analyse(block: TextBlock) -> list:
         (maxent, log_counts), (hashes, offsets) = shared.value, _tokens(block)
@@ -166,8 +167,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         sums = (segment_sums(values, offsets) for values in (log_counts[ids], maxent.log10_gains(ids, offsets)))
         return [np.diff(offsets), *sums, lists(offsets_of(rare)[offsets], hashes[rare].view(np.int64))]
 
-    scored = annotate(docs.select("doc_id", "text"), "n_tokens long, log_counts double, gain double, rare array<long>", analyse)
-    scored = store(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    columns = "n_tokens long, log_counts double, gain double, rare array<long>"
+    scored = annotate(docs.select("doc_id", "text"), columns, analyse).drop("text")
+    scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
 
     # So far each rare word counts as unknown. Those that were seen in training are put right here.
     seen = scored.select("row", F.explode("rare").alias("word")).join(model.counts.hint("merge"), "word")

@@ -10,6 +10,7 @@ Steps 2 and 3 emit spanning forests, never all pairs, and split groups of any si
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,7 +57,7 @@ class MinHash:
             lists(np.arange(len(block) + 1) * self.bands, keys),
         ]
 
-    def signatures_agree(self, signatures: pa.Array):
+    def signatures_agree(self, signatures: pa.Array) -> Callable[[int, int], Test]:
         """Accept what lies less than five standard deviations below the agreement expected at the threshold."""
         share = self.min_percent / 100
         needed = self.hashes * share - 5 * math.sqrt(self.hashes * share * (1 - share))
@@ -67,7 +68,7 @@ class MinHash:
 
         return test_for
 
-    def sets_agree(self, texts: pa.Array):
+    def sets_agree(self, texts: pa.Array) -> Callable[[int, int], Test]:
         sets = ShingleSets.of(TextBlock(texts), self.shingle_words)
 
         def test_for(start: int, stop: int) -> Test:
@@ -89,12 +90,22 @@ def _sketches(docs: DataFrame, settings: MinHash) -> DataFrame:
     return store(annotate(texts, columns, settings.sketch).drop("text"))
 
 
-def _one_per_id(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the sketches of the text that stands for each id, and that text's hash for the ids that repeat."""
-    named = sketches.where("doc_id IS NOT NULL")
+def _repeated_ids(sketches: DataFrame) -> DataFrame:
+    """Return the ids that several rows share, each with the hash of the text that is ``chosen`` to stand for it."""
     longest = F.max(F.struct("n_shingles", "text_hash"))["text_hash"].alias("chosen")
-    repeated = store(named.groupBy("doc_id").agg(F.count("*").alias("rows"), longest).where("rows > 1").drop("rows"))
-    return named.join(broadcast_if_small(repeated), "doc_id", "left").where("chosen IS NULL OR chosen = text_hash"), repeated
+    ids = sketches.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows"), longest)
+    return store(ids.where("rows > 1").drop("rows"))
+
+
+def _distinct_sets(sketches: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the sketch of the smallest ``id`` with each set of shingles, and links to it from the others."""
+    chosen = sketches.join(broadcast_if_small(repeated), "doc_id", "left").where("chosen IS NULL OR chosen = text_hash")
+    worded = chosen.where("doc_id IS NOT NULL AND n_shingles > 0")
+    first = F.min(F.struct(F.col("doc_id").alias("id"), "text_hash", "signature", "band_keys")).alias("first")
+    sets = worded.groupBy("digest").agg(first, F.count("*").alias("rows"))
+    distinct = store(sets.select("digest", "rows", "first.*"))
+    copied = distinct.where("rows > 1").select("digest", "id")
+    return distinct, lookup(worded.select("digest", "doc_id"), copied, ["digest"], "inner").select("doc_id", "id")
 
 
 def _candidate_clusters(distinct: DataFrame, settings: MinHash) -> DataFrame:
@@ -107,19 +118,15 @@ def _candidate_clusters(distinct: DataFrame, settings: MinHash) -> DataFrame:
     return clusters.selectExpr("component AS group", "explode(array(node, component)) AS id").distinct()
 
 
-def _components(docs: DataFrame, sketches: DataFrame, settings: MinHash) -> DataFrame:
+def _components(docs: DataFrame, sketches: DataFrame, repeated: DataFrame, settings: MinHash) -> DataFrame:
     """Return ``(doc_id, component_id)`` for the documents that have a near copy with a smaller id."""
-    worded = sketches.where("n_shingles > 0")
-    first = F.min(F.struct(F.col("doc_id").alias("id"), "text_hash", "signature", "band_keys"))
-    distinct = store(worded.groupBy("digest").agg(first.alias("first"), F.count("*").alias("rows")).select("digest", "rows", "first.*"))
-    copies = lookup(worded.select("digest", "doc_id"), distinct.where("rows > 1").select("digest", "id"), ["digest"], "inner")
-
-    wanted = store(_candidate_clusters(distinct, settings).join(distinct.select("id", "text_hash").hint("merge"), "id"))
+    distinct, copies = _distinct_sets(sketches, repeated)
+    candidates = _candidate_clusters(distinct, settings).join(distinct.select("id", "text_hash").hint("merge"), "id")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-    members = texts.join(broadcast_if_small(wanted), ["id", "text_hash"]).select("group", "id", valid_text().alias("payload"))
-    confirmed = link_within_groups(members.distinct(), settings.sets_agree)
-    links = confirmed.union(copies.select("doc_id", "id"))
-    return connected_components(links).toDF("doc_id", "component_id")
+    wanted = texts.join(broadcast_if_small(store(candidates)), ["id", "text_hash"])
+    members = wanted.select("group", "id", valid_text().alias("payload")).distinct()
+    confirmed = link_within_groups(members, settings.sets_agree)
+    return connected_components(confirmed.union(copies)).toDF("doc_id", "component_id")
 
 
 def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -131,15 +138,16 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     share an id are one document, and the text with the most shingles stands for it.
     """
     sketches = _sketches(docs, settings)
-    components = _components(docs, _one_per_id(sketches)[0], settings)
+    components = _components(docs, sketches, _repeated_ids(sketches), settings)
     rows = sketches.select("doc_id", "n_shingles").join(broadcast_if_small(components), "doc_id", "left")
     return rows.withColumns({"component_id": F.coalesce("component_id", "doc_id"), "kept": F.isnull("component_id")})
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Keep, unchanged, the rows that :func:`near_duplicates` keeps; of those that share an id, only one."""
-    sketches, repeated = _one_per_id(_sketches(docs, settings))
-    dropped = _components(docs, sketches, settings).select("doc_id")
+    sketches = _sketches(docs, settings)
+    repeated = _repeated_ids(sketches)
+    dropped = _components(docs, sketches, repeated, settings).select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(dropped), "doc_id", "left_anti")
     if repeated.isEmpty():
         return rows.select("row.*")

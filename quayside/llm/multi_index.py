@@ -1,4 +1,4 @@
-"""An inverted multi-index (Babenko and Lempitsky, 2012): a codebook for each half of a vector, and their product grid."""
+"""An inverted multi-index (Babenko and Lempitsky, 2012): the product grid of two codebooks on vector halves."""
 
 import itertools
 from collections.abc import Iterator

@@ -29,7 +29,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+    """List each document's secrets as ``kind:start:end``, with counts and a digest for the base rules."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -29,7 +29,12 @@ class SecretRule:
 
 # Assignments to telling names, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=12,
+        group=2,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]+", 18),
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )

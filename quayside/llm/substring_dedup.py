@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.cluster import store
+from quayside.functions.binding import let
 from quayside.llm.fragments import cut_fragments, repeated_windows
-from quayside.llm.groups import map_batches, map_groups
+from quayside.llm.groups import map_arrays, map_groups
 from quayside.llm.texts import TextBlock, block_rows, unused_name, without_spans
 from quayside.operators.joins import broadcast_if_small, lookup
 
@@ -37,7 +38,7 @@ def _places(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
 
     source = texts.schema["source"].dataType.simpleString()
     columns = f"source {source}, start int, windows int, anchor_offset int, anchor long, digest long, repeats int"
-    return store(map_batches(texts, columns, cut))
+    return store(map_arrays(texts, columns, cut))
 
 
 def _search_shards(fragments: DataFrame, length: int) -> DataFrame:
@@ -57,30 +58,43 @@ def _search_crowded(fragments: DataFrame, length: int) -> DataFrame:
     return _merged(_repeated_runs(texts, length, length, None), "first", "end").select("source.*", "first", "end")
 
 
+def _distinct_fragments(places: DataFrame) -> DataFrame:
+    example = F.min(F.struct("source", "start", "windows", "anchor_offset")).alias("example")
+    counted = places.groupBy(*_CONTENT).agg(example, F.sum("repeats").alias("copies"))
+    return store(counted.select(*_CONTENT, "copies", "example.*"))
+
+
+def _with_contents(fragments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Cut fragments out of their texts. Each text that has any is shuffled once."""
+    places = F.collect_list(F.struct(*fragments.drop("source").columns)).alias("places")
+    needed = texts.join(broadcast_if_small(store(fragments.select("source").distinct())), "source", "left_semi")
+    joined = needed.dropDuplicates(["source"]).join(fragments.groupBy("source").agg(places).hint("merge"), "source")
+
+    def cut(text: Column, place: Column) -> Column:
+        return place.withField("content", text.substr(place["start"] + 1, place["windows"] + length - 1))
+
+    return joined.select(F.inline(let(F.col("content"), lambda text: F.transform("places", lambda at: cut(text, at)))))
+
+
+def _search(fragments: DataFrame, texts: DataFrame, length: int, max_fragments: int | None) -> DataFrame:
+    """Return the runs of repeated windows in each distinct fragment."""
+    filled = _with_contents(fragments, texts, length)
+    if max_fragments is not None:
+        crowded = store(fragments.groupBy("anchor").count().where(F.col("count") > max_fragments).drop("count"))
+        if not crowded.isEmpty():
+            filled = store(filled)
+            usual, rest = (lookup(filled, crowded, ["anchor"], how) for how in ("left_anti", "left_semi"))
+            return _search_shards(usual, length).union(_search_crowded(rest, length))
+    return _search_shards(filled, length)
+
+
 def _repeated_runs(texts: DataFrame, length: int, anchor_length: int, max_fragments: int | None) -> DataFrame:
     """For texts ``(source, content)``, return runs ``(source, first, end)`` of the starts of repeated windows."""
     places = _places(texts, length, anchor_length)
     shared = store(places.groupBy("anchor").agg(F.sum("repeats").alias("total")).where("total > 1").select("anchor"))
     places = store(lookup(places, shared, ["anchor"], "left_semi"))
-    example = F.min(F.struct("source", "start", "windows", "anchor_offset")).alias("example")
-    distinct = store(places.groupBy(*_CONTENT).agg(example, F.sum("repeats").alias("copies")).select(*_CONTENT, "copies", "example.*"))
-
-    wanted = distinct.groupBy("source").agg(F.collect_list(F.struct(*distinct.drop("source").columns)).alias("wanted"))
-    sources = broadcast_if_small(store(distinct.select("source").distinct()))
-    needed = texts.join(sources, "source", "left_semi").dropDuplicates(["source"]).join(wanted.hint("merge"), "source")
-
-    def with_content(place: Column) -> Column:
-        return place.withField("content", F.col("content").substr(place["start"] + 1, place["windows"] + length - 1))
-
-    fragments = needed.select(F.inline(F.transform("wanted", with_content)))
-    crowded = max_fragments and store(distinct.groupBy("anchor").count().where(F.col("count") > max_fragments).drop("count"))
-    if crowded and not crowded.isEmpty():
-        fragments = store(fragments)
-        found = _search_shards(lookup(fragments, crowded, ["anchor"], "left_anti"), length)
-        found = found.union(_search_crowded(lookup(fragments, crowded, ["anchor"], "left_semi"), length))
-    else:
-        found = _search_shards(fragments, length)
-    runs = lookup(places, store(found), _CONTENT, "inner")
+    found = store(_search(_distinct_fragments(places), texts, length, max_fragments))
+    runs = lookup(places, found, _CONTENT, "inner")
     return runs.selectExpr("source", "start + first AS first", "start + end + (repeats - 1) * windows AS end")
 
 
@@ -93,8 +107,10 @@ def _merged(ranges: DataFrame, start: str, end: str) -> DataFrame:
     return islands.groupBy("source", F.col("island").alias(start)).agg(F.max(end).alias(end))
 
 
-def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_anchor_fragments: int = MAX_ANCHOR_FRAGMENTS) -> DataFrame:
-    """Add ``repeat_spans`` and ``kept_bytes``: what is covered by repeated strings of ``min_length`` bytes, and the rest.
+def find_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, max_anchor_fragments: int = MAX_ANCHOR_FRAGMENTS
+) -> DataFrame:
+    """Add ``repeat_spans``, which repeated strings of ``min_length`` bytes cover, and the rest as ``kept_bytes``.
 
     A string repeats if it also starts anywhere else, in any ``text`` or the same one; all its occurrences are
     removed. Spans are maximal, count UTF-8 bytes from 0, and may end inside a character.
@@ -109,8 +125,8 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_anchor_fragm
     runs = _repeated_runs(texts, min_length, max(1, min_length // 4), max_anchor_fragments)
 
     spans = _merged(runs.selectExpr("source", "first AS start", f"end + {min_length - 1} AS end"), "start", "end")
-    key = unused_name(docs, "source")
-    spans = store(spans.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeat_spans")))
-    rows = docs.drop("repeat_spans").withColumn(key, source).join(broadcast_if_small(spans.toDF(key, "repeat_spans")), key, "left")
+    key, listed = unused_name(docs, "source"), F.sort_array(F.collect_list(F.struct("start", "end")))
+    spans = store(spans.groupBy("source").agg(listed).toDF(key, "repeat_spans"))
+    rows = docs.drop("repeat_spans").withColumn(key, source).join(broadcast_if_small(spans), key, "left")
     rows = rows.drop(key).withColumn("repeat_spans", F.coalesce("repeat_spans", F.array()))
     return rows.withColumn("kept_bytes", without_spans(content, F.col("repeat_spans")).cast("binary"))

@@ -56,7 +56,7 @@ def _lyndon_groups(text: np.ndarray) -> tuple[list[int], list[int]]:
 
 
 def _by_children(parents: list[int]) -> list[list[int]]:
-    """Bucket suffixes by how often they are listed, most first: the more often a prefix is extended, the greater it is."""
+    """Bucket suffixes by how often they are listed, most first: more extensions make a greater prefix."""
     if len(parents) < 2 or len(set(parents)) == len(parents):
         return [parents]
     buckets = {}

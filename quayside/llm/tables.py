@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.cluster import spread_scan
+from quayside.cluster import spread
 from quayside.sources.datasets import table_path
 
 
@@ -13,4 +13,5 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``documents`` (doc_id, text and more), spread out if its files are too few to keep the cores busy."""
-    return spread_scan(load_table(spark, data_dir, "documents"), "doc_id")
+    docs = load_table(spark, data_dir, "documents")
+    return spread(docs, "doc_id") if docs.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism else docs

@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.cluster import ship_package
+from quayside.functions.binding import let
+from quayside.functions.delimited import column_named
 from quayside.llm.arrays import GOLDEN, mix, offsets_of
 
 BLOCK_BYTES = 1 << 20
@@ -153,14 +155,10 @@ def annotate(
         return pa.concat_arrays(parts)
 
     results = F.arrow_udf(analyse_batch, schema)(valid_text(), *inputs)
-    # Behind a generator the function runs once, however many filters and projections use its results.
     taken = {name.lower() for name in schema.names}
-    return docs.select(*(quoted(name) for name in docs.columns if name.lower() not in taken), F.inline(F.array(results)))
-
-
-def quoted(name: str) -> Column:
-    """Refer to a column whose name may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    others = [column_named(name) for name in docs.columns if name.lower() not in taken]
+    # Behind a generator the function runs once, however many filters and projections use its results.
+    return docs.select(*others, F.inline(F.array(results)))
 
 
 def without_spans(value: Column, spans: Column) -> Column:
@@ -168,10 +166,14 @@ def without_spans(value: Column, spans: Column) -> Column:
 
     Positions count from 0: code points if ``value`` is a string, bytes if it is binary.
     """
-    starts = F.concat(F.array(F.lit(0)), spans["end"])
-    ends = F.concat(spans["start"], F.array(F.length(value)))
-    parts = F.zip_with(starts, ends, lambda start, end: value.substr(start + 1, end - start).cast("string"))
-    return F.when(F.size(spans) > 0, F.array_join(parts, "")).otherwise(value.cast("string"))
+
+    def rest(whole: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), spans["end"])
+        ends = F.concat(spans["start"], F.array(F.length(whole)))
+        parts = F.zip_with(starts, ends, lambda start, end: whole.substr(start + 1, end - start).cast("string"))
+        return F.array_join(parts, "")
+
+    return F.when(F.size(spans) > 0, let(value, rest)).otherwise(value.cast("string"))
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
