@@ -1,5 +1,7 @@
 """Bridges from DataFrames to small Python helpers, with rows travelling as Arrow batches."""
 
+import functools
+import gc
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -15,6 +17,15 @@ from quayside.errors import task_errors
 Batches = Iterator[pa.RecordBatch]
 
 
+@functools.cache
+def settle_worker() -> None:
+    """Exempt the imported libraries from the garbage collection that Spark runs in a worker after every task.
+
+    Going through their objects costs a short task several times its own work.
+    """
+    gc.freeze()
+
+
 def values_of(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
     """Yield the named columns of a batch row by row."""
     return zip(*(batch.column(name).to_pylist() for name in names))
@@ -28,7 +39,12 @@ def map_batches(
     added = StructType.fromDDL(outputs).fields if outputs else []
     schema = StructType([rows.schema[name] for name in keep] + added)
     arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: work(batches, arrow_schema), schema)
+
+    def run(batches: Batches) -> Batches:
+        settle_worker()
+        return work(batches, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
 
 
 def expand_rows(
@@ -78,6 +94,7 @@ def apply_values(work: Callable, result_type: str, *arguments: Column | str) ->
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*arrays: pa.Array) -> pa.Array:
+        settle_worker()
         return pa.array(list(map(work, *(array.to_pylist() for array in arrays))), arrow_type)
 
     # Otherwise Catalyst copies the call into every filter on its result.
