@@ -87,8 +87,7 @@ class Table:
                 return {folder for folder in written.difference(*hidden.values()) if _commit_of(folder) in seen}
 
     def file_sizes(self, folder: str) -> list[int]:
-        files = storage.entries(f"{self.folder}/{folder}")
-        return [file.size_bytes for file in files if file.name.endswith(".parquet")]
+        return [size for file, size in self._files(folder).items() if file.endswith(".parquet")]
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """Read the current rows, or those of some data folders."""
@@ -116,35 +115,47 @@ class Table:
 
     def can_retire(self, folder: str) -> bool:
         """Tell whether a data folder is this run's own, or has an archive to go to."""
-        location = f"{self.folder}/{folder}"
-        return bool(self.workspace.made(location)) or self.workspace.retirement.covers(location)
+        return bool(self._own(folder)) or self.workspace.retirement.covers(self.folder)
 
     def tidy(self, partitions: Partitions = None) -> None:
         """Delete superseded files of this run, and retire those of others if the workspace can.
 
-        What stays is unseen by readers. A marker goes last, once nothing is left that it could hide.
+        What stays is unseen by readers. Nothing goes before all that it hides has gone.
         """
-        hidden, foreign = self._state(partitions)[1], []
-        superseded = set().union(*hidden.values())
-        for location in (f"{self.folder}/{folder}" for folder in superseded):
-            own = self.workspace.made(location)
-            for file in storage.entries(location):
-                (own.delete_file if own else foreign.append)(posixpath.join(location, file.name))
-        if superseded and self.workspace.retirement.covers(self.folder):
-            self._retire({*foreign, *(self._entry(folder, _ROWS) for folder in superseded)})
-            self._retire({self._entry(folder, _REPLACES) for folder in hidden})
-            spent = set(filter(self._is_spent, set(map(_commit_of, superseded))))
-            self._retire(set(map(self._marker, spent)))
-            for commit in spent:
-                self.workspace.discard(f"{self.folder}/{_COMMIT}{commit}")
+        hidden = self._state(partitions)[1]
+        gone = set(filter(self.can_retire, set().union(*hidden.values())))
+        self._retire({folder: [*self._files(folder), self._entry(folder, _ROWS)] for folder in gone})
+        done = [folder for folder, replaced in hidden.items() if gone.issuperset(replaced) and self.can_retire(folder)]
+        self._retire({folder: [self._entry(folder, _REPLACES)] for folder in done})
+        spent = list(filter(self._is_spent, set(map(_commit_of, [*gone, *done]))))
+        self._retire({commit: [self._marker(commit)] for commit in spent})
+        for commit in spent:
+            self.workspace.discard(f"{self.folder}/{_COMMIT}{commit}")
+
+    def _own(self, folder: str) -> storage.OwnFolder | None:
+        return self.workspace.made(f"{self.folder}/{_COMMIT}{_commit_of(folder)}")
+
+    def _files(self, folder: str) -> dict[str, int]:
+        location = posixpath.join(self.folder, folder, "")
+        return {location + file.name: file.size_bytes for file in storage.entries(location) if not file.is_folder}
 
     def _is_spent(self, commit: str) -> bool:
+        if not storage.exists(self._marker(commit)):
+            return False
         folders = [f"{commit}/{partition}" for partition in json.loads(storage.read_bytes(self._marker(commit)))]
         return not storage.existing(self._entry(folder, kind) for folder in folders for kind in (_ROWS, _REPLACES))
 
-    def _retire(self, locations: set[str]) -> None:
-        if present := storage.existing(locations):
-            self.workspace.retire(literal_rows(self.workspace.spark, zip(present), "path string"))
+    def _retire(self, files_by_folder: dict[str, list[str]]) -> None:
+        foreign = []
+        for folder, files in files_by_folder.items():
+            own = self._own(folder)
+            for file in storage.existing(files):
+                if own:
+                    own.delete_file(file)
+                else:
+                    foreign.append((file,))
+        if foreign:
+            self.workspace.retire(literal_rows(self.workspace.spark, foreign, "path string"))
 
     def _entry(self, folder: str, kind: str) -> str:
         return posixpath.join(self.folder, "_index", partition_of(folder), _commit_of(folder) + kind)
@@ -175,21 +186,21 @@ class Table:
         if missing := set(self.schema.names).difference(rows.columns):
             raise LandingError(f"rows for {self.folder} lack the columns {', '.join(sorted(missing))}")
         change = self.workspace.new_folder(self.folder, _COMMIT + tag)
-        commit = _commit_of(posixpath.basename(change))
+        commit = _commit_of(change.name)
         try:
-            rows.to(self.schema).write.parquet(change, mode="append", partitionBy=self.partition_by)
+            rows.to(self.schema).write.parquet(change.location, mode="append", partitionBy=self.partition_by)
             if not replaced <= self.data_folders(by_partition(replaced)):
                 raise LandingError(f"another job has replaced rows of {self.folder} in the meantime")
-            files = storage.entries(change, recursive=True)
+            files = storage.entries(change.location, recursive=True)
             partitions = {posixpath.dirname(file.name) for file in files if file.name.endswith(".parquet")}
             for partition in partitions:
-                storage.write_file(self._entry(f"{commit}/{partition}", _ROWS), [])
+                change.write_note(self._entry(f"{commit}/{partition}", _ROWS), b"")
             for partition, folders in by_partition(replaced).items():
-                storage.write_file(self._entry(f"{commit}/{partition}", _REPLACES), [json.dumps(folders).encode()])
-            storage.write_file(self._marker(commit), [json.dumps([*partitions.union(by_partition(replaced))]).encode()])
+                change.write_note(self._entry(f"{commit}/{partition}", _REPLACES), json.dumps(folders).encode())
+            change.write_note(self._marker(commit), json.dumps([*partitions.union(by_partition(replaced))]).encode())
         except Exception:
             if not storage.exists(self._marker(commit)):
-                self.workspace.discard(change)
+                self.workspace.discard(change.location)
             raise
         return partitions
 

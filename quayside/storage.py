@@ -170,20 +170,26 @@ def move_file(source: str, target: str) -> None:
 
 
 class OwnFolder:
-    """A folder under a fresh random name. It is the only kind of place in which anything is deleted."""
+    """A folder under a fresh random name. Only what it holds, and its own notes, are ever deleted."""
 
     def __init__(self, parent: str, label: str):
         self.name = f"{label}-{uuid.uuid4().hex[:16]}"
         self.location = f"{parent.rstrip('/')}/{self.name}"
+        self._notes: set[str] = set()
         system, path = _locate(self.location)
         system.create_dir(path)
 
+    def write_note(self, location: str, content: bytes) -> None:
+        """Write a new file about this folder somewhere else."""
+        write_file(location, [content])
+        self._notes.add(location)
+
     def holds(self, location: str) -> bool:
         (system, path), (own_system, own_path) = _locate(location), _locate(self.location)
         return path.startswith(own_path + "/") and system.equals(own_system)
 
     def delete_file(self, location: str) -> None:
-        if not self.holds(location):
+        if location not in self._notes and not self.holds(location):
             raise PermissionError(f"{location} is outside {self.location}")
         system, path = _locate(location)
         system.delete_file(path)

@@ -45,6 +45,8 @@ class Workspace:
     """One run: a fresh folder in the cluster's shared storage, and one reading of the clock."""
 
     def __init__(self, spark: SparkSession, archive_folder: str | None = None, report_folder: str | None = None):
+        for folder in filter(None, (archive_folder, report_folder)):
+            storage.unambiguous(folder)
         self.spark = spark
         self.started_at = datetime.now()
         self.folder = storage.OwnFolder(shared_folder(spark), "run")
@@ -55,21 +57,21 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder.location}/{name}"
 
-    def new_folder(self, parent: str, label: str) -> str:
+    def new_folder(self, parent: str, label: str) -> storage.OwnFolder:
         """Make a folder outside the workspace that this run may discard again."""
         folder = storage.OwnFolder(parent, label)
         self._made_elsewhere[folder.location] = folder
-        return folder.location
+        return folder
+
+    def made(self, location: str) -> storage.OwnFolder | None:
+        """Return the folder at a location if it came from :meth:`new_folder`."""
+        return self._made_elsewhere.get(location)
 
     def discard(self, location: str) -> None:
         """Delete a folder if it came from :meth:`new_folder`; any other is left alone."""
         if folder := self._made_elsewhere.pop(location, None):
             folder.discard()
 
-    def made(self, location: str) -> storage.OwnFolder | None:
-        """Return the folder from :meth:`new_folder` that holds a location, if there is one."""
-        return next((folder for name, folder in self._made_elsewhere.items() if location.startswith(f"{name}/")), None)
-
     def retire(self, files: DataFrame, first: Column | None = None) -> None:
         """Retire the files in the ``path`` column, on the executors; those that meet ``first`` before any other."""
         if first is None:

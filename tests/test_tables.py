@@ -86,7 +86,8 @@ def test_upserts_are_folded_without_changing_rows(spark, workspace):
 
 
 def test_folding_spares_other_partitions_and_large_folders(spark, workspace):
-    current = KeyedTable(workspace, workspace.path("t"), pairs(spark).schema, ["key"], "version", F.left("key", F.lit(1)), 2)
+    initial = F.substring("key", 1, 1)
+    current = KeyedTable(workspace, workspace.path("t"), pairs(spark).schema, ["key"], "version", initial, fold_after=2)
     current.upsert(pairs(spark, ("b", 1), *((f"a{number}", 1) for number in range(5000))))
     first_files = set(parquet_files(current.table.folder))
     for version in range(2, 6):
@@ -96,7 +97,7 @@ def test_folding_spares_other_partitions_and_large_folders(spark, workspace):
 
 
 def test_rejected_rows_keep_their_text_in_a_partition_of_their_own(spark, workspace):
-    rows = literal_rows(spark, [("a", "ok", None), (None, "bad_value", "x|y")], "key string, status string, text string")
+    rows = literal_rows(spark, [(1, "ok", None), (None, "bad_value", "x|y")], "key int, status string, text string")
     assert_rows(save_with_quarantine(workspace, rows, workspace.path("t"), ["key"]), rows.collect())
     table = Table(workspace, workspace.path("t"))
     assert_rows(table.read(table.data_folders(["status=bad_value"])).select("text"), [("x|y",)])
@@ -172,10 +173,10 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(scattered_log, monkeypat
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         if step == "marking":
             patched.setattr(
-                storage, "write_file", lambda path, data: (stop if ".replace" in path else write_file)(path, data)
+                storage, "write_file", lambda path, data: (stop if "_markers" in path else write_file)(path, data)
             )
         else:
-            patched.setattr(Workspace, "discard", stop)
+            patched.setattr(storage.OwnFolder, "delete_file", stop)
         scattered_log.compact(above_files=2)
     assert_rows(scattered_log.load(), before)
     scattered_log.compact(above_files=2)
