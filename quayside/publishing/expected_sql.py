@@ -34,14 +34,25 @@ FROM (
 """
 
 STAGED_INTAKE_APPEND = rf"""
-WITH taken AS (
-    SELECT job_nm, lower(area_nm) AS target_dir, count(*) AS file_count,
+WITH selected AS (
+    SELECT job_nm, lower(area_nm) AS target_dir, source_dir || '/' || file_name AS source, file_name, records,
            if(contains(file_pattern, 'YYYYMMDD'), {_PREFIX}, regexp_replace(file_pattern, '\.[^.]*$', '')) || '.ctl'
-               AS control_file,
-           sum(records)::bigint AS number_of_records, string_agg(file_name, ',' ORDER BY file_name) AS source_file_name
-    FROM job_configs JOIN {LANDED} ON {_selects(_DAY)} WHERE area_nm IS NOT NULL GROUP BY ALL
+               AS control_file
+    FROM job_configs JOIN {LANDED} ON {_selects(_DAY)} WHERE area_nm IS NOT NULL AND load_mode = 'IN_APPEND'
+), claims AS (
+    SELECT job_nm, target_dir, file_name, [source] AS content FROM selected
+    UNION ALL SELECT job_nm, target_dir, control_file, list(source ORDER BY source) FROM selected GROUP BY ALL
+), losers AS (
+    SELECT job_nm FROM claims
+    QUALIFY content <> first(content) OVER (PARTITION BY target_dir, file_name ORDER BY job_nm)
+), taken AS (
+    SELECT job_nm, target_dir, count(*) AS file_count, control_file, sum(records)::bigint AS number_of_records,
+           string_agg(file_name, ',' ORDER BY file_name) AS source_file_name
+    FROM selected ANTI JOIN losers USING (job_nm) GROUP BY ALL
 )
-SELECT job_nm, CASE WHEN {_UNSET} THEN 'bad_config' WHEN file_count IS NULL THEN 'no_files' ELSE 'ok' END AS status,
+SELECT job_nm,
+       CASE WHEN {_UNSET} THEN 'bad_config' WHEN job_nm IN (FROM losers) THEN 'failed'
+            WHEN file_count IS NULL THEN 'no_files' ELSE 'ok' END AS status,
        taken.* EXCLUDE (job_nm)
 FROM job_configs LEFT JOIN taken USING (job_nm) WHERE load_mode = 'IN_APPEND'
 """

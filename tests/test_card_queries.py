@@ -16,7 +16,7 @@ from tests.support.landed import ending_in, members_of
 
 pytestmark = pytest.mark.usefixtures("query_paths")
 
-MISSING_WORDS = [*"NA N/A n/a NULL null NaN nan -NaN -nan None <NA> #NA #N/A 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split(), "#N/A N/A"]
+MISSING_WORDS = "NA,N/A,n/a,NULL,null,NaN,nan,-NaN,-nan,None,<NA>,#NA,#N/A,#N/A N/A,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN"
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +91,7 @@ def test_fixed_width_load(spark, data_dir, files):
         for first, last, pattern, convert in layout:
             text = field(line, first, last)
             try:
-                is_missing = not text or text in MISSING_WORDS
+                is_missing = not text or text in MISSING_WORDS.split(",")
                 values.append(None if is_missing else convert(re.fullmatch(pattern, text, re.ASCII | re.DOTALL)[0]))
             except (TypeError, ValueError):
                 values.append(None)
@@ -156,7 +156,8 @@ def test_key_file_handover(spark, data_dir, files, device):
             clear_key = device.get(key) or b""
             if feed.startswith("cardtxn_") and line.startswith(b"02") and key and len(clear_key) == 32:
                 is_hex = re.fullmatch("[0-9a-fA-F]{32}", cipher)
-                opened[feed, day, key].append(bool(is_hex) and crypto.decrypt_block(clear_key, bytes.fromhex(cipher)).isdigit())
+                number = crypto.decrypt_block(clear_key, bytes.fromhex(cipher)) if is_hex else b""
+                opened[feed, day, key].append(number.isdigit())
     header = "'KEY_DATE';'MADE_ON';'KEY';'WRAPPED';'FILE'"
     expected = [
         (feed, day, key, under_date_key(device[key], day), header, len(outcomes), sum(outcomes))

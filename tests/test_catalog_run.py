@@ -28,7 +28,8 @@ def delivery(files: list[tuple[str, bytes]], sender: dict | None) -> tuple:
     ]
     if None in contents or not any(contents):
         return "bad_message" if None in contents else "zero_bytes", None, None, None
-    return "ok", len(contents), sum(map(len, contents)), ",".join(sorted(hashlib.sha256(c).hexdigest() for c in contents))
+    digests = sorted(hashlib.sha256(content).hexdigest() for content in contents)
+    return "ok", len(contents), sum(map(len, contents)), ",".join(digests)
 
 
 @pytest.mark.usefixtures("query_paths")
@@ -53,7 +54,7 @@ def test_each_job_is_published_wholly_or_not_at_all(spark, workspace, tables):
     sender = tables["sender_keys"][0] | {"area_nm": "area"}
     phrase = base64.b64decode(sender["pass_enc"]).decode().strip()
     for_key = crypto.encrypt_for_key(b"for the key", sender["secret_key"])
-    sealed = crypto.armor(crypto.encrypt_with_passphrase(b"sealed" * 200, phrase, partial=True, session_key=bytes(range(32))))
+    sealed = crypto.armor(crypto.encrypt_with_passphrase(b"sealed" * 200, phrase, partial=True, session_key=b"k" * 32))
     deliveries = {
         "ok": {"a.zip": zipped(("m.gpg", for_key), ("m_decrypted", b"plain"), ("in.zip", b"PK")), "b_pgp.txt": sealed},
         "bad_archive": {"a.zip": b"PK", "b.gpg": b"clear", "c": b"sound"},
@@ -63,7 +64,8 @@ def test_each_job_is_published_wholly_or_not_at_all(spark, workspace, tables):
     }
     landing, staging, target = map(workspace.path, ("in", "staging", "target"))
     earlier = {f"{job}/{DAY}/earlier": b"old" for job in deliveries}
-    put_files(landing, {f"area/{job}/{name}": data for job, files in deliveries.items() for name, data in files.items()})
+    for job, files in deliveries.items():
+        put_files(f"{landing}/area/{job}", files)
     put_files(target, earlier)
     jobs = literal_rows(spark, [(job, "area", 1, f"area/{job}", "*") for job in deliveries], SCHEMAS["job_configs"])
     senders = literal_rows(spark, [tuple(sender.values())], SCHEMAS["sender_keys"])

@@ -102,12 +102,14 @@ def test_a_long_control_query_is_written_in_its_own_order(run, tmp_path, many_sl
 
 def test_a_document_control_counts_its_own_selection(run, tmp_path):
     put_files(tmp_path, {"a.jsonl": b'{"n":1}\n{"n":2}\n{"n":3}'})
-    run({"control": {"file": "@/d.ctl", "source": {"documents": "@/*.jsonl"}, "query": '[{"$match": {"n": {"$gte": 2}}}]'}})
+    query = '[{"$match": {"n": {"$gte": 2}}}]'
+    run({"control": {"file": "@/d.ctl", "source": {"documents": "@/*.jsonl"}, "query": query}})
     assert (tmp_path / "d.ctl").read_text().splitlines()[1].startswith('"2"|')
 
 
 def test_an_intake_takes_its_count_from_a_partitioned_table(spark, run, tmp_path):
-    spark.range(10).selectExpr("id", "2025 AS pos_yr", "3 + id % 2 AS pos_mo").write.partitionBy("pos_yr", "pos_mo").parquet(f"{tmp_path}/table")
+    rows = spark.range(10).selectExpr("id", "2025 AS pos_yr", "3 + id % 2 AS pos_mo")
+    rows.write.partitionBy("pos_yr", "pos_mo").parquet(f"{tmp_path}/table")
     put_files(tmp_path, {"in/a_20250401.csv": b"h\n1\n"})
     folders = {"source_dir": "@/in", "staging": "@/staging", "target": "@/target", "table": "@/table"}
     run({"intake": {"file_pattern": "a_YYYYMMDD*", "date_format": "YYYYMM", **folders}})
@@ -244,7 +246,8 @@ def test_a_faulty_job_setting_is_logged_too(run, log):
 def test_a_key_file_takes_the_format_of_its_receiver(spark, run, tmp_path):
     put_files(tmp_path, {"in/cards.txt": card_header("GOOD")})
     literal_rows(spark, [("GOOD", CLEAR_KEY)], SCHEMAS["hsm_keys"]).write.parquet(f"{tmp_path}/device")
-    form = {"header": ["JOUR", "CRÉÉ", "CLÉ", "NOM"], "dialect": {"delimiter": ";", "encoding": "cp1252"}, "extension": ".cle"}
+    dialect = {"delimiter": ";", "encoding": "cp1252"}
+    form = {"header": ["JOUR", "CRÉÉ", "CLÉ", "NOM"], "dialect": dialect, "extension": ".cle"}
     place = {"source": "@/in/*", "section": "header", "position": {"offset": 66}}
     run({"key_file": {"name": "é", "device": "@/device", "format": form, **place}})
     header, record = (tmp_path / "in/é.cle").read_text("cp1252").splitlines()

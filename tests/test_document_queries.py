@@ -96,7 +96,7 @@ def plain(value):
 
 
 def placed(documents):
-    return [(place // BATCH_SIZE, place % BATCH_SIZE + 1, document) for place, document in enumerate(documents.values())]
+    return [(place // BATCH_SIZE, place % BATCH_SIZE + 1, doc) for place, doc in enumerate(documents.values())]
 
 
 def newest(documents):
@@ -115,7 +115,7 @@ def test_json_extract(spark, data_dir, documents, tables, workspace):
 
 
 def test_incremental_extract(spark, data_dir, documents, workspace):
-    dated = [(moment.date(), doc) for doc in documents.values() if (moment := instant(text_at(doc, "updated_at", "$date")))]
+    dated = [(at.date(), doc) for doc in documents.values() if (at := instant(text_at(doc, "updated_at", "$date")))]
     expected, received = [], 0
     for day in PERIOD:
         count = 0 if day == date(2025, 4, 8) else sum(changed == day for changed, _ in dated)
@@ -125,7 +125,8 @@ def test_incremental_extract(spark, data_dir, documents, workspace):
     assert_rows(queries.document_incremental_extract(spark, data_dir), expected)
 
     lines = [compact(plain(doc)) for changed, doc in dated if changed == date(2025, 4, 1)][:100]
-    assert files_in(workspace.path("campaigns/target"))["campaigns_20250401_part-0.json"].decode() == "[\n%s\n]\n" % ",\n".join(lines)
+    published = files_in(workspace.path("campaigns/target"))
+    assert published["campaigns_20250401_part-0.json"].decode() == "[\n%s\n]\n" % ",\n".join(lines)
     logged = RunLog(workspace, workspace.path("campaigns/run_log")).load()
     assert_rows(logged.select("pos_dt", "job_status"), [(str(day), "SUCCESS") for day in PERIOD])
 

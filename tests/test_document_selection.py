@@ -81,9 +81,10 @@ def test_deep_nesting_half_surrogates_and_malformed_typed_values():
 
 
 def test_added_fields_replace_in_place_and_absent_values_remove(spark):
-    rows = literal_rows(spark, [(1, r' {"a" : 1e3, "b\"":{"z":-0,"y":"\\"},"c":3, "d":[[1]]}')], SCHEMAS["campaign_docs"])
-    selection = Selection.of(rows, '[{"$set": {"a": "$b\\".z", "c": "$absent", "e": {"$literal": [1.0, null]}, "f": "$d.x"}}]')
-    assert values.plain_json(selection.rows.first().doc_json) == r'{"a":-0,"b\"":{"z":-0,"y":"\\"},"d":[[1]],"e":[1.0,null],"f":[]}'
+    text = r' {"a" : 1e3, "b\"":{"z":-0,"y":"\\"},"c":3, "d":[[1]]}'
+    query = r'[{"$set": {"a": "$b\".z", "c": "$absent", "e": {"$literal": [1.0, null]}, "f": "$d.x"}}]'
+    [row] = Selection.of(literal_rows(spark, [(1, text)], SCHEMAS["campaign_docs"]), query).rows.collect()
+    assert values.plain_json(row.doc_json) == r'{"a":-0,"b\"":{"z":-0,"y":"\\"},"d":[[1]],"e":[1.0,null],"f":[]}'
 
 
 OVERSIZED = {
@@ -107,7 +108,11 @@ def test_a_document_beyond_the_limits_of_the_parser_is_extracted_or_fails_loudly
         profile.field_order(selection.rows).collect()
 
 
-@pytest.mark.parametrize(("query", "then"), [(CHANGED_ON_DATE.bind(DAY), lambda same: same), ("[]", tiers.leading_tiers)])
+@pytest.mark.parametrize(
+    ("query", "then"),
+    [(CHANGED_ON_DATE.bind(DAY), lambda same: same), ("[]", tiers.leading_tiers)],
+    ids=["stored query", "leading tiers"],
+)
 def test_an_extract_scans_its_source_once_and_passes_through_python_once(spark, data_dir, monkeypatch, query, then):
     plans = []
     monkeypatch.setattr("quayside.documents.selection.pin", lambda rows: plans.append(plan_of(rows)) or pin(rows))

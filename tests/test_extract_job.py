@@ -122,10 +122,9 @@ def test_changes_between_snapshots_treat_null_as_a_value(spark):
     columns = "id int, a string, b string"
     older = literal_rows(spark, [(1, None, "x"), (2, None, "x"), (3, "gone", None), (None, "k", "k")], columns)
     newer = literal_rows(spark, [(1, None, "x"), (2, "", "X"), (4, None, None), (None, "k", None)], columns)
-    assert_rows(
-        changes_between(older, newer, ["id"]),
-        [("update", "a,b", 2, "", "X"), ("delete", "", 3, "gone", None), ("insert", "", 4, None, None), ("update", "b", None, "k", None)],
-    )
+    updates = [("update", "a,b", 2, "", "X"), ("update", "b", None, "k", None)]
+    others = [("delete", "", 3, "gone", None), ("insert", "", 4, None, None)]
+    assert_rows(changes_between(older, newer, ["id"]), updates + others)
 
 
 def test_catching_up_touches_only_the_dates_that_need_it(job, records):

@@ -49,7 +49,11 @@ def test_unpacking_leaves_no_stale_member_and_quarantines_bad_archives(workspace
 
 
 def test_names_that_cannot_be_stored_stop_no_other_archive(workspace):
-    contents = {"long.zip": zipped(("ก" * 90, b"")), "same.zip": zipped(("x", b"1"), ("./x", b"22")), "good.zip": zipped(("./x", b"1"))}
+    contents = {
+        "long.zip": zipped(("ก" * 90, b"")),
+        "same.zip": zipped(("x", b"1"), ("./x", b"22")),
+        "good.zip": zipped(("./x", b"1")),
+    }
     members = archives.unpack(workspace, landed(workspace, contents), workspace.path("out"))
     assert_rows(members.selectExpr("archive_path", "reason IS NULL"), [(name, name == "good.zip") for name in contents])
     assert files_in(workspace.path("out")) == {"_tmp_good/x": b"1"}
@@ -66,8 +70,8 @@ def test_a_storage_fault_does_not_make_an_archive_bad(workspace, monkeypatch):
 @pytest.mark.parametrize("compression", [1, 2, 3])
 def test_content_is_decompressed_in_bounded_pieces(compression):
     message = crypto.encrypt_with_passphrase(bytes(5_000_001), "phrase", compression)
-    chunks = (crypto.cfb(key, cipher, True, before) for key, _, before, cipher in openpgp.cipher_chunks([message], "phrase", []))
-    sizes = list(map(len, openpgp.content(chunks)))
+    chunks = openpgp.cipher_chunks([message], "phrase", [])
+    sizes = list(map(len, openpgp.content(crypto.cfb(key, cipher, True, before) for key, _, before, cipher in chunks)))
     assert (sum(sizes), max(sizes)) == (5_000_001, openpgp.CHUNK_BYTES)
 
 
@@ -175,9 +179,10 @@ def test_an_intake_stops_at_its_first_failed_step(spark, workspace):
 
 
 def test_of_two_jobs_with_one_target_name_the_first_gets_data_and_control_file(spark, workspace):
-    files = landed(workspace, {"area/one/same.csv": b"h\n1\n", "area/three/same.csv": b"h\n1\n2\n3\n", "area/three/same.txt": b"h\n"})
-    sources = {"a": ("one", "same.csv"), "b": ("three", "same.csv"), "c": ("one", "same.csv"), "d": ("three", "same.txt")}
-    rows = [(job, "AREA", 1, f"area/{folder}", name, None, intake.REPLACE) for job, (folder, name) in sources.items()]
+    contents = {"area/one/same.csv": b"h\n1\n", "area/three/same.csv": b"h\n1\n2\n3\n", "area/three/same.txt": b"h\n"}
+    files = landed(workspace, contents)
+    sources = zip("abcd", ["one", "three"] * 2, ["same.csv"] * 3 + ["same.txt"])
+    rows = [(job, "AREA", 1, f"area/{folder}", name, None, intake.REPLACE) for job, folder, name in sources]
     job = intake.StagedIntake(workspace, workspace.path("staging"), workspace.path("target"))
     outcomes = job.run(literal_rows(spark, rows, SCHEMAS["job_configs"]), files, DAY)
 

@@ -244,9 +244,11 @@ def test_a_stray_quote_in_a_split_file_is_counted_and_quarantined_without_being_
     monkeypatch.setattr(records, "MAX_RECORD_BYTES", 256)
     put_files(tmp_path, {"to the end": b'n\n1\n"' + b"2\n" * 500, "closed": b'n\n"' + b"2\n" * 500 + b'"\n3\n4'})
     files = list_files(spark, str(tmp_path))
-    assert_rows(records.with_record_count(files, '"').select("file_path", "record_count"), [("to the end", 2), ("closed", 3)])
+    counted = records.with_record_count(files, '"')
+    assert_rows(counted.select("file_path", "record_count"), [("to the end", 2), ("closed", 3)])
     parsed = parse_quoted_files(files, StructType.fromDDL("n int")).select("record_no", "n", "status")
-    assert_rows(parsed, [(1, 1, "ok"), (2, None, "bad_field_count"), (1, None, "bad_field_count"), (2, 3, "ok"), (3, 4, "ok")])
+    rejected = [(record_no, None, "bad_field_count") for record_no in (1, 2)]
+    assert_rows(parsed, [(1, 1, "ok"), (2, 3, "ok"), (3, 4, "ok"), *rejected])
     with pytest.raises(BadFileError, match="too long"):
         cluster.pin(records.read_records(files, [], '"'))
 
@@ -254,7 +256,7 @@ def test_a_stray_quote_in_a_split_file_is_counted_and_quarantined_without_being_
 def test_only_the_head_of_a_file_is_read_for_its_first_records(tmp_path, monkeypatch):
     put_files(tmp_path, {"cards": b"line\n" * 100_000})
     ends, read_range = [], storage.read_range
-    monkeypatch.setattr(storage, "read_range", lambda path, begin, end: ends.append(end) or read_range(path, begin, end))
+    monkeypatch.setattr(storage, "read_range", lambda *part: ends.append(part[-1]) or read_range(*part))
     assert list(itertools.islice(records.leading_records(f"{tmp_path}/cards", 500_000), 2)) == [b"line"] * 2
     assert max(ends) <= 4096
     assert list(records.leading_records(f"{tmp_path}/cards", 500_000)) == [b"line"] * 100_000
@@ -262,7 +264,7 @@ def test_only_the_head_of_a_file_is_read_for_its_first_records(tmp_path, monkeyp
 
 def test_rows_without_an_order_are_numbered_without_a_shuffle(spark, monkeypatch):
     pinned = []
-    monkeypatch.setattr("quayside.operators.ordering.pin", lambda rows: pinned.append(plan_of(rows)) or cluster.pin(rows))
+    monkeypatch.setattr("quayside.operators.ordering.pin", lambda rows: pinned.append(rows) or cluster.pin(rows))
     numbered = number_rows(spark.range(0, 20, 1, 3).selectExpr("id", "id % 2 AS day"), ["day"], [], few_groups=True)
     assert_rows(numbered.select("id", "_row_no"), [(number, number // 2 + 1) for number in range(20)])
-    assert len(pinned) == 1 and "Exchange" not in pinned[0]
+    assert len(pinned) == 1 and "Exchange" not in plan_of(pinned[0])

@@ -175,8 +175,8 @@ def test_a_key_stays_out_of_the_plan(spark):
 
 def test_doubles_are_written_as_the_csv_module_writes_them(spark):
     chance = np.random.default_rng(0)
-    numbers = [12345678.9, 1e-4, 2.5e-5, 1e-6, 1.0, 100.0, 0.0, -0.0, 1e15, 1e16, 1e23, 2e23, 5e-324, 2.0**-44, 0.1 + 0.2]
-    numbers += [float("nan"), float("inf"), float("-inf"), None, *(np.arange(1, 2000) / 118_803).tolist()]
+    numbers = [12345678.9, 1e-4, 2.5e-5, 1e-6, 1.0, 100.0, 0.0, -0.0, 1e15, 1e16, 1e23, 2e23, 5e-324, 2.0**-44]
+    numbers += [0.1 + 0.2, float("nan"), float("inf"), float("-inf"), None, *(np.arange(1, 2000) / 118_803).tolist()]
     numbers += (chance.normal(size=20_000) * 10.0 ** chance.integers(-30, 30, 20_000)).tolist()
     rows, expected = literal_rows(spark, enumerate(numbers), "id int, number double"), io.StringIO()
     csv.writer(expected).writerows(enumerate(numbers))

@@ -1,7 +1,6 @@
 """A path means the same to Spark and to the tasks that open files, or it is refused."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.errors import ConfigError
@@ -24,7 +23,8 @@ def other_default_file_system(spark, tmp_path):
 @pytest.mark.usefixtures("other_default_file_system")
 def test_plain_paths_are_refused_where_spark_would_look_elsewhere(spark, workspace, tmp_path):
     rows, plain = spark.range(5), f"{tmp_path}/table"
-    for use in (lambda: Table.save(workspace, plain, rows), lambda: list_files(spark, plain), lambda: inside(plain, F.lit("a"))):
+    uses = lambda: Table.save(workspace, plain, rows), lambda: list_files(spark, plain), lambda: inside(plain, "name")
+    for use in uses:
         with pytest.raises(ConfigError, match="needs a scheme"):
             use()
     assert files_in(tmp_path) == {}
