@@ -15,6 +15,7 @@ from quayside.cluster import ship_package
 from quayside.functions.binding import let
 from quayside.functions.delimited import column_named
 from quayside.llm.arrays import GOLDEN, mix, offsets_of
+from quayside.operators.per_row import settle_worker
 
 BLOCK_BYTES = 1 << 20
 
@@ -147,6 +148,7 @@ def annotate(
     fields = list(to_arrow_schema(schema))
 
     def analyse_batch(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        settle_worker()
         parts = []
         for rows in block_rows(texts, block_bytes):
             results = analyse(TextBlock(texts[rows]), *(other[rows] for other in others))

@@ -8,8 +8,8 @@ from quayside.sources.datasets import literal_rows
 
 ODD_TEXTS = [None, "", " ", "\n\n", "x", "\0", "a\tb\r\nc  d ", "naïve café 😀 ไทย 漢字 é", "İſK    "]
 # Names that the operators use for results or while they work.
-CLASHING = """n_tokens token_ids secrets licenses Score contaminated kept base_score repeat_spans item_ids row masked source
-    content id label chosen digest draw a.b""".split()
+CLASHING = """n_tokens token_ids secrets licenses Score contaminated kept base_score repeat_spans item_ids row
+    masked source content id label chosen digest draw a.b""".split()
 
 
 def words(count: int, seed: int) -> list[str]:

@@ -38,7 +38,8 @@ def brute_force(texts: dict, items: list[tuple]) -> dict:
                 if parts[start : start + length] in windows:
                     hit.update(range(start, start + length))
                     found |= windows[parts[start : start + length]]
-        expected[doc_id] = len(parts), len(hit), sorted(map(str, found - {None})), bool(hit) and 20 * len(hit) >= len(parts)
+        contaminated = bool(hit) and 20 * len(hit) >= len(parts)
+        expected[doc_id] = len(parts), len(hit), sorted(map(str, found - {None})), contaminated
     return expected
 
 
@@ -65,7 +66,7 @@ def test_odd_items_and_texts_in_one_pass_or_several(spark, batch_bytes):
     ]
     found = find_contamination(documents(spark, texts), literal_rows(spark, items * 2, ITEMS), batch_bytes=batch_bytes)
     rows = by_id(cut_hits(found))
-    results = {number: (row["n_words"], row["n_hit"], row["item_ids"], row["contaminated"]) for number, row in rows.items()}
+    results = {n: (row["n_words"], row["n_hit"], row["item_ids"], row["contaminated"]) for n, row in rows.items()}
     assert results == brute_force(dict(enumerate(texts)), items)
     assert rows[0]["contaminated"] and not rows[1]["contaminated"]
     assert rows[0]["text"] == " ".join(filler[:247]) + " "

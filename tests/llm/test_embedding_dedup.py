@@ -20,8 +20,8 @@ def brute_force(ids, vectors: np.ndarray, labels: np.ndarray) -> dict:
     linked = (vectors @ vectors.T / np.outer(lengths, lengths) >= 0.93) & (labels[:, None] == labels)
     roots = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in np.argwhere(np.triu(linked, 1))])
     return {
-        vec_id: {"vec_id": vec_id, "n_links": row.sum() - 1, "component_id": roots[vec_id], "kept": roots[vec_id] == vec_id}
-        for vec_id, row in zip(ids, linked)
+        own: {"vec_id": own, "n_links": row.sum() - 1, "component_id": roots[own], "kept": roots[own] == own}
+        for own, row in zip(ids, linked)
     }
 
 
@@ -63,18 +63,19 @@ def test_crowded_cells_count_every_link_once(spark):
 
 def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     shuffled = []
-    monkeypatch.setattr(embedding_dedup, "map_groups", lambda *call: shuffled.append(call[0].count()) or map_groups(*call))
+    monkeypatch.setattr(embedding_dedup, "map_groups", lambda *call: shuffled.append(call[0]) or map_groups(*call))
     vectors, labels = np.vstack([clustered(1, 2000, 0.05)[0], clustered(20, 20, 5)[0]]), np.zeros(2020, int)
     found = by_id(near_duplicate_vectors(table(spark, vectors, labels), CosineSearch(block_rows=32)), "vec_id")
-    assert [(found[n]["n_links"], found[n]["kept"]) for n in range(1, 2020)] == [(1999, False)] * 1999 + [(0, True)] * 20
-    assert shuffled[0] < 10 * len(vectors)
+    assert [found[n]["n_links"] for n in range(2020)] == [1999] * 2000 + [0] * 20
+    assert [found[n]["component_id"] for n in range(2020)] == [0] * 2000 + [*range(2000, 2020)]
+    assert shuffled[0].count() < 10 * len(vectors)
 
 
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(odd * 2)]
-    rows += [(1, [1.0, 0.1], 1), (2, [1e300, 1e299], 1), (2, [1e300, 1e299], 1), (None, [1.0, 0.1], 1), (3, [1.0, 0.1], 2)]
-    rows += [(4, [1.0, 0.1], None), (5, [1.0, 0.1], None), (6, [1.0, 0.1, 0.0], 1), (7, [2.0, 0.2, 0.1], 1), (8, [3.0], 1)]
+    rows += [(vec_id, [1.0, 0.1], label) for vec_id, label in [(1, 1), (None, 1), (3, 2), (4, None), (5, None)]]
+    rows += [(2, [1e300, 1e299], 1)] * 2 + [(6, [1.0, 0.1, 0.0], 1), (7, [2.0, 0.2, 0.1], 1), (8, [3.0], 1)]
     found = near_duplicate_vectors(literal_rows(spark, rows, COLUMNS)).collect()
     assert len(found) == len(rows)
     linked = sorted((row.vec_id, row.n_links, row.component_id) for row in found if row.n_links)

@@ -45,7 +45,8 @@ def test_order_and_skipped_words_are_learned(spark):
     def patterned(seed: int, shift: int) -> str:
         chance = random.Random(seed)
         openers = (chance.randrange(10) for _ in range(100))
-        return " ".join(f"{vocabulary[n]} {chance.choice(vocabulary[20:])} {vocabulary[10 + (n + shift) % 10]}" for n in openers)
+        triples = ((opener, chance.randrange(20, 60), 10 + (opener + shift) % 10) for opener in openers)
+        return " ".join(vocabulary[number] for triple in triples for number in triple)
 
     model = train_language_model(documents(spark, [patterned(seed, 0) for seed in range(600)]))
     scored = by_id(score_texts(documents(spark, [patterned(-1000, 0), patterned(-1000, 1)]), model))

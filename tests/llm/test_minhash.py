@@ -2,8 +2,6 @@
 
 import itertools
 import random
-import re
-import string
 
 import numpy as np
 import pytest
@@ -15,10 +13,11 @@ from quayside.llm.shingles import Overlaps, ShingleSets
 from quayside.llm.texts import TextBlock
 from quayside.sources.datasets import literal_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, smallest_reachable, words
+from tests.support.checks import assert_rows
 
 
 def shingles(text: str | None, width: int) -> set:
-    parts = re.findall(r"[^ \t-\r]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    parts = (text or "").encode().lower().split()
     return {tuple(parts[start : start + width]) for start in range(max(len(parts) - width + 1, 1))} - {()}
 
 
@@ -37,10 +36,11 @@ def brute_force(texts: dict, width: int) -> dict:
 
 def test_components_of_chains_stars_and_odd_links(spark):
     chain = random.Random(0).sample(range(-20, 20), 40)
-    links = [*itertools.pairwise(chain), *((150, leaf) for leaf in range(100, 200)), (500, 501), (501, 500), (7000, 7000)]
+    links = [*itertools.pairwise(chain), *((150, leaf) for leaf in range(100, 200))]
+    links += [(500, 501), (501, 500), (7000, 7000)]
     found = connected_components(literal_rows(spark, [*links, (None, 3), (8000, None)], "left long, right long"))
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert sorted(map(tuple, found.collect())) == sorted((node, root) for node, root in expected.items() if node != root)
+    assert_rows(found, [(node, root) for node, root in expected.items() if node != root])
 
 
 def test_signatures_estimate_similarity_and_overlaps_are_exact():
@@ -51,7 +51,8 @@ def test_signatures_estimate_similarity_and_overlaps_are_exact():
     for a, b in itertools.permutations(range(len(texts)), 2):
         common = len(expected[a] & expected[b])
         assert overlaps.intersections(a, np.array([b])) == [common]
-        assert np.mean(signatures[a] == signatures[b]) == pytest.approx(common / len(expected[a] | expected[b]), abs=0.06)
+        similarity = common / len(expected[a] | expected[b])
+        assert np.mean(signatures[a] == signatures[b]) == pytest.approx(similarity, abs=0.06)
 
 
 def test_the_query_equals_all_pairs(spark, corpus_dir, corpus_texts):
@@ -65,7 +66,8 @@ def test_split_groups_lose_no_link(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr("quayside.operators.joins.BROADCAST_ROWS", broadcast_rows)
     base = prose(200, 0)
     distant = [edited(base, 7, seed) for seed in range(100, 130)]
-    texts = [edited(base, 1 + seed % 4, seed) for seed in range(60)] + distant + [edited(text, 2, 7) for text in distant[:9]]
+    texts = [edited(base, 1 + seed % 4, seed) for seed in range(60)]
+    texts += distant + [edited(text, 2, 7) for text in distant[:9]]
     texts += [base.upper().replace("É", "é")] * 30 + ODD_TEXTS * 2
     random.Random(0).shuffle(texts)
     assert by_id(near_duplicates(documents(spark, texts))) == brute_force(dict(enumerate(texts)), 5)
@@ -74,8 +76,8 @@ def test_split_groups_lose_no_link(spark, monkeypatch, broadcast_rows):
 def test_the_threshold_and_odd_ids(spark):
     parts = words(12, 0)
     ten, eight, seven = (" ".join(parts[:count]) for count in (10, 8, 7))
-    rows = [(1, ten), (2, eight), (None, ten), (None, ten), (3, prose(99, 1)), (3, ten), (4, prose(99, 1)), (4, prose(99, 1))]
-    rows.append((5, f"{seven} x y"))
+    rows = [(1, ten), (2, eight), (None, ten), (None, ten), (3, prose(99, 1)), (3, ten)]
+    rows += [(4, prose(99, 1)), (4, prose(99, 1)), (5, f"{seven} x y")]
     found = near_duplicates(literal_rows(spark, rows, "doc_id int, text string"), MinHash(shingle_words=1))
     expected = [(1, 1, True), (2, 1, False), (5, 5, True)] + [(None, None, True), (3, 3, True), (4, 3, False)] * 2
-    assert sorted(map(tuple, found.drop("n_shingles").collect()), key=str) == sorted(expected, key=str)
+    assert_rows(found.drop("n_shingles"), expected)

@@ -20,7 +20,7 @@ ROW_BY_ROW = {
     "token_ids": lambda docs: encode(docs, load_model(), verify=True),
     "secrets": find_secrets,
     "licenses": find_licenses,
-    "score": lambda docs: score_quality(docs, train_quality_model(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality"))),
+    "score": lambda docs: score_quality(docs, train_quality_model(docs, docs.withColumn("quality", docs.doc_id % 2))),
     "contaminated": lambda docs: find_contamination(docs, docs.selectExpr("doc_id AS item_id", "text")),
 }
 OPERATORS = ROW_BY_ROW | {

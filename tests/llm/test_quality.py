@@ -24,7 +24,8 @@ def test_marginals_likelihood_and_gradient_equal_enumeration():
     marginals, loss = [], 0
     for start, stop in itertools.pairwise(offsets):
         paths = np.array(list(itertools.product([0, 1], repeat=stop - start)))
-        weights = np.exp(paths @ features[start:stop] @ crf.weights + crf.transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        steps = crf.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        weights = np.exp(paths @ features[start:stop] @ crf.weights + steps)
         marginals += list(weights @ paths / weights.sum())
         loss -= np.log(weights[(paths == labels[start:stop]).all(axis=1)][0] / weights.sum())
     assert crf.marginals(features @ crf.weights, offsets) == pytest.approx(marginals)
@@ -42,7 +43,8 @@ def test_the_query_is_accurate_on_held_out_labels(spark):
     for doc_id, row in scored.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
-    held_out = [row for row in pq.read_table(f"{folder}/labels.parquet").to_pylist() if scored[row["doc_id"]]["held_out"]]
+    labels = pq.read_table(f"{folder}/labels.parquet").to_pylist()
+    held_out = [row for row in labels if scored[row["doc_id"]]["held_out"]]
     for quality, needed in [(0, 0.8), (1, 0.97)]:
         hits = [scored[row["doc_id"]]["predicted"] == quality for row in held_out if row["quality"] == quality]
         assert np.mean(hits) >= needed

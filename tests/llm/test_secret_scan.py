@@ -63,7 +63,7 @@ def test_every_matching_text_is_a_candidate(pattern, texts):
 
 def test_findings_equal_a_full_scan(spark):
     texts = [*LEAKS, *ODD_TEXTS]
-    found = {n: [tuple(s.values()) for s in row["secrets"]] for n, row in by_id(find_secrets(documents(spark, texts))).items()}
+    found = {row.doc_id: row.secrets for row in find_secrets(documents(spark, texts)).collect()}
     for number, text in enumerate(texts):
         assert [span for span in found[number] if span[0] in ("assign", "access", "hex")] == base_spans(text or "")
     assert found[6] == [("private_key", 0, 74), ("github_token", 75, 115)]

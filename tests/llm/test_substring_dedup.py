@@ -18,7 +18,10 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 def brute_force(texts: dict, length: int) -> dict:
     """Return each text's removed spans and remaining bytes."""
     contents = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    windows = {doc_id: [hash(data[at : at + length]) for at in range(len(data) - length + 1)] for doc_id, data in contents.items()}
+    windows = {
+        doc_id: [hash(data[start : start + length]) for start in range(len(data) - length + 1)]
+        for doc_id, data in contents.items()
+    }
     counts, expected = Counter(window for own in windows.values() for window in own), {}
     for doc_id, data in contents.items():
         removed = np.zeros(len(data), bool)
@@ -31,7 +34,7 @@ def brute_force(texts: dict, length: int) -> dict:
 
 
 def removed(rows) -> dict:
-    return {n: ([list(span.values()) for span in row["repeat_spans"]], row["kept_bytes"]) for n, row in by_id(rows).items()}
+    return {row.doc_id: (list(map(list, row.repeat_spans)), row.kept_bytes) for row in rows.collect()}
 
 
 @given(st.lists(st.integers(0, 2), max_size=60) | st.lists(st.integers(0, 50), max_size=8).map(lambda unit: unit * 7))
@@ -53,7 +56,7 @@ def test_copies_passages_and_periodic_text(spark, monkeypatch, large):
     if large:
         monkeypatch.setattr("quayside.operators.joins.BROADCAST_ROWS", -1)
     base, passage, plain = prose(600, 0), prose(90, 1), prose(400, 2).replace("é", "e")
-    texts = [base, base, edited(base, 5, 0), "a" * 400, "b" * 401, "tick tock " * 20_000, "c" * 200, "c" * 200, "c" * 200]
+    texts = [base, base, edited(base, 5, 0), "a" * 400, "b" * 401, "tick tock " * 20_000, *["c" * 200] * 3]
     texts += [f"{prose(50, seed)} {passage} {prose(50, -seed)}" for seed in range(10, 50)]
     texts += [f"<{plain[:399]}>", f"[{plain[:399]}]", f"<{plain[500:900]}>", f"[{plain[500:900]}]"]
     texts += [f"é{plain[1000:1400]}é", f"©{plain[1000:1400]}è"]
@@ -71,5 +74,5 @@ def test_the_query_equals_a_table_of_all_windows(spark, corpus_dir, corpus_texts
     found = by_id(queries.substring_dedup(spark, corpus_dir))
     assert found.keys() == corpus_texts.keys() and any(row["n_removed"] for row in found.values())
     for doc_id, (spans, kept) in brute_force(corpus_texts, 400).items():
-        size = len(corpus_texts[doc_id].encode())
-        assert tuple(found[doc_id].values()) == (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        size, digest = len(corpus_texts[doc_id].encode()), hashlib.sha256(kept).hexdigest()
+        assert tuple(found[doc_id].values()) == (doc_id, size, size - len(kept), len(spans), digest)
