@@ -126,7 +126,9 @@ class MaxEntModel:
         The gradient is the branch taken less the model's expectation. One branch drawn from the model stands
         for that expectation without bias, so every token updates two weights per row instead of sixteen.
         """
-        weights, random = self.weights.ravel(), np.random.default_rng(int(ids.sum()))
+        # An unpickled array has its own copy of its type, for which ``ufunc.at`` is ten times slower.
+        weights, visits = self.weights.ravel().view(np.float32), visits.view(np.float64)
+        random = np.random.default_rng(int(ids.sum()))
         for batch in self._batches(ids, offsets):
             cumulative = _RUNNING_SUMS @ self._odds(batch).T
             draws = random.random(len(batch.tokens), np.float32) * cumulative[-1]
