@@ -29,7 +29,8 @@ def _equal_parts(masses: np.ndarray) -> np.ndarray:
     totals, bounds = np.append(0, np.cumsum(masses)), [0]
     for remaining in range(min(BRANCHES, len(masses)), 1, -1):
         target = totals[bounds[-1]] + (totals[-1] - totals[bounds[-1]]) / remaining
-        bounds.append(int(np.clip(np.searchsorted(totals, target, "right") - 1, bounds[-1] + 1, len(masses) - remaining + 1)))
+        cut = np.searchsorted(totals, target, "right") - 1
+        bounds.append(min(max(cut, bounds[-1] + 1), len(masses) - remaining + 1))
     return np.array([*bounds, len(masses)])
 
 
