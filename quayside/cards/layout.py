@@ -57,7 +57,7 @@ def write_card_files(lines: DataFrame, folder: str) -> DataFrame:
     Returns the lines whose stored number has gaps before it, as ``stored_no`` beside the ``line_no`` in the file.
     """
     name = F.concat(delivery_name(), F.lit("_"), F.col("file_no").cast("string"), F.lit(".txt"))
-    numbered = number_rows(lines, FILE, ["line_no"])
+    numbered = number_rows(lines, FILE, ["line_no"], wide=True)
     write_parts(numbered, FILE, inside(folder, segment(name)), F.col("raw_bytes"), LINES)
     return numbered.where("_row_no <> line_no").selectExpr(*FILE, "_row_no AS line_no", "line_no AS stored_no")
 

@@ -126,7 +126,7 @@ class ExtractJob:
         rows = records.rows.where(records.pos_dt.isin(list(dates))).withColumn("_pos_dt", records.pos_dt)
         expected = literal_rows(self.workspace.spark, [(day,) for day in dates], "_pos_dt date")
         written = write_parts(
-            number_rows(rows, ["_pos_dt"], records.order, few_groups=True),
+            number_rows(rows, ["_pos_dt"], records.order, few_groups=True, wide=True),
             ["_pos_dt"],
             inside(self.staging, self.files.data_file(F.col("_pos_dt"), F.col("part_number"))),
             records.text,

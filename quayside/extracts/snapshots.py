@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.cluster import store
 from quayside.extracts.job import ExtractJob, Records
-from quayside.functions.delimited import column_named
+from quayside.functions.delimited import column_named, quoted_name
 
 
 def changes_between(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,5 +37,5 @@ def deliver_changes(
 ) -> DataFrame:
     """Extract the changes in key order, under a control file with their number, and return them."""
     changes = store(changes_between(older, newer, keys))
-    job.run(Records.delimited(changes, pos_dt, [column_named(key) for key in keys]), [pos_dt])
+    job.run(Records.delimited(changes, pos_dt, [quoted_name(key) for key in keys]), [pos_dt])
     return changes

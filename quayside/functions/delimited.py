@@ -28,9 +28,13 @@ QUOTING_MODES = {
 }
 
 
+def quoted_name(name: str) -> str:
+    """Protect a column name that may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """Refer to a column whose name may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted_name(name))
 
 
 def _double_text(number: Column) -> Column:

@@ -14,32 +14,52 @@ from quayside.cluster import pin, task_count
 from quayside.operators.joins import broadcast_if_small
 
 SINGLE_TASK_ROWS = 10_000
+SAMPLED_PER_SLICE = 60
 
 Order = Sequence[Column | str]
 
 
-def _range_sorted(rows: DataFrame, keys: Order) -> DataFrame:
+def _dealt_by_key_sample(rows: DataFrame, slices: int, keys: Sequence[str]) -> DataFrame:
+    """Like ``repartitionByRange``, which computes every column for its sample. This sample reads only the keys."""
+    key = F.struct(*(F.col(name).alias(f"key_{place}") for place, name in enumerate(keys)))
+    sample = rows.select(key.alias("key"), F.rand(0).alias("lot")).orderBy("lot").limit(SAMPLED_PER_SLICE * slices)
+    evenly = f"transform(sequence(1L, {slices}), n -> get(keys, CAST(n * size(keys) DIV {slices} AS int)))"
+    upper_bounds = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(f"{evenly} AS bounds")
+    bounds = F.from_json(F.lit(upper_bounds.select(F.to_json("bounds")).first()[0]), upper_bounds.schema[0].dataType)
+
+    # A binary search among the bounds, of which there is one per slice.
+    placed, number = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for step in (1 << bit for bit in reversed(range((slices - 1).bit_length()))):
+        placed = placed.withColumn("_slice", number + F.when(key > F.get(bounds, number + step - 1), step).otherwise(0))
+    return placed.repartitionById(slices, "_slice").drop("_slice")
+
+
+def _range_sorted(rows: DataFrame, keys: Order, wide: bool) -> DataFrame:
     # A fixed count keeps the slices equal in rows. Spark would merge them by compressed size, and copies have none.
     slices = task_count(rows.sparkSession, bulk=True)
     # As a last sort key, the input partition lets a flood of equal rows span several slices.
-    marked = rows.withColumn("_origin", F.spark_partition_id())
-    return marked.repartitionByRange(slices, *keys, "_origin").sortWithinPartitions(*keys, "_origin").drop("_origin")
+    marked, keys = rows.withColumn("_origin", F.spark_partition_id()), [*keys, "_origin"]
+    by_sample = wide and all(isinstance(key, str) for key in keys)
+    dealt = _dealt_by_key_sample(marked, slices, keys) if by_sample else marked.repartitionByRange(slices, *keys)
+    return dealt.sortWithinPartitions(*keys).drop("_origin")
 
 
-def _sliced(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+def _sliced(rows: DataFrame, groups: Sequence[str], order: Order, wide: bool = False) -> DataFrame:
     """Sort and pin rows. ``_id`` is consecutive within a slice; ``_run`` names a group's share of a slice.
 
     Without an order, the partitions serve as slices, and nothing is sampled or shuffled.
     """
     if order:
-        rows = _range_sorted(rows, [*groups, *order])
+        rows = _range_sorted(rows, [*groups, *order], wide)
     elif groups:
         rows = rows.sortWithinPartitions(*groups)
     placed = rows.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     return pin(placed).withColumn("_run", F.struct("_slice", *groups))
 
 
-def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, few_groups: bool = False) -> DataFrame:
+def number_rows(
+    rows: DataFrame, groups: Sequence[str], order: Order, few_groups: bool = False, wide: bool = False
+) -> DataFrame:
     """Add ``_row_no``, counting from 1 within each group, and ``_span``. Without an order, rows count as they lie.
 
     ``_span.total`` is the size of the group. The rows from ``_span.first`` to ``_span.last`` lie in
@@ -47,8 +67,9 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, few_groups
 
     There are no more summaries than groups and slices together. They are measured before they are
     broadcast, unless the caller knows a bound on the groups and says so with ``few_groups``.
+    ``wide`` says that the named sort columns are far cheaper to get than whole rows, as from a scan.
     """
-    sliced = _sliced(rows, groups, order)
+    sliced = _sliced(rows, groups, order, wide)
     runs = sliced.groupBy("_slice", *groups).agg(F.expr("count(*) AS _rows"), F.expr("min(_id) AS _first_id"))
     group = Window.partitionBy(*groups).orderBy("_slice")
     last = F.sum("_rows").over(group)

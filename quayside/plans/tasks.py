@@ -22,7 +22,7 @@ from quayside.errors import BadFileError, ConfigError, NoFilesError, NoRecordErr
 from quayside.extracts.files import FileSet, with_data_count
 from quayside.extracts.job import ExtractJob, Records
 from quayside.functions import paths
-from quayside.functions.delimited import QUOTED_BARS, Dialect, column_named
+from quayside.functions.delimited import QUOTED_BARS, Dialect, quoted_name
 from quayside.inbound import archives
 from quayside.inbound.decrypt import EITHER, METHODS, decrypt_files
 from quayside.operators.ordering import number_rows
@@ -164,7 +164,7 @@ class Extract(Task):
     def _records(self, run: Run) -> Records:
         spark, query = run.workspace.spark, self.dated_query.bind(run.pos_dt)
         if not self.source.documents:
-            order = [column_named(name) for name in self.order_by]
+            order = [quoted_name(name) for name in self.order_by]
             return Records.delimited(self.source.rows(spark, query), run.pos_dt, order, self.dialect)
         selection, rejected = Selection.snapshot(self.source.collection(spark), query)
         run.workspace.report("not_documents", rejected)

@@ -12,6 +12,7 @@ from quayside.operators.chains import chain_ends
 from quayside.operators.filters import thin_repeats
 from quayside.operators.name_matching import match_patterns, match_prefixes
 from quayside.operators.ordering import number_rows, with_preceding
+from quayside.operators.per_row import apply_values
 from quayside.sources.datasets import literal_rows
 from tests.support.checks import assert_rows, plan_of
 
@@ -116,3 +117,15 @@ def test_thinning_leaves_one_copy_per_batch(spark):
         1
     )
     assert_rows(thin_repeats(rows, ["key"]), [("a", 1), (None, 2), ("b", 3)])
+
+
+def test_wide_rows_are_computed_once_and_cut_into_even_slices(spark):
+    computed = spark.sparkContext.accumulator(0)
+    payload = apply_values(lambda _: computed.add(1), "string", "id")
+    rows = spark.range(0, 2000, 1, 5).selectExpr("id", "if(id % 3 = 0, NULL, id % 7) AS day", "string(-id) AS name")
+    numbered = number_rows(rows.withColumn("payload", payload), ["day"], ["name"], wide=True)
+    expected = rows.selectExpr("id", "row_number() OVER (PARTITION BY day ORDER BY name)")
+    assert_rows(numbered.select("id", "_row_no"), expected.collect())
+    assert computed.value == 2000
+    sizes = [row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
