@@ -24,7 +24,7 @@ from quayside.llm.texts import TextBlock, block_rows, unused_name, without_spans
 from quayside.operators.joins import broadcast_if_small, lookup
 
 MIN_LENGTH = 400
-MAX_ANCHOR_FRAGMENTS = 8192
+MAX_ANCHOR_FRAGMENTS = 256
 
 _CONTENT = ["anchor", "digest"]
 
