@@ -44,7 +44,7 @@ class CosineSearch:
     recall: float = 0.99
     sample_rows: int = 20_000
     cell_rows: int = 128
-    block_rows: int = 1024
+    block_rows: int = 256
 
 
 @dataclass(frozen=True)
