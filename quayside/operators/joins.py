@@ -15,15 +15,21 @@ BROADCAST_BYTES = 64 << 20
 def _width(name: str, data_type: T.DataType) -> str:
     """Return SQL for the approximate bytes of a value."""
     if isinstance(data_type, T.StructType):
-        return " + ".join(_width(f"{name}.`{field.name}`".lstrip("."), field.dataType) for field in data_type)
+        paths = (f"{name}.`{field.replace('`', '``')}`".lstrip(".") for field in data_type.names)
+        return " + ".join(_width(path, field.dataType) for path, field in zip(paths, data_type))
     if isinstance(data_type, T.StringType | T.BinaryType | T.ArrayType | T.MapType):
         return f"8L + coalesce(octet_length(CAST({name} AS string)), 0)"
     return "8L"
 
 
+def measure(rows: DataFrame) -> tuple[int, int]:
+    """Count rows and their approximate bytes."""
+    return tuple(rows.selectExpr("count(*)", f"coalesce(sum({_width('', rows.schema)}), 0)").first())
+
+
 def fits_broadcast(side: DataFrame) -> bool:
     """Measure a join side. It is read again for the join, so it should be stored or pinned."""
-    rows, size = side.selectExpr("count(*)", f"coalesce(sum({_width('', side.schema)}), 0)").first()
+    rows, size = measure(side)
     return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
 
 

@@ -5,27 +5,53 @@ size by a range sort instead. Each slice is worked on its own, and only one summ
 slice goes through a window to tell the slices what came before them.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.cluster import pin, task_count
-from quayside.operators.joins import broadcast_if_small
+from quayside.operators.joins import broadcast_if_small, measure
 
 SINGLE_TASK_ROWS = 10_000
 SAMPLED_PER_SLICE = 60
+# The first sample of keys, and the rows whose bytes are measured.
+PILOT_ROWS = 1000
+# Slices of more rows than this are sized by their bytes. Beyond the most slices, they grow and their sort spills.
+UNMEASURED_SLICE_ROWS = 50_000
+SLICE_BYTES = 256 << 20
+MAX_SLICES = 1 << 15
 
 Order = Sequence[Column | str]
 
 
-def _dealt_by_key_sample(rows: DataFrame, slices: int, keys: Sequence[str]) -> DataFrame:
-    """Like ``repartitionByRange``, which computes every column for its sample. This sample reads only the keys."""
-    key = F.struct(*(F.col(name).alias(f"key_{place}") for place, name in enumerate(keys)))
-    sample = rows.select(key.alias("key"), F.rand(0).alias("lot")).orderBy("lot").limit(SAMPLED_PER_SLICE * slices)
+def _upper_bounds(sample: DataFrame, slices: int) -> tuple[Column, float]:
+    """Cut the keys that drew the lowest lots into even slices, and estimate from how many rows they were drawn."""
     evenly = f"transform(sequence(1L, {slices}), n -> get(keys, CAST(n * size(keys) DIV {slices} AS int)))"
-    upper_bounds = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(f"{evenly} AS bounds")
-    bounds = F.from_json(F.lit(upper_bounds.select(F.to_json("bounds")).first()[0]), upper_bounds.schema[0].dataType)
+    summary = sample.selectExpr("sort_array(collect_list(key)) AS keys", "try_divide(count(*), max(lot)) AS total")
+    summary = summary.selectExpr(f"{evenly} AS bounds", "total")
+    bounds, total = summary.select(F.to_json("bounds"), "total").first()
+    return F.from_json(F.lit(bounds), summary.schema["bounds"].dataType), total or 0
+
+
+def _slices_by_bytes(rows: DataFrame, total: float) -> int:
+    count, size = measure(rows.limit(PILOT_ROWS))
+    return min(math.ceil(total * size / max(count, 1) / SLICE_BYTES), MAX_SLICES)
+
+
+def _dealt_by_key_sample(rows: DataFrame, least_slices: int, keys: Sequence[str]) -> DataFrame:
+    """Like ``repartitionByRange``, which computes every column for its sample. This sample reads only the keys.
+
+    A small sample tells how many rows there are. Only if it cannot place the slices is a larger one drawn.
+    """
+    key = F.struct(*(F.col(name).alias(f"key_{place}") for place, name in enumerate(keys)))
+    lots, slices = rows.select(key.alias("key"), F.rand(0).alias("lot")), least_slices
+    bounds, total = _upper_bounds(lots.orderBy("lot").limit(PILOT_ROWS), slices)
+    if total > slices * UNMEASURED_SLICE_ROWS:
+        slices = max(slices, _slices_by_bytes(rows, total))
+    if slices > least_slices or min(total, SAMPLED_PER_SLICE * slices) > PILOT_ROWS:
+        bounds, _ = _upper_bounds(lots.where(F.col("lot") < SAMPLED_PER_SLICE * slices / total), slices)
 
     # A binary search among the bounds, of which there is one per slice.
     placed, number = rows.withColumn("_slice", F.lit(0)), F.col("_slice")

@@ -13,6 +13,7 @@ from quayside.operators.filters import thin_repeats
 from quayside.operators.name_matching import match_patterns, match_prefixes
 from quayside.operators.ordering import number_rows, with_preceding
 from quayside.operators.per_row import apply_values
+from quayside.operators.sampling import sample_by_hash
 from quayside.sources.datasets import literal_rows
 from tests.support.checks import assert_rows, plan_of
 
@@ -129,3 +130,22 @@ def test_wide_rows_are_computed_once_and_cut_into_even_slices(spark):
     assert computed.value == 2000
     sizes = [row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
+
+
+@pytest.mark.parametrize(("row_bytes", "slice_counts"), [(1, [4]), (1000, range(18, 26))])
+def test_slices_are_sized_by_the_bytes_of_their_rows(spark, monkeypatch, row_bytes, slice_counts):
+    monkeypatch.setattr(ordering, "UNMEASURED_SLICE_ROWS", 100)
+    monkeypatch.setattr(ordering, "SLICE_BYTES", 500_000)
+    rows = spark.range(0, 10_000, 1, 5).withColumn("odd`name.x", F.repeat(F.lit("x"), row_bytes))
+    numbered = number_rows(rows, [], ["id"], wide=True)
+    assert_rows(numbered.select("id", "_row_no"), [(number, number + 1) for number in range(10_000)])
+    sizes = [row["count"] for row in numbered.groupBy("_span").count().collect()]
+    assert len(sizes) in slice_counts and max(sizes) < 2 * 10_000 / len(sizes)
+
+
+@pytest.mark.parametrize("count", [0, 30, 20_000])
+def test_a_sample_is_thinned_before_it_meets_in_one_task(spark, count):
+    rows = spark.range(0, count, 1, 10)
+    sample = sample_by_hash(rows, "id", 50)
+    assert sample.collect() == rows.orderBy(F.xxhash64("id")).limit(50).collect()
+    assert not count or "Filter" in plan_of(sample)
