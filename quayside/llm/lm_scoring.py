@@ -2,7 +2,7 @@
 
 Tokens are lower-cased words and one end mark per text, identified by 64-bit hashes. Their exact counts
 stay in a table that grows with the corpus. Only a fixed number of frequent words is broadcast; the others
-are joined, and as they are rare that join has no hot key.
+are joined, with a salt for any that was rare in training but abounds in the scored texts.
 
 Training runs in rounds over disjoint parts of the corpus. In each, tasks take gradient steps on their
 own texts, and Spark averages their changes (iterative parameter mixing; McDonald et al., 2010).
@@ -23,6 +23,7 @@ from quayside.llm.arrays import lists, offsets_of, segment_sums
 from quayside.llm.groups import map_arrays
 from quayside.llm.maxent import BRANCHES, MaxEntModel, WordClasses
 from quayside.llm.texts import TextBlock, annotate, text_blocks, valid_text
+from quayside.operators.joins import salted_join
 
 SMOOTHING = 0.1
 
@@ -172,7 +173,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
 
     # So far each rare word counts as unknown. Those that were seen in training are put right here.
-    seen = scored.select("row", F.explode("rare").alias("word")).join(model.counts.hint("merge"), "word")
+    seen = salted_join(scored.select("row", F.explode("rare").alias("word")), model.counts, ["word"], "inner")
     correction = F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("correction")
     corrections = seen.groupBy("row").agg(F.count("*").alias("seen"), correction)
     rows = scored.withColumn("rare", F.size("rare")).join(corrections, "row", "left").fillna(0, ["seen", "correction"])

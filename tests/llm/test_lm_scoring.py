@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quayside.llm import queries
+from quayside.llm import lm_scoring, queries
 from quayside.llm.lm_scoring import Training, score_texts, train_language_model
 from quayside.llm.maxent import BRANCHES, MaxEntModel, WordClasses
+from quayside.operators.joins import salted_join
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
 
 
@@ -62,6 +63,16 @@ def test_rare_words_are_joined_with_their_exact_counts(spark):
     assert_base_scores(by_id(score_texts(documents(spark, texts), model)), dict(enumerate(texts)), training)
 
 
+def test_a_word_that_was_rare_in_training_is_no_hot_key(spark, monkeypatch, many_slices):
+    joined = []
+    monkeypatch.setattr(lm_scoring, "salted_join", lambda *call: joined.append(salted_join(*call)) or joined[0])
+    training, text = ["a a a a a seldom"], "seldom " * 50
+    model = train_language_model(documents(spark, training), Training(frequent_words=1))
+    scored = score_texts(spark.range(0, 80, 1, 8).selectExpr("id AS doc_id", f"'{text}' AS text"), model)
+    assert_base_scores(by_id(scored), dict.fromkeys(range(80), text), training)
+    assert joined[0].selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_a_model_without_training_rows_knows_nothing(spark):
     model = train_language_model(documents(spark, []))
     assert_base_scores(by_id(score_texts(documents(spark, ["a b"]), model)), {0: "a b"}, [])
