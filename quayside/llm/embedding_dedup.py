@@ -6,8 +6,10 @@ are found. Crowded cells are cut into blocks. Tasks emit counts and spanning for
 
 Vectors within half the linking angle of one centre are all linked with each other, by the triangle
 inequality. A large group of near copies therefore forms a clique, whose members are counted, not compared.
+The centres of the largest groups come from a sample of all vectors, and the others from one of each crowded cell.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,10 +25,14 @@ from quayside.llm.components import connected_components
 from quayside.llm.groups import map_arrays, map_groups
 from quayside.llm.multi_index import MultiIndex, folded, unit_rows
 from quayside.operators.joins import broadcast_if_small, lookup
+from quayside.operators.sampling import sample_by_hash
 
 # So many of the sampled vectors are searched for groups of near copies, of which one needs so many to be a clique.
 CLIQUE_SAMPLE, CLIQUE_WITNESSES = 2048, 4
+# The same search then looks at about so many vectors of every cell that is still crowded.
+CELL_SAMPLE = 128
 
+_CELL = ["space", "cell"]
 _NO_CLIQUE = 0
 _ROUNDING_MARGIN = 1e-9
 
@@ -46,6 +52,11 @@ class CosineSearch:
     cell_rows: int = 128
     block_rows: int = 256
 
+    @property
+    def clique_cosine(self) -> float:
+        """The cosine of half the linking angle."""
+        return math.sqrt((1 + self.min_cosine) / 2) + _ROUNDING_MARGIN
+
 
 @dataclass(frozen=True)
 class _Vectors:
@@ -84,8 +95,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), "label", "embedding").dropna()
     rows = rows.where(finite & F.exists("embedding", lambda value: value != 0))
     space = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string")).alias("space")
-    chosen = F.min(F.struct(space, F.col("embedding").alias("vector"))).alias("chosen")
-    return rows.groupBy("id").agg(chosen).select("id", "chosen.*")
+    rows = rows.select("id", space, F.col("embedding").alias("vector"))
+    return rows.groupBy("id").agg(F.min(F.struct("space", "vector")).alias("chosen")).select("id", "chosen.*")
 
 
 def _fit_index(distinct: DataFrame, sample: pa.Table, search: CosineSearch) -> MultiIndex:
@@ -112,9 +123,8 @@ def _clique_centres(sample: pa.Table, min_cosine: float) -> Iterator[_Vectors]:
 
 def _placed(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     """Add each vector's ``clique``, and the ``cells`` that it goes to, its own first."""
-    sample = distinct.orderBy(F.xxhash64("id")).limit(search.sample_rows).select("space", "vector").toArrow()
+    sample = sample_by_hash(distinct, "id", search.sample_rows).select("space", "vector").toArrow()
     fitted = _fit_index(distinct, sample, search), list(_clique_centres(sample, search.min_cosine))
-    half_angle_cosine = math.sqrt((1 + search.min_cosine) / 2) + _ROUNDING_MARGIN
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         index, all_centres = fitted
@@ -122,7 +132,7 @@ def _placed(distinct: DataFrame, search: CosineSearch) -> DataFrame:
             for vectors in _by_width(batch):
                 cliques = np.full(len(vectors.rows), _NO_CLIQUE)
                 for centres in all_centres:
-                    inside = vectors.near(centres, half_angle_cosine)
+                    inside = vectors.near(centres, search.clique_cosine)
                     cliques = np.where(inside.any(axis=1), centres.rows[inside.argmax(axis=1)], cliques)
                 cells = index.nearest_cells(vectors.units)
                 upward = cells >= cells[:, :1]
@@ -133,6 +143,46 @@ def _placed(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     return store(map_arrays(rows, f"{columns}, clique long, cells array<long>", place))
 
 
+def _cell_centres(residents: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """Sample each crowded cell, and return the ``centre`` of each group in it with a new ``clique`` number."""
+
+    def find(shard: pa.RecordBatch, offsets: np.ndarray) -> list:
+        counts, centres = np.zeros(len(offsets) - 1, np.int64), []
+        for cell, (start, stop) in enumerate(itertools.pairwise(offsets)):
+            for found in _clique_centres(pa.table(shard[start:stop]), min_cosine):
+                counts[cell] += len(found.units)
+                centres += found.units.tolist()
+        return [*shard.select(_CELL).take(np.repeat(offsets[:-1], counts)).columns, centres]
+
+    drawn = lookup(residents, crowded, _CELL, "inner").where(F.pmod(F.xxhash64("id"), F.col("count")) < CELL_SAMPLE)
+    found = map_groups(drawn, _CELL, "space string, cell long, centre array<double>", find)
+    return store(found.withColumn("clique", F.monotonically_increasing_id() + CLIQUE_SAMPLE + 1))
+
+
+def _with_cell_cliques(placed: DataFrame, search: CosineSearch) -> DataFrame:
+    """Make cliques of the groups that crowd a cell, but are too small a share of all vectors to show in their sample.
+
+    A vector takes the highest of its cells with a centre near enough, so a group on a cell's border stays whole.
+    """
+
+    def near_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for vectors in _by_width(batch):
+                cosines = (vectors.units * _units(batch["centre"].take(vectors.rows))).sum(axis=1)
+                yield batch.select(["id", "cell", "clique"]).take(vectors.rows[cosines >= search.clique_cosine]).columns
+
+    loose = placed.where(F.col("clique") == _NO_CLIQUE)
+    residents = loose.selectExpr("id", "space", "vector", "cells[0] AS cell")
+    crowded = store(residents.groupBy(*_CELL).count().where(F.col("count") > 2 * search.block_rows))
+    if crowded.isEmpty() or (centres := _cell_centres(residents, crowded, search.min_cosine)).isEmpty():
+        return placed
+    visits = lookup(loose.selectExpr("id", "space", "vector", "explode(cells) AS cell"), centres, _CELL, "inner")
+    offers = map_arrays(visits, "id long, cell long, clique long", near_centre)
+    taken = store(offers.groupBy("id").agg(F.max(F.struct("cell", "clique"))["clique"].alias("taken")))
+    joined = placed.join(broadcast_if_small(taken), "id", "left")
+    return store(joined.withColumn("clique", F.coalesce("taken", "clique")).drop("taken"))
+
+
 def _meetings(placed: DataFrame, block_rows: int) -> DataFrame:
     """Send vectors to the meetings of a ``host`` block of a cell's residents with a ``guest`` block.
 
@@ -140,20 +190,27 @@ def _meetings(placed: DataFrame, block_rows: int) -> DataFrame:
     residents come before visitors. Blocks of visitors do not meet each other, nor do those of one clique.
     """
     rows = placed.select("*", F.posexplode("cells").alias("rank", "cell")).withColumn("resident", F.col("rank") == 0)
-    kind = F.expr("shiftleft(if(resident, 0L, 1L), 60) + shiftleft(clique, 40)")
-    kinds = rows.groupBy("space", "cell", "resident", "clique").count()
-    described = F.struct(kind.alias("kind"), "resident", "clique", F.ceil(F.col("count") / block_rows).alias("blocks"))
-    cells = kinds.groupBy("space", "cell").agg(F.collect_list(described).alias("kinds"), F.sum("count").alias("count"))
-    rows = lookup(rows, store(cells.where(F.col("count") > 2 * block_rows).drop("count")), ["space", "cell"])
+    kinds = rows.groupBy(*_CELL, "resident", "clique").count()
+    described = F.struct("resident", "clique", F.ceil(F.col("count") / block_rows).alias("blocks"))
+    numbered = F.transform(
+        F.sort_array(F.collect_list(described), asc=False),
+        lambda kind, place: kind.withField("first", F.shiftleft(place.cast("long"), 32)),
+    )
+    cells = kinds.groupBy(*_CELL).agg(numbered.alias("kinds"), F.sum("count").alias("count"))
+    rows = lookup(rows, store(cells.where(F.col("count") > 2 * block_rows).drop("count")), _CELL)
+
+    def is_own(kind: Column) -> Column:
+        return (kind["resident"] == F.col("resident")) & (kind["clique"] == F.col("clique"))
 
     def meets(other: Column) -> Column:
         strangers = (other["clique"] != F.col("clique")) | (F.col("clique") == _NO_CLIQUE)
         return strangers & (other["resident"] | F.col("resident"))
 
     def blocks(other: Column) -> Column:
-        return F.sequence(other["kind"], other["kind"] + other["blocks"] - 1)
+        return F.sequence(other["first"], other["first"] + other["blocks"] - 1)
 
-    own = kind + F.pmod(F.xxhash64("id"), F.filter("kinds", lambda other: other["kind"] == kind)[0]["blocks"])
+    own_kind = F.filter("kinds", is_own)[0]
+    own = own_kind["first"] + F.pmod(F.xxhash64("id"), own_kind["blocks"])
     others = F.coalesce(F.flatten(F.transform(F.filter("kinds", meets), blocks)), F.array(F.lit(0)))
     return rows.select("*", F.coalesce(own, F.lit(0)).alias("own"), F.explode(others).alias("other")).selectExpr(
         *("space", "cell", "id", "copies", "clique", "vector"),
@@ -200,9 +257,8 @@ def _verified_links(meetings: DataFrame, min_cosine: float) -> DataFrame:
 
 def _clique_links(placed: DataFrame) -> DataFrame:
     members = placed.where(F.col("clique") != _NO_CLIQUE)
-    # There are fewer cliques than CLIQUE_SAMPLE, which bounds the broadcast.
-    cliques = F.broadcast(members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("id").alias("root")))
-    return members.join(cliques, "clique").selectExpr("id", "size - copies AS links", "root")
+    cliques = store(members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("id").alias("root")))
+    return lookup(members, cliques, ["clique"], "inner").selectExpr("id", "size - copies AS links", "root")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -220,7 +276,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     first, copies = F.min(F.struct("id", "space", "vector")).alias("first"), F.count("*").alias("copies")
     distinct = store(usable.groupBy("digest").agg(first, copies).select("digest", "copies", "first.*"))
 
-    placed = _placed(distinct, search)
+    placed = _with_cell_cliques(_placed(distinct, search), search)
     found = store(_verified_links(_meetings(placed, search.block_rows), search.min_cosine).union(_clique_links(placed)))
     components = connected_components(found.selectExpr("id AS left", "root AS right")).toDF("id", "component")
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from quayside.llm import embedding_dedup, queries
 from quayside.llm.embedding_dedup import CosineSearch, link_recall, near_duplicate_vectors
@@ -53,7 +54,9 @@ def test_recall_near_the_threshold(spark):
     assert link_recall(rows, result, every=2) == found[::2].sum() / true[::2].sum()
 
 
-def test_crowded_cells_count_every_link_once(spark):
+@pytest.mark.parametrize("clique_sample", [embedding_dedup.CLIQUE_SAMPLE, 1])
+def test_crowded_cells_count_every_link_once(spark, monkeypatch, clique_sample):
+    monkeypatch.setattr(embedding_dedup, "CLIQUE_SAMPLE", clique_sample)
     (tight, labels), (loose, _) = clustered(3, 400, 0.17), clustered(3, 400, 0.33)
     vectors = np.vstack([tight[:150], loose[150:300], tight[:10].repeat(10, axis=0)])
     labels[300:] = labels[:10].repeat(10)
@@ -71,6 +74,18 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert shuffled[0].count() < 10 * len(vectors)
 
 
+def test_groups_that_the_first_sample_misses_cost_linear_work_too(spark, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(embedding_dedup, "map_groups", lambda *call: shuffled.append(call[0]) or map_groups(*call))
+    monkeypatch.setattr(embedding_dedup, "CLIQUE_SAMPLE", 1)
+    vectors, groups = clustered(2, 3000, 0.05)
+    rows = table(spark, vectors, np.zeros(3000, int))
+    found = by_id(near_duplicate_vectors(rows, CosineSearch(sample_rows=16, block_rows=32)), "vec_id")
+    assert [found[n]["n_links"] for n in range(3000)] == (np.bincount(groups)[groups] - 1).tolist()
+    assert [found[n]["component_id"] for n in range(3000)] == [np.argmax(groups == group) for group in groups]
+    assert sum(sent.count() for sent in shuffled) < 10 * len(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(odd * 2)]
