@@ -124,8 +124,8 @@ def _components(docs: DataFrame, sketches: DataFrame, repeated: DataFrame, setti
     candidates = _candidate_clusters(distinct, settings).join(distinct.select("id", "text_hash").hint("merge"), "id")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     wanted = texts.join(broadcast_if_small(store(candidates)), ["id", "text_hash"])
-    members = wanted.select("group", "id", valid_text().alias("payload")).distinct()
-    confirmed = link_within_groups(members, settings.sets_agree)
+    members = wanted.select("group", "id", valid_text().alias("payload"))
+    confirmed = link_within_groups(members if repeated.isEmpty() else members.distinct(), settings.sets_agree)
     return connected_components(confirmed.union(copies)).toDF("doc_id", "component_id")
 
 
