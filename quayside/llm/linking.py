@@ -84,7 +84,9 @@ def _every(blocks: str) -> Column:
 
 def _strays(found: DataFrame) -> DataFrame:
     """Mark the members that did not reach their group's most followed pivot."""
-    followers = found.select("group", F.explode("pivots").alias("main")).groupBy("group", "main").count()
+    alike = found.groupBy("group", F.sort_array("pivots").alias("pivots")).count()
+    by_pivot = alike.withColumn("main", F.explode("pivots")).groupBy("group", "main")
+    followers = by_pivot.agg(F.sum("count").alias("count"))
     main = store(followers.groupBy("group").agg(F.max(F.struct("count", "main"))["main"].alias("main")))
     missed = lookup(found, main, ["group"]).where("NOT array_contains(pivots, main)")
     return store(missed.selectExpr("group", "id", "true AS stray").distinct())
