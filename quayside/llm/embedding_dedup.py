@@ -4,6 +4,9 @@ Equal vectors collapse first. Every other vector lives in its nearest cell and v
 nearest cells that have a higher number, so a pair meets at most once and links can be counted where they
 are found. Crowded cells are cut into blocks. Tasks emit counts and spanning forests, never pairs.
 
+How many cells a vector visits is measured on real pairs: some vectors are compared with all others, and the
+traversal goes on until it reaches their neighbours. Sparse and crowded regions are measured apart.
+
 Vectors within half the linking angle of one centre are all linked with each other, by the triangle
 inequality. A large group of near copies therefore forms a clique, whose members are counted, not compared.
 The centres of the largest groups come from a sample of all vectors, and the others from one of each crowded cell.
@@ -12,10 +15,11 @@ The centres of the largest groups come from a sample of all vectors, and the oth
 import itertools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +35,15 @@ from quayside.operators.sampling import sample_by_hash
 CLIQUE_SAMPLE, CLIQUE_WITNESSES = 2048, 4
 # The same search then looks at about so many vectors of every cell that is still crowded.
 CELL_SAMPLE = 128
+# About so many vectors of each region are compared with all others, to learn where their neighbours live.
+REGION_SAMPLE = 1024
 
 _CELL = ["space", "cell"]
 _NO_CLIQUE = 0
 _ROUNDING_MARGIN = 1e-9
+_VISITS_AT_ONCE = 1 << 21
+# Ranks within this factor are summed up as the highest of them, which keeps their histogram small.
+_RANK_STEP = 1.02
 
 
 @dataclass(frozen=True)
@@ -42,8 +51,8 @@ class CosineSearch:
     """Link vectors at ``min_cosine`` or more.
 
     The codebooks are fitted on at most ``sample_rows`` vectors, and sized so that the largest label has
-    about ``cell_rows`` vectors per cell. ``recall`` is the share of pairs at exactly the threshold that
-    the search should find; closer pairs are found more often. A block has about ``block_rows`` vectors.
+    about ``cell_rows`` vectors per cell. ``recall`` is the share that the search should find, both of the real
+    pairs of each region and of pairs at exactly the threshold. A block has about ``block_rows`` vectors.
     """
 
     min_cosine: float = 0.93
@@ -121,22 +130,24 @@ def _clique_centres(sample: pa.Table, min_cosine: float) -> Iterator[_Vectors]:
             yield _Vectors(vectors.rows[leaders] + 1, unit_rows(near[leaders] @ vectors.units), vectors.spaces[leaders])
 
 
-def _placed(distinct: DataFrame, search: CosineSearch) -> DataFrame:
-    """Add each vector's ``clique``, and the ``cells`` that it goes to, its own first."""
-    sample = sample_by_hash(distinct, "id", search.sample_rows).select("space", "vector").toArrow()
-    fitted = _fit_index(distinct, sample, search), list(_clique_centres(sample, search.min_cosine))
+def _upward_cells(index: MultiIndex, units: np.ndarray) -> pa.ListArray:
+    cells = index.nearest_cells(units)
+    upward = cells >= cells[:, :1]
+    return lists(offsets_of(upward.sum(axis=1)), cells[upward])
+
+
+def _placed(distinct: DataFrame, sample: pa.Table, index: MultiIndex, search: CosineSearch) -> DataFrame:
+    """Add each vector's ``clique``, and the ``cells`` that it goes to at least, its own first."""
+    all_centres = list(_clique_centres(sample, search.min_cosine))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        index, all_centres = fitted
         for batch in batches:
             for vectors in _by_width(batch):
                 cliques = np.full(len(vectors.rows), _NO_CLIQUE)
                 for centres in all_centres:
                     inside = vectors.near(centres, search.clique_cosine)
                     cliques = np.where(inside.any(axis=1), centres.rows[inside.argmax(axis=1)], cliques)
-                cells = index.nearest_cells(vectors.units)
-                upward = cells >= cells[:, :1]
-                yield [*batch.take(vectors.rows).columns, cliques, lists(offsets_of(upward.sum(axis=1)), cells[upward])]
+                yield [*batch.take(vectors.rows).columns, cliques, _upward_cells(index, vectors.units)]
 
     rows = distinct.select("id", "space", "vector", "copies")
     columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
@@ -183,6 +194,104 @@ def _with_cell_cliques(placed: DataFrame, search: CosineSearch) -> DataFrame:
     return store(joined.withColumn("clique", F.coalesce("taken", "clique")).drop("taken"))
 
 
+def _with_regions(placed: DataFrame, cell_rows: int) -> DataFrame:
+    """Add each vector's own ``cell``, its ``region``, and that region's number of vectors as ``region_rows``.
+
+    A region is the cells that are equally crowded within a factor of two. Members of cliques have negative ones.
+    """
+    keys = [*_CELL, "loose"]
+    rows = placed.withColumns({"cell": F.col("cells")[0], "loose": F.col("clique") == _NO_CLIQUE})
+    crowding = F.ceil(F.log2(F.ceil(F.col("count") / cell_rows))) + 1
+    cells = store(rows.groupBy(*keys).count().withColumn("region", F.expr("if(loose, 1, -1)") * crowding))
+    sizes = cells.groupBy("region").agg(F.sum("count").alias("region_rows"))
+    return lookup(rows, cells.drop("count"), keys, "inner").join(F.broadcast(sizes), "region")
+
+
+def _neighbour_cells(placed: DataFrame, queries: Broadcast, search: CosineSearch) -> DataFrame:
+    """Compare some vectors with all, and count by ``query`` and ``cell`` the ``pairs`` that the query has to find.
+
+    Of two linked vectors, that is up to the one in the lower cell. Pairs within a clique need no search.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        names, blocks = ("id", "cell", "clique"), queries.value.to_batches(search.block_rows)
+        asked = [(block, asking) for block in blocks for asking in _by_width(block)]
+        for batch in batches:
+            for vectors, (block, asking) in itertools.product(_by_width(batch), asked):
+                alike = np.isin(vectors.spaces, np.unique(asking.spaces))
+                others = _Vectors(vectors.rows[alike], vectors.units[alike], vectors.spaces[alike])
+                own, other = np.nonzero(asking.near(others, search.min_cosine))
+                own_ids, own_cells, own_cliques = (block[name].to_numpy()[asking.rows[own]] for name in names)
+                ids, cells, cliques = (batch[name].to_numpy()[others.rows[other]] for name in names)
+                upward = np.where(cells == own_cells, ids > own_ids, cells > own_cells)
+                sought = upward & ((cliques != own_cliques) | (cliques == _NO_CLIQUE))
+                pairs = pa.table({"query": own_ids[sought], "cell": cells[sought]})
+                counted = pairs.group_by(["query", "cell"], use_threads=False).aggregate([([], "count_all")])
+                yield [counted[name].to_numpy() for name in ("query", "cell", "count_all")]
+
+    rows = placed.selectExpr("id", "space", "vector", "clique", "cells[0] AS cell")
+    counts = map_arrays(rows, "query long, cell long, pairs long", count)
+    return counts.groupBy("query", "cell").agg(F.sum("pairs").alias("pairs"))
+
+
+def _needed_probes(placed: DataFrame, sample: pa.Table, index: MultiIndex, search: CosineSearch) -> dict[int, int]:
+    """Measure by region how many cells the sampled vectors must visit to reach ``recall`` of their neighbours.
+
+    The share must hold for all pairs and for the average vector, so that a large group cannot outvote lone pairs.
+    """
+    queries = placed.sparkSession.sparkContext.broadcast(sample.sort_by("space").combine_chunks())
+
+    def rank(shard: pa.RecordBatch, offsets: np.ndarray) -> list:
+        ids, cells, pairs = (column.to_numpy() for column in shard.columns)
+        regions, ranks, totals = np.zeros((3, len(shard)), np.int64)
+        for rows in itertools.starmap(slice, itertools.pairwise(offsets)):
+            query = queries.value.slice(np.argmax(queries.value["id"].to_numpy() == ids[rows.start]), 1)
+            regions[rows], totals[rows] = query["region"][0].as_py(), pairs[rows].sum()
+            ranks[rows] = index.ranks(_units(query["vector"].combine_chunks())[0], cells[rows])
+        return [regions, ranks, pairs, pairs / totals]
+
+    columns = "region long, rank long, pairs long, share double"
+    histogram = (
+        map_groups(_neighbour_cells(placed, queries, search), ["query"], columns, rank)
+        .groupBy("region", F.floor(F.log(_RANK_STEP, "rank")))
+        .agg(F.max("rank").alias("rank"), F.sum("pairs").alias("pairs"), F.sum("share").alias("share"))
+        .toArrow()
+        .sort_by("rank")
+    )
+    queries.unpersist()
+    regions, ranks, *weights = (histogram[name].to_numpy() for name in ("region", "rank", "pairs", "share"))
+    needed = {}
+    for region in np.unique(regions).tolist():
+        reached = np.cumsum(np.column_stack(weights)[regions == region], axis=0)
+        needed[region] = int(ranks[regions == region][(reached >= search.recall * reached[-1]).all(axis=1).argmax()])
+    return needed
+
+
+def _with_measured_cells(placed: DataFrame, index: MultiIndex, search: CosineSearch) -> DataFrame:
+    """Lengthen ``cells`` in the regions whose real neighbours lie further away than the index expects."""
+    rows = _with_regions(placed, search.cell_rows)
+    # The second argument makes this draw independent of the one that the codebooks were fitted on.
+    drawn = rows.where(F.pmod(F.xxhash64("id", "region"), F.col("region_rows")) < REGION_SAMPLE)
+    sample = drawn.select("id", "space", "vector", "clique", "cell", "region").toArrow()
+    needed = _needed_probes(placed, sample, index, search)
+    wider = {region: replace(index, probes=probes) for region, probes in needed.items() if probes > index.probes}
+    if not wider:
+        return placed
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            regions = batch["region"].to_numpy()
+            for region in np.unique(regions):
+                regional, members = wider.get(region, index), batch.filter(regions == region).drop_columns("region")
+                for part in pa.table(members).to_batches(math.ceil(_VISITS_AT_ONCE / regional.probes)):
+                    for vectors in _by_width(part):
+                        yield [*part.take(vectors.rows).columns, _upward_cells(regional, vectors.units)]
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in placed.drop("cells").dtypes)
+    rows = rows.select(*placed.drop("cells").columns, "region")
+    return store(map_arrays(rows, f"{columns}, cells array<long>", widen))
+
+
 def _meetings(placed: DataFrame, block_rows: int) -> DataFrame:
     """Send vectors to the meetings of a ``host`` block of a cell's residents with a ``guest`` block.
 
@@ -276,7 +385,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     first, copies = F.min(F.struct("id", "space", "vector")).alias("first"), F.count("*").alias("copies")
     distinct = store(usable.groupBy("digest").agg(first, copies).select("digest", "copies", "first.*"))
 
-    placed = _with_cell_cliques(_placed(distinct, search), search)
+    sample = sample_by_hash(distinct, "id", search.sample_rows).select("space", "vector").toArrow()
+    index = _fit_index(distinct, sample, search)
+    placed = _with_measured_cells(_with_cell_cliques(_placed(distinct, sample, index, search), search), index, search)
     found = store(_verified_links(_meetings(placed, search.block_rows), search.min_cosine).union(_clique_links(placed)))
     components = connected_components(found.selectExpr("id AS left", "root AS right")).toDF("id", "component")
 

@@ -9,6 +9,7 @@ import numpy as np
 _LLOYD_STEPS = 12
 _CALIBRATION_PAIRS = 4000
 _ROWS_AT_ONCE = 4096
+_TIE_MARGIN = 1e-12
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -51,19 +52,35 @@ class MultiIndex:
 
     @classmethod
     def fit(cls, sample: np.ndarray, codewords: int, cosine: float, recall: float) -> "MultiIndex":
-        """Learn both codebooks from unit vectors of even width, and how many cells to visit.
+        """Learn both codebooks from unit vectors of even width, and the least number of cells to visit.
 
-        Sampled vectors get a neighbour at exactly ``cosine``, the hardest case, in a random direction.
-        The traversal goes on until it has reached the cells of a share ``recall`` of these neighbours.
+        Sampled vectors get two neighbours at exactly ``cosine``: one in a random direction, and one in a direction
+        in which the sample varies. The traversal goes on until it has reached a share ``recall`` of each kind.
+        Real neighbours can lie in later cells, which ``ranks`` measures.
         """
         random = np.random.default_rng(0)
         index = cls(*(_k_means(half, codewords, random) for half in np.hsplit(sample, 2)))
         queries = sample[random.integers(len(sample), size=_CALIBRATION_PAIRS)]
         noise = random.normal(size=queries.shape)
-        sideways = unit_rows(noise - (noise * queries).sum(axis=1, keepdims=True) * queries)
-        wanted = next(index.traverse(cosine * queries + np.sqrt(1 - cosine**2) * sideways))
-        reached = itertools.accumulate(np.count_nonzero(cells == wanted) for cells in index.traverse(queries))
-        return replace(index, probes=next(n for n, count in enumerate(reached, 1) if count >= recall * len(queries)))
+        # The trace of noise gives a direction to two draws of the same vector.
+        varying = np.subtract(*sample[random.integers(len(sample), size=(2, len(queries)))]) + 1e-6 * noise
+        return replace(index, probes=max(index._probes(queries, way, cosine, recall) for way in (noise, varying)))
+
+    def _probes(self, queries: np.ndarray, directions: np.ndarray, cosine: float, recall: float) -> int:
+        sideways = unit_rows(directions - (directions * queries).sum(axis=1, keepdims=True) * queries)
+        wanted = next(self.traverse(cosine * queries + np.sqrt(1 - cosine**2) * sideways))
+        reached = itertools.accumulate(np.count_nonzero(cells == wanted) for cells in self.traverse(queries))
+        return next(n for n, count in enumerate(reached, 1) if count >= recall * len(queries))
+
+    def _half_distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        halves = np.hsplit(folded(vectors, 2 * self.first.shape[1]), 2)
+        return _distances(halves[0], self.first), _distances(halves[1], self.second)
+
+    def ranks(self, vector: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Return how many cells one vector must visit to be sure to reach each of ``cells``."""
+        costs = np.add.outer(*self._half_distances(vector[None])).ravel()
+        wanted = costs[cells] + _TIE_MARGIN
+        return np.searchsorted(np.sort(costs[costs <= wanted.max()]), wanted, "right")
 
     def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """The multi-sequence algorithm: yield every vector's nearest cell, then its second nearest, and so on.
@@ -71,8 +88,7 @@ class MultiIndex:
         With both codebooks sorted by distance, the next cell is the best of a frontier that holds the
         first unvisited cell of each row. A row joins the frontier only after the row above it.
         """
-        halves = np.hsplit(folded(vectors, 2 * self.first.shape[1]), 2)
-        distances = _distances(halves[0], self.first), _distances(halves[1], self.second)
+        distances = self._half_distances(vectors)
         row_codes, column_codes = (np.argsort(table, axis=1, kind="stable") for table in distances)
         row_costs, column_costs = (np.sort(table, axis=1) for table in distances)
         column_costs = np.pad(column_costs, [(0, 0), (0, 1)], constant_values=np.inf)

@@ -43,6 +43,7 @@ def test_the_traversal_visits_cells_in_order_of_distance():
     expected = np.argsort(((vectors[:, None] - grid) ** 2).sum(axis=2), axis=1)
     assert (np.column_stack(list(index.traverse(vectors))) == expected).all()
     assert 1 < index.probes < 12
+    assert index.ranks(vectors[0], expected[0]).tolist() == [*range(1, 26)]
 
 
 def test_recall_near_the_threshold(spark):
@@ -54,6 +55,29 @@ def test_recall_near_the_threshold(spark):
     assert link_recall(rows, result, every=2) == found[::2].sum() / true[::2].sum()
 
 
+def recall_of(spark, vectors: np.ndarray, search: CosineSearch, first: int) -> float:
+    """Return the share of their true links that the ``first`` vectors get."""
+    units = unit_rows(vectors)
+    true = (units[:first] @ units.T >= 0.93).sum(axis=1) - 1
+    result = by_id(near_duplicate_vectors(table(spark, vectors, np.zeros(len(vectors), int)), search), "vec_id")
+    found = np.array([result[n]["n_links"] for n in range(first)])
+    assert (found <= true).all()
+    return found.sum() / true.sum()
+
+
+def test_recall_in_a_loose_group_that_spans_many_cells(spark):
+    chance = np.random.default_rng(0)
+    group = unit_rows(chance.normal(size=(1, 64))) + 0.24 * unit_rows(chance.normal(size=(2000, 64)))
+    vectors = np.vstack([group, chance.normal(size=(4000, 64))])
+    assert recall_of(spark, vectors, CosineSearch(cell_rows=1), 2000) >= 0.98
+
+
+def test_recall_with_correlated_dimensions(spark):
+    chance = np.random.default_rng(0)
+    vectors = chance.normal(size=(4000, 8)) @ chance.normal(size=(8, 64))
+    assert recall_of(spark, vectors, CosineSearch(cell_rows=4), 4000) >= 0.98
+
+
 @pytest.mark.parametrize("clique_sample", [embedding_dedup.CLIQUE_SAMPLE, 1])
 def test_crowded_cells_count_every_link_once(spark, monkeypatch, clique_sample):
     monkeypatch.setattr(embedding_dedup, "CLIQUE_SAMPLE", clique_sample)
@@ -71,7 +95,7 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     found = by_id(near_duplicate_vectors(table(spark, vectors, labels), CosineSearch(block_rows=32)), "vec_id")
     assert [found[n]["n_links"] for n in range(2020)] == [1999] * 2000 + [0] * 20
     assert [found[n]["component_id"] for n in range(2020)] == [0] * 2000 + [*range(2000, 2020)]
-    assert shuffled[0].count() < 10 * len(vectors)
+    assert sum(sent.count() for sent in shuffled) < 10 * len(vectors)
 
 
 def test_groups_that_the_first_sample_misses_cost_linear_work_too(spark, monkeypatch):
