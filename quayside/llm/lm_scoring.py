@@ -4,6 +4,9 @@ Tokens are lower-cased words and one end mark per text, identified by 64-bit has
 stay in a table that grows with the corpus. Only a fixed number of frequent words is broadcast; the others
 are joined, with a salt for any that was rare in training but abounds in the scored texts.
 
+The table of weights grows with the number of distinct features, which the counting pass measures from
+their smallest hashes (Bar-Yossef et al., 2002). Every task holds the whole table.
+
 Training runs in rounds over disjoint parts of the corpus. In each, tasks take gradient steps on their
 own texts, and Spark averages their changes (iterative parameter mixing; McDonald et al., 2010).
 """
@@ -14,14 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.cluster import store, task_count
-from quayside.llm.arrays import lists, offsets_of, segment_sums
+from quayside.llm.arrays import lists, offsets_of, segment_sums, sorted_distinct
 from quayside.llm.groups import map_arrays
-from quayside.llm.maxent import BRANCHES, MaxEntModel, WordClasses
+from quayside.llm.maxent import BRANCHES, MaxEntModel, WordClasses, feature_hashes
 from quayside.llm.texts import TextBlock, annotate, text_blocks, valid_text
 from quayside.operators.joins import salted_join
 
@@ -29,16 +32,21 @@ SMOOTHING = 0.1
 
 _END_MARK = 0
 _TOKENS_COUNTED_AT_ONCE = 6_000_000
-_TOKENS_PER_ROW = 1024
+# So many smallest hashes tell the number of distinct features with a standard error of 1.6 percent.
+_SKETCH_HASHES = 4096
 _CHUNK_ROWS = 1024
+_CHUNKS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
 class Training:
-    """``frequent_words`` and ``max_rows`` (64 bytes each) bound the broadcast, ``task_tokens`` a task's work."""
+    """``frequent_words`` bounds the counts that are broadcast, and ``task_tokens`` a task's work.
+
+    There is a row of weights for every ``features_per_row`` distinct features, or fewer.
+    """
 
     frequent_words: int = 1 << 18
-    max_rows: int = 1 << 20
+    features_per_row: int = 32
     rounds: int = 3
     task_tokens: int = 50_000_000
     rate: float = 4.0
@@ -54,6 +62,7 @@ class LanguageModel:
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
+    distinct_features: int
 
 
 def _total_mass(train_tokens: int, distinct_tokens: int) -> float:
@@ -65,30 +74,51 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], _END_MARK), words.offsets + np.arange(len(block) + 1)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    held = []
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Count a task's tokens, and add the smallest hashes of its features, marked as ``is_feature``."""
+
+    def counted(hashes: np.ndarray, is_feature: bool = False) -> list:
+        distinct, counts = np.unique(hashes, return_counts=True)
+        return [np.full(len(distinct), is_feature), distinct, counts]
+
+    held, smallest = [], np.empty(0, np.int64)
     for block in text_blocks(batches):
-        held.append(_tokens(block)[0].view(np.int64))
+        hashes, offsets = _tokens(block)
+        features = feature_hashes(hashes, offsets)
+        if len(smallest) == _SKETCH_HASHES:
+            features = features[features < smallest[-1]]
+        smallest = sorted_distinct(np.append(smallest, features))[:_SKETCH_HASHES]
+        held.append(hashes.view(np.int64))
         if sum(map(len, held)) >= _TOKENS_COUNTED_AT_ONCE:
-            yield np.unique(np.concatenate(held), return_counts=True)
+            yield counted(np.concatenate(held))
             held = []
     if held:
-        yield np.unique(np.concatenate(held), return_counts=True)
+        yield counted(np.concatenate(held))
+    yield counted(smallest, is_feature=True)
+
+
+def _distinct_features(sketches: DataFrame) -> int:
+    """Tell from how densely the smallest hashes lie how many there are in all. Few are counted exactly."""
+    smallest = sketches.orderBy("word").limit(_SKETCH_HASHES)
+    found, last = smallest.selectExpr("count(*)", "max(word)").first()
+    return found if found < _SKETCH_HASHES else (found - 1) * 2**64 // (last + 2**63)
 
 
 def _local_changes(texts: DataFrame, state: Broadcast, training: Training) -> DataFrame:
     """Let each task learn from its texts, and emit by chunk how often it visited each row and how it changed it."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        start, start_visits = state.value
-        model, visits = MaxEntModel(start.classes, start.weights.copy()), start_visits.copy()
+        classes, start_weights, start_visits = state.value
+        model, visits = MaxEntModel(classes, start_weights.astype(np.float32)), start_visits.copy()
         for block in text_blocks(batches):
-            hashes, offsets = _tokens(block)
-            model.learn(model.classes.ids(hashes), offsets, visits, training.rate, training.patience)
-        visits = (visits - start_visits).astype(np.float32).reshape(-1, _CHUNK_ROWS)
-        changes = (model.weights - start.weights).astype(np.float16).reshape(len(visits), -1)
+            model.learn(*_tokens(block), visits, training.rate, training.patience)
+        visits -= start_visits
+        visits = visits.reshape(-1, _CHUNK_ROWS)
+        before, after = (table.reshape(len(visits), -1) for table in (start_weights, model.weights))
         touched = np.flatnonzero(visits.any(axis=1))
-        yield [touched, *([table[chunk].tobytes() for chunk in touched] for table in (visits, changes))]
+        for chunks in np.split(touched, range(_CHUNKS_AT_ONCE, len(touched), _CHUNKS_AT_ONCE)):
+            tables = visits[chunks].astype(np.float32), (after[chunks] - before[chunks]).astype(np.float16)
+            yield [chunks, *([chunk.tobytes() for chunk in table] for table in tables)]
 
     return map_arrays(texts, "chunk int, visits binary, changes binary", learn)
 
@@ -105,20 +135,26 @@ def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     yield [list(sums), [mean.astype(np.float32).tobytes() for mean in means]]
 
 
-def _train_weights(texts: DataFrame, classes: WordClasses, tokens: int, training: Training) -> MaxEntModel:
+def _train_weights(
+    texts: DataFrame, classes: WordClasses, tokens: int, features: int, training: Training
+) -> MaxEntModel:
     spark = texts.sparkSession
-    rows = 1 << int(math.log2(max(16 * _CHUNK_ROWS, min(training.max_rows, 2 * tokens // _TOKENS_PER_ROW))))
+    rows = 1 << math.ceil(math.log2(max(16 * _CHUNK_ROWS, features / training.features_per_row)))
     tasks = max(spark.sparkContext.defaultParallelism, tokens // (training.rounds * training.task_tokens))
-    model, visits = MaxEntModel(classes, np.zeros((rows, BRANCHES), np.float32)), np.zeros(rows)
+    model, visits = MaxEntModel(classes, np.zeros((rows, BRANCHES), np.float16)), np.zeros(rows)
     for number in range(training.rounds):
-        state = spark.sparkContext.broadcast((model, visits))
+        state = spark.sparkContext.broadcast((classes, model.weights, visits))
         part = texts.where(F.pmod("draw", training.rounds) == number).select("text").coalesce(tasks)
         by_chunk = _local_changes(part, state, training).repartition(task_count(spark), "chunk")
-        update = np.zeros((rows // _CHUNK_ROWS, _CHUNK_ROWS * (BRANCHES + 1)), np.float32)
-        for chunk, mean in map_arrays(by_chunk, "chunk int, mean binary", _average_changes).collect():
-            update[chunk] = np.frombuffer(mean, np.float32)
-        update = update.reshape(rows, -1)
-        model, visits = MaxEntModel(classes, model.weights + update[:, :-1]), visits + update[:, -1]
+        means = map_arrays(by_chunk, "chunk int, mean binary", _average_changes).rdd.persist(StorageLevel.DISK_ONLY)
+        # All partitions are computed at once, but fetched one by one.
+        means.count()
+        for chunk, mean in means.toLocalIterator():
+            update = np.frombuffer(mean, np.float32).reshape(_CHUNK_ROWS, -1)
+            own = slice(chunk * _CHUNK_ROWS, (chunk + 1) * _CHUNK_ROWS)
+            model.weights[own] += update[:, :-1]
+            visits[own] += update[:, -1]
+        means.unpersist().cleanShuffleDependencies(blocking=True)
         state.destroy()
     return model
 
@@ -130,15 +166,17 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     ordered by hash. Without any row the model knows no token, and gives each the probability 1.
     """
     texts = docs.select(valid_text(), F.xxhash64("doc_id").alias("draw"))
-    counted = map_arrays(texts.select("text"), "word long, count long", _count_tokens)
-    counts = store(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    counted = map_arrays(texts.select("text"), "is_feature boolean, word long, count long", _count_tokens)
+    totals = store(counted.groupBy("is_feature", "word").agg(F.sum("count").alias("count")))
+    counts, features = totals.where("NOT is_feature").drop("is_feature"), _distinct_features(totals.where("is_feature"))
     tokens, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
 
     frequent = _most_frequent(counts, training.frequent_words)
     frequent_counts = frequent["count"].to_numpy()
     other_mass = _total_mass(tokens - int(frequent_counts.sum()), distinct - len(frequent))
     classes = WordClasses(frequent["word"].to_numpy(), frequent_counts + SMOOTHING, other_mass)
-    return LanguageModel(_train_weights(texts, classes, tokens, training), frequent_counts, counts, tokens, distinct)
+    maxent = _train_weights(texts, classes, tokens, features, training)
+    return LanguageModel(maxent, frequent_counts, counts, tokens, distinct, features)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
@@ -165,7 +203,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         (maxent, log_counts), (hashes, offsets) = shared.value, _tokens(block)
         ids = maxent.classes.ids(hashes)
         rare = ids == maxent.classes.other
-        sums = (segment_sums(values, offsets) for values in (log_counts[ids], maxent.log10_gains(ids, offsets)))
+        sums = (segment_sums(values, offsets) for values in (log_counts[ids], maxent.log10_gains(hashes, offsets)))
         return [np.diff(offsets), *sums, lists(offsets_of(rare)[offsets], hashes[rare].view(np.int64))]
 
     columns = "n_tokens long, log_counts double, gain double, rare array<long>"

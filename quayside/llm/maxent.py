@@ -4,10 +4,13 @@ A word is predicted in up to three choices among sixteen: its class, its subclas
 (Goodman, 2001). Rare words share a place, and divide it by their counts. Each choice adds up one row of
 weights per feature, found by hashing the feature with the class, on top of the unigram log-odds. So with
 all weights at zero this is the unigram model, and it sums to one over the whole vocabulary at any time.
+
+Features are made of the words' own hashes, so a rare word is as distinct a context as a frequent one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -22,6 +25,7 @@ BATCH_TOKENS = 4096
 _ONES = np.ones(BRANCHES, np.float32)
 _RUNNING_SUMS = np.tri(BRANCHES, dtype=np.float32)
 _NEVER = -1e4
+_START_MARK = np.iinfo(np.uint64).max
 
 
 def _equal_parts(masses: np.ndarray) -> np.ndarray:
@@ -71,30 +75,34 @@ class _Choices:
     rows: np.ndarray
 
 
-def _contexts(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Hash the words of each feature for every token. Before its start a text has words of id -1."""
-    earlier = [ids]
+def feature_hashes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Hash the words of each feature for every token. Before its start a text has start marks."""
+    earlier = [hashes.view(np.uint64)]
     for _ in range(max(map(max, FEATURES))):
         earlier.append(np.roll(earlier[-1], 1))
-        earlier[-1][offsets[:-1]] = -1
-    contexts = np.empty((len(FEATURES), len(ids)), np.uint32)
+        earlier[-1][offsets[:-1]] = _START_MARK
+    contexts = np.empty((len(FEATURES), len(hashes)), np.uint64)
     for number, distances in enumerate(FEATURES):
         combined = np.full(1, number + 1, np.uint64)
         for distance in distances:
-            combined = combined * GOLDEN + earlier[distance].view(np.uint64)
+            combined = combined * GOLDEN + earlier[distance]
         contexts[number] = mix(combined)
-    return contexts
+    return contexts.view(np.int64)
 
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """``weights`` has a power of two of rows, each with a weight per branch."""
+    """``weights`` has a power of two of rows, each with a weight per branch. Only learning needs them in 32 bits."""
 
     classes: WordClasses
     weights: np.ndarray
 
-    def _batches(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[_Choices]:
-        contexts, mask = _contexts(ids, offsets), len(self.weights) - 1
+    @cached_property
+    def _wide_weights(self) -> np.ndarray:
+        return self.weights.astype(np.float32, copy=False)
+
+    def _batches(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[_Choices]:
+        ids, contexts, mask = self.classes.ids(hashes), feature_hashes(hashes, offsets), len(self.weights) - 1
         for level in range(LEVELS):
             nodes, branches = self.classes.nodes[level].take(ids), self.classes.branches[level].take(ids)
             choosing = np.flatnonzero(nodes >= 0)
@@ -105,23 +113,23 @@ class MaxEntModel:
 
     def _odds(self, batch: _Choices) -> np.ndarray:
         """Return the softmax of each choice before it is normalised."""
-        odds = self.weights.take(batch.rows[0], axis=0)
+        odds = self._wide_weights.take(batch.rows[0], axis=0)
         for rows in batch.rows[1:]:
-            odds += self.weights.take(rows, axis=0)
+            odds += self._wide_weights.take(rows, axis=0)
         np.clip(odds, -25, 25, out=odds)
         odds += self.classes.priors.take(batch.nodes, axis=0)
         return np.exp(odds, out=odds)
 
-    def log10_gains(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log10_gains(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Return for each token the log10 of its probability in context over its unigram probability."""
-        gains = np.zeros(len(ids))
-        for batch in self._batches(ids, offsets):
+        gains = np.zeros(len(hashes))
+        for batch in self._batches(hashes, offsets):
             odds, prior = self._odds(batch), self.classes.priors.take(batch.nodes * BRANCHES + batch.branches)
             taken = odds.take(np.arange(len(odds)) * BRANCHES + batch.branches)
             gains[batch.tokens] += np.log(taken / (odds @ _ONES)) - prior
         return gains / np.log(10)
 
-    def learn(self, ids: np.ndarray, offsets: np.ndarray, visits: np.ndarray, rate: float, patience: float) -> None:
+    def learn(self, hashes: np.ndarray, offsets: np.ndarray, visits: np.ndarray, rate: float, patience: float) -> None:
         """Take a stochastic gradient step per batch, in place. A row's step is ``rate / (patience + visits)``.
 
         The gradient is the branch taken less the model's expectation. One branch drawn from the model stands
@@ -129,8 +137,8 @@ class MaxEntModel:
         """
         # An unpickled array has its own copy of its type, for which ``ufunc.at`` is ten times slower.
         weights, visits = self.weights.ravel().view(np.float32), visits.view(np.float64)
-        random = np.random.default_rng(int(ids.sum()))
-        for batch in self._batches(ids, offsets):
+        random = np.random.default_rng(int(hashes.view(np.uint64).sum()))
+        for batch in self._batches(hashes, offsets):
             cumulative = _RUNNING_SUMS @ self._odds(batch).T
             draws = random.random(len(batch.tokens), np.float32) * cumulative[-1]
             drawn = (cumulative[:-1] < draws).sum(axis=0, dtype=np.int8)

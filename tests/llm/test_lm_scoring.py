@@ -55,6 +55,23 @@ def test_order_and_skipped_words_are_learned(spark):
     assert scored[0]["score"] > scored[1]["score"] + 100
 
 
+def test_rare_words_are_distinct_contexts(spark):
+    training = [f"cue{number} {'left' if number % 2 else 'right'}" for number in range(20)] * 100
+    model = train_language_model(documents(spark, training), Training(frequent_words=3))
+    scored = by_id(score_texts(documents(spark, ["cue1 left", "cue2 left"]), model))
+    assert scored[0]["base_score"] == scored[1]["base_score"]
+    assert scored[0]["score"] > scored[1]["score"] + 0.2
+
+
+def test_the_weights_grow_with_the_distinct_features_and_not_with_repeats(spark):
+    varied = [" ".join(f"w{text}x{place}" for place in range(1000)) for text in range(200)]
+    large, small = (train_language_model(documents(spark, texts)) for texts in (varied, varied[:1] * 200))
+    assert large.train_tokens == small.train_tokens
+    assert (len(large.maxent.weights), len(small.maxent.weights)) == (1 << 15, 1 << 14)
+    assert large.distinct_features == pytest.approx(800_000, rel=0.05)
+    assert small.distinct_features == 1001 + 1001 + 1000 + 999
+
+
 def test_rare_words_are_joined_with_their_exact_counts(spark):
     texts = [prose(200, seed) for seed in range(20)] + ODD_TEXTS
     training = texts[5:] * 2
