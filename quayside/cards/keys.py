@@ -50,7 +50,8 @@ class KeyPosition:
 
     def read_first(self, files: DataFrame) -> DataFrame:
         """Read ``hsm_key`` from the first line that is not skipped. Only the head of each file is read."""
-        heads = with_record_at(files, self.header_lines + 1, strip_cr=False, followed_by=self.footer_lines)
+        line_no, reach = self.header_lines + 1, self.offset + self.size
+        heads = with_record_at(files, line_no, strip_cr=False, followed_by=self.footer_lines, first_bytes=reach)
         key = empty_to_null(trim(self._field.text(F.col("raw"), self.charset)))
         return heads.where("raw IS NOT NULL").withColumn("hsm_key", key)
 

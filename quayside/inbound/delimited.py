@@ -41,9 +41,9 @@ def check_files(files: DataFrame, header: Sequence[str], column: str, delimiter:
     )
 
 
-def _typed(records: DataFrame, schema: StructType, fields: Column, clean, fault: Column) -> DataFrame:
+def _typed(records: DataFrame, schema: StructType, fields: Column, clean, fault: Column, *kept: str) -> DataFrame:
     """Convert ``fields`` by a schema. The ``status`` is ``fault`` unless that is null; only ``ok`` rows keep values."""
-    split = records.select("file_path", "record_no", "text", fault.alias("fault"), fields.alias("fields"))
+    split = records.select("file_path", "record_no", "text", *kept, fault.alias("fault"), fields.alias("fields"))
     texts = split.withColumns({f"_{name}": clean(F.get("fields", place)) for place, name in enumerate(schema.names)})
     values = texts.withColumns(
         {field.name: parse_value(empty_to_null(F.col(f"_{field.name}")), field.dataType) for field in schema}
@@ -60,6 +60,7 @@ def _typed(records: DataFrame, schema: StructType, fields: Column, clean, fault:
         *(F.when(is_ok, F.col(name)).alias(name) for name in schema.names),
         "status",
         F.when(~is_ok, F.col("text")).alias("text"),
+        *kept,
     )
 
 
@@ -84,12 +85,15 @@ def parse_plain_files(files: DataFrame, schema: StructType, delimiter: str = "|"
 def parse_quoted_files(files: DataFrame, schema: StructType, dialect: Dialect = QUOTED_BARS) -> DataFrame:
     """Type the records of quoted files, whose fields may hold delimiters and line breaks.
 
-    A record that is too long to be read, as after a stray quote, is rejected without its ``text``.
+    A record that is too long to be read, as after a stray quote, is rejected. In place of its ``text`` it has
+    ``oversized``, the ``path`` of its file and the ``begin`` and ``end`` of its bytes there.
     """
     records = read_records(files, ["file_path"], dialect.quote, oversized_as_null=True).select(
         "file_path",
         (F.col("record_no") - int(dialect.header)).alias("record_no"),
         decode(F.col("raw"), dialect.encoding).alias("text"),
+        "oversized",
     )
     too_long = F.when(F.col("text").isNull(), "bad_field_count")
-    return _typed(records.where("record_no > 0"), schema, dialect.split(F.col("text")), dialect.unquote, too_long)
+    fields = dialect.split(F.col("text"))
+    return _typed(records.where("record_no > 0"), schema, fields, dialect.unquote, too_long, "oversized")

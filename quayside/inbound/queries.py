@@ -24,7 +24,7 @@ def _status(otherwise: str) -> Column:
 
 
 def _load(workspace: Workspace, parsed: DataFrame) -> DataFrame:
-    return save_with_quarantine(workspace, parsed, workspace.path("card_activity"), ["pos_dt"]).drop("text")
+    return save_with_quarantine(workspace, parsed, workspace.path("card_activity"), ["pos_dt"]).drop("text", "oversized")
 
 
 def _decrypt_landed(

@@ -31,6 +31,7 @@ _BATCH_ROWS = 50_000
 _HEAD_BYTES = 4096
 _LF, _CR = ord("\n"), ord("\r")
 _RANGE = ["path", "_begin", "_end", "_before", "_after", "_oversized"]
+_PLACE = "struct<path: string, begin: bigint, end: bigint>"
 _TALLY = "_quotes bigint, _ends array<bigint>, _first_end array<bigint>, _last_end array<bigint>"
 
 
@@ -87,14 +88,14 @@ def _split_large_files(files: DataFrame, quote: str | None) -> DataFrame:
         .withColumn("_reach", F.max(F.expr("_last_end[_case]")).over(so_far))
         .withColumn("_end", F.when(is_last, F.col("size_bytes")).otherwise(F.col("_reach")))
         .withColumn("_count", F.expr("_ends[_case]") + unterminated.cast("int"))
-        .withColumn("_begin", F.lag("_end", default=0).over(so_far))
-        .withColumn("_oversized", F.expr("_first_end[_case] - _begin") > MAX_RECORD_BYTES)
+        .withColumn("_start", F.lag("_end", default=0).over(so_far))
+        .withColumn("_oversized", F.expr("_first_end[_case] - _start") > MAX_RECORD_BYTES)
         .select(
             "path",
-            F.expr("if(_oversized, _first_end[_case], _begin) AS _begin"),
+            F.expr("if(_oversized, _first_end[_case], _start) AS _begin"),
             "_end",
             "_count",
-            "_oversized",
+            F.expr("if(_oversized, _first_end[_case] - _start, 0) AS _oversized"),
             (F.sum("_count").over(so_far) - F.col("_count")).alias("_before"),
             (F.sum("_count").over(Window.partitionBy("path")) - F.sum("_count").over(so_far)).alias("_after"),
         )
@@ -105,8 +106,8 @@ def _split_large_files(files: DataFrame, quote: str | None) -> DataFrame:
 def _ranges(files: DataFrame, quote: str | None) -> DataFrame:
     """Cut files into byte ranges of whole records, with the number of records before and after each.
 
-    Only the ranges of large files have a ``_count``. It includes an ``_oversized`` first record, which lies
-    before ``_begin``.
+    Only the ranges of large files have a ``_count``. It includes an oversized first record, which takes
+    the ``_oversized`` bytes before ``_begin``.
     """
     is_large = F.col("size_bytes") > SPLIT_BYTES
     ranges = files.where(~is_large).selectExpr(
@@ -114,7 +115,7 @@ def _ranges(files: DataFrame, quote: str | None) -> DataFrame:
         "0L AS _begin",
         "CAST(size_bytes AS bigint) AS _end",
         "CAST(NULL AS bigint) AS _count",
-        "false AS _oversized",
+        "0L AS _oversized",
         "0L AS _before",
         "0L AS _after",
     )
@@ -122,6 +123,15 @@ def _ranges(files: DataFrame, quote: str | None) -> DataFrame:
     return ranges if large.isEmpty() else ranges.unionByName(_split_large_files(large, quote))
 
 
+def _oversized_places(ranges: pa.RecordBatch) -> pa.StructArray:
+    begins = ranges["_begin"].to_numpy() - ranges["_oversized"].to_numpy()
+    return pa.StructArray.from_arrays([ranges["path"], begins, ranges["_begin"]], ["path", "begin", "end"])
+
+
+def _too_long(path: str, record_no: int) -> BadFileError:
+    return BadFileError(f"record {record_no} of {path} is too long to be read")
+
+
 def read_records(
     files: DataFrame,
     keep: Sequence[str],
@@ -135,13 +145,14 @@ def read_records(
     ``raw`` is the record's bytes without its line end, to which a carriage return before the line
     feed belongs if ``strip_cr`` is set. Without ``quote`` every line is a record. With ``part``, only
     these bytes of each record are handed to the JVM. A record above ``MAX_RECORD_BYTES`` fails the job,
-    or is null for a caller that quarantines it.
+    or is null for a caller that quarantines it. That caller also gets ``oversized``: the ``path`` of such a
+    record and its bytes from ``begin`` up to ``end``, line end included.
     """
 
     def pieces(batch):
         for at, (path, begin, end, before, after, oversized) in enumerate(values_of(batch, _RANGE)):
             if oversized and not oversized_as_null:
-                raise BadFileError(f"record {before + 1} of {path} is too long to be read")
+                raise _too_long(path, before + 1)
             records = _records(storage.read_range(path, begin, end), quote, strip_cr, part)
             if oversized:
                 records = pa.concat_arrays([pa.nulls(1, records.type), records])
@@ -155,7 +166,11 @@ def read_records(
         for start in range(0, len(records), _BATCH_ROWS):
             rows = slice(start, start + _BATCH_ROWS)
             kept = [batch.column(name).take(origins[rows]) for name in keep]
-            yield pa.record_batch([*kept, record_no[rows], records_after[rows], records[rows]], schema=schema)
+            columns = [*kept, record_no[rows], records_after[rows], records[rows]]
+            if oversized_as_null:
+                is_read = records[rows].is_valid().to_numpy(zero_copy_only=False)
+                columns.append(_oversized_places(batch).take(pa.array(origins[rows], mask=is_read)))
+            yield pa.record_batch(columns, schema=schema)
 
     def read(batches, schema):
         for batch in batches:
@@ -170,7 +185,8 @@ def read_records(
                 yield from combined(batch, held, schema)
 
     ranges = spread(_ranges(files, quote).select(*dict.fromkeys([*keep, *_RANGE])))
-    return map_batches(ranges, read, keep, "record_no bigint, records_after bigint, raw binary")
+    outputs = "record_no bigint, records_after bigint, raw binary"
+    return map_batches(ranges, read, keep, f"{outputs}, oversized {_PLACE}" if oversized_as_null else outputs)
 
 
 def with_record_count(files: DataFrame, quote: str | None = None, header_records: int = 1) -> DataFrame:
@@ -185,27 +201,63 @@ def with_record_count(files: DataFrame, quote: str | None = None, header_records
     return expand_rows(first_ranges, count, inputs, "record_count bigint", keep=files.columns)
 
 
-def leading_records(path: str, size: int, quote: str | None = None, strip_cr: bool = True) -> Iterator[bytes]:
-    """Yield a file's records inside a task, reading little more than is asked for. They end at an oversized one."""
-    begin, length = 0, _HEAD_BYTES
+def _record_end(path: str, begin: int, size: int, quote: str | None) -> int:
+    """Find the end of the record that starts at ``begin``, without holding all of it."""
+    quotes = 0
+    for offset in range(begin, size, SPLIT_BYTES):
+        *feeds, more = _line_feeds(storage.read_range(path, offset, min(offset + SPLIT_BYTES, size)), quote)
+        if len(ends := feeds[quotes % 2]):
+            return offset + int(ends[0]) + 1
+        quotes += more
+    return size
+
+
+def _leading(path: str, size: int, quote: str | None, strip_cr: bool) -> Iterator[tuple[bytes, bool]]:
+    """Yield each record and whether it is whole. Of an oversized one there is only the beginning."""
+    begin, length = 0, min(_HEAD_BYTES, MAX_RECORD_BYTES)
     while begin < size:
-        data = storage.read_range(path, begin, min(begin + length, size))
+        data = head = storage.read_range(path, begin, min(begin + length, size))
         if begin + length < size:
             data = data[: _line_feeds(data, quote)[0].max(initial=-1) + 1]
         if not data and length >= MAX_RECORD_BYTES:
-            return
-        yield from (data[start:stop] for start, stop in zip(*_bounds(data, quote, strip_cr)))
-        begin, length = begin + len(data), min(4 * length, MAX_RECORD_BYTES)
+            yield head, False
+            begin = _record_end(path, begin, size, quote)
+        else:
+            yield from ((data[start:stop], True) for start, stop in zip(*_bounds(data, quote, strip_cr)))
+            begin, length = begin + len(data), min(4 * length, MAX_RECORD_BYTES)
+
+
+def leading_records(path: str, size: int, quote: str | None = None, strip_cr: bool = True) -> Iterator[bytes]:
+    """Yield a file's records inside a task, reading little more than is asked for. An oversized one fails the job."""
+    for record_no, (record, is_whole) in enumerate(_leading(path, size, quote, strip_cr), 1):
+        if not is_whole:
+            raise _too_long(path, record_no)
+        yield record
 
 
 def with_record_at(
-    files: DataFrame, record_no: int, quote: str | None = None, strip_cr: bool = True, followed_by: int = 0
+    files: DataFrame,
+    record_no: int,
+    quote: str | None = None,
+    strip_cr: bool = True,
+    followed_by: int = 0,
+    first_bytes: int | None = None,
 ) -> DataFrame:
-    """Add one of the first records to listed files as ``raw``; null unless it and ``followed_by`` more exist."""
+    """Add one of the first records to listed files as ``raw``; null unless it and ``followed_by`` more exist.
+
+    The records around it may have any length. If it is oversized itself the job fails, unless only its
+    ``first_bytes`` are wanted.
+    """
 
     def find(path, size):
-        head = list(itertools.islice(leading_records(path, size, quote, strip_cr), record_no + followed_by))
-        yield (head[record_no - 1] if len(head) == record_no + followed_by else None,)
+        records = itertools.islice(_leading(path, size, quote, strip_cr), record_no - 1, record_no + followed_by)
+        record, is_whole = next(records, (None, True))
+        if record is None or sum(1 for _ in records) < followed_by:
+            yield (None,)
+        elif is_whole or (first_bytes is not None and first_bytes < len(record)):
+            yield (record[:first_bytes],)
+        else:
+            raise _too_long(path, record_no)
 
     return expand_rows(spread(files), find, ["path", "size_bytes"], "raw binary")
 

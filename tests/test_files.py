@@ -15,12 +15,13 @@ from quayside import cluster, storage
 from quayside.errors import BadFileError, ForeignFileError, TransferError
 from quayside.functions.delimited import Dialect
 from quayside.functions.paths import inside
-from quayside.inbound.delimited import parse_quoted_files
+from quayside.inbound.delimited import check_files, parse_quoted_files
 from quayside.operators.ordering import number_rows
 from quayside.operators.per_row import apply_values
 from quayside.sinks import files as file_sinks
 from quayside.sinks.files import Copier, require_arrived
 from quayside.sinks.parts import JSON_ARRAY, LINES, Framing, write_delimited, write_parts
+from quayside.sinks.tables import save_with_quarantine
 from quayside.sources import listing, records
 from quayside.sources.datasets import literal_rows
 from quayside.sources.fixed_width import Field, Layout
@@ -253,6 +254,28 @@ def test_a_stray_quote_in_a_split_file_is_counted_and_quarantined_without_being_
         cluster.pin(records.read_records(files, [], '"'))
 
 
+def test_an_oversized_record_is_quarantined_with_its_byte_range(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "SPLIT_BYTES", 64)
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 256)
+    # The stray quotes are made up for the test.
+    closed, unclosed = b'"' + b"2\n" * 500 + b'"\r\n', b'"' + b"4\n" * 500
+    put_files(tmp_path, {"file": b"n\n1\n" + closed + b"3\n" + unclosed})
+    parsed = parse_quoted_files(list_files(spark, str(tmp_path)), StructType.fromDDL("n int"))
+    saved = save_with_quarantine(workspace, parsed, workspace.path("t"), []).orderBy("record_no").collect()
+    assert [row.oversized and storage.read_range(*row.oversized) for row in saved] == [None, closed, None, unclosed]
+
+
+def test_head_readers_pass_over_an_oversized_record_or_report_it(spark, tmp_path):
+    put_files(tmp_path, {"file": b"first\n" + b"x" * (records.MAX_RECORD_BYTES + 1) + b"\nlast\n"})
+    files = list_files(spark, str(tmp_path))
+    assert records.with_record_at(files, 1, followed_by=2).first().raw == b"first"
+    assert records.with_record_at(files, 2, first_bytes=3).first().raw == b"xxx"
+    assert records.with_record_at(files, 3).first().raw == b"last"
+    for whole in (records.with_record_at(files, 2), check_files(files, ["first"], "first")):
+        with pytest.raises(BadFileError, match="record 2 of .* too long"):
+            cluster.pin(whole)
+
+
 def test_only_the_head_of_a_file_is_read_for_its_first_records(tmp_path, monkeypatch):
     put_files(tmp_path, {"cards": b"line\n" * 100_000})
     ends, read_range = [], storage.read_range
