@@ -1,7 +1,6 @@
 """The run log: one row per run of a job, in a table partitioned by business date."""
 
 import contextlib
-import math
 import re
 import threading
 from collections.abc import Collection, Iterator
@@ -9,15 +8,17 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import storage
+from quayside.cluster import pin, spread
 from quayside.errors import ForeignFileError, TransferError
 from quayside.functions.dates import local_time
 from quayside.functions.text import null_to_empty
-from quayside.sinks.tables import Partitions, Table, by_partition
+from quayside.operators.per_row import expand_rows
+from quayside.sinks.tables import Partitions, Table, partition_of
 from quayside.sources.datasets import SCHEMAS, literal_rows
 from quayside.workspace import Workspace
 
@@ -116,8 +117,7 @@ class RunLog:
 
     def file_counts(self) -> DataFrame:
         """Count the data files of each ``pos_dt`` as ``file_count``."""
-        counts = [(day, sum(map(len, folders.values()))) for day, folders in self._files_by_date(None).items()]
-        return literal_rows(self.workspace.spark, counts, "pos_dt string, file_count bigint")
+        return self._folder_sizes(None).groupBy("pos_dt").agg(F.sum("files").alias("file_count"))
 
     def compact(self, above_files: int = COMPACT_ABOVE_FILES, dates: Collection[str] | None = None) -> bool:
         """Merge each date's small files if the log, or some ``dates``, have more than ``above_files``; tell if so.
@@ -130,28 +130,40 @@ class RunLog:
             if not is_alone:
                 return False
             self.table.tidy(_partitions(dates))
-            files = self._files_by_date(dates)
-            count = sum(len(sizes) for folders in files.values() for sizes in folders.values())
-            return count > above_files and self._merge_small_files(files)
-
-    def _files_by_date(self, dates: Collection[str] | None) -> dict[str, dict[str, list[int]]]:
-        return {
-            _date_of(partition): {folder: self.table.file_sizes(folder) for folder in folders}
-            for partition, folders in by_partition(self.table.data_folders(_partitions(dates))).items()
-        }
-
-    def _merge_small_files(self, files: dict[str, dict[str, list[int]]]) -> bool:
+            sizes = self._folder_sizes(dates)
+            count = sizes.selectExpr("coalesce(sum(files), 0)").first()[0]
+            return count > above_files and self._merge_small_files(sizes)
+
+    def _folder_sizes(self, dates: Collection[str] | None) -> DataFrame:
+        """Let the executors count the ``files`` and ``bytes`` of each current ``folder`` of some dates."""
+        root = self.table.folder
+
+        def measure(folder):
+            sizes = [file.size_bytes for file in storage.entries(f"{root}/{folder}") if file.name.endswith(".parquet")]
+            yield len(sizes), sum(sizes)
+
+        current = [(_date_of(partition_of(folder)), folder) for folder in self.table.data_folders(_partitions(dates))]
+        folders = spread(literal_rows(self.workspace.spark, current, "pos_dt string, folder string"))
+        return pin(expand_rows(folders, measure, ["folder"], "files bigint, bytes bigint"))
+
+    def _merge_small_files(self, sizes: DataFrame) -> bool:
+        fits_one_file = F.sum("bytes").over(Window.partitionBy("pos_dt")) <= TARGET_FILE_BYTES
+        is_small = fits_one_file | (2 * F.col("bytes") < F.col("files") * TARGET_FILE_BYTES)
+        merges = (
+            sizes.withColumn("is_small", is_small)
+            .where("is_small")
+            .groupBy("pos_dt")
+            .agg(
+                F.collect_list("folder"),
+                F.ceil(F.sum("bytes") / TARGET_FILE_BYTES).alias("wanted"),
+                F.sum("files").alias("files"),
+            )
+        )
         replaced, slots, slot_count = [], [], 0
-        for day, folders in files.items():
-            small = [folder for folder, sizes in folders.items() if 2 * sum(sizes) < len(sizes) * TARGET_FILE_BYTES]
-            if sum(map(sum, folders.values())) <= TARGET_FILE_BYTES:
-                small = list(folders)
-            sizes = [size for folder in small for size in folders[folder]]
-            wanted = math.ceil(sum(sizes) / TARGET_FILE_BYTES)
-            if wanted < len(sizes):
-                replaced += small
-                slots.append((day, slot_count, wanted))
-                slot_count += wanted
+        for day, folders, wanted, _ in merges.where("wanted < files").collect():
+            replaced += folders
+            slots.append((day, slot_count, wanted))
+            slot_count += wanted
         if not replaced:
             return False
         if not all(map(self.table.can_retire, replaced)):

@@ -130,6 +130,14 @@ def test_one_date_is_loaded_and_compacted_without_listing_another(spark, scatter
     assert listed and not [name for name in listed if "2025-4-1" in name or "_markers" in name]
 
 
+def test_data_files_are_counted_on_the_executors(scattered_log, monkeypatch):
+    listed, entries = [], storage.entries
+    monkeypatch.setattr(storage, "entries", lambda folder, **how: listed.append(folder) or entries(folder, **how))
+    assert_rows(scattered_log.file_counts(), [("2025-04-01", 3), ("2025-4-1", 3)])
+    assert not scattered_log.compact(above_files=6)
+    assert listed and not [folder for folder in listed if "_commit=" in folder]
+
+
 def test_compaction_archives_the_files_of_other_runs_or_refuses(spark, scattered_log, tmp_path):
     folder, before = scattered_log.table.folder, scattered_log.load().collect()
     with pytest.raises(ForeignFileError):
