@@ -4,13 +4,16 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from quayside.llm import lm_scoring, queries
 from quayside.llm.lm_scoring import Training, score_texts, train_language_model
-from quayside.llm.maxent import BRANCHES, MaxEntModel, WordClasses
+from quayside.llm.lm_shards import CHUNK_ROWS
+from quayside.llm.maxent import BRANCHES, MaxEntModel, WordClasses, token_hashes
+from quayside.llm.texts import TextBlock
 from quayside.operators.joins import salted_join
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
 
@@ -72,6 +75,38 @@ def test_the_weights_grow_with_the_distinct_features_and_not_with_repeats(spark)
     assert small.distinct_features == 1001 + 1001 + 1000 + 999
 
 
+def test_many_weights_are_kept_in_shards_that_see_every_token_once(spark):
+    training = [prose(1000, seed) for seed in range(20)] + [" ".join(f"w{place}" for place in range(70_000))]
+    model = train_language_model(documents(spark, training), Training(features_per_row=1))
+    layout, texts = model.maxent.layout, [*training[-3:], prose(300, 99), *ODD_TEXTS]
+    assert layout.shard_rows == 1 << 18 < model.distinct_features <= layout.shards * layout.shard_rows
+
+    weights = np.zeros((layout.shards * layout.shard_rows // CHUNK_ROWS, CHUNK_ROWS * BRANCHES), np.float16)
+    for chunk in model.maxent.chunks.collect():
+        weights[chunk.chunk] = np.frombuffer(chunk.weights, np.float16)
+    hashes, offsets = token_hashes(TextBlock(texts))
+    tables = weights.reshape(layout.shards, -1, BRANCHES)
+    by_shard = [MaxEntModel(layout.classes, table).log10_gains(hashes, offsets) for table in tables]
+    expected = np.add.reduceat(np.choose(layout.shards_of(hashes), by_shard), offsets[:-1])
+
+    scored = by_id(score_texts(documents(spark, texts), model))
+    assert_base_scores(scored, dict(enumerate(texts)), training)
+    gains = [scored[doc_id]["score"] - scored[doc_id]["base_score"] for doc_id in range(len(texts))]
+    assert gains == pytest.approx(expected, rel=1e-5, abs=1e-5)
+    assert min(gains[:3]) > 0
+
+
+def test_shards_learn_skipped_words_and_keep_their_weights_through_empty_rounds(spark):
+    training = [f"cue{number % 2} gap{number % 7} {'left' if number % 2 else 'right'}" for number in range(2800)]
+    model = train_language_model(documents(spark, training), Training(shard_rows=1 << 12))
+    scored = by_id(score_texts(documents(spark, ["cue1 gap3 left", "cue0 gap3 left"]), model))
+    assert scored[0]["score"] > scored[1]["score"] + 0.5
+
+    nothing = documents(spark, []).selectExpr("text", "doc_id AS draw")
+    again = replace(model.maxent, rounds=1).trained(nothing, model.counts, rate=4.0, patience=100.0)
+    assert sorted(again.chunks.collect()) == sorted(model.maxent.chunks.collect())
+
+
 def test_rare_words_are_joined_with_their_exact_counts(spark):
     texts = [prose(200, seed) for seed in range(20)] + ODD_TEXTS
     training = texts[5:] * 2
