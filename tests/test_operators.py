@@ -3,7 +3,9 @@
 import fnmatch
 import itertools
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from quayside.operators.chains import chain_ends
 from quayside.operators.filters import thin_repeats
 from quayside.operators.name_matching import match_patterns, match_prefixes
 from quayside.operators.ordering import number_rows, with_preceding
-from quayside.operators.per_row import apply_values
+from quayside.operators.per_row import apply_values, values_of
 from quayside.operators.sampling import sample_by_hash
 from quayside.sources.datasets import literal_rows
 from tests.support.checks import assert_rows, plan_of
@@ -149,3 +151,30 @@ def test_a_sample_is_thinned_before_it_meets_in_one_task(spark, count):
     sample = sample_by_hash(rows, "id", 50)
     assert sample.collect() == rows.orderBy(F.xxhash64("id")).limit(50).collect()
     assert not count or "Filter" in plan_of(sample)
+
+
+def test_a_batch_becomes_python_objects_a_few_rows_at_a_time():
+    lengths = [1000] * 5000 + [20_000] * 500 + [600_000, 0]
+    batch = pa.record_batch({"text": ["x" * length for length in lengths]})
+    tracemalloc.start()
+    found = [len(text) for (text,) in values_of(batch, ["text"])]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == lengths
+    assert peak < batch.nbytes / 10
+
+
+def test_results_are_not_held_as_python_objects_for_a_whole_batch(spark):
+    class Counted(list):
+        alive = 0
+
+        def __init__(self, number):
+            type(self).alive += 1
+            self += [number, self.alive]
+
+        def __del__(self):
+            type(self).alive -= 1
+
+    rows = spark.range(0, 5000, 1, 1).select("id", apply_values(Counted, "array<long>", "id")).collect()
+    assert [(number, result[0]) for number, result in rows] == [(number, number) for number in range(5000)]
+    assert max(result[1] for _, result in rows) < 500
