@@ -23,7 +23,7 @@ from quayside.functions.ciphers import decrypt_short_feedback, feedback_keystrea
 from quayside.functions.text import base64_text
 from quayside.inbound import openpgp
 from quayside.operators.joins import lookup
-from quayside.operators.per_row import apply_values, expand_rows, map_batches
+from quayside.operators.per_row import apply_values, batches_of, expand_rows, map_batches, values_of
 from quayside.sinks.files import FINGERPRINT
 from quayside.workspace import Workspace
 
@@ -56,17 +56,18 @@ def _decrypted(chunks):
         yield openpgp.exclusive_or(chunk["cipher"], chunk["keystream"])
 
 
-def _write_contents(batches, schema):
-    outcomes = []
-    for names, chunks in itertools.groupby(
-        (row for batch in batches for row in batch.to_pylist()), itemgetter(*_NAMES)
-    ):
+def _outcomes(batches):
+    rows = (dict(zip(batch.column_names, row)) for batch in batches for row in values_of(batch, batch.column_names))
+    for names, chunks in itertools.groupby(rows, itemgetter(*_NAMES)):
         file = dict(zip(_NAMES, names))
         try:
-            outcomes.append(file | storage.write_file(file["path"], openpgp.content(_decrypted(chunks)))._asdict())
+            yield file | storage.write_file(file["path"], openpgp.content(_decrypted(chunks)))._asdict()
         except openpgp.MessageError as error:
-            outcomes.append(file | {"path": None, "file_path": None, "reason": str(error)})
-    yield pa.RecordBatch.from_pylist(outcomes, schema)
+            yield file | {"path": None, "file_path": None, "reason": str(error)}
+
+
+def _write_contents(batches, schema):
+    return batches_of(_outcomes(batches), schema)
 
 
 def _with_keystream(part: Column) -> Column:

@@ -3,11 +3,12 @@
 import hashlib
 import posixpath
 import re
+import tracemalloc
 from datetime import date
 
 import pytest
 
-from quayside.inbound import queries
+from quayside.inbound import openpgp, queries
 from quayside.sinks.tables import Table
 from tests.support import crypto
 from tests.support.checks import assert_rows
@@ -165,3 +166,16 @@ def test_archive_unpack_decrypt(spark, data_dir, tables):
         if name.endswith("_pgp.txt")
     ]
     assert_rows(queries.archive_unpack_decrypt(spark, data_dir), expected)
+
+
+def test_the_longest_passphrase_stretching_takes_little_memory():
+    # The passphrase and the message are made up for this test: AES-256, from SHA-1 at the highest count.
+    passphrase, salt, count = "made-up words", b"8 octets", 65_011_712
+    message = [b"\xc3\x0d\x04\x09\x03\x02", salt, b"\xff", b"\xd2\x02\x01\x00"]
+    tracemalloc.start()
+    ((key, *_),) = openpgp.cipher_chunks(message, passphrase, [])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    stretched = ((salt + passphrase.encode()) * (count // 20))[:count]
+    assert key == (hashlib.sha1(stretched).digest() + hashlib.sha1(b"\0" + stretched).digest())[:32]
+    assert peak < 1 << 20
