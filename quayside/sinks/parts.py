@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.cluster import pin, shared_folder, spread
 from quayside.functions.delimited import Dialect
-from quayside.operators.per_row import Batches, expand_rows, map_batches
+from quayside.operators.per_row import Batches, batches_of, expand_rows, map_batches
 from quayside.sinks.files import FINGERPRINT
 
 _UNLIMITED = 1 << 61
@@ -76,14 +76,17 @@ def _runs(batches: Batches) -> Iterator[tuple[dict, memoryview]]:
             yield segment, _joined_bytes(batch.column("text"), start, stop)
 
 
+def _written_segments(batches: Batches, prefix: str, encoding: str) -> Iterator[dict]:
+    for number, (segment, run) in enumerate(itertools.groupby(_runs(batches), itemgetter(0))):
+        location = segment["path"] if segment["is_whole"] else f"{prefix}-{number}"
+        chunks = _encoded(map(itemgetter(1), run), encoding, starts_file=segment["position"] == 0)
+        yield {"file": segment, "location": location, **storage.write_file(location, chunks)._asdict()}
+
+
 def _write_segments(texts: DataFrame, scratch: str, encoding: str) -> DataFrame:
     def write(batches, schema):
-        attempt, written = TaskContext.get().taskAttemptId(), []
-        for segment, run in itertools.groupby(_runs(batches), itemgetter(0)):
-            location = segment["path"] if segment["is_whole"] else f"{scratch}/{attempt}-{len(written)}"
-            chunks = _encoded(map(itemgetter(1), run), encoding, starts_file=segment["position"] == 0)
-            written.append({"file": segment, "location": location, **storage.write_file(location, chunks)._asdict()})
-        yield pa.RecordBatch.from_pylist(written, schema)
+        prefix = f"{scratch}/{TaskContext.get().taskAttemptId()}"
+        return batches_of(_written_segments(batches, prefix, encoding), schema)
 
     description = texts.schema["segment"].dataType.simpleString()
     segments = map_batches(texts, write, [], f"file {description}, location string, {FINGERPRINT}")

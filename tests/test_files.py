@@ -17,7 +17,7 @@ from quayside.functions.delimited import Dialect
 from quayside.functions.paths import inside
 from quayside.inbound.delimited import check_files, parse_quoted_files
 from quayside.operators.ordering import number_rows
-from quayside.operators.per_row import apply_values
+from quayside.operators.per_row import apply_values, map_batches
 from quayside.sinks import files as file_sinks
 from quayside.sinks.files import Copier, require_arrived
 from quayside.sinks.parts import JSON_ARRAY, LINES, Framing, write_delimited, write_parts
@@ -150,6 +150,22 @@ def test_tasks_that_die_midway_leave_no_trace(spark, tmp_path):
     assert files_in(tmp_path / "out") == {str(part): b"".join(b"%d\n" % n for n in numbers) for part, numbers in parts}
 
 
+def test_a_task_does_not_gather_the_descriptions_of_all_its_files(spark, tmp_path, monkeypatch):
+    def in_small_batches(rows, work, *columns):
+        def checked(batches, schema):
+            for batch in work(batches, schema):
+                if len(batch) > 300:
+                    raise MemoryError(f"{len(batch)} files were described at once")
+                yield batch
+
+        return map_batches(rows, checked, *columns)
+
+    monkeypatch.setattr("quayside.sinks.parts.map_batches", in_small_batches)
+    numbered, path = number_rows(spark.range(0, 600, 1, 1), [], []), inside(str(tmp_path), "part_number")
+    assert write_parts(numbered, [], path, F.col("id").cast("string"), LINES, batch_size=1).count() == 600
+    assert files_in(tmp_path) == {str(number): b"%d\n" % number for number in range(600)}
+
+
 def test_unordered_files_have_header_and_encoding(spark, tmp_path):
     rows = literal_rows(spark, [("é;", 1)], "a string, b int")
     write_delimited(rows, f"{tmp_path}/out", Dialect(delimiter=";", quote="'", encoding="cp1252"))
