@@ -115,11 +115,11 @@ class Intake(Task):
 
     def execute(self, run, files):
         spark, identity = run.workspace.spark, run.identity
-        # The job enters the intake as a catalog of one, whose files lie in a folder called "landed".
+        # The job enters the intake as a catalog of one. "landed" only pairs it with its files, and is no location.
         entry = (identity.job_nm, identity.area_nm, None, "landed", self.file_pattern, self.date_format, self.load_mode)
         jobs = literal_rows(spark, [entry], SCHEMAS["job_configs"])
         listed = list_files(spark, self.source_dir, recursive=False)
-        landed = listed.withColumn("file_path", paths.inside("landed", "file_path"))
+        landed = listed.withColumn("file_path", F.concat(F.lit("landed/"), "file_path"))
         count = self.table and count_by_date_columns(read_table(run.workspace, self.table), [run.pos_dt]).first()[1]
         job = intake.StagedIntake(run.workspace, self.staging, self.target)
         outcome = job.run(jobs, landed, run.pos_dt, count).first()

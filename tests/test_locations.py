@@ -1,13 +1,17 @@
 """A path means the same to Spark and to the tasks that open files, or it is refused."""
 
+import json
+
 import pytest
 
 from quayside import storage
 from quayside.errors import ConfigError
 from quayside.functions.paths import inside
+from quayside.plans.job import run_job
+from quayside.runs.log import RunLog
 from quayside.sinks.tables import Table
 from quayside.sources.listing import list_files
-from tests.support.checks import assert_rows, files_in
+from tests.support.checks import assert_rows, files_in, put_files
 
 
 @pytest.fixture
@@ -20,6 +24,12 @@ def other_default_file_system(spark, tmp_path):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def cluster_master(spark, monkeypatch):
+    """Have the session name a cluster as its master, while its tasks still run here."""
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+
+
 @pytest.mark.usefixtures("other_default_file_system")
 def test_plain_paths_are_refused_where_spark_would_look_elsewhere(spark, workspace, tmp_path):
     rows, plain = spark.range(5), f"{tmp_path}/table"
@@ -30,3 +40,22 @@ def test_plain_paths_are_refused_where_spark_would_look_elsewhere(spark, workspa
     assert files_in(tmp_path) == {}
     assert_rows(Table.save(workspace, f"file://{plain}", rows).read(), rows.collect())
     assert b"partition_by" in storage.read_resource(f"{plain}/_table.json")
+
+
+@pytest.mark.parametrize("setting", ["cluster_master", "other_default_file_system"])
+def test_an_intake_runs_where_plain_paths_are_refused(spark, workspace, tmp_path, request, setting):
+    request.getfixturevalue(setting)
+    root = f"file://{tmp_path}"
+    folders = {name: f"{root}/{name}" for name in ("source_dir", "staging", "target", "table")}
+    tasks = {"intake": {"file_pattern": "a_YYYYMMDD*.csv", **folders}}
+    config = {"job_name": "job", "area_name": "area", "run_log": f"{root}/log", "tasks": tasks}
+    put_files(tmp_path, {"source_dir/a_20250401.csv": b"h\n1\n", "job.json": json.dumps(config).encode()})
+    rows = spark.range(5).selectExpr("id", "concat('2025-04-0', 1 + id % 2) AS pos_dt")
+    Table.save(workspace, folders["table"], rows, ["pos_dt"])
+
+    run_job(spark, f"{root}/job.json", "2025-04-01")
+
+    published = files_in(tmp_path / "target")
+    assert published.pop("area/a_20250401.ctl").endswith(b"|3|a_20250401.csv\n")
+    assert published == {"area/a_20250401.csv": b"h\n1\n"}
+    assert_rows(RunLog(workspace, f"{root}/log").load().select("job_status"), [("SUCCESS",)])
