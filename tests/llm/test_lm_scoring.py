@@ -16,6 +16,7 @@ from quayside.llm.maxent import BRANCHES, MaxEntModel, WordClasses, token_hashes
 from quayside.llm.texts import TextBlock
 from quayside.operators.joins import salted_join
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
+from tests.support.checks import assert_rows, shuffled_columns
 
 
 def tokens(text: str | None) -> list:
@@ -107,6 +108,15 @@ def test_shards_learn_skipped_words_and_keep_their_weights_through_empty_rounds(
     assert sorted(again.chunks.collect()) == sorted(model.maxent.chunks.collect())
 
 
+def test_lists_of_rare_words_are_not_shuffled_and_odd_rows_keep_their_counts(spark):
+    model = train_language_model(documents(spark, ["a a a seldom"]), Training(frequent_words=1, shard_rows=1 << 13))
+    texts, ids = ["a seldom unseen", "a seldom unseen", "seldom seldom", None, ""], [1, 1, None, 2, 3]
+    scored = score_texts(documents(spark, texts, ids), model)
+    assert set().union(*shuffled_columns(scored)) & {"rare", "text", "gain"} == {"gain"}
+    expected = [(1, 4, 3), (1, 4, 3), (None, 3, 3), (2, 1, 1), (3, 1, 1)]
+    assert_rows(scored.select("doc_id", "n_tokens", "n_known"), expected)
+
+
 def test_rare_words_are_joined_with_their_exact_counts(spark):
     texts = [prose(200, seed) for seed in range(20)] + ODD_TEXTS
     training = texts[5:] * 2

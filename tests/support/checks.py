@@ -1,6 +1,7 @@
 """Comparing results, and looking into folders."""
 
 import json
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -47,3 +48,9 @@ def reported(workspace, name) -> list[dict]:
 
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(frame) -> list[set[str]]:
+    """Return the names of the columns that each shuffle carries, for a frame that has not run yet."""
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput(.*)", plan)]
