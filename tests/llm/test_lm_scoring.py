@@ -9,7 +9,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from quayside.llm import lm_scoring, queries
+from quayside.llm import lm_scoring, lm_shards, queries
+from quayside.llm.groups import map_groups
 from quayside.llm.lm_scoring import Training, score_texts, train_language_model
 from quayside.llm.lm_shards import CHUNK_ROWS
 from quayside.llm.maxent import BRANCHES, MaxEntModel, WordClasses, token_hashes
@@ -108,6 +109,16 @@ def test_shards_learn_skipped_words_and_keep_their_weights_through_empty_rounds(
     assert sorted(again.chunks.collect()) == sorted(model.maxent.chunks.collect())
 
 
+def test_only_shards_with_several_tasks_are_shuffled_to_be_averaged(spark, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(lm_shards, "map_groups", lambda rows, *call: gathered.append(rows) or map_groups(rows, *call))
+    training = [f"{prose(100, seed)} {'again ' * 300}" for seed in range(30)] + [None, ""]
+    model = train_language_model(documents(spark, training), Training(rounds=1, shard_rows=4 * CHUNK_ROWS))
+    copies = Counter(row.chunk for row in gathered[0].collect())
+    assert len(copies) == 4 and min(copies.values()) > 1
+    assert sorted(row.chunk for row in model.maxent.chunks.collect()) == list(range(16))
+
+
 def test_lists_of_rare_words_are_not_shuffled_and_odd_rows_keep_their_counts(spark):
     model = train_language_model(documents(spark, ["a a a seldom"]), Training(frequent_words=1, shard_rows=1 << 13))
     texts, ids = ["a seldom unseen", "a seldom unseen", "seldom seldom", None, ""], [1, 1, None, 2, 3]
