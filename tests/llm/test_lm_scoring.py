@@ -9,6 +9,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from quayside.cluster import pin
+from quayside.errors import ConfigError
 from quayside.llm import lm_scoring, lm_shards, queries
 from quayside.llm.groups import map_groups
 from quayside.llm.lm_scoring import Training, score_texts, train_language_model
@@ -17,7 +19,7 @@ from quayside.llm.maxent import BRANCHES, MaxEntModel, WordClasses, token_hashes
 from quayside.llm.texts import TextBlock
 from quayside.operators.joins import salted_join
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
-from tests.support.checks import assert_rows, shuffled_columns
+from tests.support.checks import assert_rows, local, shuffled_columns
 
 
 def tokens(text: str | None) -> list:
@@ -119,6 +121,23 @@ def test_only_shards_with_several_tasks_are_shuffled_to_be_averaged(spark, monke
     assert sorted(row.chunk for row in model.maxent.chunks.collect()) == list(range(16))
 
 
+def test_rounds_of_scoring_read_a_file_per_shard_and_shuffle_no_weights(spark, monkeypatch):
+    texts = documents(spark, [f"{prose(100, seed)} {'again ' * 300}" for seed in range(30)])
+    model, shuffled = train_language_model(texts, Training(rounds=1, shard_rows=4 * CHUNK_ROWS)), set()
+    monkeypatch.setattr(lm_shards, "pin", lambda rows: shuffled.update(*shuffled_columns(rows)) or pin(rows))
+    score_texts(texts, model)
+    assert shuffled & {"tokens", "weights", "visits"} == {"tokens"}
+    assert len(list(local(model.maxent._store_weights()).rglob("*.parquet"))) == model.maxent.layout.shards
+
+
+def test_an_untrained_shard_is_all_zeros_but_unreachable_weights_are_an_error(spark, tmp_path):
+    model = train_language_model(documents(spark, []), Training(rounds=1, shard_rows=1 << 13))
+    scored = score_texts(documents(spark, ["a b", None]), model)
+    assert_rows(scored.selectExpr("doc_id", "score - base_score"), [(0, 0), (1, 0)])
+    with pytest.raises(ConfigError):
+        lm_shards._read_weights(str(tmp_path / "absent"), 0, CHUNK_ROWS)
+
+
 def test_lists_of_rare_words_are_not_shuffled_and_odd_rows_keep_their_counts(spark):
     model = train_language_model(documents(spark, ["a a a seldom"]), Training(frequent_words=1, shard_rows=1 << 13))
     texts, ids = ["a seldom unseen", "a seldom unseen", "seldom seldom", None, ""], [1, 1, None, 2, 3]
