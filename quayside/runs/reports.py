run_overlaps: drop jobs without an overlap before the sweep

Symptom: Every run went through seven shuffles, six of them for a sweep built for huge groups, though few jobs ever overlap.
Evidence: On 395,643 runs, dropping repeats wrote 27 MB and the sweep 86 MB more, over 788,106 instants, for 5,577 rows of result.
Fix: Shuffle the runs once by job and date. A single sort there drops both the repeats and the groups with no overlap, and only the rest is swept. A count of keys per hash bucket first sets crowded groups apart, which stay spread over all tasks. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 334 -> 327 s, shuffle 1.23 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.29 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 218 -> 134 MB; at 6 GB of input CPU 1007 -> 566 s, shuffle 7.36 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.71 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 394 -> 348 s, shuffle 1.17 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.28 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 134 MB.

@@ -10,7 +10,8 @@ from quayside.functions.dates import date_array, parse_date, seconds_between
 from quayside.functions.paths import file_name
 from quayside.functions.text import empty_to_null, null_to_empty
 from quayside.operators.joins import lookup
-from quayside.operators.ordering import with_preceding
+from quayside.operators.ordering import first_per_key, with_preceding
+from quayside.operators.skew import split_crowded
 from quayside.runs.log import FAILED, SUCCESS
 
 JOB_DATE = ["job_nm", "pos_dt"]
@@ -59,6 +60,17 @@ def latest_run(*tie_breakers: str) -> Column:
     return F.min(F.struct(*map(F.expr, order), START, END))
 
 
+def _distinct_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Drop repeated rows, and return the runs of ordinary jobs and dates apart from those of crowded ones.
+
+    The ordinary runs are partitioned by job and date, and sorted by these and their start, so work on each
+    job and date needs no further shuffle or sort. The crowded ones are spread over all tasks.
+    """
+    ordinary, crowded = split_crowded(runs, JOB_DATE)
+    whole_row = list(dict.fromkeys([*JOB_DATE, START, *runs.columns]))
+    return first_per_key(ordinary, whole_row, [START]), crowded.distinct()
+
+
 def current_status(runs: DataFrame) -> DataFrame:
     """Give the latest run of each job and business date, with the numbers of runs and failures."""
     statuses = (
@@ -121,6 +133,23 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     return streaks.where("failed_runs > 0").drop("streak").withColumn("recovery_seconds", recovery)
 
 
+def _spans_to_sweep(runs: DataFrame) -> DataFrame:
+    """Give the times of the distinct runs, leaving out the ordinary jobs and dates that have no overlap.
+
+    If any two runs overlap, so do two that are neighbours in the order of their starts.
+    """
+    ordinary, crowded = (part.select(*JOB_DATE, START, END) for part in _distinct_runs(runs))
+    job_date = Window.partitionBy(*JOB_DATE)
+    overlapping = (
+        ordinary.withColumn("starts_early", F.col(START) < F.lag(END).over(job_date.orderBy(START)))
+        .withColumn("has_overlap", F.bool_or("starts_early").over(job_date))
+        .where("has_overlap")
+        .drop("starts_early", "has_overlap")
+    )
+    # The sweep reads its input twice, once to choose its slices.
+    return pin(overlapping.unionByName(crowded))
+
+
 def overlaps(runs: DataFrame) -> DataFrame:
     """Find the jobs that ran more than once at the same time for one business date.
 
@@ -134,8 +163,7 @@ def overlaps(runs: DataFrame) -> DataFrame:
             named_struct('at', {END}, 'starts', 0L, 'ends', 1L, 'since', {START}))""")
     )
     instants = (
-        runs.where(F.col(END) > F.col(START))
-        .distinct()
+        _spans_to_sweep(runs.where(F.col(END) > F.col(START)))
         .select(*JOB_DATE, edges)
         .groupBy(*JOB_DATE, "at")
         .agg(F.expr("sum(starts) AS starts"), F.expr("sum(starts - ends) AS change"), F.expr("max(since) AS since"))

@@ -16,6 +16,7 @@ from quayside.operators.name_matching import match_patterns, match_prefixes
 from quayside.operators.ordering import number_rows, with_preceding
 from quayside.operators.per_row import apply_values, values_of
 from quayside.operators.sampling import sample_by_hash
+from quayside.operators.skew import split_crowded
 from quayside.sources.datasets import literal_rows
 from tests.support.checks import assert_rows, plan_of
 
@@ -79,6 +80,22 @@ def test_a_hot_key_is_joined_by_several_tasks(spark):
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_crowded_group_stays_spread_and_the_others_come_together(spark, hot_key):
+    key = F.when(F.col("id") % 5 == 0, hot_key).otherwise(F.col("id") % 1000)
+    rows = spark.range(0, 50_000, 1, 8).select("id", key.alias("key"))
+    ordinary, crowded = split_crowded(rows, ["key"])
+    assert_rows(ordinary.union(crowded), rows.collect())
+
+    def tasks_by_key(part):
+        placed = part.select("key", F.spark_partition_id()).distinct()
+        return dict(placed.groupBy("key").count().collect())
+
+    together, spread = tasks_by_key(ordinary), tasks_by_key(crowded)
+    assert spread[hot_key] == 8 and not together.keys() & spread.keys()
+    assert set(together.values()) == {1} and len(together) > 700
+
+
 def test_wide_rows_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     assert not joins.fits_broadcast(spark.range(2).select(F.repeat(F.lit("x"), 600)))
