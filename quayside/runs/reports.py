@@ -73,17 +73,15 @@ def _distinct_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def current_status(runs: DataFrame) -> DataFrame:
     """Give the latest run of each job and business date, with the numbers of runs and failures."""
-    statuses = (
-        runs.distinct()
-        .groupBy(*JOB_DATE)
-        .agg(
-            latest_run("job_status", "scheduler_id").alias("latest"),
-            F.count("*").alias("run_count"),
-            F.count_if(failed()).alias("failed_count"),
-        )
-    )
+    summary = [
+        latest_run("job_status", "scheduler_id").alias("latest"),
+        F.count("*").alias("run_count"),
+        F.count_if(failed()).alias("failed_count"),
+    ]
+    # Aggregated after their union, the ordinary runs would be shuffled a second time.
+    ordinary, crowded = (part.groupBy(*JOB_DATE).agg(*summary) for part in _distinct_runs(runs))
     latest = [f"latest.{name}" for name in ("job_status", "scheduler_id", START, END)]
-    return statuses.select(*JOB_DATE, *latest, "run_count", "failed_count")
+    return ordinary.unionByName(crowded).select(*JOB_DATE, *latest, "run_count", "failed_count")
 
 
 def daily_health(runs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from quayside.operators.ordering import with_preceding
 from quayside.runs import reports
 from quayside.sources.datasets import SCHEMAS, literal_rows
-from tests.support.checks import assert_rows
+from tests.support.checks import assert_rows, shuffled_columns
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -58,3 +58,24 @@ def test_only_jobs_with_an_overlap_are_swept(spark, monkeypatch):
     monkeypatch.setattr(reports, "with_preceding", lambda *call: swept.append(call[0]) or with_preceding(*call))
     reports.overlaps(literal_rows(spark, RUNS, SCHEMAS["job_runs"]))
     assert {row.job_nm for row in swept[0].collect()} == {"lookalikes", "nested", None, "busy"}
+
+
+def test_current_status_among_odd_runs(runs):
+    expected = [
+        ("alone", DAY, "SUCCESS", "s1", at(0), at(5), 1, 0),
+        ("repeated", DAY, "FAILED", "s1", at(0), at(5), 1, 1),
+        ("lookalikes", DAY, "SUCCESS", "s1", at(0), at(5), 4, 0),
+        ("touching", DAY, "SUCCESS", "s1", at(5), at(10), 2, 0),
+        ("nested", DAY, "SUCCESS", "s1", at(40), at(45), 4, 0),
+        ("untimed", DAY, "SUCCESS", "s1", at(4), at(2), 6, 0),
+        (None, None, "SUCCESS", "s1", at(2), at(9), 2, 0),
+        ("", "", "SUCCESS", "s1", at(1), at(9), 1, 0),
+        ("", None, "SUCCESS", "s1", at(2), at(9), 1, 0),
+        ("busy", DAY, "FAILED", None, at(199), at(200), 201, 1),
+    ]
+    assert_rows(reports.current_status(runs), expected)
+    assert_rows(reports.current_status(runs.limit(0)), [])
+
+
+def test_the_status_of_ordinary_jobs_takes_one_shuffle(spark):
+    assert len(shuffled_columns(reports.current_status(literal_rows(spark, RUNS, SCHEMAS["job_runs"])))) == 1
